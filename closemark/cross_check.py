@@ -1,7 +1,8 @@
 """Plain DuckDB SQL for the results that SQL can state, as an independent check on the Spark jobs.
 
-Each package keeps the SQL for its results in its ``sql`` folder, one file per result. A file may select
-from the input tables and from the other results by their names.
+Each package keeps the SQL for its results in its ``sql`` folder, one file per result, written to be obvious
+rather than fast. A file may select from the input tables and from other results by name. A name with one
+of the ``_STAGES`` suffixes stands for that result once waiting deliveries have been loaded into bronze.
 """
 
 import re
@@ -9,6 +10,12 @@ from functools import cache
 from graphlib import TopologicalSorter
 from pathlib import Path
 
+_SOURCE = re.compile(r"(?<=FROM |JOIN )\w+")
+_STAGES = {
+    "_after_price_load": {"market_prices_raw": "bronze_prices_load"},
+    "_after_load": {"market_prices_raw": "bronze_prices_load", "trades_raw": "bronze_trades_load"},
+}
+
 
 @cache
 def definitions() -> dict[str, str]:
@@ -19,11 +26,21 @@ def definitions() -> dict[str, str]:
 
 def statement(name: str) -> str:
     """One self-contained query for a result, over views that are named after the input tables."""
+    texts = _with_stages()
     needs, pending = {}, [name]
     while pending:
         current = pending.pop()
-        mentioned = re.findall(r"\b(?:FROM|JOIN) (\w+)", definitions()[current])
-        needs[current] = [source for source in mentioned if source in definitions()]
+        needs[current] = [source for source in _SOURCE.findall(texts[current]) if source in texts]
         pending += [source for source in needs[current] if source not in needs]
-    steps = (f"{step} AS (\n{definitions()[step]}\n)" for step in TopologicalSorter(needs).static_order())
+    steps = (f"{step} AS (\n{texts[step]}\n)" for step in TopologicalSorter(needs).static_order())
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+
+
+@cache
+def _with_stages() -> dict[str, str]:
+    texts = dict(definitions())
+    for suffix, loaded_tables in _STAGES.items():
+        renamed = {name: name + suffix for name in definitions()} | loaded_tables
+        for name, text in definitions().items():
+            texts[name + suffix] = _SOURCE.sub(lambda source: renamed.get(source[0], source[0]), text)
+    return texts

@@ -1,6 +1,6 @@
 """Checking what a download asks for, before any request is made."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closemark.functions.dates import date_key, utc_date
@@ -14,6 +14,13 @@ LIST_HEADER = "TICKER"
 DEFAULT_WINDOW_DAYS = 90
 
 
+def read_ticker_list(spark: SparkSession, path: str, fetch_id: int) -> DataFrame:
+    """The numbered lines of one hand-kept list, as the list of download ``fetch_id``."""
+    text = F.regexp_replace("value", r"^\x{FEFF}", "")
+    lines = spark.read.text(path, wholetext=True).select(F.posexplode(F.split(text, r"\r\n?|\n")))
+    return lines.selectExpr(f"{fetch_id:d}L AS fetch_id", "pos + 1 AS line_no", "col AS line_text")
+
+
 def listed_symbols(lines: DataFrame) -> DataFrame:
     """The distinct upper-case symbols of each download's list, with where and how often each appears."""
     symbol = F.upper(strip_white_space(first_csv_field(strip_white_space("line_text"))))

@@ -39,10 +39,14 @@ def parse_compact_date(text: Column) -> Column:
 
 def parse_timestamp(text: Column) -> Column:
     """A date with optional time, fraction and zone. Without a zone it is UTC, in any session."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    in_utc = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, text.try_cast("timestamp_ntz")))
     # Spark only looks for a zone after the seconds.
     with_seconds = F.regexp_replace(text, rf"({_UP_TO_MINUTES})(?!:)", "$1:00")
-    return F.when(text.rlike(_TIME_WITHOUT_ZONE), in_utc).when(
-        text.rlike(_TIME_WITH_ZONE), with_seconds.try_cast("timestamp")
-    )
+    zoned = F.when(text.rlike(_TIME_WITH_ZONE), with_seconds.try_cast("timestamp"))
+    return F.when(text.rlike(_TIME_WITHOUT_ZONE), _cast_as_utc(text)).otherwise(zoned)
+
+
+def _cast_as_utc(text: Column) -> Column:
+    """The optimizer settles the test of the session's zone, so a UTC session pays for a plain cast only."""
+    since_epoch = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), text.try_cast("timestamp_ntz"))
+    session_is_utc = F.current_timezone().isin("UTC", "Etc/UTC")
+    return F.when(session_is_utc, text.try_cast("timestamp")).otherwise(F.timestamp_micros(since_epoch))

@@ -10,6 +10,7 @@ from closemark.scratch import materialize
 from closemark.session import BROADCAST_LIMIT_BYTES
 
 _BYTES_PER_FIELD = 16
+_SKEW_SWITCHES = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,7 +24,8 @@ class Lookup:
     """Keyed rows of scalar columns that are computed and measured once, then joined to other tables.
 
     A lookup within the broadcast limit is broadcast, and the other table is never shuffled. A larger one
-    is joined by a shuffle in which the other table's hot keys are salted. Null keys match each other.
+    meets it in a join of two plain shuffles, the one shape in which adaptive execution splits hot keys.
+    Where that is switched off, hot keys are counted first and salted. Null keys match each other.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
@@ -53,7 +55,8 @@ class Lookup:
         return self.attach(facts, "left_anti")
 
     def _attach_by_shuffle(self, facts: DataFrame, how: str) -> DataFrame:
-        hot = find_hot_keys(facts, self.keys)
+        spark_splits_hot_keys = all(facts.sparkSession.conf.get(key).lower() == "true" for key in _SKEW_SWITCHES)
+        hot = None if spark_splits_hot_keys else find_hot_keys(facts, self.keys)
         if hot is None:
             return null_safe_join(facts, self.rows.hint("merge"), self.keys, how)
         # The partition id spreads exact copies too and, unlike rand(), is the same in a retried task.

@@ -32,9 +32,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     spark = rows.sparkSession
     partitions = SHUFFLE_PARTITIONS.of(spark)
     sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").alias("size"))
-    large = sizes.where(F.col("size") > HOT_KEY_MIN_ROWS.of(spark)).orderBy(F.desc("size")).take(partitions)
-    if not large:
+    # Small keys are pooled under a null hash, and the rollup adds the grand total, which sorts first.
+    large = sizes.withColumn("key_hash", F.when(F.col("size") > HOT_KEY_MIN_ROWS.of(spark), F.col("key_hash")))
+    top = large.rollup("key_hash").agg(F.sum("size").alias("size")).orderBy(F.desc("size")).take(partitions + 2)
+    fair_share = top[0].size / partitions if top else 0
+    hot = [key for key in top if key.key_hash is not None and key.size > fair_share]
+    if not hot:
         return None
-    fair_share = rows.count() / partitions
-    hashes = [key.key_hash for key in large if key.size > fair_share]
-    return HotKeys(keys, hashes, math.ceil(2 * large[0].size / fair_share)) if hashes else None
+    return HotKeys(keys, [key.key_hash for key in hot], math.ceil(2 * hot[0].size / fair_share))

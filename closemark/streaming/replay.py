@@ -1,6 +1,7 @@
 """Replaying stored history to a stream as a series of deliveries, with a restart after each."""
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,12 +22,11 @@ class Channel(NamedTuple):
     deliver: Callable[[DataFrame], object]
 
     def in_arrival_order(self, parts: int) -> list[DataFrame]:
-        """Consecutive stretches of about equal size that together hold every row once."""
-        instant = F.unix_micros(self.arrived_at)
+        """Two or more consecutive stretches of about equal size that together hold every row once."""
         shares = [part / parts for part in range(1, parts)]
-        cuts = self.rows.agg(F.percentile_approx(instant, shares, 100)).first()[0] if shares else None
-        stretch = sum(((instant > cut).cast("int") for cut in cuts or []), F.lit(0))
-        return [self.rows.where(stretch == part) for part in range(parts)]
+        micros = self.rows.agg(F.percentile_approx(F.unix_micros(self.arrived_at), shares, 100)).first()[0]
+        beyond = [F.col(self.arrived_at) > F.timestamp_micros(F.lit(cut)) for cut in micros or [0] * len(shares)]
+        return [self.rows.where(start & ~end) for start, end in pairwise([F.lit(True), *beyond, F.lit(False)])]
 
 
 def parquet_feed(rows: DataFrame, folder: str) -> Channel:

@@ -1,10 +1,13 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
+from closemark.plans.deployment import Deployment
 from closemark.session import BROADCAST_LIMIT_BYTES, HOT_KEY_MIN_ROWS, build_session
 from tests.helpers import settings
+from tests.odd_folder import write_odd_folder
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +43,13 @@ def as_if_huge(spark):
 def either_scale(request):
     if request.param == "huge":
         request.getfixturevalue("as_if_huge")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_odd_folder(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture
+def deployment(spark, tmp_path):
+    return Deployment(spark, str(tmp_path / "shared folder"), f"test_{uuid.uuid4().hex[:8]}").set_up()

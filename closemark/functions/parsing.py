@@ -47,6 +47,5 @@ def parse_timestamp(text: Column) -> Column:
 
 def _cast_as_utc(text: Column) -> Column:
     """The optimizer settles the test of the session's zone, so a UTC session pays for a plain cast only."""
-    since_epoch = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), text.try_cast("timestamp_ntz"))
-    session_is_utc = F.current_timezone().isin("UTC", "Etc/UTC")
-    return F.when(session_is_utc, text.try_cast("timestamp")).otherwise(F.timestamp_micros(since_epoch))
+    spelled_out = F.concat(text.try_cast("timestamp_ntz").cast("string"), F.lit("Z"))
+    return F.when(F.current_timezone().isin("UTC", "Etc/UTC"), text).otherwise(spelled_out).try_cast("timestamp")

@@ -25,4 +25,4 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str
     """
     others = [name for name in rows.columns if name not in (*keys, *precedence)]
     order = [F.desc(name) for name in (*precedence, *others)]
-    return top_per_group(rows, keys, order, 1, "_place").drop("_place")
+    return top_per_group(rows, keys, order, 1, "_place").drop("_place") if order else rows.distinct()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from closemark.operators.lookup import null_safe_join
 from closemark.operators.skew import find_hot_keys
 from closemark.scratch import materialize
+from closemark.session import SHUFFLE_PARTITIONS
 
 BLOCK = "_block"
 
@@ -103,7 +104,8 @@ def _split_into_blocks(
 ) -> DataFrame:
     """Add each row's block and, under each running column's name, what the other blocks contribute."""
     # Range boundaries are sampled, so the blocks have to be stored before they are used twice.
-    blocks = materialize(rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id()))
+    ranged = rows.repartitionByRange(SHUFFLE_PARTITIONS.of(rows.sparkSession), *keys, *order)
+    blocks = materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
     summaries = blocks.groupBy(*keys, BLOCK).agg(
         *(running.summarize(running.value, F.struct(*order)).alias(name) for name, running in columns.items())
     )

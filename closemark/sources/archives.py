@@ -13,14 +13,16 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader
+from pyarrow import fs
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
 from closemark.operators.lookup import Lookup
 from closemark.scratch import materialize
-from closemark.session import SHUFFLE_PARTITIONS
+from closemark.session import SHUFFLE_PARTITIONS, local_frame
+from closemark.sources.folders import HIDDEN_PREFIXES, Folder
 from closemark.sources.landing import open_storage
 from closemark.sources.price_csv import BULK_SUFFIX, parse_bulk_lines
 
@@ -67,6 +69,14 @@ def expand_archives(archives: DataFrame, run_bytes: int = RUN_BYTES) -> Expanded
     return ExpandedArchives(bars, unreadable.rows)
 
 
+def empty_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of no bytes at all, as unreadable archives. Spark's listings pass over them silently."""
+    storage, path = open_storage(Folder(spark, folder).address)
+    names = (entry.base_name for entry in storage.get_file_info(fs.FileSelector(path)) if entry.size == 0)
+    rows = [{"archive_name": name, "error": "The file is empty."} for name in names if not name.startswith(HIDDEN_PREFIXES)]
+    return local_frame(spark, rows, "archive_name string, error string")
+
+
 def _with_archive_name(rows: DataFrame) -> DataFrame:
     return rows.withColumn("archive_name", F.substring_index("path", "/", -1))
 
@@ -93,7 +103,10 @@ class _StoredFile(io.RawIOBase):
             return self._file.read(remaining if size < 0 else min(size, remaining))
 
     def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        return self._file.seek(offset, whence)
+        try:
+            return self._file.seek(offset, whence)
+        except (ValueError, OverflowError) as error:
+            raise OSError("The position lies outside the file.") from error
 
     def seekable(self) -> bool:
         return True

@@ -208,10 +208,11 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, arranged: bool = False) -> list[str]:
         rows = self._conform(rows)
-        if self.spec.by_month_of and not arranged:
-            # Adaptive execution splits a large month over many tasks and packs small ones together.
-            rows = rows.withColumn(_MONTH, self._month()).hint("rebalance", _MONTH)
-        return self._write_as_partitioned(rows)
+        if not self.spec.by_month_of:
+            return self._write_as_partitioned(rows)
+        dated = rows.withColumn(_MONTH, self._month())
+        # Adaptive execution splits a large month over many tasks and packs small ones together.
+        return self._write_as_partitioned(dated if arranged else dated.hint("rebalance", _MONTH))
 
     def _write_as_partitioned(self, rows: DataFrame) -> list[str]:
         path = f"{self.location}/{uuid.uuid4().hex}"

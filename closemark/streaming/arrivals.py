@@ -20,7 +20,7 @@ from closemark.plans.bulk_job import ARCHIVE_PRICES, UNREADABLE_ARCHIVES
 from closemark.plans.deployment import STATE, Deployment
 from closemark.plans.refresh_job import refresh_after_prices
 from closemark.session import utc_now
-from closemark.sources.archives import expand_archives, list_archives
+from closemark.sources.archives import empty_archives, expand_archives, list_archives
 from closemark.sources.price_csv import read_window_files
 from closemark.sources.tables import Field, TableSpec
 from closemark.streaming.batches import UNTIL_CAUGHT_UP, Pace, start, winning_arrivals
@@ -72,8 +72,9 @@ def watch_archives(
 
     def apply_batch(archives: DataFrame, _: int) -> None:
         bars, unreadable = expand_archives(archives)
-        if not unreadable.isEmpty():
-            deployment.table(UNREADABLE_ARCHIVES).upsert(unreadable, ["archive_name"])
+        set_aside = unreadable.union(empty_archives(deployment.spark, folder))
+        if not set_aside.isEmpty():
+            deployment.table(UNREADABLE_ARCHIVES).upsert(set_aside, ["archive_name"])
         arrivals = _landing_times(archives, delivery_log).attach(bars)
         origin = "concat(archive_name, '/', member_path)"
         _merge_and_refresh(deployment, arrivals, ARCHIVE_WINNERS, ARCHIVE_PRECEDENCE, origin, clock())

@@ -35,7 +35,8 @@ def data_dir():
 @pytest.fixture
 def as_if_huge(spark):
     """Make a few rows take the paths meant for huge tables: no broadcasts, and hot keys split."""
-    with settings(spark, {BROADCAST_LIMIT_BYTES.key: "0", HOT_KEY_MIN_ROWS.key: "2"}):
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_LIMIT_BYTES.key: "0", HOT_KEY_MIN_ROWS.key: "2"}
+    with settings(spark, limits):
         yield
 
 
@@ -53,3 +54,8 @@ def odd_dir(spark, tmp_path_factory):
 @pytest.fixture
 def deployment(spark, tmp_path):
     return Deployment(spark, str(tmp_path / "shared folder"), f"test_{uuid.uuid4().hex[:8]}").set_up()
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)

@@ -1,14 +1,28 @@
-"""Comparing results, and running DuckDB over a data folder."""
+"""Comparing results, running DuckDB over a data folder, and disturbing jobs."""
 
+import io
 import math
-from contextlib import contextmanager
+import zipfile
+from contextlib import contextmanager, suppress
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from closemark import cross_check
+from closemark.layers import tables as published
 from closemark.sources.schemas import INPUT_TABLES
+from closemark.sources.tables import StoredTable
+
+LAYER_RESULTS = {
+    published.SILVER_PRICES: "silver_prices",
+    published.SILVER_QUARANTINE: "silver_trades_quarantine",
+    published.SILVER_TRADES: "silver_trades_clean",
+    published.GOLD_PNL: "gold_trade_pnl",
+    published.GOLD_POSITIONS: "gold_positions",
+}
 
 
 @contextmanager
@@ -23,17 +37,52 @@ def settings(spark, values):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
-def run_sql(data_dir, sql) -> pa.Table:
+class Stopped(Exception):
+    """Stands for a job dying at an awkward moment."""
+
+
+@contextmanager
+def stop_before_publishing(spec):
+    """Make writes to one table die after their files are written, but before readers can see them."""
+    publish = StoredTable._publish
+
+    def publish_or_stop(table, *arguments):
+        if table.spec == spec:
+            raise Stopped("stopped on purpose")
+        publish(table, *arguments)
+
+    with mock.patch.object(StoredTable, "_publish", publish_or_stop), pytest.raises(Exception, match="on purpose"):
+        yield
+
+
+def run_sql(data_dir, sql, **tables: pa.Table) -> pa.Table:
+    """Run SQL over a data folder, with ``tables`` added to it or standing in for its own."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in INPUT_TABLES:
+        for name, rows in tables.items():
+            connection.register(name, rows)
+        for table in INPUT_TABLES.keys() - tables.keys():
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
         return connection.sql(sql).to_arrow_table()
 
 
-def stated(data_dir, name) -> pa.Table:
+def stated(data_dir, name, **tables: pa.Table) -> pa.Table:
     """A result as its SQL states it."""
-    return run_sql(data_dir, cross_check.statement(name))
+    return run_sql(data_dir, cross_check.statement(name), **tables)
+
+
+def extracted_bars(data_dir) -> pa.Table:
+    """The bars of the readable archives, found by unzipping them and parsing the members in SQL."""
+    members = []
+    for name, content, _ in rows_of(run_sql(data_dir, "SELECT * FROM bulk_archives")):
+        with suppress(zipfile.BadZipFile), zipfile.ZipFile(io.BytesIO(content)) as archive:
+            members += [(name, path, archive.read(path).decode()) for path in archive.namelist() if path.endswith(".txt")]
+    names, paths, texts = zip(*members)
+    files = pa.table({"file_path": [f"{number}.txt" for number in range(len(texts))], "content": texts})
+    bars = stated(data_dir, "bulk_tree_load", bulk_files=files)
+    origins = [int(path.removesuffix(".txt")) for path in bars["_source_file"].to_pylist()]
+    named = bars.drop_columns("_source_file").append_column("archive_name", pa.array(names).take(origins))
+    return named.append_column("member_path", pa.array(paths).take(origins))
 
 
 def rows_of(result) -> list[tuple]:
@@ -57,6 +106,14 @@ def assert_same_rows(actual, expected, absolute=1e-9):
     assert len(actual) == len(expected)
 
 
+def assert_layers_match_sql(deployment, data_dir, **bronze: pa.Table):
+    """The deployment holds these bronze tables, and the silver and gold tables that follow from them."""
+    for spec in (published.BRONZE_PRICES, published.BRONZE_TRADES):
+        assert_same_rows(deployment.read(spec), run_sql(data_dir, f"SELECT * FROM {spec.name}", **bronze))
+    for spec, name in LAYER_RESULTS.items():
+        assert_same_rows(deployment.read(spec), stated(data_dir, name, **bronze))
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan as it was really run."""
     result.collect()

@@ -10,5 +10,7 @@ FROM (
         CASE WHEN sum(rows_in) OVER week > 0 THEN sum(rejects) OVER week / sum(rows_in) OVER week END AS baseline_rate
     FROM run_audit
     WHERE task = 'silver'
-    WINDOW runs AS (PARTITION BY catalog ORDER BY run_ts, run_id), week AS (runs ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+    WINDOW
+        runs AS (PARTITION BY catalog ORDER BY run_ts, run_id),
+        week AS (runs ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
 )

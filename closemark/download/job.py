@@ -74,7 +74,7 @@ def summarize(windows: DataFrame, symbols: DataFrame, outcomes: DataFrame) -> Da
 
 def _screened_answers(requests: DataFrame, vendor: Vendor, connections: int | None) -> DataFrame:
     answers = vendor.ask(requests, connections or requests.sparkSession.sparkContext.defaultParallelism)
-    return answers.withColumn("outcome", verdict())
+    return answers.withColumn("outcome", verdict(F.col("http_status"), F.col("body")))
 
 
 def _in_list_order(wanted: Column) -> Column:

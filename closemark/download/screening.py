@@ -11,13 +11,12 @@ _ANY_CONTENT = f"[^{WHITE_SPACE}]"
 _DATE_ON_FIRST_LINE = rf"^[{WHITE_SPACE}]*+[^\r\n]*?(?i:date)"
 
 
-def verdict() -> Column:
-    """The verdict on ``http_status`` and ``body``.
+def verdict(status: Column, body: Column) -> Column:
+    """What an answer is: ``ok``, or the first thing that is wrong with it.
 
     Limit notices and web pages also come with status 200, so a body only counts as CSV if its first line
     mentions a date.
     """
-    status, body = F.col("http_status"), F.col("body")
     return (
         F.when(status.isNull(), "request_failed")
         .when(status != 200, "http_error")
@@ -29,5 +28,9 @@ def verdict() -> Column:
 
 def screen_responses(responses: DataFrame) -> DataFrame:
     """The verdict on each recorded response, and the size of its body."""
-    body_bytes = F.octet_length("body").cast("bigint")
-    return responses.select("response_id", "ticker", verdict().alias("verdict"), body_bytes.alias("body_bytes"))
+    return responses.select(
+        "response_id",
+        "ticker",
+        verdict(F.col("http_status"), F.col("body")).alias("verdict"),
+        F.octet_length("body").cast("bigint").alias("body_bytes"),
+    )

@@ -1,9 +1,12 @@
 WITH fields AS (
-    SELECT fetch_id, line_no, regexp_extract(line_text, '^[\s\pZ]*(?:"((?:[^"]|"")*)"?)?([^,]*)', ['quoted', 'bare']) AS field
+    SELECT *, regexp_extract(line_text, '^[\s\pZ]*(?:"((?:[^"]|"")*)"?)?([^,]*)', ['quoted', 'bare']) AS field
     FROM ticker_lines
 ),
 symbols AS (
-    SELECT *, upper(regexp_replace(replace(field.quoted, '""', '"') || field.bare, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS symbol
+    SELECT
+        *,
+        upper(regexp_replace(replace(field.quoted, '""', '"') || field.bare, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'))
+            AS symbol
     FROM fields
 )
 SELECT

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closemark.functions.text import is_filled
 from closemark.operators.ranking import keep_greatest
-from closemark.sources.price_csv import window_end_of
+from closemark.sources.price_csv import split_file_name
 
 PRICE_KEY = ("ticker", "date")
 BAR_PRECEDENCE = ("close", "volume", "open", "high", "low")
@@ -29,7 +29,7 @@ def require_tickers(prices: DataFrame, origin: str) -> None:
 
 
 def with_window_end(bars: DataFrame) -> DataFrame:
-    return bars.withColumn("_window_end", window_end_of("_source_file"))
+    return bars.withColumn("_window_end", split_file_name("_source_file").end_key)
 
 
 def incoming_prices(bars: DataFrame, loaded_at: datetime) -> DataFrame:

@@ -21,6 +21,11 @@ def price_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.price_features(Snapshot(spark, data_dir).closes)
 
 
+def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each close with suspected share splits marked and taken out, so that they do not pass for returns."""
+    return bars.split_adjusted(Snapshot(spark, data_dir).closes)
+
+
 def closes_forward_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """A close for every symbol and trading day, with the age of each carried one."""
     return trading_days.forward_filled(Snapshot(spark, data_dir).closes)

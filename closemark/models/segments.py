@@ -1,5 +1,7 @@
 """Segments of symbols with similar volatility and turnover, as a basis for limits and checks."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -8,9 +10,9 @@ from pyspark.sql import functions as F
 from closemark.functions.numbers import is_finite
 from closemark.market.bars import with_daily_return
 from closemark.scratch import materialize
-from closemark.session import SHUFFLE_PARTITIONS
 
 _TRAITS = ("log_volatility", "log_turnover")
+_SYMBOLS_PER_TASK = 10_000
 
 
 def symbol_traits(bars: DataFrame, min_returns: int = 20) -> DataFrame:
@@ -30,13 +32,14 @@ def symbol_traits(bars: DataFrame, min_returns: int = 20) -> DataFrame:
 
 def segment_symbols(traits: DataFrame, segments: int = 5, seed: int = 42) -> DataFrame:
     """K-means on the standardised traits. Segments are numbered from 1 by rising volatility."""
-    # The seeding samples by partition and position, so both are made to depend on the symbol alone.
-    tasks = SHUFFLE_PARTITIONS.of(traits.sparkSession)
-    traits = materialize(traits.repartition(tasks, "symbol").sortWithinPartitions("symbol"))
-    means, deviations = traits.agg(F.array(*map(F.avg, _TRAITS)), F.array(*map(F.stddev_pop, _TRAITS))).first()
-    if means[0] is None:
+    traits = materialize(traits)
+    moments = [F.array(*map(moment, _TRAITS)) for moment in (F.avg, F.stddev_pop)]
+    count, means, deviations = traits.agg(F.count("*"), *moments).first()
+    if count == 0:
         return traits.withColumn("segment", F.lit(1))
 
+    # The seeding samples by partition and position, so both are made to depend on the symbols alone.
+    traits = traits.repartition(math.ceil(count / _SYMBOLS_PER_TASK), "symbol").sortWithinPartitions("symbol")
     scaled = [(F.col(name) - mean) / (deviation or 1.0) for name, mean, deviation in zip(_TRAITS, means, deviations)]
     points = traits.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, seed=seed, maxIter=300, tol=1e-3).fit(points)

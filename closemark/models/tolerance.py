@@ -10,8 +10,13 @@ from closemark.operators.lookup import Lookup
 def price_bands(trades: DataFrame, closes: DataFrame, min_trades: int = 10, sigmas: float = 3.0) -> DataFrame:
     """The band of price over same-day close that remains once outliers have been clipped away."""
     by_day = Lookup(closes.withColumnRenamed("date", "trade_date"), ["symbol", "trade_date"])
-    ratios = by_day.attach(trades.select("symbol", "trade_date", "price")).selectExpr("symbol", "price / close AS ratio")
-    bands = sigma_clip(ratios, "symbol", "ratio", sigmas).where(F.col("total") >= min_trades)
-    return bands.selectExpr(
-        "symbol", "total AS trades", "kept AS kept_trades", "passes AS clip_rounds", "low AS band_low", "high AS band_high"
+    priced = by_day.attach(trades.select("symbol", "trade_date", "price"))
+    bands = sigma_clip(priced.selectExpr("symbol", "price / close AS ratio"), "symbol", "ratio", sigmas)
+    return bands.where(F.col("total") >= min_trades).selectExpr(
+        "symbol",
+        "total AS trades",
+        "kept AS kept_trades",
+        "passes AS clip_rounds",
+        "low AS band_low",
+        "high AS band_high",
     )

@@ -1,17 +1,19 @@
 """Iterative outlier clipping per group.
 
-A group that fits one task is clipped there in a loop. An oversized group stays spread over the cluster,
-and takes one aggregation per pass.
+A group within a fixed size is gathered and clipped in a loop inside one task. A larger group stays spread
+over the cluster, and takes one aggregation per pass.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closemark.operators.lookup import null_safe_join
-from closemark.operators.skew import find_hot_keys
+from closemark.operators.lookup import Lookup
 from closemark.scratch import materialize
+from closemark.session import HOT_KEY_MIN_ROWS
 
 _SUMMARY = "total bigint, kept bigint, passes int, low double, high double"
 
@@ -25,11 +27,12 @@ def sigma_clip(rows: DataFrame, key: str, value: str, sigmas: float = 3.0) -> Da
     if sigmas < 1:
         raise ValueError("With less than one standard deviation, a pass could drop every value.")
     values = materialize(rows.select(key, F.col(value).alias("_value")))
-    hot = find_hot_keys(values, [key])
-    if hot is None:
+    sizes = values.groupBy(key).agg(F.count("*").alias("total"))
+    large = Lookup(sizes.where(F.col("total") > HOT_KEY_MIN_ROWS.of(rows.sparkSession)), [key])
+    if not large.count:
         return _clip_in_tasks(values, key, sigmas)
-    small = _clip_in_tasks(values.where(~hot.matches), key, sigmas)
-    return small.unionByName(_clip_by_aggregation(values.where(hot.matches), key, sigmas))
+    small = _clip_in_tasks(large.missing(values), key, sigmas)
+    return small.unionByName(_clip_by_aggregation(materialize(large.matching(values)), large, sigmas))
 
 
 def _clip_in_tasks(values: DataFrame, key: str, sigmas: float) -> DataFrame:
@@ -38,10 +41,10 @@ def _clip_in_tasks(values: DataFrame, key: str, sigmas: float) -> DataFrame:
         while True:
             varies = kept[0] < kept[-1]
             mean, margin = (kept.mean(), sigmas * kept.std(ddof=1)) if varies else (kept[0], 0.0)
-            inside = kept[np.abs(kept - mean) <= margin]
-            if len(inside) in (0, len(kept)):
+            is_outlier = np.abs(kept - mean) > margin
+            if not is_outlier.any():
                 return dict(total=len(group), kept=len(kept), passes=passes, low=mean - margin, high=mean + margin)
-            kept, passes = inside, passes + 1
+            kept, passes = kept[~is_outlier], passes + 1
 
     @F.arrow_udf(_SUMMARY)
     def clip(groups: pa.Array) -> pa.Array:
@@ -51,29 +54,23 @@ def _clip_in_tasks(values: DataFrame, key: str, sigmas: float) -> DataFrame:
     return groups.select(key, clip("_values").alias("_summary")).select(key, "_summary.*")
 
 
-def _clip_by_aggregation(values: DataFrame, key: str, sigmas: float) -> DataFrame:
-    """What a group has kept is always one interval, so only its ends pass from one step to the next."""
-    values = materialize(values)
-    unbounded = {"floor": F.lit(float("-inf")), "ceiling": F.lit(float("inf"))}
-    candidates = values.withColumns({"total": F.lit(0), "passes": F.lit(0), **unbounded})
-    while True:
-        moments = candidates.groupBy(key, "total", "passes", "floor", "ceiling").agg(
+def _clip_by_aggregation(values: DataFrame, sizes: Lookup, sigmas: float) -> DataFrame:
+    """What a group has kept is always one interval, so only its ends go from one pass to the next."""
+    keys, finished = sizes.keys, []
+    state = sizes.rows.selectExpr("*", "0 AS passes", "double('-Infinity') AS floor", "double('Infinity') AS ceiling")
+    while (unfinished := Lookup(state, keys)).count:
+        remaining = unfinished.attach(values).where("_value BETWEEN floor AND ceiling")
+        moments = remaining.groupBy(*state.columns).agg(
             F.count("*").alias("kept"),
-            F.min("_value").alias("least"),
-            F.max("_value").alias("most"),
+            F.min("_value").alias("smallest"),
+            F.max("_value").alias("largest"),
             F.expr("if(min(_value) < max(_value), avg(_value), min(_value)) AS mean"),
             F.expr(f"if(min(_value) < max(_value), {sigmas}D * stddev_samp(_value), 0D) AS margin"),
         )
         bounds = materialize(moments.selectExpr("*", "mean - margin AS low", "mean + margin AS high"))
-        drops_any = "NOT isnan(low) AND (least < low OR most > high)"
-        if bounds.where(drops_any).isEmpty():
-            return bounds.selectExpr(key, "greatest(total, kept) AS total", "kept", "passes", "low", "high")
-        narrowed = bounds.selectExpr(
-            key,
-            "greatest(total, kept) AS total",
-            f"passes + int({drops_any}) AS passes",
-            f"if({drops_any}, greatest(floor, low), floor) AS floor",
-            f"if({drops_any}, least(ceiling, high), ceiling) AS ceiling",
+        drops_any = F.expr("NOT isnan(low) AND (smallest < low OR largest > high)")
+        finished.append(bounds.where(~drops_any).select(*keys, "total", "kept", "passes", "low", "high"))
+        state = bounds.where(drops_any).selectExpr(
+            *keys, "total", "passes + 1 AS passes", "greatest(floor, low) AS floor", "least(ceiling, high) AS ceiling"
         )
-        # One row per hot key, of which there are no more than shuffle partitions.
-        candidates = null_safe_join(values, F.broadcast(narrowed), [key]).where("_value BETWEEN floor AND ceiling")
+    return reduce(DataFrame.union, finished)

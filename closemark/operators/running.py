@@ -6,7 +6,8 @@ summary with one row per block.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -49,6 +50,11 @@ def total_before(value: Column) -> Running:
     )
 
 
+def total_after(value: Column) -> Running:
+    """The total over later rows; 0 on a group's last row."""
+    return replace(total_before(value), looks_ahead=True)
+
+
 def last_before(value: Column) -> Running:
     """The nearest non-null value on an earlier row."""
     return Running(
@@ -76,9 +82,10 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **c
 
 def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1, as a bigint. Without keys the whole table is one group."""
-    grouped = rows.withColumn("_table", F.lit(0))
-    numbered = with_running(grouped, keys or ["_table"], order, _earlier=total_before(F.lit(1)))
-    return numbered.withColumn(name, F.col("_earlier") + 1).drop("_earlier", "_table")
+    if not keys:
+        return _number_whole_table(rows, order, name)
+    numbered = with_running(rows, keys, order, **{name: total_before(F.lit(1))})
+    return numbered.withColumn(name, F.col(name) + 1)
 
 
 def with_running_in_blocks(
@@ -117,3 +124,14 @@ def _split_into_blocks(
     )
     # At most one row per hot key plus one per range boundary: under twice the shuffle partitions.
     return null_safe_join(blocks, F.broadcast(carried), [*keys, BLOCK])
+
+
+def _number_whole_table(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """With a single group the sorted partitions are the blocks, and no window is needed."""
+    # The increasing id holds the partition in its upper bits and counts its rows in the lower 33.
+    place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) + 1
+    blocks = materialize(rows.orderBy(*order).withColumns({BLOCK: F.spark_partition_id(), name: place}))
+    sizes = dict(blocks.groupBy(BLOCK).count().collect())
+    earlier = list(accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=0))
+    offsets = F.expr(f"array({', '.join(f'{count}L' for count in earlier)})")
+    return blocks.withColumn(name, F.col(name) + F.get(offsets, BLOCK)).drop(BLOCK)

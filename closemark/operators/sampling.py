@@ -60,5 +60,5 @@ def _with_copy_numbers(rows: DataFrame) -> DataFrame:
     """Number each row's copies in ``_copy``. A row with very many is expanded by many tasks."""
     runs = _counted(rows).withColumn("_first", F.expr(f"explode(sequence(1L, _copies, {_COPIES_PER_TASK}L))"))
     numbers = F.expr(f"explode(sequence(_first, least(_first + {_COPIES_PER_TASK - 1}, _copies)))")
-    tasks = SHUFFLE_PARTITIONS.of(rows.sparkSession)
-    return runs.repartition(tasks, *rows.columns, "_first").select(*rows.columns, numbers.alias("_copy"))
+    further_runs = runs.where("_first > 1").repartition(SHUFFLE_PARTITIONS.of(rows.sparkSession), *runs.columns)
+    return runs.where("_first = 1").union(further_runs).select(*rows.columns, numbers.alias("_copy"))

@@ -29,8 +29,8 @@ def run_gold(deployment: Deployment, processed_at: datetime) -> GoldCounts:
     trades, prices = deployment.read(SILVER_TRADES), deployment.read(SILVER_PRICES)
     pnl_rows, positions_rows, clean_trades = in_parallel(
         deployment.spark,
-        lambda: deployment.overwrite(GOLD_PNL, gold.trade_pnl(trades, prices), processed_at),
-        lambda: deployment.overwrite(GOLD_POSITIONS, gold.positions(trades), processed_at),
+        lambda: deployment.overwrite(GOLD_PNL, gold.trade_pnl(trades, prices), processed_at).count(),
+        lambda: deployment.overwrite(GOLD_POSITIONS, gold.positions(trades), processed_at).count(),
         trades.count,
     )
     if pnl_rows != clean_trades:

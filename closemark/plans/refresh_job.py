@@ -20,9 +20,11 @@ from closemark.layers.tables import (
     SILVER_TRADES,
 )
 from closemark.operators.lookup import Lookup
+from closemark.operators.ranking import keep_greatest
 from closemark.plans.deployment import Deployment, stamped
 from closemark.plans.gold_job import run_gold
 from closemark.plans.silver_job import run_silver
+from closemark.scratch import materialize
 from closemark.session import in_parallel
 
 _PNL_VALUES = [name for name in GOLD_PNL.columns if name not in ("trade_id", GOLD_STAMP.name)]
@@ -33,14 +35,21 @@ class BronzeRows(NamedTuple):
     prices: DataFrame
 
 
+def build_if_absent(deployment: Deployment, processed_at: datetime) -> bool:
+    """Build silver and gold in full unless they exist, and tell whether that was needed."""
+    if all(deployment.table(spec).exists() for spec in (GOLD_PNL, GOLD_POSITIONS)):
+        return False
+    run_silver(deployment, processed_at)
+    run_gold(deployment, processed_at)
+    return True
+
+
 def refresh_after_prices(deployment: Deployment, loaded_prices: DataFrame, processed_at: datetime) -> None:
     """Carry prices that were just upserted into bronze through silver and gold. It is safe to repeat.
 
     If those layers do not exist yet, they are built in full.
     """
-    if not all(deployment.table(spec).exists() for spec in (GOLD_PNL, GOLD_POSITIONS)):
-        run_silver(deployment, processed_at)
-        run_gold(deployment, processed_at)
+    if build_if_absent(deployment, processed_at):
         return
     bronze = BronzeRows(deployment.table(BRONZE_TRADES).read(), deployment.table(BRONZE_PRICES).read())
     in_parallel(
@@ -80,8 +89,8 @@ def find_changes(stored_pnl: DataFrame, bronze: BronzeRows, loaded: BronzeRows)
         lambda: _suspect_trades(stored_pnl, bronze.trades, loaded),
         lambda: silver.symbols_in(bronze.prices),
     )
-    trades = silver.clean_trades(silver.check_trades(suspects.matching(bronze.trades), known))
-    new = _with_prefix(gold.trade_pnl(trades, silver.usable_prices(bronze.prices)), "new")
+    trades = materialize(silver.clean_trades(silver.check_trades(suspects.matching(bronze.trades), known)))
+    new = _with_prefix(gold.trade_pnl(trades, _possible_marks(trades, bronze.prices)), "new")
     old = _with_prefix(suspects.matching(stored_pnl), "old")
     differs = " OR ".join(f"old_{name} IS DISTINCT FROM new_{name}" for name in _PNL_VALUES)
     return Lookup(old.join(new, "trade_id", "full").where(differs), ["trade_id"])
@@ -119,8 +128,7 @@ def _release_from_quarantine(
 
 def _suspect_trades(stored_pnl: DataFrame, raw_trades: DataFrame, loaded: BronzeRows) -> Lookup:
     """Trades that were sent again, may have a new mark, or have a row whose symbol may be newly known."""
-    spans = loaded.prices.where(is_filled("ticker")).groupBy(F.col("ticker").alias("symbol"))
-    repriced = Lookup(spans.agg(F.min("date").alias("first_date"), F.max("date").alias("last_date")), ["symbol"])
+    repriced = _date_spans(loaded.prices.where(is_filled("ticker")).withColumnRenamed("ticker", "symbol"), "date")
     # A price matters if it is dated from a trade's present mark up to its trade date.
     marked_anew = repriced.attach(stored_pnl.select("trade_id", "symbol", "trade_date", "close_date")).where(
         "first_date <= trade_date AND (close_date IS NULL OR close_date <= last_date)"
@@ -132,6 +140,19 @@ def _suspect_trades(stored_pnl: DataFrame, raw_trades: DataFrame, loaded: Bronze
     return Lookup.of_keys(ids.where(is_filled("trade_id")), ["trade_id"])
 
 
+def _possible_marks(trades: DataFrame, raw_prices: DataFrame) -> DataFrame:
+    """The prices over each symbol's span of trade dates. Of all older history only one row is shuffled."""
+    prices = silver.usable_prices(raw_prices).select("symbol", "date", "close", "_bronze_ingested_at")
+    in_reach = _date_spans(trades, "trade_date").attach(prices).where("date <= last_date")
+    slots = in_reach.selectExpr(*prices.columns, "greatest(date, first_date) AS slot")
+    return keep_greatest(slots, ["symbol", "slot"], ["date", "_bronze_ingested_at", "close"])
+
+
+def _date_spans(rows: DataFrame, date: str) -> Lookup:
+    spans = rows.groupBy("symbol").agg(F.min(date).alias("first_date"), F.max(date).alias("last_date"))
+    return Lookup(spans, ["symbol"])
+
+
 def _update_positions(deployment: Deployment, stored_pnl: DataFrame, changes: Lookup, processed_at: datetime) -> None:
     """Total the positions that a changed trade enters or leaves. One that loses all trades is deleted."""
     new = _side(changes, "new")

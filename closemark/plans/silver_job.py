@@ -57,16 +57,16 @@ def check_stored_trades(deployment: Deployment) -> DataFrame:
     return silver.check_trades(deployment.table(BRONZE_TRADES).read(), known)
 
 
-def publish_prices(deployment: Deployment, processed_at: datetime) -> int:
+def publish_prices(deployment: Deployment, processed_at: datetime) -> DataFrame:
     prices = silver.usable_prices(deployment.table(BRONZE_PRICES).read())
     return deployment.overwrite(SILVER_PRICES, prices, processed_at, arranged=True)
 
 
-def publish_quarantine(deployment: Deployment, checked: DataFrame, processed_at: datetime) -> int:
+def publish_quarantine(deployment: Deployment, checked: DataFrame, processed_at: datetime) -> DataFrame:
     return deployment.overwrite(SILVER_QUARANTINE, silver.quarantined_trades(checked), processed_at)
 
 
-def publish_clean_trades(deployment: Deployment, checked: DataFrame, processed_at: datetime) -> int:
+def publish_clean_trades(deployment: Deployment, checked: DataFrame, processed_at: datetime) -> DataFrame:
     return deployment.overwrite(SILVER_TRADES, silver.clean_trades(checked), processed_at)
 
 
@@ -78,16 +78,15 @@ def run_silver(deployment: Deployment, processed_at: datetime) -> SilverCounts:
     checked = check_stored_trades(deployment)
 
     def quarantine_with_summary() -> int:
-        count = publish_quarantine(deployment, checked, processed_at)
-        summary = reports.rejection_summary(deployment.table(SILVER_QUARANTINE).read())
-        deployment.table(REJECTION_SUMMARY).replace(summary)
-        return count
+        quarantine = publish_quarantine(deployment, checked, processed_at)
+        deployment.table(REJECTION_SUMMARY).replace(reports.rejection_summary(quarantine))
+        return quarantine.count()
 
     clean, quarantined, prices_out, prices_in, trades_in = in_parallel(
         deployment.spark,
-        lambda: publish_clean_trades(deployment, checked, processed_at),
+        lambda: publish_clean_trades(deployment, checked, processed_at).count(),
         quarantine_with_summary,
-        lambda: publish_prices(deployment, processed_at),
+        lambda: publish_prices(deployment, processed_at).count(),
         deployment.table(BRONZE_PRICES).read().count,
         deployment.table(BRONZE_TRADES).read().count,
     )

@@ -9,6 +9,7 @@ WITH incoming AS (
 )
 SELECT stored.*
 FROM market_prices_raw stored
-ANTI JOIN incoming ON stored.ticker IS NOT DISTINCT FROM incoming.ticker AND stored.date IS NOT DISTINCT FROM incoming.date
+ANTI JOIN incoming
+    ON stored.ticker IS NOT DISTINCT FROM incoming.ticker AND stored.date IS NOT DISTINCT FROM incoming.date
 UNION ALL
 SELECT * FROM incoming

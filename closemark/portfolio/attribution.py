@@ -38,11 +38,13 @@ def rollup(pnl: DataFrame) -> DataFrame:
             F.sum("pnl").alias("pnl"),
         )
     )
-    # Rolling up the finest totals, rather than the trades, saves expanding every trade four times.
-    grain = F.expr("CASE grouping_id() WHEN 0 THEN 'symbol' WHEN 1 THEN 'book' WHEN 3 THEN 'month' ELSE 'total' END")
-    measures = finest.drop(*levels).columns
-    totals = finest.rollup(*levels).agg(grain.alias("grain"), *(F.sum(name).alias(name) for name in measures))
-    return totals.select("grain", *finest.columns)
+    # Rolling up the finest totals, rather than the trades, saves expanding every trade for each grain.
+    sums = [sum_or_zero(name).alias(name) for name in finest.drop(*levels).columns]
+    grain = F.expr("CASE grouping_id() WHEN 0 THEN 'symbol' WHEN 1 THEN 'book' ELSE 'month' END AS grain")
+    subtotals = finest.groupingSets([levels, levels[:2], levels[:1]], *levels).agg(grain, *sums)
+    # A grouping set would give no grand total where there are no trades.
+    total = finest.agg(F.lit("total").alias("grain"), *sums)
+    return subtotals.unionByName(total, allowMissingColumns=True).select("grain", *finest.columns)
 
 
 def top_trades(pnl: DataFrame, count: int = 5) -> DataFrame:
@@ -56,6 +58,7 @@ def top_trades(pnl: DataFrame, count: int = 5) -> DataFrame:
 
 def quantiles_by_book(pnl: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """The median and the 1% tails of each book's finite trade P&L, off by at most 1 / ``accuracy`` in rank."""
-    estimates = F.percentile_approx("pnl", [0.01, 0.5, 0.99], accuracy).alias("estimates")
-    books = pnl.where(is_finite("pnl")).groupBy("book").agg(F.count("*").alias("trades"), estimates)
-    return books.selectExpr("book", "trades", "estimates[0] AS pnl_p01", "estimates[1] AS pnl_p50", "estimates[2] AS pnl_p99")
+    levels = {"pnl_p01": 0.01, "pnl_p50": 0.5, "pnl_p99": 0.99}
+    estimates = F.percentile_approx("pnl", list(levels.values()), accuracy)
+    quantiles = (estimates[index].alias(name) for index, name in enumerate(levels))
+    return pnl.where(is_finite("pnl")).groupBy("book").agg(F.count("*").alias("trades"), *quantiles)

@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closemark.market.bars import daily_returns
+from closemark.market.comovement import comovement_groups
 from closemark.portfolio import attribution, execution, history, realized, risk
+from closemark.scratch import materialize
 from closemark.snapshot import Snapshot
 
 
@@ -48,6 +51,12 @@ def fifo_realized_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     return realized.fifo_lots(Snapshot(spark, data_dir).complete_trades)
 
 
+def fifo_open_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lots that first-in first-out matching leaves open, with their unrealised P&L."""
+    snapshot = Snapshot(spark, data_dir)
+    return realized.open_lots(snapshot.complete_trades, snapshot.closes)
+
+
 def average_cost_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each position's cost basis and realised P&L under the average cost method."""
     return realized.average_cost(Snapshot(spark, data_dir).complete_trades)
@@ -59,6 +68,19 @@ def book_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.exposure(snapshot.complete_trades, snapshot.closes)
 
 
+def group_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book's exposure per group of symbols that move together, which shows hidden concentration."""
+    snapshot = Snapshot(spark, data_dir)
+    closes = materialize(snapshot.closes)
+    return risk.exposure_by_group(snapshot.complete_trades, closes, comovement_groups(daily_returns(closes)))
+
+
+def position_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that closing each open position would take at a tenth of the usual volume."""
+    snapshot = Snapshot(spark, data_dir)
+    return risk.days_to_unwind(snapshot.complete_trades, snapshot.bars)
+
+
 def book_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's one-day 95% value at risk and expected shortfall, from historical returns."""
     snapshot = Snapshot(spark, data_dir)

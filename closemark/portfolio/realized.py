@@ -8,7 +8,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closemark.layers.gold import POSITION_KEY
-from closemark.operators.running import BLOCK, last_before, total_before, with_running, with_running_in_blocks
+from closemark.market.bars import latest_closes
+from closemark.operators.lookup import Lookup
+from closemark.operators.running import (
+    BLOCK,
+    last_before,
+    total_after,
+    total_before,
+    with_running,
+    with_running_in_blocks,
+)
+from closemark.scratch import materialize
 
 EXECUTION_ORDER = ("trade_ts", "trade_id")
 
@@ -48,6 +58,24 @@ def fifo_lots(trades: DataFrame) -> DataFrame:
     )
 
 
+def open_lots(trades: DataFrame, closes: DataFrame) -> DataFrame:
+    """What :func:`fifo_lots` leaves unmatched, per trade, with its unrealised P&L at the latest close.
+
+    The open units of a position are its last ones, so a trade is open as far as they reach back into it.
+    """
+    executions = materialize(trades.select(*POSITION_KEY, *EXECUTION_ORDER, "signed_qty", "price", "trade_date"))
+    positions = executions.groupBy(*POSITION_KEY).agg(F.sum("signed_qty").alias("net_qty"))
+    priced = Lookup(latest_closes(closes), ["symbol"]).attach(positions, "left")
+    same_side = Lookup(priced, POSITION_KEY).attach(executions).where("sign(signed_qty) = sign(net_qty)")
+    return (
+        with_running(same_side, POSITION_KEY, EXECUTION_ORDER, later=total_after(F.abs("signed_qty")))
+        .where("later < abs(net_qty)")
+        .withColumn("open_qty", F.expr("least(abs(signed_qty), abs(net_qty) - later) * if(net_qty > 0, 1, -1)"))
+        .withColumn("unrealized_pnl", F.expr("open_qty * (close - price)"))
+        .select("trade_id", *POSITION_KEY, "trade_date", "open_qty", "price", "unrealized_pnl")
+    )
+
+
 def average_cost(trades: DataFrame) -> DataFrame:
     """Each position's final quantity, average cost and realised P&L.
 

@@ -9,6 +9,7 @@ from closemark.functions.numbers import sum_or_zero
 from closemark.layers.gold import POSITION_KEY
 from closemark.market.bars import latest_closes, with_daily_return
 from closemark.operators.lookup import Lookup
+from closemark.operators.ranking import top_per_group
 from closemark.scratch import materialize
 from closemark.session import in_parallel
 
@@ -26,6 +27,33 @@ def exposure(trades: DataFrame, closes: DataFrame) -> DataFrame:
     )
 
 
+def exposure_by_group(trades: DataFrame, closes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each book's open, priced positions totalled by ``group_symbol``. An ungrouped symbol stands alone."""
+    symbols = latest_closes(closes).join(groups, "symbol", "left")
+    grouped = symbols.selectExpr("symbol", "close", "coalesce(group_symbol, symbol) AS group_symbol")
+    return (
+        Lookup(grouped, ["symbol"])
+        .attach(_net_positions(trades).where("net_qty <> 0"))
+        .groupBy("book", "group_symbol")
+        .agg(
+            F.count("*").alias("symbols"),
+            F.expr("sum(net_qty * close) AS net_value"),
+            F.expr("sum(abs(net_qty) * close) AS gross_value"),
+        )
+    )
+
+
+def days_to_unwind(trades: DataFrame, bars: DataFrame, share_of_volume: float = 0.1, span: int = 20) -> DataFrame:
+    """How long closing each open position would take at a share of its symbol's recent daily volume.
+
+    Recent means the last ``span`` bars with a volume above zero. Without any, there is no estimate.
+    """
+    recent = top_per_group(bars.where("volume > 0"), ["symbol"], [F.desc("date")], span, "age")
+    volumes = Lookup(recent.groupBy("symbol").agg(F.avg("volume").alias("daily_volume")), ["symbol"])
+    positions = volumes.attach(_net_positions(trades).where("net_qty <> 0").drop("net_cost"), "left")
+    return positions.withColumn("days_to_unwind", F.abs("net_qty") / (F.col("daily_volume") * share_of_volume))
+
+
 def value_at_risk(trades: DataFrame, closes: DataFrame, one_day_in: int = 20) -> DataFrame:
     """Historical one-day value at risk and expected shortfall per book; one day in 20 gives the 95% level.
 

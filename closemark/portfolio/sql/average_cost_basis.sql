@@ -1,5 +1,7 @@
 -- Each position's trades are applied one by one to its state: [quantity held, cost, realised].
-SELECT book, symbol, state[1]::BIGINT AS net_qty, CASE WHEN state[1] <> 0 THEN state[2] END AS avg_cost, state[3] AS realized_pnl
+SELECT
+    book, symbol, state[1]::BIGINT AS net_qty,
+    CASE WHEN state[1] <> 0 THEN state[2] END AS avg_cost, state[3] AS realized_pnl
 FROM (
     SELECT book, symbol, list_reduce(
         list([signed_qty, price, 0] ORDER BY trade_ts, trade_id),

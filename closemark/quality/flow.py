@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closemark.functions.dates import utc_date
+from closemark.functions.numbers import sum_or_zero
 from closemark.functions.text import is_filled
 from closemark.sources.tables import Field, TableSpec
 
@@ -35,14 +36,14 @@ def daily_sketches(raw_trades: DataFrame) -> DataFrame:
 
 def distinct_counts(sketches: DataFrame) -> DataFrame:
     """Estimated distinct trades and symbols per day, per month and overall, without reading any ticket."""
-    periods = sketches.selectExpr(
-        "*", "stack(3, 'day', load_date, 'month', trunc(load_date, 'month'), 'total', NULL) AS (grain, period_start)"
-    )
-    return periods.groupBy("grain", "period_start").agg(
-        F.sum("row_count").alias("row_count"),
+    measures = [
+        sum_or_zero("row_count").alias("row_count"),
         F.hll_sketch_estimate(F.hll_union_agg("trade_id_sketch")).alias("distinct_trade_ids"),
         F.hll_sketch_estimate(F.hll_union_agg("symbol_sketch")).alias("distinct_symbols"),
-    )
+    ]
+    periods = "stack(2, 'day', load_date, 'month', trunc(load_date, 'month')) AS (grain, period_start)"
+    by_period = sketches.selectExpr("*", periods).groupBy("grain", "period_start").agg(*measures)
+    return by_period.unionByName(sketches.agg(F.lit("total").alias("grain"), *measures), allowMissingColumns=True)
 
 
 def heavy_symbols(raw_trades: DataFrame, one_row_in: int = 200) -> DataFrame:

@@ -3,14 +3,39 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closemark.download.screening import verdict
+from closemark.functions.numbers import is_finite, sum_or_zero
+from closemark.functions.parsing import parse_compact_date
 from closemark.functions.text import is_filled
 from closemark.layers import silver
-from closemark.layers.bronze import TICKET_COLUMNS, TRADE_KEY
+from closemark.layers.bronze import PRICE_KEY, TICKET_COLUMNS, TRADE_KEY
 from closemark.market.bars import has_usable_close
 from closemark.operators.lookup import Lookup
 from closemark.operators.merge import upsert
+from closemark.plans.refresh_job import BronzeRows, find_changes
 from closemark.scratch import materialize
 from closemark.session import in_parallel
+from closemark.sources import price_csv
+
+
+def price_file_report(files: DataFrame, incoming_prices: DataFrame) -> DataFrame:
+    """What each waiting price file is, how many of its rows are suspect, and how many the load would store.
+
+    The load reads misnamed files and web pages too, so stored rows from anything but ``ok`` need a look.
+    """
+    name = price_csv.split_file_name("file_name")
+    kind = F.when(price_csv.is_hidden("file_name"), "hidden").when(name.ticker == "", "misnamed")
+    screened = files.select("file_name", kind.otherwise(verdict(F.lit(200), F.col("content"))).alias("verdict"))
+
+    in_window = F.col("date").between(parse_compact_date(name.start_key), parse_compact_date(name.end_key))
+    bars = price_csv.parse_window_files(files).withColumnRenamed("_source_file", "file_name")
+    read = bars.groupBy("file_name").agg(
+        F.count("*").alias("data_rows"),
+        F.expr("count_if(date IS NULL OR close IS NULL) AS incomplete_rows"),
+        F.count_if(~in_window).alias("rows_outside_window"),
+    )
+    stored = incoming_prices.groupBy(F.col("_source_file").alias("file_name")).agg(F.count("*").alias("stored_rows"))
+    return screened.join(read, "file_name", "left").join(stored, "file_name", "left").fillna(0)
 
 
 def key_collisions(raw_trades: DataFrame, tickets: DataFrame) -> DataFrame:
@@ -76,3 +101,30 @@ def price_restatements(closes: DataFrame, incoming_prices: DataFrame, pnl: DataF
         .join(marks, ["symbol", "date"], "left")
         .fillna({"marked_trades": 0})
     )
+
+
+def pnl_impact(pnl: DataFrame, stored: BronzeRows, incoming: BronzeRows) -> DataFrame:
+    """How a load would move each book's trade P&L, by cause. Amounts that are not finite count as 0.
+
+    A trade that changes book appears under both, so a book's rows add up to the change in its total.
+    """
+    merged = BronzeRows(
+        upsert(stored.trades, incoming.trades, TRADE_KEY), upsert(stored.prices, incoming.prices, PRICE_KEY)
+    )
+    terms = ("book", "symbol", "side", "qty", "trade_price", "trade_date")
+    cause = (
+        F.when(F.isnull("old_symbol"), "added")
+        .when(F.isnull("new_symbol"), "removed")
+        .when(F.expr(" AND ".join(f"old_{name} <=> new_{name}" for name in terms)), "marked_again")
+        .otherwise("amended")
+    )
+    sides = F.expr("stack(2, old_symbol, old_book, -old_pnl, new_symbol, new_book, new_pnl) AS (symbol, book, amount)")
+    entries = find_changes(pnl, merged, incoming).rows.select("trade_id", cause.alias("cause"), sides)
+    return (
+        entries.where("symbol IS NOT NULL")
+        .groupBy("book", "cause")
+        .agg(
+            F.count_distinct("trade_id").alias("trades"),
+            sum_or_zero(F.when(is_finite("amount"), F.col("amount"))).alias("pnl_change"),
+        )
+    )

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from closemark.functions.dates import utc_date
 from closemark.functions.numbers import sum_or_zero
+from closemark.functions.text import strip_white_space
 from closemark.layers.bronze import TICKET_COLUMNS
-from closemark.layers.silver import TRADE_RULES
+from closemark.layers.silver import TRADE_RULES, UNKNOWN_SYMBOL, check_trades, valid_rows
 from closemark.operators.lookup import Lookup
 from closemark.operators.rules import SEPARATOR, Rule
 from closemark.operators.sampling import draw_per_group
@@ -79,6 +80,23 @@ def rejected_corrections(clean: DataFrame, quarantine: DataFrame) -> DataFrame:
     )
 
 
+def repair_proposals(quarantine: DataFrame, known: Lookup) -> DataFrame:
+    """The quarantined rows that pass every rule once their spelling is tidied, with the tidied values.
+
+    Only changes that cannot alter the meaning are made. Commas and currency signs could, so they stay.
+    """
+    tidied = quarantine.withColumnRenamed("rejection_reason", "was_rejected_for").withColumns(
+        {
+            "symbol": F.when(
+                F.col("was_rejected_for").contains(UNKNOWN_SYMBOL.name), F.upper(strip_white_space("symbol"))
+            ).otherwise(F.col("symbol")),
+            "side": F.upper(strip_white_space("side")),
+            "qty": F.regexp_replace("qty", r"^(\d+)\.0+\z", "$1"),
+        }
+    )
+    return valid_rows(check_trades(tidied, known)).select(*TICKET_COLUMNS, "was_rejected_for")
+
+
 def review_sample(quarantine: DataFrame, per_reason: int = 20, seed: int = 42) -> DataFrame:
     """A repeatable uniform sample of each combination of reasons, with the size of that combination."""
     rows = materialize(quarantine.select("rejection_reason", *TICKET_COLUMNS))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from closemark.layers import silver
+from closemark.plans.refresh_job import BronzeRows
 from closemark.plans.rehearsal import Rehearsal
 from closemark.quality import bookings, completeness, faults, flow, load_preview, prices, quarantine
 from closemark.scratch import materialize
@@ -40,6 +41,12 @@ def quarantine_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.review_sample(Snapshot(spark, data_dir).quarantine)
 
 
+def quarantine_repair_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined tickets that only have a spelling problem, rewritten so that they can be sent again."""
+    snapshot = Snapshot(spark, data_dir)
+    return quarantine.repair_proposals(snapshot.quarantine, snapshot.known_symbols)
+
+
 def trade_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid version of each trade: when it came, when it was superseded and what it changed."""
     return bookings.version_history(Snapshot(spark, data_dir).checked_trades)
@@ -78,6 +85,12 @@ def bulk_price_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.reconcile_bulk(parse_bulk_files(snapshot.read("bulk_files")), snapshot.closes)
 
 
+def price_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict on each waiting price file, with how many of its rows are suspect or would be stored."""
+    snapshot = Snapshot(spark, data_dir)
+    return load_preview.price_file_report(snapshot.read("price_files"), snapshot.incoming_prices)
+
+
 def merge_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys under which loading the waiting batch would silently drop a ticket that differs."""
     snapshot = Snapshot(spark, data_dir)
@@ -98,6 +111,14 @@ def price_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_preview.price_restatements(snapshot.closes, snapshot.incoming_prices, snapshot.trade_pnl)
 
 
+def load_pnl_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the waiting deliveries would move each book's P&L, through trades and through prices."""
+    snapshot = Snapshot(spark, data_dir)
+    stored = BronzeRows(snapshot.raw_trades, snapshot.raw_prices)
+    incoming = BronzeRows(snapshot.incoming_trades, snapshot.incoming_prices)
+    return load_preview.pnl_impact(materialize(snapshot.trade_pnl), stored, incoming)
+
+
 def approx_distinct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per load day, and estimate distinct trades and symbols per day, month and overall."""
     site = Rehearsal(Snapshot(spark, data_dir))

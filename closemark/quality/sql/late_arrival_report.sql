@@ -7,7 +7,9 @@ SELECT
     count(*) FILTER (delay >= 8) AS later,
     max(delay)::INTEGER AS max_lag_days
 FROM (
-    SELECT book, (SELECT min(load_date) FROM checked_trades seen WHERE seen.trade_id = live.trade_id) - trade_date AS delay
+    SELECT
+        book,
+        (SELECT min(load_date) FROM checked_trades seen WHERE seen.trade_id = live.trade_id) - trade_date AS delay
     FROM complete_trades live
 )
 GROUP BY book

@@ -24,7 +24,7 @@ from closemark.scratch import materialize
 from closemark.session import SHUFFLE_PARTITIONS, local_frame
 from closemark.sources.folders import HIDDEN_PREFIXES, Folder
 from closemark.sources.landing import open_storage
-from closemark.sources.price_csv import BULK_SUFFIX, parse_bulk_lines
+from closemark.sources.price_csv import BULK_SUFFIX, parse_bulk_text
 
 RUN_BYTES = 64 * 1024 * 1024
 
@@ -65,15 +65,18 @@ def expand_archives(archives: DataFrame, run_bytes: int = RUN_BYTES) -> Expanded
 
     errors = pieces.where("error IS NOT NULL").groupBy("archive_name").agg(F.min("error").alias("error"))
     unreadable = Lookup(errors, ["archive_name"])
-    bars = parse_bulk_lines(unreadable.missing(pieces).select("archive_name", "member_path", "text"))
+    bars = parse_bulk_text(unreadable.missing(pieces).select("archive_name", "member_path", "text"))
     return ExpandedArchives(bars, unreadable.rows)
 
 
 def empty_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The files of no bytes at all, as unreadable archives. Spark's listings pass over them silently."""
     storage, path = open_storage(Folder(spark, folder).address)
-    names = (entry.base_name for entry in storage.get_file_info(fs.FileSelector(path)) if entry.size == 0)
-    rows = [{"archive_name": name, "error": "The file is empty."} for name in names if not name.startswith(HIDDEN_PREFIXES)]
+    rows = [
+        {"archive_name": entry.base_name, "error": "The file is empty."}
+        for entry in storage.get_file_info(fs.FileSelector(path))
+        if entry.size == 0 and not entry.base_name.startswith(HIDDEN_PREFIXES)
+    ]
     return local_frame(spark, rows, "archive_name string, error string")
 
 

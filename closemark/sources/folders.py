@@ -29,6 +29,9 @@ class Folder:
     def exists(self) -> bool:
         return self._storage.exists(self._path)
 
+    def holds(self, name: str) -> bool:
+        return self._storage.exists(self._path_type(self._path, name))
+
     def create(self) -> None:
         self._storage.mkdirs(self._path)
 

@@ -1,9 +1,12 @@
 """Daily bars from CSV: per-ticker window files and the bulk download format.
 
-Fields bind by position, whatever the header says. They are read as text and parsed one by one, so a
-missing or malformed field becomes null and leaves the rest of its line intact.
+Files in a folder, files held in a table and members of an archive all become data lines first, and then
+share one parser. Fields bind by position to a fixed schema, whatever the header says. A missing or
+malformed field becomes null and leaves the rest of its line intact.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -20,82 +23,111 @@ BULK_FIELDS = (
 )
 BULK_SUFFIX = ".txt"
 
-# A window file is named TICKER_START_END.csv. The groups are the ticker and the end of the window.
-_WINDOW_FILE_NAME = r"(?s)^(.+)_\d{8}_(\d{8})\.csv\z"
-_HIDDEN_PATH = r"(^|/)[_.]"
-_THROUGH_HEADER = r"^\ufeff?[\x00-\x20]*+[^\r\n]*+"
-_DIALECT = {"mode": "PERMISSIVE", "escape": '"'}
+# A window file is named TICKER_START_END.csv.
+_WINDOW_FILE_NAME = r"(?s)^(.+)_(\d{8})_(\d{8})\.csv\z"
+# Spark would pass files with these endings through a codec, and fail the whole read if one is damaged.
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+_THROUGH_HEADER = r"^\x{FEFF}?[\x00-\x20]*+[^\r\n]*+"
+# Spark's CSV parser fails on more fields than this. So far out they are extra fields, which are ignored.
+_MAX_FIELDS = 20_000
+
+_AS_LINES = {
+    # With no quoting and a separator that never occurs, the CSV source yields whole lines. Unlike the text
+    # source it drops each file's header and blank lines, and it still splits a large file over tasks.
+    "header": "true",
+    "sep": "\x1f\x1e\x1d\x1c",
+    "quote": "",
+    # Hadoop's checksumming local file system cannot open a name with a colon, which some tickers have.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+class WindowName(NamedTuple):
+    ticker: Column
+    start_key: Column
+    end_key: Column
 
 
 def window_file_name(symbol: Column | str, start_key: Column | str, end_key: Column | str) -> Column:
     return F.format_string("%s_%s_%s.csv", symbol, start_key, end_key)
 
 
-def window_end_of(file_name: Column | str) -> Column:
-    """The window's end as ``yyyyMMdd``, or ``''`` for a name of another form."""
-    return F.regexp_extract(file_name, _WINDOW_FILE_NAME, 2)
+def split_file_name(file_name: Column | str) -> WindowName:
+    """The parts of a window file's name, with dates as ``yyyyMMdd``; all ``''`` for a name of another form."""
+    return WindowName(*(F.regexp_extract(file_name, _WINDOW_FILE_NAME, group) for group in (1, 2, 3)))
+
+
+def is_hidden(path: str) -> Column:
+    """Whether a file is skipped, because its name or a folder's starts with an underscore or a dot."""
+    return F.col(path).rlike("(^|/)[_.]")
 
 
 def read_window_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The bars in a landing folder, read through ``spark.read`` or ``spark.readStream``.
 
-    The ticker comes from the file name and is ``''`` for a name of another form.
+    The ticker comes from the file name and is ``''`` for a name of another form. Hidden and compressed
+    files are skipped.
     """
-    lines = reader.schema(WINDOW_FIELDS).options(header=True, **_DIALECT).csv(folder)
+    lines = _read_lines(reader, folder).where(_is_window_input("_metadata.file_name"))
     return _window_bars(lines.withColumn("_source_file", decode_path("_metadata.file_name")))
 
 
 def parse_window_files(files: DataFrame) -> DataFrame:
     """Like :func:`read_window_files`, for files held as rows of ``file_name`` and ``content``."""
-    texts = files.select(F.col("file_name").alias("_source_file"), _after_header("content").alias("text"))
-    return _window_bars(_split_fields(texts, WINDOW_FIELDS))
+    return _window_bars(_lines_of_files(files.where(_is_window_input("file_name")), "file_name"))
 
 
 def read_bulk_tree(spark: SparkSession, root: str) -> DataFrame:
     """The bars in all text files below ``root``, with each file's path relative to it."""
-    lines = (
-        spark.read.schema(BULK_FIELDS)
-        .options(header=True, recursiveFileLookup=True, pathGlobFilter=f"*{BULK_SUFFIX}", **_DIALECT)
-        .csv(root)
-    )
+    lines = _read_lines(spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{BULK_SUFFIX}"), root)
     absolute = decode_path(F.regexp_replace("_metadata.file_path", r"^[^:/]+:(//[^/]*)?", ""))
     relative = F.substr(absolute, F.lit(len(Folder(spark, root).absolute_path.rstrip("/")) + 2))
-    return _bulk_bars(_visible(lines.withColumn("_source_file", relative)), ["_source_file"])
+    return _bulk_bars(lines.withColumn("_source_file", relative).where(~is_hidden("_source_file")))
 
 
 def parse_bulk_files(files: DataFrame) -> DataFrame:
     """Like :func:`read_bulk_tree`, for files held as rows of ``file_path`` and ``content``."""
-    texts = files.select(F.col("file_path").alias("_source_file"), _after_header("content").alias("text"))
-    return parse_bulk_lines(_visible(texts).where(F.col("_source_file").endswith(BULK_SUFFIX)))
+    wanted = files.where(F.col("file_path").endswith(BULK_SUFFIX) & ~is_hidden("file_path"))
+    return _bulk_bars(_lines_of_files(wanted, "file_path"))
 
 
-def parse_bulk_lines(texts: DataFrame) -> DataFrame:
+def parse_bulk_text(texts: DataFrame) -> DataFrame:
     """The bars in column ``text``, which holds whole data lines. The other columns are carried along."""
-    return _bulk_bars(_split_fields(texts, BULK_FIELDS), texts.drop("text").columns)
+    return _bulk_bars(_lines_of_text(texts))
+
+
+def _is_window_input(file_name: str) -> Column:
+    return ~is_hidden(file_name) & ~F.col(file_name).rlike(_COMPRESSED)
+
+
+def _read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    return reader.schema("line string").options(**_AS_LINES).csv(path)
 
 
-def _after_header(content: str) -> Column:
-    return F.regexp_replace(content, _THROUGH_HEADER, "")
+def _lines_of_files(files: DataFrame, name: str) -> DataFrame:
+    after_header = F.regexp_replace("content", _THROUGH_HEADER, "")
+    return _lines_of_text(files.select(F.col(name).alias("_source_file"), after_header.alias("text")))
 
 
-def _split_fields(texts: DataFrame, fields: str) -> DataFrame:
-    origin = texts.drop("text").columns
-    lines = texts.select(*origin, F.explode(F.split("text", r"[\r\n]+")).alias("line"))
-    filled = lines.where(F.col("line").rlike(r"[^\x00-\x20]"))
-    return filled.withColumn("fields", F.from_csv("line", fields, _DIALECT)).select("fields.*", *origin)
+def _lines_of_text(texts: DataFrame) -> DataFrame:
+    lines = texts.withColumn("line", F.explode(F.split("text", r"[\r\n]+"))).drop("text")
+    return lines.where(F.col("line").rlike(r"[^\x00-\x20]"))
 
 
-def _visible(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col("_source_file").rlike(_HIDDEN_PATH))
+def _fields(lines: DataFrame, schema: str) -> DataFrame:
+    fields = F.from_csv(F.substring_index("line", ",", _MAX_FIELDS), schema, {"mode": "PERMISSIVE", "escape": '"'})
+    return lines.withColumn("fields", fields).select("fields.*", *lines.drop("line").columns)
 
 
-def _window_bars(fields: DataFrame) -> DataFrame:
-    ticker = F.regexp_extract("_source_file", _WINDOW_FILE_NAME, 1).alias("ticker")
-    return _visible(fields).select(ticker, parse_date(F.col("date")).alias("date"), *_values(), "_source_file")
+def _window_bars(lines: DataFrame) -> DataFrame:
+    ticker, date = split_file_name("_source_file").ticker, parse_date(F.col("date"))
+    return _fields(lines, WINDOW_FIELDS).select(ticker.alias("ticker"), date.alias("date"), *_values(), "_source_file")
 
 
-def _bulk_bars(fields: DataFrame, origin: list[str]) -> DataFrame:
-    return fields.select("ticker", parse_compact_date(F.col("date")).alias("date"), *_values(), *origin)
+def _bulk_bars(lines: DataFrame) -> DataFrame:
+    date = parse_compact_date(F.col("date")).alias("date")
+    return _fields(lines, BULK_FIELDS).select("ticker", date, *_values(), *lines.drop("line").columns)
 
 
 def _values() -> list[Column]:

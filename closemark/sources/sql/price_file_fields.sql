@@ -9,7 +9,10 @@ lines AS (
     FROM (SELECT kind, path, regexp_split_to_array(content, '\r?\n') AS parts FROM files)
     WHERE NOT regexp_matches(path, '(^|/)[_.]')
 )
-SELECT kind, path, [nullif(trim(field, '"'), '') FOR field IN regexp_extract_all(line || ',', '("[^"]*"|[^,]*),', 1)] AS fields
+SELECT
+    kind,
+    path,
+    [nullif(trim(field, '"'), '') FOR field IN regexp_extract_all(line || ',', '("[^"]*"|[^,]*),', 1)] AS fields
 FROM lines
 WHERE regexp_matches(line, '\S')
 QUALIFY row_number() OVER (PARTITION BY kind, path ORDER BY line_no) > 1

@@ -102,7 +102,7 @@ class StoredTable:
         return keys.matching(self._read(self._candidate_folders(keys, self._current().folders)))
 
     def adopt(self, path: str) -> None:
-        """Start from existing Parquet data without copying it. That data is only ever read."""
+        """Start from a Parquet file, or a flat folder of them, without copying. It is only ever read."""
         self._publish(self._current(), [Folder(self.spark, path).address])
 
     def replace(self, rows: DataFrame, arranged: bool = False) -> None:
@@ -178,21 +178,23 @@ class StoredTable:
         if not folders:
             nulls = ", ".join(f"CAST(NULL AS {field.type}) AS `{field.name}`" for field in self.spec.fields)
             return f"SELECT {nulls} WHERE false"
-        prefix = f"{self.location}/"
-        own = ",".join(folder.removeprefix(prefix) for folder in folders if folder.startswith(prefix))
-        paths = [folder for folder in folders if not folder.startswith(prefix)]
-        if own:
-            paths.append(prefix + "{" + own + "}")
+        paths = [folder for folder in folders if not self._owns(folder)]
+        if own := [folder.removeprefix(f"{self.location}/") for folder in folders if self._owns(folder)]:
+            paths.append(self.location + "/{" + ",".join(own) + "}")
         columns = ", ".join(f"`{name}`" for name in self.spec.columns)
         return " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{path}`" for path in paths)
 
     def _current(self) -> _Edition:
-        names = list(self._editions.entries())
-        return _Edition(**json.loads(self._editions.read_text(names[-1]))) if names else _Edition()
+        """Editions are numbered without gaps, so a few probes find the last, however many a stream has made."""
+        number, step = 0, 1
+        while step:
+            found = self._editions.holds(_edition_file(number + step))
+            number, step = (number + step, step * 2) if found else (number, step // 2)
+        return _Edition(**json.loads(self._editions.read_text(_edition_file(number)))) if number else _Edition()
 
     def _publish(self, previous: _Edition, folders: Sequence[str], batch_id: int | None = None) -> None:
         edition = _Edition(previous.number + 1, folders, previous.batch_id if batch_id is None else batch_id)
-        self._editions.add_text(f"{edition.number:010d}.json", json.dumps(edition._asdict()))
+        self._editions.add_text(_edition_file(edition.number), json.dumps(edition._asdict()))
         self.register()
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
@@ -238,9 +240,17 @@ class StoredTable:
         if not folders or not keys.count:
             return []
         stored = self._read(folders).select(*keys.keys, "_metadata.file_path")
-        files = keys.matching(stored).select("file_path").distinct().select(decode_path("file_path")).collect()
-        places = {place for (path,) in files for place in (path, path.rpartition("/")[0])}
-        return [folder for folder in folders if folder in places]
+        files = keys.matching(stored).select("file_path").distinct()
+        # An adopted path may be a single file, which then stands for a folder.
+        path, adopted = decode_path("file_path"), [folder for folder in folders if not self._owns(folder)]
+        place = F.when(path.isin(adopted), path).otherwise(F.regexp_replace(path, "/[^/]*$", ""))
+        places = {folder for (folder,) in files.select(place).distinct().collect()}
+        if not places.issubset(folders):
+            raise RuntimeError(f"{self.spec.name} has data files in unlisted folders: {places.difference(folders)}")
+        return sorted(places)
+
+    def _owns(self, folder: str) -> bool:
+        return folder.startswith(f"{self.location}/")
 
     def _file_sizes(self, folders: Sequence[str]) -> dict[str, list[int]]:
         return {folder: list(Folder(self.spark, folder).entries().values()) for folder in folders}
@@ -267,6 +277,10 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _edition_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _without(folders: Iterable[str], excluded: Iterable[str]) -> list[str]:
     excluded = set(excluded)
     return [folder for folder in folders if folder not in excluded]

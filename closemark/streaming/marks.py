@@ -37,7 +37,9 @@ def keep_trade_marks(
             batch.where("is_trade").select(*BRONZE_TRADES.columns),
             batch.where("NOT is_trade").select(*BRONZE_PRICES.columns),
         )
-        in_parallel(spark, lambda: trades.append(loaded.trades, batch_id), lambda: prices.append(loaded.prices, batch_id))
+        in_parallel(
+            spark, lambda: trades.append(loaded.trades, batch_id), lambda: prices.append(loaded.prices, batch_id)
+        )
         update_pnl(deployment, find_changes(pnl.read(), BronzeRows(trades.read(), prices.read()), loaded), clock())
 
     trade_rows = pace.feed(spark, trade_feed, RAW_TRADES).withColumn("is_trade", F.lit(True))

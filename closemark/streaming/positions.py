@@ -26,6 +26,8 @@ from closemark.sources.schemas import RAW_TRADES
 from closemark.sources.tables import Field, TableSpec
 from closemark.streaming.batches import UNTIL_CAUGHT_UP, Pace, start
 
+_LEDGER_KEY = (*POSITION_KEY, "magnitude")
+
 LIVE_VERSIONS = TableSpec(
     STATE,
     "live_versions",
@@ -67,7 +69,7 @@ def keep_positions(
         entries = _ledger_entries(winners.rows, 1).union(_ledger_entries(winners.matching(holders), -1))
         affected = Lookup.of_keys(entries, POSITION_KEY)
 
-        balances = _totals(ledger.matching(affected).union(entries), [*POSITION_KEY, "magnitude"])
+        balances = _totals(ledger.matching(affected).union(entries), _LEDGER_KEY)
         ledger.replace_keys(affected, balances.where("trade_count > 0"), batch_id)
         positions.replace_keys(affected, stamped(_positions(ledger.matching(affected)), GOLD_POSITIONS, clock()))
         versions.append(winners.rows, batch_id)
@@ -79,7 +81,7 @@ def keep_positions(
 def _ledger_entries(rows: DataFrame, sign: int) -> DataFrame:
     notional = F.col("qty") * F.col("price")
     magnitude = F.when(is_finite(notional), F.floor(F.log10(notional) / 3)).otherwise(notional)
-    totals = gold.position_totals(silver.as_typed(rows).withColumn("magnitude", magnitude), [*POSITION_KEY, "magnitude"])
+    totals = gold.position_totals(silver.as_typed(rows).withColumn("magnitude", magnitude), _LEDGER_KEY)
     return totals.withColumns({name: F.col(name) * sign for name in POSITION_TOTALS})
 
 

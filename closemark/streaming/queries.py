@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from closemark.layers import tables
+from closemark.plans.refresh_job import build_if_absent
 from closemark.plans.rehearsal import BRONZE, Rehearsal
 from closemark.snapshot import Snapshot
+from closemark.sources.tables import TableSpec
 from closemark.streaming import arrivals, marks, positions, tickets
 from closemark.streaming.replay import Channel, file_drop, parquet_feed, replay
 
@@ -14,7 +16,7 @@ def stream_price_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     site = Rehearsal(Snapshot(spark, data_dir), BRONZE)
     files = file_drop(site.snapshot.read("price_files"), site.landing_folder, "file_name")
     replay([files], lambda: arrivals.watch_price_files(site, site.clock))
-    return site.read(tables.GOLD_PNL)
+    return _after_arrivals(site, tables.GOLD_PNL)
 
 
 def stream_archive_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +24,7 @@ def stream_archive_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     site = Rehearsal(Snapshot(spark, data_dir), BRONZE)
     drops = file_drop(site.snapshot.read("bulk_archives"), f"{site.folder}/archives", "archive_name")
     replay([drops], lambda: arrivals.watch_archives(site, drops.folder, drops.rows, site.clock))
-    return site.read(tables.SILVER_PRICES)
+    return _after_arrivals(site, tables.SILVER_PRICES)
 
 
 def stream_trades_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +63,12 @@ def stream_trade_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     return site.read(tables.GOLD_PNL)
 
 
+def _after_arrivals(site: Rehearsal, spec: TableSpec) -> DataFrame:
+    """If no file arrived there was no micro-batch, and the later layers are still to be built."""
+    build_if_absent(site, site.run_time)
+    return site.read(spec)
+
+
 def _with_ticket_feed(spark: SparkSession, data_dir: str) -> tuple[Rehearsal, Channel]:
     site = Rehearsal(Snapshot(spark, data_dir))
     return site, parquet_feed(site.snapshot.raw_trades, f"{site.folder}/feeds/tickets")

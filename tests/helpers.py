@@ -76,7 +76,8 @@ def extracted_bars(data_dir) -> pa.Table:
     members = []
     for name, content, _ in rows_of(run_sql(data_dir, "SELECT * FROM bulk_archives")):
         with suppress(zipfile.BadZipFile), zipfile.ZipFile(io.BytesIO(content)) as archive:
-            members += [(name, path, archive.read(path).decode()) for path in archive.namelist() if path.endswith(".txt")]
+            wanted = [path for path in archive.namelist() if path.endswith(".txt")]
+            members += [(name, path, archive.read(path).decode()) for path in wanted]
     names, paths, texts = zip(*members)
     files = pa.table({"file_path": [f"{number}.txt" for number in range(len(texts))], "content": texts})
     bars = stated(data_dir, "bulk_tree_load", bulk_files=files)

@@ -20,6 +20,7 @@ PRICED = ["HOT.US", "TWIN.US", "^IDX", "A+B.US", "a b.us", "ÖL.DE", "FLAT.US",
 SYMBOLS = [*PRICED, "NOCLOSE.US", "NEW.US", "ZIP.US", "ZZZZ.US", " hot.us ", "", None]
 BOOKS = ["A", "a", "A ", "松", "😀", "ｚ", "", None]
 DAYS = [date(2025, 8, 1) + timedelta(days=n) for n in range(153) if (n + 4) % 7 < 5]
+SPLITS = {("A+B.US", DAYS[20]): 1 / 2, ("A+B.US", DAYS[60]): 1 / 3, ("ÖL.DE", DAYS[50]): 4}
 
 
 def write_odd_folder(folder: Path, seed: int = 1) -> str:
@@ -57,6 +58,7 @@ def _prices(rng):
         span = {"LATE.US": slice(70, None), "HALT.US": slice(30)}.get(ticker, slice(None))
         for on, move in list(zip(DAYS, market))[span]:
             level *= 1 if ticker == "FLAT.US" else 1 + move + rng.gauss(0, 0.003 if is_twin else 0.02)
+            level *= SPLITS.get((ticker, on), 1)
             for _ in range(1 if is_twin else rng.choice([0, 1, 1, 1, 1, 1, 2])):
                 odd = [None, 0.0, -1.0, NAN, INF]
                 close = _mostly(rng, round(level, 2), odd, 0 if is_twin else 0.06)
@@ -168,7 +170,8 @@ def _audit(rng):
 
 def _downloads(rng):
     dates = [None, "", "2025-12-1", "2025-12-01", "2025-12-31", "2025-12-31", "2025-02-30", " 2025-12-01", "1/12/2025"]
-    texts = ["ticker", "Ticker,name", "hot.us", "\tHOT.US\N{NO-BREAK SPACE}", '"a, b",c', ",x", "", " ", "öl.de", "^idx"]
+    texts = ["ticker", "Ticker,name", "hot.us", "\tHOT.US\N{NO-BREAK SPACE}", '"a, b",c', "öl.de", "^idx"]
+    texts += [",x", "", " "]
     bodies = [None, "", " \r\n", f"\n{WINDOW_HEADER}\nö", WINDOW_HEADER.upper(), "No data", "wait\rdate", "validate"]
     return {
         "fetch_requests": [

@@ -26,10 +26,18 @@ from tests.helpers import (
 )
 
 
+def loaded_bronze(folder, **stored):
+    return {
+        "market_prices_raw": stated(folder, "bronze_prices_load", **stored),
+        "trades_raw": stated(folder, "bronze_trades_load", **stored),
+    }
+
+
 def test_a_run_logs_three_rows_under_one_id(spark, any_dir):
     logged = queries.daily_run(spark, any_dir)
-    assert_same_rows(logged.select("task", "rows_in", "rows_out", "rejects", "duplicates"), stated(any_dir, "daily_run_counts"))
-    (run,) = records_of(logged.where("schema = task").select("run_id", "catalog", "env", "run_date", "run_ts").distinct())
+    counts = stated(any_dir, "daily_run_counts")
+    assert_same_rows(logged.where("schema = task").select(*counts.column_names), counts)
+    (run,) = records_of(logged.drop("schema", *counts.column_names).distinct())
     assert uuid.UUID(run.pop("run_id"))
     assert run == {"catalog": "workspace", "env": "dev", "run_date": "2026-01-10", "run_ts": DEFAULT_RUN_TIME}
 
@@ -43,7 +51,7 @@ def test_stops_at_every_table_leave_no_trace_after_a_rerun(spark, odd_dir):
     run_daily(site, site.tickets, run_time=site.run_time)
 
     assert site.read(tables.RUN_AUDIT).count() == logged_before + 3
-    bronze = {"market_prices_raw": stated(odd_dir, "bronze_prices_load"), "trades_raw": stated(odd_dir, "bronze_trades_load")}
+    bronze = loaded_bronze(odd_dir)
     assert_layers_match_sql(site, odd_dir, **bronze)
     for report in (PRICE_COVERAGE, RAW_TRADES_PROFILE, REJECTION_SUMMARY):
         assert_same_rows(site.table(report).read(), stated(odd_dir, report.name, **bronze))
@@ -51,10 +59,7 @@ def test_stops_at_every_table_leave_no_trace_after_a_rerun(spark, odd_dir):
 
 def test_a_first_run_publishes_eight_documented_tables(spark, odd_dir):
     nothing = {name: run_sql(odd_dir, f"SELECT * FROM {name} LIMIT 0") for name in ("market_prices_raw", "trades_raw")}
-    bronze = {
-        "market_prices_raw": stated(odd_dir, "bronze_prices_load", **nothing),
-        "trades_raw": stated(odd_dir, "bronze_trades_load", **nothing),
-    }
+    bronze = loaded_bronze(odd_dir, **nothing)
     later = [stated(odd_dir, name, **bronze) for name in LAYER_RESULTS.values()]
     row_counts = [rows.num_rows for rows in (*bronze.values(), *later)] + [3]
     column_counts = [9, 9, 9, 11, 11, 12, 7, 11]

@@ -12,8 +12,8 @@ from tests.helpers import assert_same_rows, rows_of
 
 @pytest.fixture
 def requests_for(spark):
-    schema = "fetch_id bigint, symbol string, first_line int, start_key string, end_key string"
-    return lambda symbols: frame(spark, schema, [(n, symbol, 1, "20260301", "20260309") for n, symbol in enumerate(symbols)])
+    schema = "fetch_id bigint, symbol string, start_key string, end_key string"
+    return lambda symbols: frame(spark, schema, [(*asked, "20260301", "20260309") for asked in enumerate(symbols)])
 
 
 def test_failures_become_outcomes_and_good_answers_are_saved_unchanged(requests_for, tmp_path):

@@ -13,7 +13,10 @@ from closemark.operators.skew import find_hot_keys
 from tests.builders import frame
 from tests.helpers import assert_same_rows, final_plan, settings
 
-NO_SKEW_JOIN = {"spark.sql.adaptive.skewJoin.enabled": "false", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+NO_SKEW_JOIN = {
+    "spark.sql.adaptive.skewJoin.enabled": "false",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 TINY_PARTITIONS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
@@ -50,8 +53,8 @@ def test_asof_join_equals_a_search_of_all_earlier_rows(spark, left, right):
 def test_asof_join_splits_a_key_that_is_hot_on_a_single_date(spark, as_if_huge):
     with settings(spark, TINY_PARTITIONS):
         offers = spark.range(1000).selectExpr("id AS key", "1 AS offered")
-        joined = asof_join(one_third_hot(spark).withColumn("asked", F.expr("int(key % 5)")), offers, ["key"], "asked", "offered")
-        assert "skew=true" in final_plan(joined)
+        questions = one_third_hot(spark).withColumn("asked", F.expr("int(key % 5)"))
+        assert "skew=true" in final_plan(asof_join(questions, offers, ["key"], "asked", "offered"))
 
 
 @pytest.mark.parametrize("switches", [{}, NO_SKEW_JOIN], ids=["adaptive", "salted"])
@@ -105,7 +108,11 @@ def test_only_strictly_better_arrivals_win_a_contest(spark):
 
 @pytest.mark.parametrize(
     ("after", "changed"),
-    [([("x", None), ("x", None), ("y", "y")], 0), ([("x", None), ("y", "y")], 1), ([("x", None), (None, "x"), ("y", "y")], 2)],
+    [
+        ([("x", None), ("x", None), ("y", "y")], 0),
+        ([("x", None), ("y", "y")], 1),
+        ([("x", None), (None, "x"), ("y", "y")], 2),
+    ],
 )
 def test_comparison_counts_repeats_and_sees_moved_nulls(spark, after, changed):
     before = frame(spark, "a string, b string", [("y", "y"), ("x", None), ("x", None)])

@@ -66,9 +66,11 @@ def test_tolerance_bands(spark, any_dir):
 
 
 def test_volatility_fits_follow_from_their_parameters_and_beat_a_grid(spark, any_dir):
-    series = stated(any_dir, "daily_returns").to_pandas().sort_values("date").groupby("symbol")["daily_return"].agg(list)
+    history = stated(any_dir, "daily_returns").to_pandas().sort_values("date")
+    series = history.groupby("symbol")["daily_return"].agg(list)
+    eligible = [symbol for symbol, values in series.items() if len(values) >= 60 and any(values)]
     fits = rows_of(queries.volatility_model(spark, any_dir))
-    assert {fit[0] for fit in fits} == {symbol for symbol, values in series.items() if len(values) >= 60 and any(values)}
+    assert sorted(fit[0] for fit in fits) == eligible
     for symbol, observations, long_run, alpha, beta, likelihood, volatility in fits:
         returns = series[symbol]
         assert observations == len(returns) and min(alpha, beta) >= 0 and alpha + beta <= 0.99
@@ -113,8 +115,8 @@ def test_volume_forecast_covers_the_later_bars(spark, any_dir):
 
 def test_volume_forecast_beats_repeating_the_last_volume(spark, data_dir):
     forecasts = queries.volume_forecast(spark, data_dir).toPandas()
-    model, naive = (np.linalg.norm(forecasts[f"{kind}_log_volume"] - forecasts.log_volume) for kind in ("predicted", "previous"))
-    assert model <= 0.9 * naive
+    naive_error = np.linalg.norm(forecasts.previous_log_volume - forecasts.log_volume)
+    assert np.linalg.norm(forecasts.predicted_log_volume - forecasts.log_volume) <= 0.9 * naive_error
 
 
 def test_volume_forecast_never_looks_at_its_own_bar_or_later_ones(spark, odd_dir):

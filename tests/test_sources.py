@@ -11,12 +11,12 @@ from closemark.snapshot import Snapshot
 from closemark.sources import price_csv
 from closemark.sources.archives import expand_archives, list_archives
 from closemark.sources.landing import lay_out
-from tests.builders import BULK_HEADER, bulk_csv, day, frame, load_time, zipped
+from tests.builders import BULK_HEADER, bulk_csv, day, frame, load_time, window_csv, zipped
 from tests.helpers import assert_same_rows, extracted_bars, rows_of, stated
 
 
 def test_a_bad_field_spoils_only_itself(spark, tmp_path):
-    lines = ["", "any header", "2026-03-05,1,2,0.5,1.5,9.5", "", 'soon,#REF,2,,"1.5","1,000",extra', "2026-03-06,1", ","]
+    lines = ["", "head", "2026-03-05,1,2,0.5,1.5,9.5", "", 'soon,#REF,2,,"1.5","1,000",extra', "2026-03-06,1", ","]
     (tmp_path / "^A+B C_P.US_20260301_20260309.csv").write_bytes("\r\n".join(lines).encode())
     assert_same_rows(
         price_csv.read_window_files(spark.read, str(tmp_path)).drop("_source_file"),
@@ -29,6 +29,19 @@ def test_a_bad_field_spoils_only_itself(spark, tmp_path):
     )
 
 
+def test_no_line_or_file_stops_the_read(spark, tmp_path):
+    files = {
+        "WIDE_20260301_20260309.csv": (window_csv({5: 1}) + ",x" * 30_000).encode(),
+        "EX:COLON_20260301_20260309.csv": window_csv({5: 2}).encode("utf-8-sig"),
+        "JUNK_20260301_20260309.csv": b'head\n"\xff\xfe' + b"\x00" * 30_000 + b"y" * 2_000_000,
+        "half written.csv.gz": b"\x1f\x8b",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    bars = price_csv.read_window_files(spark.read, str(tmp_path))
+    assert_same_rows(bars.select("ticker", "close"), [("WIDE", 1.0), ("EX:COLON", 2.0), ("JUNK", None)])
+
+
 def test_files_held_in_a_table_parse_like_files_in_a_folder(spark, any_dir):
     snapshot = Snapshot(spark, any_dir)
     assert_same_rows(price_csv.parse_window_files(snapshot.read("price_files")), stated(any_dir, "price_files_parse"))
@@ -42,7 +55,8 @@ def test_archives_give_the_rows_of_their_extracted_members(spark, any_dir):
 def test_one_damaged_member_sets_the_whole_archive_aside(spark, deployment):
     members = {f"us/{number}.txt": bulk_csv(f"S{number}", {5: 1, 6: 2}) for number in range(6)}
     intact = zipped(members, zipfile.ZIP_STORED)
-    broken = {"flipped.zip": intact.replace(b"S5,D", b"S5,X"), "cut.zip": intact[:-10], "page.zip": b"<html>", "nil.zip": b""}
+    flipped = intact.replace(b"S5,D", b"S5,X")
+    broken = {"flipped.zip": flipped, "cut.zip": intact[:-10], "page.zip": b"<html>", "nil.zip": b""}
     for name, content in {"good.zip": intact, **broken}.items():
         Path(deployment.landing_folder, name).write_bytes(content)
     member_by_member, _ = expand_archives(list_archives(spark.read, deployment.landing_folder), run_bytes=1)

@@ -25,9 +25,11 @@ from tests.helpers import (
 
 MERGED_ARCHIVES = """
 WITH winners AS (
-    SELECT DISTINCT ON (ticker, date) ticker, date, open, high, low, close, volume, archive_name || '/' || member_path, landed_at
+    SELECT DISTINCT ON (ticker, date)
+        ticker, date, open, high, low, close, volume, archive_name || '/' || member_path, landed_at
     FROM bars JOIN bulk_archives USING (archive_name)
-    ORDER BY landed_at DESC, archive_name DESC, member_path DESC, close DESC, volume DESC, open DESC, high DESC, low DESC
+    ORDER BY landed_at DESC, archive_name DESC, member_path DESC,
+        close DESC, volume DESC, open DESC, high DESC, low DESC
 )
 SELECT s.* FROM market_prices_raw s
 ANTI JOIN winners w ON s.ticker IS NOT DISTINCT FROM w.ticker AND s.date IS NOT DISTINCT FROM w.date

@@ -10,22 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closemark.download import arguments, job
 from closemark.download.vendors import PAUSE_SECONDS, web_vendor
-from closemark.layers.tables import PUBLISHED_TABLES
+from closemark.layers.silver import known_symbols
+from closemark.layers.tables import BRONZE_PRICES, PUBLISHED_TABLES
 from closemark.plans import bulk_job
 from closemark.plans.bronze_job import run_bronze
 from closemark.plans.daily_job import DEFAULT_ENV, compact_data_tables, run_daily
 from closemark.plans.deployment import DEFAULT_CATALOG, Deployment
 from closemark.plans.gold_job import run_gold
+from closemark.plans.rehearsal import export_data_folder
 from closemark.plans.silver_job import run_silver
 from closemark.session import build_session, local_frame, utc_now
 from closemark.sources.schemas import INPUT_TABLES, TRADE_TICKETS
-from closemark.streaming import arrivals
+from closemark.streaming import arrivals, marks, positions, tickets
 from closemark.streaming.batches import Pace
 
 # The vendor's URL usually holds an access key, so it is read from the environment, not from an argument.
 VENDOR_URL_VARIABLE = "CLOSEMARK_VENDOR_URL"
 
 _QUERY_PACKAGES = ("plans", "layers", "download", "quality", "audit", "portfolio", "market", "models", "streaming")
+_VALIDATING_STREAMS = {
+    "validate": tickets.validate_tickets,
+    "flow": tickets.count_hourly_flow,
+    "positions": positions.keep_positions,
+}
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -69,6 +76,8 @@ def _download(deployment: Deployment, options: argparse.Namespace) -> int:
     request = {"fetch_id": 1, "requested_at": utc_now(), "start_arg": options.start, "end_arg": options.end}
     windows = arguments.date_windows(local_frame(spark, [request], INPUT_TABLES["fetch_requests"]))
     symbols = arguments.listed_symbols(arguments.read_ticker_list(spark, options.tickers, request["fetch_id"]))
+    if options.max_symbols:
+        arguments.require_at_most(symbols, options.max_symbols)
     vendor = web_vendor(os.environ[VENDOR_URL_VARIABLE], options.pause)
     requests = arguments.planned_requests(symbols, windows)
     outcomes = job.fetch_and_land(requests, vendor, deployment.landing_folder, options.connections)
@@ -112,6 +121,26 @@ def _watch(deployment: Deployment, options: argparse.Namespace) -> None:
         arrivals.watch_price_files(deployment, pace=pace).awaitTermination()
 
 
+def _stream(deployment: Deployment, options: argparse.Namespace) -> None:
+    """Follow a folder in which raw tickets arrive as Parquet files."""
+    pace = Pace(options.every)
+    if options.kind == "store":
+        query = tickets.store_tickets(deployment, options.feed, pace)
+    elif options.kind == "marks":
+        if not options.prices:
+            raise SystemExit("The marks stream also needs --prices.")
+        query = marks.keep_trade_marks(deployment, options.feed, options.prices, pace=pace)
+    else:
+        known = known_symbols(deployment.table(BRONZE_PRICES).read())
+        query = _VALIDATING_STREAMS[options.kind](deployment, options.feed, known, pace=pace)
+    query.awaitTermination()
+
+
+def _export(deployment: Deployment, options: argparse.Namespace) -> None:
+    """Copy the deployment and its waiting deliveries to a data folder, for reports and rehearsals."""
+    export_data_folder(deployment, _tickets(deployment, options), options.data_dir)
+
+
 def _compact(deployment: Deployment, _: argparse.Namespace) -> None:
     """Merge the small files of the data tables."""
     for spec, outcome in compact_data_tables(deployment).items():
@@ -146,13 +175,16 @@ def _parser() -> argparse.ArgumentParser:
     download.add_argument("--tickers", required=True, help="CSV file with one ticker per line")
     download.add_argument("--start", help="first day as yyyy-MM-dd; by default 90 days before the end")
     download.add_argument("--end", help="last day as yyyy-MM-dd; by default today")
+    download.add_argument("--max-symbols", type=int, help="refuse a longer list; by default there is no limit")
     download.add_argument("--pause", type=float, default=PAUSE_SECONDS, help="seconds between a connection's requests")
     download.add_argument("--connections", type=int, default=8, help="requests in flight at a time")
 
     daily, bronze = command("daily", _daily), command("bronze", _bronze)
     daily.add_argument("--env", default=DEFAULT_ENV, help="label for the audit rows")
     daily.add_argument("--run-date", default="", help="label for the audit rows; by default today")
-    for loader in (daily, bronze):
+    export = command("export", _export)
+    export.add_argument("data_dir", help="the new data folder")
+    for loader in (daily, bronze, export):
         loader.add_argument("--tickets", nargs="*", default=[], help="Parquet files or folders of new tickets")
     command("silver", _silver)
     command("gold", _gold)
@@ -163,7 +195,12 @@ def _parser() -> argparse.ArgumentParser:
 
     watch = command("watch", _watch)
     watch.add_argument("--archives", help="watch this folder of ZIP archives instead of the landing folder")
-    watch.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    stream = command("stream", _stream)
+    stream.add_argument("kind", choices=["store", "marks", *_VALIDATING_STREAMS], help="what to keep current")
+    stream.add_argument("feed", help="folder in which tickets arrive")
+    stream.add_argument("--prices", help="folder in which raw prices arrive, for the marks stream")
+    for follower in (watch, stream):
+        follower.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
     command("compact", _compact)
     command("superseded", _superseded)

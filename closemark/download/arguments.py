@@ -39,6 +39,13 @@ def with_list_position(symbols: DataFrame) -> DataFrame:
     return numbered.withColumn("list_position", F.col("list_position").cast("int"))
 
 
+def require_at_most(symbols: DataFrame, max_symbols: int) -> None:
+    """Refuse lists that are longer than a vendor's allowance."""
+    too_long = symbols.groupBy("fetch_id").count().where(F.col("count") > max_symbols).first()
+    if too_long:
+        raise ValueError(f"List {too_long.fetch_id} has {too_long['count']} symbols; the limit is {max_symbols}.")
+
+
 def date_windows(downloads: DataFrame, default_days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
     """Each download's inclusive window, or a ``status`` that says why it has none.
 

@@ -19,8 +19,9 @@ from closemark.session import in_parallel
 
 ASPECTS = ("size", "price", "symbol", "time")
 
-# Four independent scores of ordinary trades add up to more than this about once in 2,000 times.
-UNUSUAL_SCORE = 14.0
+# An ordinary trade reaches either of these about once in 2,000 times: in one aspect, or over all four.
+UNUSUAL_ASPECT = 7.5
+UNUSUAL_TOTAL = 14.0
 
 # The least spread assumed, so that a book that always does the same is not flagged for a trifle.
 _MIN_SCALE = {"size": 0.1, "price": 0.001}
@@ -28,7 +29,7 @@ _MIN_SCALE = {"size": 0.1, "price": 0.001}
 _DECILE_RANGE = 2 * math.log(5)
 
 
-def score_trades(trades: DataFrame, closes: DataFrame, unusual_score: float = UNUSUAL_SCORE) -> DataFrame:
+def score_trades(trades: DataFrame, closes: DataFrame) -> DataFrame:
     """Every complete trade with its four scores, their total, and the aspect that stands out most.
 
     The price is compared with the latest close on or before the trade date. A market drifts with the
@@ -57,7 +58,7 @@ def score_trades(trades: DataFrame, closes: DataFrame, unusual_score: float = UN
         described.withColumns({f"{aspect}_score": _distance(aspect) for aspect in _MIN_SCALE})
         .select("trade_id", "book", "symbol", "trade_ts", "qty", "price", *scores)
         .withColumns({"anomaly_score": F.expr(" + ".join(scores)), "main_reason": strongest["aspect"]})
-        .withColumn("unusual", F.col("anomaly_score") >= unusual_score)
+        .withColumn("unusual", (strongest["score"] >= UNUSUAL_ASPECT) | (F.col("anomaly_score") >= UNUSUAL_TOTAL))
     )
 
 

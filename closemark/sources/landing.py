@@ -1,4 +1,4 @@
-"""Writing rows out as named files, from the executors."""
+"""Writing rows out as named files from the executors, and reading files back as rows."""
 
 import posixpath
 import re
@@ -8,7 +8,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -55,6 +55,12 @@ def lay_out(files: DataFrame, folder: str, name: str) -> str:
     return folder
 
 
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The reverse of :func:`lay_out`: ``file_name``, ``content`` and ``landed_at`` of each non-empty file."""
+    files = spark.read.format("binaryFile").load(folder)
+    return files.selectExpr("substring_index(path, '/', -1) AS file_name", "content", "modificationTime AS landed_at")
+
+
 def _save(storage: fs.FileSystem, root: str, relative_path: str | None, data: bytes | None) -> int | None:
     if relative_path is None or data is None or not _stays_inside(relative_path):
         return None

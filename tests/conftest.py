@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 
 from closemark.plans.deployment import Deployment
-from closemark.session import BROADCAST_LIMIT_BYTES, HOT_KEY_MIN_ROWS, build_session
-from tests.helpers import settings
+from closemark.session import build_session
+from tests.helpers import AS_IF_HUGE, settings
 from tests.odd_folder import write_odd_folder
 
 
@@ -35,8 +35,7 @@ def data_dir():
 @pytest.fixture
 def as_if_huge(spark):
     """Make a few rows take the paths meant for huge tables: no broadcasts, and hot keys split."""
-    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_LIMIT_BYTES.key: "0", HOT_KEY_MIN_ROWS.key: "2"}
-    with settings(spark, limits):
+    with settings(spark, AS_IF_HUGE):
         yield
 
 

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 
 from closemark import cross_check
 from closemark.layers import tables as published
+from closemark.session import BROADCAST_LIMIT_BYTES, HOT_KEY_MIN_ROWS
 from closemark.sources.schemas import INPUT_TABLES
 from closemark.sources.tables import StoredTable
 
+AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_LIMIT_BYTES.key: "0", HOT_KEY_MIN_ROWS.key: "2"}
 LAYER_RESULTS = {
     published.SILVER_PRICES: "silver_prices",
     published.SILVER_QUARANTINE: "silver_trades_quarantine",

@@ -1,26 +1,34 @@
-"""Every query whose result has SQL must return exactly that result."""
+"""Every query whose result has SQL must return exactly that result.
+
+The odd data is processed as if it were huge: without broadcasts, and with hot keys split.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from closemark import cross_check
 from closemark.cli import named_queries
-from tests.helpers import assert_same_rows, stated
+from tests.helpers import AS_IF_HUGE, assert_same_rows, settings, stated
 
 QUERIES = {name: query for name, query in named_queries().items() if name in cross_check.definitions()}
 
 
-def assert_matches_sql(spark, folder, name):
-    actual, expected = QUERIES[name](spark, folder).toArrow(), stated(folder, name)
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
-    assert expected.num_rows > 0
-    assert_same_rows(actual, expected, absolute=1e-6)
+@pytest.fixture(scope="module", params=["data_dir", "odd_dir"])
+def results(request, spark):
+    """A data folder, and the outcome of each selected query on it. The queries run side by side to save time."""
+    folder = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [params["name"] for params in reversed(selected) if params["results"] == request.param]
+    with settings(spark, AS_IF_HUGE if request.param == "odd_dir" else {}), ThreadPoolExecutor(6) as pool:
+        outcomes = {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
+    return folder, outcomes
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_sample_data(spark, data_dir, name):
-    assert_matches_sql(spark, data_dir, name)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_data_without_broadcasts_and_with_hot_keys_split(spark, odd_dir, as_if_huge, name):
-    assert_matches_sql(spark, odd_dir, name)
+def test_result_equals_its_sql(results, name):
+    folder, outcomes = results
+    actual, expected = outcomes[name].result(), stated(folder, name)
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert expected.num_rows > 0
+    assert_same_rows(actual, expected, absolute=1e-6)

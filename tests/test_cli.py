@@ -1,6 +1,9 @@
 """A day's work from the command line. The vendor is a folder of made-up files behind ``file:`` URLs."""
 
+import pytest
+
 from closemark import cli
+from closemark.quality.queries import load_pnl_impact
 from tests.builders import bulk_csv, raw_trades, ticket, window_csv, zipped
 from tests.helpers import assert_same_rows, stated
 
@@ -18,18 +21,24 @@ def test_from_download_to_positions(spark, tmp_path, monkeypatch, capsys):
 
     assert run("setup") == 0
     assert run(*download, "--start", "2026-04-01") == 1
+    with pytest.raises(ValueError, match="has 2 symbols"):
+        run(*download, "--max-symbols", 1)
     assert run(*download) == 2
     assert "skipped_symbols='BBB.US'" in capsys.readouterr().out
     assert run("daily", "--tickets", tickets) == 0
     assert_same_rows(spark.sql("SELECT trade_id, pnl FROM desk_gold.daily_pnl"), [("T1", 10.0)])
 
     (tmp_path / "BBB.US-20260309").write_text(window_csv({4: 90}))
-    assert run(*download) == run("watch") == run("compact") == 0
+    assert run(*download) == run("export", tmp_path / "preview") == 0
+    assert_same_rows(load_pnl_impact(spark, str(tmp_path / "preview")), [("A", "added", 1, -90.0)])
+    assert run("watch") == run("compact") == 0
     assert_same_rows(spark.sql("SELECT trade_id, pnl FROM desk_gold.daily_pnl"), [("T1", 10.0), ("T2", -90.0)])
 
     assert run("bronze") == run("silver") == run("gold") == run("superseded") == 0
     assert "/desk/gold/positions/" in capsys.readouterr().out
     assert spark.table("desk_gold.positions").count() == 2
+    assert run("stream", "validate", tickets) == 0
+    assert spark.table("desk_silver.tickets_valid").count() == 2
 
 
 def test_loading_archives(spark, tmp_path):

@@ -184,7 +184,7 @@ def test_planted_anomalies_stand_out_for_the_right_reason(spark, either_scale):
     scores = anomalies.score_trades(trades, daily_closes(raw_prices(spark, bars))).toPandas().set_index("trade_id")
     for aspect in anomalies.ASPECTS:
         assert scores[f"{aspect}_score"].idxmax() == aspect == scores.main_reason[aspect]
-    assert scores.unusual[["size", "price"]].all() and scores.unusual.sum() <= 6
+    assert scores.unusual[list(anomalies.ASPECTS)].all() and scores.unusual.sum() <= 6
 
 
 def test_every_complete_trade_gets_a_finite_anomaly_score(spark, any_dir):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closemark.download import arguments, job
 from closemark.download.vendors import PAUSE_SECONDS, web_vendor
 from closemark.layers.silver import known_symbols
-from closemark.layers.tables import BRONZE_PRICES, PUBLISHED_TABLES
+from closemark.layers.tables import BRONZE_PRICES
 from closemark.plans import bulk_job
 from closemark.plans.bronze_job import run_bronze
 from closemark.plans.daily_job import DEFAULT_ENV, compact_data_tables, run_daily
@@ -148,10 +148,9 @@ def _compact(deployment: Deployment, _: argparse.Namespace) -> None:
 
 
 def _superseded(deployment: Deployment, _: argparse.Namespace) -> None:
-    """List the folders that no published table uses any more."""
-    for spec in PUBLISHED_TABLES:
-        for folder in deployment.table(spec).superseded_folders():
-            print(folder)
+    """List the folders that no table uses any more."""
+    for folder in deployment.superseded_folders():
+        print(folder)
 
 
 def _tickets(deployment: Deployment, options: argparse.Namespace) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closemark.functions.dates import date_key, utc_date
-from closemark.functions.parsing import parse_date
+from closemark.functions.parsing import parse_date, parsed_once
 from closemark.functions.text import first_csv_field, is_filled, strip_white_space
 from closemark.operators.lookup import Lookup
 from closemark.operators.running import with_row_number
@@ -23,10 +23,11 @@ def read_ticker_list(spark: SparkSession, path: str, fetch_id: int) -> DataFrame
 
 def listed_symbols(lines: DataFrame) -> DataFrame:
     """The distinct upper-case symbols of each download's list, with where and how often each appears."""
-    symbol = F.upper(strip_white_space(first_csv_field(strip_white_space("line_text"))))
+    symbol = F.upper(strip_white_space(first_csv_field(F.col("line_text")))).alias("symbol")
     is_header = (F.col("line_no") == 1) & (F.col("symbol") == LIST_HEADER)
     return (
-        lines.withColumn("symbol", symbol)
+        lines.withColumn("line_text", strip_white_space("line_text"))
+        .select("fetch_id", "line_no", parsed_once(F.struct(symbol)))
         .where(is_filled("symbol") & ~is_header)
         .groupBy("fetch_id", "symbol")
         .agg(F.min("line_no").alias("first_line"), F.count("*").alias("times_listed"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closemark.download import arguments, job, screening
 from closemark.download.vendors import recorded_vendor
-from closemark.scratch import new_folder
+from closemark.scratch import materialize, new_folder
 from closemark.snapshot import Snapshot
 
 
@@ -41,5 +41,5 @@ def fetch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _symbols_and_windows(snapshot: Snapshot) -> tuple[DataFrame, DataFrame]:
-    symbols = arguments.listed_symbols(snapshot.read("ticker_lines"))
+    symbols = materialize(arguments.listed_symbols(snapshot.read("ticker_lines")))
     return symbols, arguments.date_windows(snapshot.read("fetch_requests"))

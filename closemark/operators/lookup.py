@@ -31,9 +31,8 @@ class Lookup:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self.rows = materialize(rows)
-        texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
-        width = " + ".join([f"{_BYTES_PER_FIELD * len(rows.columns)}L", *texts])
-        self.count, self.size_bytes = self.rows.selectExpr("count(*)", f"coalesce(sum({width}), 0)").first()
+        sizes = [_total_bytes(rows, rows.columns), _total_bytes(rows, keys)]
+        self.count, self._row_bytes, self._key_bytes = self.rows.selectExpr("count(*)", *sizes).first()
 
     @classmethod
     def of_keys(cls, rows: DataFrame, keys: Sequence[str]) -> "Lookup":
@@ -41,27 +40,37 @@ class Lookup:
         return cls(rows.select(*keys).distinct(), keys)
 
     def attach(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """Join with ``facts`` on the left."""
-        if self.size_bytes <= BROADCAST_LIMIT_BYTES.of(facts.sparkSession):
-            return null_safe_join(facts, F.broadcast(self.rows), self.keys, how)
-        return self._attach_by_shuffle(facts, how)
+        """An inner or left join with ``facts`` on the left."""
+        return _join(facts, self.rows, self._row_bytes, self.keys, how)
 
     def matching(self, facts: DataFrame) -> DataFrame:
         """The rows of ``facts`` whose key is present."""
-        return self.attach(facts, "left_semi")
+        return _join(facts, self.rows.select(*self.keys), self._key_bytes, self.keys, "left_semi")
 
     def missing(self, facts: DataFrame) -> DataFrame:
         """The rows of ``facts`` whose key is absent."""
-        return self.attach(facts, "left_anti")
-
-    def _attach_by_shuffle(self, facts: DataFrame, how: str) -> DataFrame:
-        spark_splits_hot_keys = all(facts.sparkSession.conf.get(key).lower() == "true" for key in _SKEW_SWITCHES)
-        hot = None if spark_splits_hot_keys else find_hot_keys(facts, self.keys)
-        if hot is None:
-            return null_safe_join(facts, self.rows.hint("merge"), self.keys, how)
-        # The partition id spreads exact copies too and, unlike rand(), is the same in a retried task.
-        spread = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), F.lit(hot.pieces)).cast("int")
-        salted = facts.withColumn("_salt", F.when(hot.matches, spread).otherwise(0))
-        last_salt = F.when(hot.matches, hot.pieces - 1).otherwise(0)
-        repeated = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        return null_safe_join(salted, repeated.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        return _join(facts, self.rows.select(*self.keys), self._key_bytes, self.keys, "left_anti")
+
+
+def _total_bytes(rows: DataFrame, columns: Sequence[str]) -> str:
+    texts = [name for name, kind in rows.dtypes if name in columns and kind in ("string", "binary")]
+    widths = [f"{_BYTES_PER_FIELD * len(columns)}L", *(f"coalesce(octet_length(`{name}`), 0)" for name in texts)]
+    return f"coalesce(sum({' + '.join(widths)}), 0)"
+
+
+def _join(facts: DataFrame, keyed: DataFrame, keyed_bytes: int, keys: Sequence[str], how: str) -> DataFrame:
+    spark = facts.sparkSession
+    if keyed_bytes <= BROADCAST_LIMIT_BYTES.of(spark):
+        return null_safe_join(facts, F.broadcast(keyed), keys, how)
+
+    spark_splits_hot_keys = all(spark.conf.get(switch).lower() == "true" for switch in _SKEW_SWITCHES)
+    hot = None if spark_splits_hot_keys else find_hot_keys(facts, keys)
+    if hot is None:
+        return null_safe_join(facts, keyed.hint("merge"), keys, how)
+
+    # The partition id spreads exact copies too and, unlike rand(), is the same in a retried task.
+    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), F.lit(hot.pieces)).cast("int")
+    salted = facts.withColumn("_salt", F.when(hot.matches, spread).otherwise(0))
+    last_salt = F.when(hot.matches, hot.pieces - 1).otherwise(0)
+    repeated = keyed.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return null_safe_join(salted, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")

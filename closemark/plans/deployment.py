@@ -77,6 +77,15 @@ class Deployment:
         """Where a stream records what it has read. It belongs with the tables that the stream wrote."""
         return f"{self.folder}/progress/{stream}"
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that no table, report or stream uses any more. Removing them is left to the operator."""
+        stored = [
+            TableSpec(layer, name, comment="", fields=())
+            for layer in (*LAYERS, REPORTS, STATE)
+            for name in Folder(self.spark, f"{self.folder}/{layer}").entries()
+        ]
+        return [folder for spec in stored for folder in self.table(spec).superseded_folders()]
+
     def inventory(self) -> DataFrame:
         """The size and documentation of each published table, as the catalog reports them."""
 

@@ -1,7 +1,6 @@
 """The batch jobs, each rehearsed on a data folder. They return what the job stored."""
 
 from collections.abc import Iterable
-from contextlib import suppress
 from dataclasses import asdict
 from functools import partial
 
@@ -12,7 +11,7 @@ from closemark.plans import bronze_job, bulk_job, silver_job
 from closemark.plans.daily_job import compact_data_tables, run_daily
 from closemark.plans.gold_job import run_gold
 from closemark.plans.refresh_job import BronzeRows, refresh_gold
-from closemark.plans.rehearsal import BRONZE, HISTORY, DuringOutage, Outage, Rehearsal
+from closemark.plans.rehearsal import BRONZE, HISTORY, Rehearsal, recovery_drill
 from closemark.scratch import materialize, new_folder
 from closemark.session import in_parallel, local_frame
 from closemark.snapshot import Snapshot
@@ -30,10 +29,7 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recovery drill: stop the daily job inside the silver layer, run it again, return the P&L table."""
     site = Rehearsal(Snapshot(spark, data_dir), HISTORY).land_price_files()
-    with suppress(Outage):
-        disturbed = DuringOutage(site, unreachable=[tables.SILVER_QUARANTINE, tables.SILVER_TRADES])
-        run_daily(disturbed, site.tickets, run_time=site.run_time)
-    run_daily(site, site.tickets, run_time=site.run_time)
+    recovery_drill(site, unreachable=[tables.SILVER_QUARANTINE, tables.SILVER_TRADES])
     return site.read(tables.GOLD_PNL)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from closemark.layers.tables import BRONZE_PRICES, BRONZE_TRADES, RUN_AUDIT
+from closemark.plans.daily_job import run_daily
 from closemark.plans.deployment import DEFAULT_CATALOG, Deployment, stamped
 from closemark.scratch import new_folder
 from closemark.session import local_frame
@@ -65,11 +66,21 @@ class Rehearsal(Deployment):
         table.adopt(path)
 
 
-class Outage(RuntimeError):
+def recovery_drill(site: Rehearsal, unreachable: Collection[TableSpec]) -> None:
+    """Let the daily job fail on tables that it cannot reach, then run it again on what it left behind."""
+    try:
+        run_daily(_DuringOutage(site, unreachable), site.tickets, run_time=site.run_time)
+    except _Outage:
+        run_daily(site, site.tickets, run_time=site.run_time)
+    else:
+        raise RuntimeError("The outage did not stop the job, so the drill shows nothing.")
+
+
+class _Outage(RuntimeError):
     """The failure that a recovery drill causes on purpose."""
 
 
-class DuringOutage(Deployment):
+class _DuringOutage(Deployment):
     """An existing deployment, as a job finds it while some of its tables cannot be reached."""
 
     def __init__(self, deployment: Deployment, unreachable: Collection[TableSpec]):
@@ -78,5 +89,5 @@ class DuringOutage(Deployment):
 
     def table(self, spec: TableSpec) -> StoredTable:
         if spec in self._unreachable:
-            raise Outage(f"{self.name_of(spec)} cannot be reached.")
+            raise _Outage(f"{self.name_of(spec)} cannot be reached.")
         return super().table(spec)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closemark.download.screening import verdict
+from closemark.functions.dates import date_key
 from closemark.functions.numbers import is_finite, sum_or_zero
-from closemark.functions.parsing import parse_compact_date
 from closemark.functions.text import is_filled
 from closemark.layers import silver
 from closemark.layers.bronze import PRICE_KEY, TICKET_COLUMNS, TRADE_KEY
@@ -27,12 +27,12 @@ def price_file_report(files: DataFrame, incoming_prices: DataFrame) -> DataFrame
     kind = F.when(price_csv.is_hidden("file_name"), "hidden").when(name.ticker == "", "misnamed")
     screened = files.select("file_name", kind.otherwise(verdict(F.lit(200), F.col("content"))).alias("verdict"))
 
-    in_window = F.col("date").between(parse_compact_date(name.start_key), parse_compact_date(name.end_key))
+    is_outside = ~date_key("date").between(name.start_key, name.end_key) & (name.ticker != "")
     bars = price_csv.parse_window_files(files).withColumnRenamed("_source_file", "file_name")
     read = bars.groupBy("file_name").agg(
         F.count("*").alias("data_rows"),
         F.expr("count_if(date IS NULL OR close IS NULL) AS incomplete_rows"),
-        F.count_if(~in_window).alias("rows_outside_window"),
+        F.count_if(is_outside).alias("rows_outside_window"),
     )
     stored = incoming_prices.groupBy(F.col("_source_file").alias("file_name")).agg(F.count("*").alias("stored_rows"))
     return screened.join(read, "file_name", "left").join(stored, "file_name", "left").fillna(0)

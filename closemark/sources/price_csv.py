@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from closemark.functions.parsing import parse_compact_date, parse_date, parse_decimal, parse_whole_number
+from closemark.functions.parsing import parse_compact_date, parse_date, parse_decimal, parse_whole_number, parsed_once
 from closemark.functions.text import decode_path
+from closemark.session import SHUFFLE_PARTITIONS
 from closemark.sources.folders import Folder
 
 # The fields of the two formats, in file order.
@@ -107,7 +108,9 @@ def _read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFr
 
 def _lines_of_files(files: DataFrame, name: str) -> DataFrame:
     after_header = F.regexp_replace("content", _THROUGH_HEADER, "")
-    return _lines_of_text(files.select(F.col(name).alias("_source_file"), after_header.alias("text")))
+    texts = files.select(F.col(name).alias("_source_file"), after_header.alias("text"))
+    # A file in a table is a single row however large it is, so its lines are spread before they are parsed.
+    return _lines_of_text(texts).repartition(SHUFFLE_PARTITIONS.of(files.sparkSession))
 
 
 def _lines_of_text(texts: DataFrame) -> DataFrame:
@@ -117,19 +120,19 @@ def _lines_of_text(texts: DataFrame) -> DataFrame:
 
 def _fields(lines: DataFrame, schema: str) -> DataFrame:
     fields = F.from_csv(F.substring_index("line", ",", _MAX_FIELDS), schema, {"mode": "PERMISSIVE", "escape": '"'})
-    return lines.withColumn("fields", fields).select("fields.*", *lines.drop("line").columns)
+    return lines.select(parsed_once(fields), *lines.drop("line").columns)
 
 
 def _window_bars(lines: DataFrame) -> DataFrame:
-    ticker, date = split_file_name("_source_file").ticker, parse_date(F.col("date"))
-    return _fields(lines, WINDOW_FIELDS).select(ticker.alias("ticker"), date.alias("date"), *_values(), "_source_file")
+    ticker = split_file_name("_source_file").ticker.alias("ticker")
+    return _fields(lines, WINDOW_FIELDS).select(ticker, _typed_bar(parse_date(F.col("date"))), "_source_file")
 
 
 def _bulk_bars(lines: DataFrame) -> DataFrame:
-    date = parse_compact_date(F.col("date")).alias("date")
-    return _fields(lines, BULK_FIELDS).select("ticker", date, *_values(), *lines.drop("line").columns)
+    origin = lines.drop("line").columns
+    return _fields(lines, BULK_FIELDS).select("ticker", _typed_bar(parse_compact_date(F.col("date"))), *origin)
 
 
-def _values() -> list[Column]:
+def _typed_bar(date: Column) -> Column:
     prices = [parse_decimal(F.col(name)).alias(name) for name in ("open", "high", "low", "close")]
-    return [*prices, parse_whole_number(F.col("volume")).alias("volume")]
+    return parsed_once(F.struct(date.alias("date"), *prices, parse_whole_number(F.col("volume")).alias("volume")))

@@ -114,12 +114,13 @@ class StoredTable:
         if not current.includes(batch_id):
             self._publish(current, [*current.folders, *self._write(rows)], batch_id)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
-        """Replace all stored rows of each key in ``rows``, nulls matching, and insert the new keys."""
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Store ``rows``, one per key, in place of all stored rows of those keys. Null keys match."""
         if self.exists():
-            self.replace_keys(Lookup.of_keys(rows, keys), rows, batch_id)
+            incoming = Lookup(rows, keys)
+            self.replace_keys(incoming, incoming.rows)
         else:
-            self.append(rows, batch_id)
+            self.replace(rows)
 
     def replace_keys(self, stale: Lookup, rows: DataFrame, batch_id: int | None = None) -> None:
         """In one step, delete the rows with a ``stale`` key and insert ``rows``.

@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from closemark.layers import bronze, gold, tables
+from closemark.layers.changes import BronzeRows
 from closemark.plans import bronze_job, bulk_job, silver_job
 from closemark.plans.daily_job import compact_data_tables, run_daily
 from closemark.plans.gold_job import run_gold
-from closemark.plans.refresh_job import BronzeRows, refresh_gold
+from closemark.plans.refresh_job import refresh_gold
 from closemark.plans.rehearsal import BRONZE, HISTORY, Rehearsal, recovery_drill
 from closemark.scratch import materialize, new_folder
 from closemark.session import in_parallel, local_frame

@@ -1,39 +1,31 @@
-"""Bringing the later layers up to date after a load, by recomputing only what the load can affect."""
+"""Bringing the later layers up to date after a load, by recomputing only what the load can affect.
+
+The layers must have been current before that load. If they were not, run the silver and gold jobs instead.
+"""
 
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closemark.functions.text import is_filled
 from closemark.layers import gold, silver
 from closemark.layers.bronze import TICKET_COLUMNS
+from closemark.layers.changes import TRADE_TERMS, BronzeRows, differs_in, pnl_changes, side_of
 from closemark.layers.tables import (
     BRONZE_PRICES,
     BRONZE_TRADES,
     GOLD_PNL,
     GOLD_POSITIONS,
-    GOLD_STAMP,
     SILVER_PRICES,
     SILVER_QUARANTINE,
     SILVER_TRADES,
 )
 from closemark.operators.lookup import Lookup
-from closemark.operators.ranking import keep_greatest
 from closemark.plans.deployment import Deployment, stamped
 from closemark.plans.gold_job import run_gold
 from closemark.plans.silver_job import run_silver
-from closemark.scratch import materialize
 from closemark.session import in_parallel
 
-_PNL_VALUES = [name for name in GOLD_PNL.columns if name not in ("trade_id", GOLD_STAMP.name)]
-
-
-class BronzeRows(NamedTuple):
-    trades: DataFrame
-    prices: DataFrame
-
 
 def build_if_absent(deployment: Deployment, processed_at: datetime) -> bool:
     """Build silver and gold in full unless they exist, and tell whether that was needed."""
@@ -67,7 +59,7 @@ def refresh_gold(deployment: Deployment, bronze: BronzeRows, loaded: BronzeRows,
     is written last: a run that stopped halfway finds the same changes again, and a finished one finds none.
     """
     stored_pnl = deployment.table(GOLD_PNL).read()
-    changes = find_changes(stored_pnl, bronze, loaded)
+    changes = pnl_changes(stored_pnl, bronze, loaded)
     if changes.count:
         _update_positions(deployment, stored_pnl, changes, processed_at)
         update_pnl(deployment, changes, processed_at)
@@ -82,23 +74,9 @@ def refresh_gold(deployment: Deployment, bronze: BronzeRows, loaded: BronzeRows,
     )
 
 
-def find_changes(stored_pnl: DataFrame, bronze: BronzeRows, loaded: BronzeRows) -> Lookup:
-    """Each trade whose P&L row differs, with its ``old_`` and ``new_`` values; null on an absent side."""
-    suspects, known = in_parallel(
-        stored_pnl.sparkSession,
-        lambda: _suspect_trades(stored_pnl, bronze.trades, loaded),
-        lambda: silver.symbols_in(bronze.prices),
-    )
-    trades = materialize(silver.clean_trades(silver.check_trades(suspects.matching(bronze.trades), known)))
-    new = _with_prefix(gold.trade_pnl(trades, _possible_marks(trades, bronze.prices)), "new")
-    old = _with_prefix(suspects.matching(stored_pnl), "old")
-    differs = " OR ".join(f"old_{name} IS DISTINCT FROM new_{name}" for name in _PNL_VALUES)
-    return Lookup(old.join(new, "trade_id", "full").where(differs), ["trade_id"])
-
-
 def update_pnl(deployment: Deployment, changes: Lookup, processed_at: datetime) -> None:
     """Apply inserts, updates and deletes to the stored P&L table. Unchanged rows keep their stamps."""
-    deployment.table(GOLD_PNL).replace_keys(changes, stamped(_side(changes, "new"), GOLD_PNL, processed_at))
+    deployment.table(GOLD_PNL).replace_keys(changes, stamped(side_of(changes.rows, "new"), GOLD_PNL, processed_at))
 
 
 def _update_silver_prices(deployment: Deployment, loaded_prices: DataFrame, processed_at: datetime) -> None:
@@ -126,47 +104,12 @@ def _release_from_quarantine(
     quarantine.replace_keys(symbols, stamped(still_failing, SILVER_QUARANTINE, processed_at))
 
 
-def _suspect_trades(stored_pnl: DataFrame, raw_trades: DataFrame, loaded: BronzeRows) -> Lookup:
-    """Trades that were sent again, may have a new mark, or have a row whose symbol may be newly known."""
-    repriced = _date_spans(loaded.prices.where(is_filled("ticker")).withColumnRenamed("ticker", "symbol"), "date")
-    # A price matters if it is dated from a trade's present mark up to its trade date.
-    marked_anew = repriced.attach(stored_pnl.select("trade_id", "symbol", "trade_date", "close_date")).where(
-        "first_date <= trade_date AND (close_date IS NULL OR close_date <= last_date)"
-    )
-    # A symbol that has a P&L row was known before.
-    unseen = repriced.rows.join(stored_pnl.select("symbol").distinct(), "symbol", "left_anti")
-    released = Lookup(unseen, ["symbol"]).matching(raw_trades.select("trade_id", "symbol"))
-    ids = loaded.trades.select("trade_id").union(marked_anew.select("trade_id")).union(released.select("trade_id"))
-    return Lookup.of_keys(ids.where(is_filled("trade_id")), ["trade_id"])
-
-
-def _possible_marks(trades: DataFrame, raw_prices: DataFrame) -> DataFrame:
-    """The prices over each symbol's span of trade dates. Of all older history only one row is shuffled."""
-    prices = silver.usable_prices(raw_prices).select("symbol", "date", "close", "_bronze_ingested_at")
-    in_reach = _date_spans(trades, "trade_date").attach(prices).where("date <= last_date")
-    slots = in_reach.selectExpr(*prices.columns, "greatest(date, first_date) AS slot")
-    return keep_greatest(slots, ["symbol", "slot"], ["date", "_bronze_ingested_at", "close"])
-
-
-def _date_spans(rows: DataFrame, date: str) -> Lookup:
-    spans = rows.groupBy("symbol").agg(F.min(date).alias("first_date"), F.max(date).alias("last_date"))
-    return Lookup(spans, ["symbol"])
-
-
 def _update_positions(deployment: Deployment, stored_pnl: DataFrame, changes: Lookup, processed_at: datetime) -> None:
-    """Total the positions that a changed trade enters or leaves. One that loses all trades is deleted."""
-    new = _side(changes, "new")
-    affected = Lookup.of_keys(new.union(_side(changes, "old")), gold.POSITION_KEY)
-    columns = ["trade_id", "book", "symbol", "side", "qty", "trade_price AS price"]
-    unchanged = changes.missing(affected.matching(stored_pnl.selectExpr(*columns)))
-    positions = gold.positions(unchanged.union(new.selectExpr(*columns)))
+    """Total the positions that a trade enters, leaves or is amended in. One that loses all trades is deleted."""
+    amended = changes.rows.where(differs_in(TRADE_TERMS))
+    affected = Lookup.of_keys(side_of(amended, "old").union(side_of(amended, "new")), gold.POSITION_KEY)
+    if not affected.count:
+        return
+    refreshed = changes.missing(stored_pnl).unionByName(side_of(changes.rows, "new"), allowMissingColumns=True)
+    positions = gold.positions(affected.matching(refreshed).withColumnRenamed("trade_price", "price"))
     deployment.table(GOLD_POSITIONS).replace_keys(affected, stamped(positions, GOLD_POSITIONS, processed_at))
-
-
-def _with_prefix(pnl: DataFrame, side: str) -> DataFrame:
-    return pnl.selectExpr("trade_id", *(f"{name} AS {side}_{name}" for name in _PNL_VALUES))
-
-
-def _side(changes: Lookup, side: str) -> DataFrame:
-    present = changes.rows.where(f"{side}_symbol IS NOT NULL")
-    return present.selectExpr("trade_id", *(f"{side}_{name} AS {name}" for name in _PNL_VALUES))

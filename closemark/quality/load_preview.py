@@ -9,10 +9,10 @@ from closemark.functions.numbers import is_finite, sum_or_zero
 from closemark.functions.text import is_filled
 from closemark.layers import silver
 from closemark.layers.bronze import PRICE_KEY, TICKET_COLUMNS, TRADE_KEY
+from closemark.layers.changes import TRADE_TERMS, BronzeRows, differs_in, pnl_changes
 from closemark.market.bars import has_usable_close
 from closemark.operators.lookup import Lookup
 from closemark.operators.merge import upsert
-from closemark.plans.refresh_job import BronzeRows, find_changes
 from closemark.scratch import materialize
 from closemark.session import in_parallel
 from closemark.sources import price_csv
@@ -111,15 +111,14 @@ def pnl_impact(pnl: DataFrame, stored: BronzeRows, incoming: BronzeRows) -> Data
     merged = BronzeRows(
         upsert(stored.trades, incoming.trades, TRADE_KEY), upsert(stored.prices, incoming.prices, PRICE_KEY)
     )
-    terms = ("book", "symbol", "side", "qty", "trade_price", "trade_date")
     cause = (
         F.when(F.isnull("old_symbol"), "added")
         .when(F.isnull("new_symbol"), "removed")
-        .when(F.expr(" AND ".join(f"old_{name} <=> new_{name}" for name in terms)), "marked_again")
-        .otherwise("amended")
+        .when(differs_in(TRADE_TERMS), "amended")
+        .otherwise("marked_again")
     )
     sides = F.expr("stack(2, old_symbol, old_book, -old_pnl, new_symbol, new_book, new_pnl) AS (symbol, book, amount)")
-    entries = find_changes(pnl, merged, incoming).rows.select("trade_id", cause.alias("cause"), sides)
+    entries = pnl_changes(pnl, merged, incoming).rows.select("trade_id", cause.alias("cause"), sides)
     return (
         entries.where("symbol IS NOT NULL")
         .groupBy("book", "cause")

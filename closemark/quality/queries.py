@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from closemark.layers import silver
-from closemark.plans.refresh_job import BronzeRows
+from closemark.layers.changes import BronzeRows
 from closemark.plans.rehearsal import Rehearsal
 from closemark.quality import bookings, completeness, faults, flow, load_preview, prices, quarantine
 from closemark.scratch import materialize

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from closemark.layers.changes import BronzeRows, pnl_changes
 from closemark.layers.tables import BRONZE_PRICES, BRONZE_TRADES, GOLD_PNL
 from closemark.plans.deployment import Deployment
-from closemark.plans.refresh_job import BronzeRows, find_changes, update_pnl
+from closemark.plans.refresh_job import update_pnl
 from closemark.session import in_parallel, utc_now
 from closemark.sources.schemas import RAW_PRICES, RAW_TRADES
 from closemark.streaming.batches import UNTIL_CAUGHT_UP, Pace, start
@@ -40,7 +41,7 @@ def keep_trade_marks(
         in_parallel(
             spark, lambda: trades.append(loaded.trades, batch_id), lambda: prices.append(loaded.prices, batch_id)
         )
-        update_pnl(deployment, find_changes(pnl.read(), BronzeRows(trades.read(), prices.read()), loaded), clock())
+        update_pnl(deployment, pnl_changes(pnl.read(), BronzeRows(trades.read(), prices.read()), loaded), clock())
 
     trade_rows = pace.feed(spark, trade_feed, RAW_TRADES).withColumn("is_trade", F.lit(True))
     price_rows = pace.feed(spark, price_feed, RAW_PRICES).withColumn("is_trade", F.lit(False))

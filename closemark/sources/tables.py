@@ -107,12 +107,12 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, arranged: bool = False) -> None:
         """Overwrite data and schema. Rows that are already ``arranged`` by month are not shuffled."""
-        self._publish(self._current(), self._write(rows, arranged))
+        self._publish(self._current(), self._write(self._laid_out(rows, arranged)))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         current = self._current()
         if not current.includes(batch_id):
-            self._publish(current, [*current.folders, *self._write(rows)], batch_id)
+            self._publish(current, [*current.folders, *self._write(self._laid_out(rows))], batch_id)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store ``rows``, one per key, in place of all stored rows of those keys. Null keys match."""
@@ -125,14 +125,20 @@ class StoredTable:
     def replace_keys(self, stale: Lookup, rows: DataFrame, batch_id: int | None = None) -> None:
         """In one step, delete the rows with a ``stale`` key and insert ``rows``.
 
-        A scan of the key columns finds the folders that hold stale rows; the others stay as they are.
+        A scan of the key columns finds the keys that are really stored, and only their folders are rewritten.
+        Those keys are usually few enough to broadcast, and then no stored row is shuffled.
         """
         current = self._current()
         if current.includes(batch_id):
             return
-        touched = self._folders_holding(stale, current.folders)
-        rewritten = self._write(stale.missing(self._read(touched)).unionByName(self._conform(rows)))
-        self._publish(current, [*_without(current.folders, touched), *rewritten], batch_id)
+        written, touched = self._laid_out(rows), []
+        if found := self._locate(stale, current.folders):
+            touched = [folder for (folder,) in found.rows.select("_folder").distinct().collect()]
+            if unlisted := _without(touched, current.folders):
+                raise RuntimeError(f"{self.spec.name} has data files in nested folders: {unlisted}")
+            kept = found.missing(self._read(touched))
+            written = written.union(self._laid_out(kept, arranged=found.keys_are_broadcast))
+        self._publish(current, [*_without(current.folders, touched), *self._write(written)], batch_id)
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
         """Rewrite the folders of small files into fewer files, and switch over if no row has changed."""
@@ -201,23 +207,21 @@ class StoredTable:
     def _read(self, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self.spec.schema).parquet(*folders)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind, _ in self.spec.fields))
-
     def _month(self) -> Column:
         name, kind, _ = self.spec.fields[self.spec.columns.index(self.spec.by_month_of)]
         date = utc_date(name) if kind == "timestamp" else F.col(name)
         return F.coalesce(F.year(date) * 100 + F.month(date), F.lit(0))
 
-    def _write(self, rows: DataFrame, arranged: bool = False) -> list[str]:
-        rows = self._conform(rows)
+    def _laid_out(self, rows: DataFrame, arranged: bool = False) -> DataFrame:
+        """``rows`` in the table's schema and, where it is kept by month, gathered by their month."""
+        rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind, _ in self.spec.fields))
         if not self.spec.by_month_of:
-            return self._write_as_partitioned(rows)
+            return rows
         dated = rows.withColumn(_MONTH, self._month())
         # Adaptive execution splits a large month over many tasks and packs small ones together.
-        return self._write_as_partitioned(dated if arranged else dated.hint("rebalance", _MONTH))
+        return dated if arranged else dated.hint("rebalance", _MONTH)
 
-    def _write_as_partitioned(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame) -> list[str]:
         path = f"{self.location}/{uuid.uuid4().hex}"
         if _MONTH not in rows.columns:
             rows.write.parquet(path)
@@ -236,19 +240,17 @@ class StoredTable:
         wanted = {str(month) for (month,) in keys.rows.select(self._month()).distinct().collect()}
         return _without(folders, (folder for folder, month in month_of.items() if month not in wanted))
 
-    def _folders_holding(self, keys: Lookup, folders: Sequence[str]) -> list[str]:
+    def _locate(self, keys: Lookup, folders: Sequence[str]) -> Lookup | None:
+        """Those of the keys that are stored, each with the ``_folder`` that holds it, if there are any."""
         folders = self._candidate_folders(keys, folders)
         if not folders or not keys.count:
-            return []
-        stored = self._read(folders).select(*keys.keys, "_metadata.file_path")
-        files = keys.matching(stored).select("file_path").distinct()
+            return None
+        stored = keys.matching(self._read(folders).select(*keys.keys, "_metadata.file_path")).distinct()
         # An adopted path may be a single file, which then stands for a folder.
         path, adopted = decode_path("file_path"), [folder for folder in folders if not self._owns(folder)]
-        place = F.when(path.isin(adopted), path).otherwise(F.regexp_replace(path, "/[^/]*$", ""))
-        places = {folder for (folder,) in files.select(place).distinct().collect()}
-        if not places.issubset(folders):
-            raise RuntimeError(f"{self.spec.name} has data files in unlisted folders: {places.difference(folders)}")
-        return sorted(places)
+        folder = F.when(path.isin(adopted), path).otherwise(F.regexp_replace(path, "/[^/]*$", ""))
+        found = Lookup(stored.select(*keys.keys, folder.alias("_folder")), keys.keys)
+        return found if found.count else None
 
     def _owns(self, folder: str) -> bool:
         return folder.startswith(f"{self.location}/")
@@ -269,8 +271,8 @@ class StoredTable:
             if months <= min(files, len(file_sizes) - files):
                 spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
                 ranged = dated.withColumn("_spread", spread).repartitionByRange(files, _MONTH, "_spread")
-                return self._write_as_partitioned(ranged.drop("_spread"))
-        return self._write_as_partitioned(rows.repartition(files))
+                return self._write(ranged.drop("_spread"))
+        return self._write(rows.repartition(files))
 
 
 def sql_text(text: str) -> str:

@@ -67,9 +67,7 @@ def last_before(value: Column) -> Running:
 
 def least_after(value: Column) -> Running:
     """The smallest value on any later row."""
-    return Running(
-        value, fold=F.min, summarize=lambda values, _: F.min(values), combine=F.least, looks_ahead=True
-    )
+    return Running(value, fold=F.min, summarize=lambda values, _: F.min(values), combine=F.least, looks_ahead=True)
 
 
 def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
@@ -88,9 +86,7 @@ def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return numbered.withColumn(name, F.col(name) + 1)
 
 
-def with_running_in_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
-) -> DataFrame:
+def with_running_in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
     """Like :func:`with_running`, keeping the ``BLOCK`` column, which ascends along each group's order."""
     rows = materialize(rows)
     hot = find_hot_keys(rows, keys)
@@ -117,10 +113,7 @@ def _split_into_blocks(
         *(running.summarize(running.value, F.struct(*order)).alias(name) for name, running in columns.items())
     )
     carried = summaries.withColumns(
-        {
-            name: running.fold(F.col(name)).over(running.frame(keys, [BLOCK]))
-            for name, running in columns.items()
-        }
+        {name: running.fold(F.col(name)).over(running.frame(keys, [BLOCK])) for name, running in columns.items()}
     )
     # At most one row per hot key plus one per range boundary: under twice the shuffle partitions.
     return null_safe_join(blocks, F.broadcast(carried), [*keys, BLOCK])

@@ -32,11 +32,11 @@ _ANGLE_SLACK = 1e-6
 def similar_pairs(vectors: DataFrame, threshold: float, tile_bytes: int = TILE_BYTES) -> DataFrame:
     """Every pair of ``id`` and ``vector`` rows that reaches the threshold, once, the lower id first."""
 
-    def list_pairs(meeting: pa.Table) -> pa.Table:
-        meeting = meeting.sort_by("id")
-        first, second, similarity = map(np.concatenate, zip(*_matches(meeting, threshold)))
-        low, high = (meeting["id"].take(pick(first, second)) for pick in (np.minimum, np.maximum))
-        return pa.table({"low_id": low, "high_id": high, "similarity": np.minimum(similarity, 1.0)})
+    def list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        meeting = pa.concat_batches(list(batches)).sort_by("id")
+        for first, second, similarity in _matches(meeting, threshold):
+            low, high = (meeting["id"].take(pick(first, second)) for pick in (np.minimum, np.maximum))
+            yield pa.record_batch({"low_id": low, "high_id": high, "similarity": np.minimum(similarity, 1.0)})
 
     return _for_each_meeting(vectors, threshold, tile_bytes, list_pairs, _PAIRS)
 
@@ -47,20 +47,18 @@ def similarity_links(vectors: DataFrame, threshold: float, tile_bytes: int = TIL
     Each meeting links every vector to the lowest id that it is connected with there.
     """
 
-    def list_links(meeting: pa.Table) -> pa.Table:
-        meeting = meeting.sort_by("id")
+    def list_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        meeting = pa.concat_batches(list(batches)).sort_by("id")
         roots = np.arange(meeting.num_rows)
         for first, second, _ in _matches(meeting, threshold):
             _unite(roots, first, second)
         linked = np.flatnonzero(roots != np.arange(len(roots)))
-        return pa.table({"low_id": meeting["id"].take(roots[linked]), "high_id": meeting["id"].take(linked)})
+        yield pa.record_batch({"low_id": meeting["id"].take(roots[linked]), "high_id": meeting["id"].take(linked)})
 
     return _for_each_meeting(vectors, threshold, tile_bytes, list_links, _LINKS)
 
 
-def _for_each_meeting(
-    vectors: DataFrame, threshold: float, tile_bytes: int, work: Callable[[pa.Table], pa.Table], schema: str
-) -> DataFrame:
+def _for_each_meeting(vectors: DataFrame, threshold: float, tile_bytes: int, work: Callable, schema: str) -> DataFrame:
     spark = vectors.sparkSession
     count, total = in_parallel(spark, vectors.count, lambda: vector_sum(vectors))
     if count == 0:
@@ -90,7 +88,7 @@ def _tiles_within(tiles: DataFrame, max_angle: float) -> Lookup:
     return Lookup(tiles.sparkSession.createDataFrame(runs, "tile int, first_other int, last_other int"), ["tile"])
 
 
-def _matches(meeting: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _matches(meeting: pa.RecordBatch, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Row numbers and products of the matches between a meeting's two tiles, or within its only one."""
     matrix, tile = as_matrix(meeting["vector"]), meeting["tile"].to_numpy()
     low, high = meeting["low"][0].as_py(), meeting["high"][0].as_py()

@@ -28,6 +28,8 @@ from closemark.sources.price_csv import BULK_SUFFIX, parse_bulk_text
 
 RUN_BYTES = 64 * 1024 * 1024
 
+_DIRECTORY_ENTRY = b"PK\x01\x02"
+_READ_BYTES = 4 * 1024 * 1024
 _PIECE_CHARACTERS = 4 * 1024 * 1024
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _RUNS = pa.schema([("path", pa.string()), ("first_member", pa.int64()), ("end_member", pa.int64())])
@@ -84,37 +86,55 @@ def _with_archive_name(rows: DataFrame) -> DataFrame:
     return rows.withColumn("archive_name", F.substring_index("path", "/", -1))
 
 
+@contextmanager
+def _storage_errors() -> Iterator[None]:
+    try:
+        yield
+    except (OSError, pa.ArrowException) as error:
+        raise StorageFailure(str(error)) from error
+
+
 class _StoredFile(io.RawIOBase):
     """A seekable file whose read errors cannot be mistaken for damage to the archive."""
 
-    def __init__(self, address: str):
-        with self._storage_errors():
-            storage, path = open_storage(address)
-            self._file = storage.open_input_file(path)
-
-    @staticmethod
-    @contextmanager
-    def _storage_errors() -> Iterator[None]:
-        try:
-            yield
-        except (OSError, pa.ArrowException) as error:
-            raise StorageFailure(str(error)) from error
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._position = file, 0
 
-    def read(self, size: int = -1) -> bytes:
-        remaining = max(self._file.size() - self._file.tell(), 0)
-        with self._storage_errors():
-            return self._file.read(remaining if size < 0 else min(size, remaining))
+    def readinto(self, buffer: memoryview) -> int:
+        wanted = min(len(buffer), self._file.size() - self._position)
+        with _storage_errors():
+            data = self._file.read_at(wanted, self._position) if wanted > 0 else b""
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
 
     def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        try:
-            return self._file.seek(offset, whence)
-        except (ValueError, OverflowError) as error:
-            raise OSError("The position lies outside the file.") from error
+        origin = {io.SEEK_SET: 0, io.SEEK_CUR: self._position, io.SEEK_END: self._file.size()}[whence]
+        if origin + offset < 0:
+            raise OSError("The position lies before the start of the file.")
+        self._position = origin + offset
+        return self._position
+
+    def readable(self) -> bool:
+        return True
 
     def seekable(self) -> bool:
         return True
 
 
+@contextmanager
+def _open_archive(address: str) -> Iterator[zipfile.ZipFile]:
+    with _storage_errors():
+        storage, path = open_storage(address)
+        file = storage.open_input_file(path)
+    # The zipfile module reads a few kilobytes at a time, and on an object store each read is a request.
+    with file, zipfile.ZipFile(io.BufferedReader(_StoredFile(file), _READ_BYTES)) as archive:
+        # A damaged length field makes it take the following directory entries for a comment, silently.
+        if any(_DIRECTORY_ENTRY in member.comment for member in archive.infolist()):
+            raise zipfile.BadZipFile("The directory is damaged")
+        yield archive
+
+
 def _plan_runs(batches: Iterable[pa.RecordBatch], run_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path in batch["path"].to_pylist():
@@ -125,7 +145,7 @@ def _plan_runs(batches: Iterable[pa.RecordBatch], run_bytes: int) -> Iterator[pa
 def _run_starts(path: str, run_bytes: int) -> list[int]:
     """The members at which runs begin. A broken archive gets one run, which will report the damage."""
     try:
-        with zipfile.ZipFile(_StoredFile(path)) as archive:
+        with _open_archive(path) as archive:
             sizes = [member.file_size for member in archive.infolist()]
     except _DAMAGE:
         return [0]
@@ -154,7 +174,7 @@ def _inflate_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _inflate(path: str, first_member: int, end_member: int | None) -> Iterator[dict[str, str]]:
     """The data lines of a run's price members. Other members are read only to verify their checksums."""
     try:
-        with zipfile.ZipFile(_StoredFile(path)) as archive:
+        with _open_archive(path) as archive:
             for member in archive.infolist()[first_member:end_member]:
                 for text in _text_after_header(archive, member):
                     if member.filename.endswith(BULK_SUFFIX):

@@ -67,6 +67,18 @@ def test_one_damaged_member_sets_the_whole_archive_aside(spark, deployment):
     assert_same_rows(deployment.read(UNREADABLE_ARCHIVES).select("archive_name"), [(name,) for name in broken])
 
 
+def test_no_damaged_byte_stops_the_load_or_yields_wrong_rows(spark, tmp_path):
+    intact = zipped({"a.txt": bulk_csv("A", {5: 1}), "b.txt": bulk_csv("B", {5: 2})})
+    for position in range(len(intact)):
+        damaged = bytearray(intact)
+        damaged[position] ^= 0xFF
+        (tmp_path / f"{position}.zip").write_bytes(damaged)
+    bars, unreadable = expand_archives(list_archives(spark.read, str(tmp_path)))
+    survivors = len(intact) - unreadable.count()
+    assert 0 < survivors < len(intact) / 2
+    assert_same_rows(bars.groupBy("ticker", "close").count(), [("A", 1.0, survivors), ("B", 2.0, survivors)])
+
+
 def test_a_member_larger_than_one_piece_loses_no_line(spark, tmp_path):
     lines = (f"S,D,20260305,0,1,1,1,1,{volume},0\r\n" for volume in range(300_000))
     (tmp_path / "large.zip").write_bytes(zipped({"s.txt": f"\r\n{BULK_HEADER}\r\n" + "".join(lines)}))

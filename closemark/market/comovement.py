@@ -48,7 +48,7 @@ def return_vectors(returns: DataFrame, min_returns: int = 60) -> DataFrame:
     """Each symbol, as ``id``, with its returns on all return dates, centred and scaled to length one.
 
     The dot product of two such vectors is the symbols' correlation. A missing return counts as 0. Symbols
-    with too few returns, or with a constant series, are left out.
+    with too few returns, or with a constant series, are left out. A series has at most one value per day.
     """
     returns = materialize(returns)
     calendar = TradingCalendar(returns)

@@ -1,6 +1,7 @@
 """Segments of symbols with similar volatility and turnover, as a basis for limits and checks."""
 
 import math
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 from closemark.functions.numbers import is_finite
 from closemark.market.bars import with_daily_return
 from closemark.scratch import materialize
+from closemark.session import in_parallel
 
 _TRAITS = ("log_volatility", "log_turnover")
 _SYMBOLS_PER_TASK = 10_000
+_STARTS = 3
 
 
 def symbol_traits(bars: DataFrame, min_returns: int = 20) -> DataFrame:
@@ -31,7 +34,7 @@ def symbol_traits(bars: DataFrame, min_returns: int = 20) -> DataFrame:
 
 
 def segment_symbols(traits: DataFrame, segments: int = 5, seed: int = 42) -> DataFrame:
-    """K-means on the standardised traits. Segments are numbered from 1 by rising volatility."""
+    """K-means on the standardised traits, the best of a few starts. Segments are numbered from 1 by rising volatility."""
     traits = materialize(traits)
     moments = [F.array(*map(moment, _TRAITS)) for moment in (F.avg, F.stddev_pop)]
     count, means, deviations = traits.agg(F.count("*"), *moments).first()
@@ -42,7 +45,8 @@ def segment_symbols(traits: DataFrame, segments: int = 5, seed: int = 42) -> Dat
     traits = traits.repartition(math.ceil(count / _SYMBOLS_PER_TASK), "symbol").sortWithinPartitions("symbol")
     scaled = [(F.col(name) - mean) / (deviation or 1.0) for name, mean, deviation in zip(_TRAITS, means, deviations)]
     points = traits.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=300, tol=1e-3).fit(points)
+    fits = (partial(KMeans(k=segments, seed=seed + n, maxIter=300, tol=1e-3).fit, points) for n in range(_STARTS))
+    model = min(in_parallel(traits.sparkSession, *fits), key=lambda fit: round(fit.summary.trainingCost / count, 9))
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) + 1 for centre in centres])
     return model.transform(points).select(*traits.columns, F.get(numbers, "prediction").alias("segment"))

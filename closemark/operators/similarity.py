@@ -79,7 +79,10 @@ def _for_each_meeting(vectors: DataFrame, threshold: float, tile_bytes: int, wor
 
 
 def _tiles_within(tiles: DataFrame, max_angle: float) -> Lookup:
-    """For each tile, the run of tiles whose angles come within ``max_angle`` of its own."""
+    """For each tile, the run of tiles whose angles come within ``max_angle`` of its own.
+
+    Only two angles per tile are collected for this.
+    """
     spans = sorted(tiles.groupBy("tile").agg(F.min("angle"), F.max("angle")).collect())
     numbers, starts, ends = map(np.array, zip(*spans))
     first = numbers[np.searchsorted(ends + max_angle, starts, side="left")]

@@ -89,7 +89,10 @@ def _holdings(trades: DataFrame) -> DataFrame:
 
 
 def _month_ends_between(rows: DataFrame, start: Column, stop: Column) -> Column:
-    """Those of the ``month_end`` dates in ``rows`` from ``start`` up to, but without, ``stop``, if any."""
+    """Those of the ``month_end`` dates in ``rows`` from ``start`` up to, but without, ``stop``, if any.
+
+    There are twelve a year however large ``rows`` is, so they become a constant in the plan.
+    """
     days = sorted(day for (day,) in rows.select(F.unix_date("month_end")).distinct().collect())
     month_ends = F.transform(F.lit(days).cast("array<int>"), lambda day: F.date_from_unix_date(day))
     return F.filter(month_ends, lambda end: (end >= start) & (stop.isNull() | (end < stop)))

@@ -109,6 +109,7 @@ def average_cost(trades: DataFrame) -> DataFrame:
             F.expr("bool_or(sign(held) = -sign(signed_qty)) AS closed_any"),
         )
     )
+    # A position has at most one block per shuffle partition.
     in_order = F.sort_array(F.collect_list(F.struct(BLOCK, "keep", "add")))
     positions = blocks.groupBy(*POSITION_KEY).agg(
         F.aggregate(in_order, F.lit(0.0), lambda cost, step: step["keep"] * cost + step["add"]).alias("cost"),

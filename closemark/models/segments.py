@@ -34,7 +34,7 @@ def symbol_traits(bars: DataFrame, min_returns: int = 20) -> DataFrame:
 
 
 def segment_symbols(traits: DataFrame, segments: int = 5, seed: int = 42) -> DataFrame:
-    """K-means on the standardised traits, the best of a few starts. Segments are numbered from 1 by rising volatility."""
+    """The best of a few k-means fits on the standardised traits, numbered from 1 by rising volatility."""
     traits = materialize(traits)
     moments = [F.array(*map(moment, _TRAITS)) for moment in (F.avg, F.stddev_pop)]
     count, means, deviations = traits.agg(F.count("*"), *moments).first()

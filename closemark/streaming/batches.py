@@ -1,6 +1,7 @@
 """What all streams share: reading feeds, running micro-batches, and settling arrivals against a table."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,10 +54,22 @@ def start(
                 deployment.table(spec).compact()
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(handle).trigger(**trigger)
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     return writer.option("checkpointLocation", deployment.progress_folder(name)).start()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Give the streams started within RocksDB as their state store, since their state outgrows the heap."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    chosen = spark.conf.get(key)
+    spark.conf.set(key, chosen.replace("HDFSBackedStateStoreProvider", "RocksDBStateStoreProvider"))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, chosen)
+
+
 def winning_arrivals(table: StoredTable, arrivals: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> Lookup:
     """The arrivals that outrank everything else under their key, in the batch and in ``table``."""
     entrants = Lookup(keep_greatest(arrivals, keys, precedence), keys)

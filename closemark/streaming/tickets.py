@@ -15,13 +15,12 @@ from closemark.layers.tables import (
     TICKET_FIELDS,
     TRADE_FIELDS,
 )
-from closemark.operators.lookup import Lookup, null_safe_join
-from closemark.plans.deployment import STATE, Deployment
-from closemark.scratch import materialize
+from closemark.operators.lookup import Lookup
+from closemark.plans.deployment import Deployment
 from closemark.session import in_parallel
 from closemark.sources.schemas import RAW_TRADES
 from closemark.sources.tables import Field, TableSpec
-from closemark.streaming.batches import UNTIL_CAUGHT_UP, Pace, start, winning_arrivals
+from closemark.streaming.batches import UNTIL_CAUGHT_UP, Pace, start, state_on_disk, winning_arrivals
 
 _HOUR_START = Field("hour_start", "timestamp", "Start of the UTC hour of execution.")
 _HOUR_KEY = ("book", "hour_start")
@@ -52,13 +51,6 @@ HOURLY_FLOW = TableSpec(
     ),
     by_month_of="hour_start",
 )
-COUNTED_TICKETS = TableSpec(
-    STATE,
-    "counted_tickets",
-    "The tickets that the hourly totals already include.",
-    (*TICKET_FIELDS, _HOUR_START),
-    by_month_of="hour_start",
-)
 
 
 def store_tickets(deployment: Deployment, feed: str, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
@@ -97,23 +89,32 @@ def validation_counts(deployment: Deployment) -> DataFrame:
 
 
 def count_hourly_flow(deployment: Deployment, feed: str, known: Lookup, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
-    """Add each valid, timed ticket to its hour once. A late ticket reopens its hour."""
-    flow, counted = deployment.table(HOURLY_FLOW), deployment.table(COUNTED_TICKETS)
+    """Add each valid, timed ticket to its hour once. A late ticket reopens its hour.
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        timed = silver.valid_rows(silver.check_trades(batch, known)).where("ts_cast IS NOT NULL")
-        tickets = timed.select(*TICKET_COLUMNS, utc_hour_start("ts_cast").alias("hour_start"), "qty_cast")
-        arrived = Lookup(tickets.distinct(), COUNTED_TICKETS.columns)
-        fresh = materialize(null_safe_join(arrived.rows, counted.matching(arrived), arrived.keys, "left_anti"))
+    Spark's state store remembers the tickets. It does so through an aggregation, which, unlike
+    ``dropDuplicates``, folds a flood of copies together before they are shuffled.
+    """
+    flow = deployment.table(HOURLY_FLOW)
+
+    def apply_batch(fresh: DataFrame, batch_id: int) -> None:
         ones = fresh.selectExpr(
             *_HOUR_KEY, "1 AS tickets", "int(version > 1) AS corrections", "coalesce(qty_cast, 0) AS ticket_qty"
         )
         increments = Lookup(_hour_totals(ones), _HOUR_KEY)
         flow.replace_keys(increments, _hour_totals(flow.matching(increments).union(increments.rows)), batch_id)
-        counted.append(fresh, batch_id)
 
     rows = pace.feed(deployment.spark, feed, RAW_TRADES)
-    return start(deployment, "hourly_flow", rows, apply_batch, [HOURLY_FLOW, COUNTED_TICKETS], pace)
+    first_sightings = (
+        silver.valid_rows(silver.check_trades(rows, known))
+        .where("ts_cast IS NOT NULL")
+        # In a stream this is the micro-batch's time, and it stays the same when the batch is replayed.
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*TICKET_COLUMNS, utc_hour_start("ts_cast").alias("hour_start"), "qty_cast")
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+    )
+    with state_on_disk(deployment.spark):
+        return start(deployment, "hourly_flow", first_sightings, apply_batch, [HOURLY_FLOW], pace)
 
 
 def _hour_totals(rows: DataFrame) -> DataFrame:

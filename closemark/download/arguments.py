@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closemark.functions.dates import date_key, utc_date
-from closemark.functions.parsing import parse_date, parsed_once
+from closemark.functions.parsing import parse_date
+from closemark.functions.structs import computed_once
 from closemark.functions.text import first_csv_field, is_filled, strip_white_space
 from closemark.operators.lookup import Lookup
 from closemark.operators.running import with_row_number
@@ -27,7 +28,7 @@ def listed_symbols(lines: DataFrame) -> DataFrame:
     is_header = (F.col("line_no") == 1) & (F.col("symbol") == LIST_HEADER)
     return (
         lines.withColumn("line_text", strip_white_space("line_text"))
-        .select("fetch_id", "line_no", parsed_once(F.struct(symbol)))
+        .select("fetch_id", "line_no", computed_once(F.struct(symbol)))
         .where(is_filled("symbol") & ~is_header)
         .groupBy("fetch_id", "symbol")
         .agg(F.min("line_no").alias("first_line"), F.count("*").alias("times_listed"))

@@ -45,15 +45,6 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_TIME_WITHOUT_ZONE), _cast_as_utc(text)).otherwise(zoned)
 
 
-def parsed_once(fields: Column) -> Column:
-    """A struct's fields as columns that are computed once per row.
-
-    Spark copies a column's expression into every filter that it pushes below it, and would parse again for
-    each one. It pushes no filter through a generator.
-    """
-    return F.inline(F.array(fields))
-
-
 def _cast_as_utc(text: Column) -> Column:
     """The optimizer settles the test of the session's zone, so a UTC session pays for a plain cast only."""
     spelled_out = F.concat(text.try_cast("timestamp_ntz").cast("string"), F.lit("Z"))

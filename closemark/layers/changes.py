@@ -1,4 +1,8 @@
-"""What a load changes in gold, found by recomputing only the trades that it can affect."""
+"""What a load changes in gold, found by recomputing only the trades that it can affect.
+
+A P&L row holds all the terms of its trade, so a new price only needs that row to be marked again. The tickets
+behind a trade are read and validated again only if one was loaded, or if its symbol may have become known.
+"""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -8,7 +12,6 @@ from pyspark.sql import functions as F
 
 from closemark.functions.text import is_filled
 from closemark.layers import gold, silver
-from closemark.operators.asof import asof_join
 from closemark.operators.lookup import Lookup
 from closemark.operators.ranking import keep_greatest
 from closemark.scratch import materialize
@@ -30,15 +33,26 @@ def pnl_changes(stored_pnl: DataFrame, bronze: BronzeRows, loaded: BronzeRows) -
 
     ``bronze`` already holds the ``loaded`` rows, and ``stored_pnl`` was current before they came.
     """
-    suspects, known = in_parallel(
+    loaded_days = loaded.prices.where(is_filled("ticker")).selectExpr("ticker AS symbol", "date AS first_day")
+    repriced, suspects, known = in_parallel(
         stored_pnl.sparkSession,
+        lambda: _earliest(loaded_days),
         lambda: _suspect_trades(stored_pnl, bronze.trades, loaded),
         lambda: silver.symbols_in(bronze.prices),
     )
-    trades = materialize(silver.clean_trades(silver.check_trades(suspects.matching(bronze.trades), known)))
-    new = _with_prefix(gold.trade_pnl(trades, _possible_marks(trades, bronze.prices)), "new")
-    old = _with_prefix(suspects.matching(stored_pnl), "old")
-    return Lookup(old.join(new, "trade_id", "full").where(differs_in([*TRADE_TERMS, *MARK])), ["trade_id"])
+    stored = stored_pnl.selectExpr("trade_id", *TRADE_TERMS, *(f"{name} AS old_{name}" for name in _PNL_VALUES))
+    candidates = repriced.attach(stored).where("trade_date >= first_day").drop("first_day")
+    first_days = repriced
+    if suspects.count:
+        live = gold.executions(silver.clean_trades(silver.check_trades(suspects.matching(bronze.trades), known)))
+        revalidated = materialize(live.join(suspects.matching(stored).drop(*TRADE_TERMS), "trade_id", "full"))
+        candidates = suspects.missing(candidates).unionByName(revalidated)
+        first_days = _earliest(repriced.rows.union(revalidated.select("symbol", "trade_date")))
+
+    marked = gold.with_pnl(candidates, _possible_marks(first_days, bronze.prices))
+    compared = marked.withColumnsRenamed({name: f"new_{name}" for name in _PNL_VALUES})
+    changed = compared.where(differs_in([*TRADE_TERMS, *MARK]))
+    return Lookup(changed, ["trade_id"], amended=F.count_if(differs_in(TRADE_TERMS)))
 
 
 def differs_in(columns: Sequence[str]) -> Column:
@@ -51,42 +65,21 @@ def side_of(changes: DataFrame, side: str) -> DataFrame:
     return present.selectExpr("trade_id", *(f"{side}_{name} AS {name}" for name in _PNL_VALUES))
 
 
-def _with_prefix(pnl: DataFrame, side: str) -> DataFrame:
-    return pnl.selectExpr("trade_id", *(f"{name} AS {side}_{name}" for name in _PNL_VALUES))
+def _earliest(days: DataFrame) -> Lookup:
+    return Lookup(days.dropna().groupBy("symbol").agg(F.min("first_day").alias("first_day")), ["symbol"])
 
 
 def _suspect_trades(stored_pnl: DataFrame, raw_trades: DataFrame, loaded: BronzeRows) -> Lookup:
-    """Trades that were sent again, may have a new mark, or have a row whose symbol may be newly known."""
-    marks = materialize(stored_pnl.select("symbol", "trade_date", *MARK).distinct())
-    prices = loaded.prices.where(is_filled("ticker")).selectExpr("ticker AS symbol", "date", "close")
+    """The trades that were sent again, or have a ticket whose symbol may be newly known."""
+    priced = loaded.prices.where(is_filled("ticker")).selectExpr("ticker AS symbol").distinct()
     # A symbol that has a P&L row was known before.
-    unmarked_symbols = prices.select("symbol").distinct().join(marks.select("symbol").distinct(), "symbol", "left_anti")
-    doubtful, unseen = in_parallel(
-        stored_pnl.sparkSession,
-        lambda: Lookup(_doubtful_marks(marks, prices), ["symbol", "trade_date"]),
-        lambda: Lookup(unmarked_symbols, ["symbol"]),
-    )
-    marked_anew = doubtful.matching(stored_pnl).select("trade_id")
-    released = unseen.matching(raw_trades).select("trade_id")
-    ids = loaded.trades.select("trade_id").union(marked_anew).union(released)
+    unseen = Lookup(priced.join(stored_pnl.select("symbol").distinct(), "symbol", "left_anti"), ["symbol"])
+    ids = loaded.trades.select("trade_id").union(unseen.matching(raw_trades).select("trade_id"))
     return Lookup.of_keys(ids.where(is_filled("trade_id")), ["trade_id"])
 
 
-def _doubtful_marks(marks: DataFrame, loaded_prices: DataFrame) -> DataFrame:
-    """The marks that a loaded price overtakes or contradicts.
-
-    Download windows overlap, so most loaded closes only repeat stored ones. Those put nothing in doubt.
-    """
-    sole_close = F.expr("if(count(close) = count(*) AND min(close) = max(close), min(close), NULL) AS close")
-    latest = asof_join(marks, loaded_prices.groupBy("symbol", "date").agg(sole_close), ["symbol"], "trade_date", "date")
-    overtaken = F.expr("date IS NOT NULL AND (close_date IS NULL OR date > close_date)")
-    return latest.where(overtaken | F.expr("date = close_date AND close IS DISTINCT FROM close_price"))
-
-
-def _possible_marks(trades: DataFrame, raw_prices: DataFrame) -> DataFrame:
-    """The prices over each symbol's span of trade dates. Of all older history only one row is shuffled."""
-    spans = trades.groupBy("symbol").agg(F.min("trade_date").alias("first_day"), F.max("trade_date").alias("last_day"))
+def _possible_marks(first_days: Lookup, raw_prices: DataFrame) -> DataFrame:
+    """Each symbol's prices from its ``first_day`` on. Of all older history only one row is shuffled."""
     prices = silver.usable_prices(raw_prices).select("symbol", "date", "close", "_bronze_ingested_at")
-    in_reach = Lookup(spans, ["symbol"]).attach(prices).where("date <= last_day")
-    slots = in_reach.selectExpr(*prices.columns, "greatest(date, first_day) AS slot")
+    slots = first_days.attach(prices).selectExpr(*prices.columns, "greatest(date, first_day) AS slot")
     return keep_greatest(slots, ["symbol", "slot"], ["date", "_bronze_ingested_at", "close"])

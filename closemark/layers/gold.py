@@ -21,13 +21,20 @@ def trade_pnl(trades: DataFrame, prices: DataFrame) -> DataFrame:
     Of repeated prices, the latest loaded and then the greatest counts. A trade without a mark stays, with
     null P&L.
     """
+    return with_pnl(executions(trades), prices)
+
+
+def executions(trades: DataFrame) -> DataFrame:
+    """The columns of clean trades that the P&L table keeps."""
+    return trades.selectExpr("trade_id", "book", "symbol", "side", "qty", "price AS trade_price", "trade_date")
+
+
+def with_pnl(rows: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add the mark, the signed quantity and the P&L to rows that have the columns of :func:`executions`."""
     closes = prices.selectExpr("symbol", "date AS close_date", "close AS close_price", "_bronze_ingested_at")
-    executions = trades.selectExpr("trade_id", "book", "symbol", "side", "qty", "price AS trade_price", "trade_date")
-    marked = asof_join(
-        executions, closes, ["symbol"], "trade_date", "close_date", precedence=["_bronze_ingested_at", "close_price"]
-    )
+    precedence = ["_bronze_ingested_at", "close_price"]
     return (
-        marked.drop("_bronze_ingested_at")
+        asof_join(rows, closes, ["symbol"], "trade_date", "close_date", precedence, values=["close_price"])
         .withColumn("signed_qty", signed_qty())
         .withColumn("pnl", F.expr("(close_price - trade_price) * signed_qty"))
     )

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closemark.functions.dates import utc_date
-from closemark.functions.parsing import parse_decimal, parse_timestamp, parse_whole_number, parsed_once
+from closemark.functions.parsing import parse_decimal, parse_timestamp, parse_whole_number
+from closemark.functions.structs import computed_once
 from closemark.functions.text import is_filled
 from closemark.layers.bronze import LOAD_PRECEDENCE, TICKET_COLUMNS, NoTickersError
 from closemark.operators.lookup import Lookup
@@ -63,7 +64,7 @@ def with_parsed_values(tickets: DataFrame) -> DataFrame:
         parse_decimal(F.col("price")).alias("price_cast"),
         parse_timestamp(F.col("trade_ts")).alias("ts_cast"),
     )
-    return tickets.select("*", parsed_once(parsed))
+    return tickets.select("*", computed_once(parsed))
 
 
 def check_trades(raw_trades: DataFrame, known: Lookup, rules: Sequence[Rule] = TRADE_RULES) -> DataFrame:

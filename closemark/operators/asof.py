@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closemark.functions.structs import computed_once
+from closemark.operators.lookup import Lookup
 from closemark.operators.ranking import keep_greatest
 
 
@@ -15,33 +17,36 @@ def asof_join(
     left_on: str,
     right_on: str,
     precedence: Sequence[str] = (),
+    values: Sequence[str] | None = None,
 ) -> DataFrame:
     """Give each left row the right row of its key with the latest date on or before its own.
 
-    Every left row comes back once, with nulls where nothing matches or its key or date is null. Where
-    right rows share a date, the greatest ``precedence`` columns win. Apart from ``by``, the two sides
-    must not share column names.
+    Every left row comes back once, with ``right_on`` and the right side's ``values``, by default all its other
+    columns. They are null where nothing matches or the left key or date is null. Where right rows share a
+    date, the greatest ``precedence`` columns win. Apart from ``by``, the sides must not share column names.
 
-    The match is worked out once per distinct key and date, on a timeline that has at most two rows per
-    key and day however busy the key is. The left rows then pick it up in a plain equi-join, which spreads
-    a busy key over its dates and lets adaptive execution split a busy date further.
+    The right side is packed into one sorted history per key, which has at most one entry per day however
+    busy the key is. A left row meets only that one row, and searches it. So the left side is read once, and
+    is not shuffled at all while the histories are small enough to broadcast.
     """
-    carried = [name for name in right.columns if name not in by]
-    offers = keep_greatest(right.dropna(subset=[*by, right_on]), [*by, right_on], precedence).select(
-        *by, F.col(right_on).alias(left_on), F.struct(*carried).alias("_offer")
-    )
-    questions = left.select(*by, left_on).distinct()
-    timeline = offers.unionByName(questions, allowMissingColumns=True)
-
-    is_question = F.col("_offer").isNull()
-    so_far = (
-        Window.partitionBy(*by)
-        .orderBy(left_on, is_question)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    answers = (
-        timeline.withColumn("_match", F.last("_offer", ignorenulls=True).over(so_far))
-        .where(is_question & F.col("_match").isNotNull())
-        .select(*by, left_on, "_match.*")
-    )
-    return left.join(answers, [*by, left_on], "left").select(*left.columns, *carried)
+    fields = [right_on, *(right.drop(*by, right_on).columns if values is None else values)]
+    daily = keep_greatest(right.dropna(subset=[*by, right_on]), [*by, right_on], precedence)
+    packed = daily.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("_days"))
+    # An array per field takes less than half the space of an array of structs.
+    arrays = packed.select(*by, *(F.col("_days")[name].alias(name) for name in fields))
+    histories = Lookup(arrays, by, longest=F.max(F.size(right_on)))
+
+    found = _bisect(histories.attach(left, "left"), right_on, left_on, histories.measured.longest or 0)
+    return found.select(*left.columns, computed_once(F.struct(*(F.get(name, "_at").alias(name) for name in fields))))
+
+
+def _bisect(rows: DataFrame, ascending: str, bound: str, longest: int) -> DataFrame:
+    """Add ``_at``, the index of the array's last element that does not exceed ``bound``, or -1.
+
+    Each halving is a projection of its own. That keeps the search in generated code, which reads the array
+    where it lies; a higher-order function would have it copied for every row.
+    """
+    rows = rows.withColumn("_at", F.lit(-1))
+    for step in (2**power for power in reversed(range(longest.bit_length()))):
+        rows = rows.withColumn("_at", F.expr(f"_at + if(get(`{ascending}`, _at + {step}) <= `{bound}`, {step}, 0)"))
+    return rows

@@ -1,8 +1,8 @@
 """Joining a large, possibly skewed table to a keyed one of unknown size."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closemark.operators.skew import find_hot_keys
@@ -10,6 +10,7 @@ from closemark.scratch import materialize
 from closemark.session import BROADCAST_LIMIT_BYTES
 
 _BYTES_PER_FIELD = 16
+_BYTES_PER_ELEMENT = 8
 _SKEW_SWITCHES = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 
@@ -21,18 +22,21 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 class Lookup:
-    """Keyed rows of scalar columns that are computed and measured once, then joined to other tables.
+    """Keyed rows of scalars, or arrays of scalars, that are computed and measured once, then joined to others.
 
     A lookup within the broadcast limit is broadcast, and the other table is never shuffled. A larger one
     meets it in a join of two plain shuffles, the one shape in which adaptive execution splits hot keys.
     Where that is switched off, hot keys are counted first and salted. Null keys match each other.
+
+    ``measures`` are further aggregates of the rows. They are taken in the same pass, and kept in ``measured``.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], **measures: Column):
         self.keys = list(keys)
         self.rows = materialize(rows)
-        sizes = [_total_bytes(rows, rows.columns), _total_bytes(rows, keys)]
-        self.count, self._row_bytes, self._key_bytes = self.rows.selectExpr("count(*)", *sizes).first()
+        sizes = [F.count("*"), _total_bytes(rows, rows.columns), _total_bytes(rows, keys)]
+        self.measured = self.rows.agg(*sizes, *(value.alias(name) for name, value in measures.items())).first()
+        self.count, self._row_bytes, self._key_bytes = self.measured[: len(sizes)]
 
     @classmethod
     def of_keys(cls, rows: DataFrame, keys: Sequence[str]) -> "Lookup":
@@ -57,10 +61,19 @@ class Lookup:
         return _join(facts, self.rows.select(*self.keys), self._key_bytes, self.keys, "left_anti")
 
 
-def _total_bytes(rows: DataFrame, columns: Sequence[str]) -> str:
-    texts = [name for name, kind in rows.dtypes if name in columns and kind in ("string", "binary")]
-    widths = [f"{_BYTES_PER_FIELD * len(columns)}L", *(f"coalesce(octet_length(`{name}`), 0)" for name in texts)]
-    return f"coalesce(sum({' + '.join(widths)}), 0)"
+def _total_bytes(rows: DataFrame, columns: Sequence[str]) -> Column:
+    widths = [width for name, kind in rows.dtypes if name in columns for width in _widths(f"`{name}`", kind)]
+    return F.expr(f"coalesce(sum({' + '.join(f'coalesce({width}, 0)' for width in widths)}), 0)")
+
+
+def _widths(column: str, kind: str) -> Iterator[str]:
+    yield f"{_BYTES_PER_FIELD}L"
+    if kind in ("string", "binary"):
+        yield f"octet_length({column})"
+    if kind.startswith("array"):
+        yield f"{_BYTES_PER_ELEMENT}L * array_size({column})"
+    if kind in ("array<string>", "array<binary>"):
+        yield f"aggregate({column}, 0L, (total, text) -> total + coalesce(octet_length(text), 0))"
 
 
 def _join(facts: DataFrame, keyed: DataFrame, keyed_bytes: int, keys: Sequence[str], how: str) -> DataFrame:

@@ -60,8 +60,9 @@ def refresh_gold(deployment: Deployment, bronze: BronzeRows, loaded: BronzeRows,
     """
     stored_pnl = deployment.table(GOLD_PNL).read()
     changes = pnl_changes(stored_pnl, bronze, loaded)
-    if changes.count:
+    if changes.measured.amended:
         _update_positions(deployment, stored_pnl, changes, processed_at)
+    if changes.count:
         update_pnl(deployment, changes, processed_at)
     return changes.rows.selectExpr(
         "trade_id",
@@ -108,8 +109,6 @@ def _update_positions(deployment: Deployment, stored_pnl: DataFrame, changes: Lo
     """Total the positions that a trade enters, leaves or is amended in. One that loses all trades is deleted."""
     amended = changes.rows.where(differs_in(TRADE_TERMS))
     affected = Lookup.of_keys(side_of(amended, "old").union(side_of(amended, "new")), gold.POSITION_KEY)
-    if not affected.count:
-        return
     refreshed = changes.missing(stored_pnl).unionByName(side_of(changes.rows, "new"), allowMissingColumns=True)
     positions = gold.positions(affected.matching(refreshed).withColumnRenamed("trade_price", "price"))
     deployment.table(GOLD_POSITIONS).replace_keys(affected, stamped(positions, GOLD_POSITIONS, processed_at))

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from closemark.functions.parsing import parse_compact_date, parse_date, parse_decimal, parse_whole_number, parsed_once
+from closemark.functions.parsing import parse_compact_date, parse_date, parse_decimal, parse_whole_number
+from closemark.functions.structs import computed_once
 from closemark.functions.text import decode_path
 from closemark.session import SHUFFLE_PARTITIONS
 from closemark.sources.folders import Folder
@@ -120,7 +121,7 @@ def _lines_of_text(texts: DataFrame) -> DataFrame:
 
 def _fields(lines: DataFrame, schema: str) -> DataFrame:
     fields = F.from_csv(F.substring_index("line", ",", _MAX_FIELDS), schema, {"mode": "PERMISSIVE", "escape": '"'})
-    return lines.select(parsed_once(fields), *lines.drop("line").columns)
+    return lines.select(computed_once(fields), *lines.drop("line").columns)
 
 
 def _window_bars(lines: DataFrame) -> DataFrame:
@@ -135,4 +136,4 @@ def _bulk_bars(lines: DataFrame) -> DataFrame:
 
 def _typed_bar(date: Column) -> Column:
     prices = [parse_decimal(F.col(name)).alias(name) for name in ("open", "high", "low", "close")]
-    return parsed_once(F.struct(date.alias("date"), *prices, parse_whole_number(F.col("volume")).alias("volume")))
+    return computed_once(F.struct(date.alias("date"), *prices, parse_whole_number(F.col("volume")).alias("volume")))

@@ -133,7 +133,7 @@ class StoredTable:
             return
         written, touched = self._laid_out(rows), []
         if found := self._locate(stale, current.folders):
-            touched = [folder for (folder,) in found.rows.select("_folder").distinct().collect()]
+            touched = sorted(found.measured.folders)
             if unlisted := _without(touched, current.folders):
                 raise RuntimeError(f"{self.spec.name} has data files in nested folders: {unlisted}")
             kept = found.missing(self._read(touched))
@@ -241,7 +241,7 @@ class StoredTable:
         return _without(folders, (folder for folder, month in month_of.items() if month not in wanted))
 
     def _locate(self, keys: Lookup, folders: Sequence[str]) -> Lookup | None:
-        """Those of the keys that are stored, each with the ``_folder`` that holds it, if there are any."""
+        """Those of the keys that are stored, if there are any, measured for the ``folders`` that hold them."""
         folders = self._candidate_folders(keys, folders)
         if not folders or not keys.count:
             return None
@@ -249,7 +249,7 @@ class StoredTable:
         # An adopted path may be a single file, which then stands for a folder.
         path, adopted = decode_path("file_path"), [folder for folder in folders if not self._owns(folder)]
         folder = F.when(path.isin(adopted), path).otherwise(F.regexp_replace(path, "/[^/]*$", ""))
-        found = Lookup(stored.select(*keys.keys, folder.alias("_folder")), keys.keys)
+        found = Lookup(stored.select(*keys.keys, folder.alias("_folder")), keys.keys, folders=F.collect_set("_folder"))
         return found if found.count else None
 
     def _owns(self, folder: str) -> bool:

@@ -57,6 +57,20 @@ def stop_before_publishing(spec):
         yield
 
 
+@contextmanager
+def stop_after_publishing(spec):
+    """Make a job die as soon as readers can see its write to one table, before it has recorded any progress."""
+    publish = StoredTable._publish
+
+    def publish_and_stop(table, *arguments):
+        publish(table, *arguments)
+        if table.spec == spec:
+            raise Stopped("stopped on purpose")
+
+    with mock.patch.object(StoredTable, "_publish", publish_and_stop), pytest.raises(Exception, match="on purpose"):
+        yield
+
+
 def run_sql(data_dir, sql, **tables: pa.Table) -> pa.Table:
     """Run SQL over a data folder, with ``tables`` added to it or standing in for its own."""
     with duckdb.connect() as connection:

@@ -10,6 +10,7 @@ from closemark.operators.asof import asof_join
 from closemark.operators.lookup import Lookup
 from closemark.operators.merge import compare_rows, contest, upsert
 from closemark.operators.skew import find_hot_keys
+from closemark.session import BROADCAST_LIMIT_BYTES
 from tests.builders import frame
 from tests.helpers import assert_same_rows, final_plan, settings
 
@@ -50,6 +51,23 @@ def test_asof_join_equals_a_search_of_all_earlier_rows(spark, left, right):
     assert_same_rows(joined, [(*row, *match(*row[:2])) for row in left])
 
 
+@pytest.mark.parametrize("days", [1, 255, 256, 20_000])
+def test_asof_join_finds_every_entry_of_a_long_history(spark, days):
+    offers = spark.range(days).selectExpr("0 AS key", "2 * id AS offered", "string(id) AS label")
+    questions = spark.range(-1, 2 * days).selectExpr("0 AS key", "id AS asked")
+    joined = asof_join(questions, offers, ["key"], "asked", "offered")
+    assert joined.where("offered = asked - asked % 2 AND label = string(asked DIV 2)").count() == 2 * days
+    assert_same_rows(joined.where("offered IS NULL"), [(0, -1, None, None)])
+
+
+def test_the_size_of_a_lookup_includes_its_arrays(spark):
+    wide = Lookup(spark.range(1).selectExpr("id AS key", "array(repeat('x', 5000)) AS texts"), ["key"])
+    long = Lookup(spark.range(1).selectExpr("id AS key", "sequence(1, 1000) AS numbers"), ["key"])
+    with settings(spark, {BROADCAST_LIMIT_BYTES.key: "4000"}):
+        for lookup in (wide, long):
+            assert "BroadcastHashJoin" not in final_plan(lookup.attach(spark.range(3).toDF("key")))
+
+
 def test_asof_join_splits_a_key_that_is_hot_on_a_single_date(spark, as_if_huge):
     with settings(spark, TINY_PARTITIONS):
         offers = spark.range(1000).selectExpr("id AS key", "1 AS offered")

@@ -33,6 +33,16 @@ def test_marking_reads_and_validates_the_trades_once(snapshot):
     assert len(re.findall(r"FileScan parquet \[trade_id", final_plan(snapshot.trade_pnl))) == 1
 
 
+def test_marking_adds_no_shuffle_of_the_trades(snapshot):
+    assert final_plan(snapshot.trade_pnl).count("Exchange hashpartitioning") == 1
+
+
+def test_price_histories_are_joined_and_searched_in_one_generated_stage(snapshot, either_scale):
+    steps = final_plan(snapshot.trade_pnl).split("Join", 1)[0].splitlines()
+    stages = [re.search(r"- (\*\(\d+\))?", step)[1] for step in steps if re.search("close_date|_at#", step)]
+    assert stages and set(stages) == {re.search(r"\*\(\d+\)", steps[-1])[0]}
+
+
 def test_closes_read_four_columns_and_filter_in_the_scan(snapshot):
     scan = re.search(r"FileScan parquet \[(.*?)\].*PushedFilters: \[(.*)", final_plan(snapshot.closes))
     assert re.findall(r"(\w+)#", scan[1]) == ["ticker", "date", "close", "_ingested_at"]

@@ -20,6 +20,7 @@ from tests.helpers import (
     extracted_bars,
     run_sql,
     stated,
+    stop_after_publishing,
     stop_before_publishing,
 )
 
@@ -54,7 +55,7 @@ def halves(rows):
 
 
 def replay_with_stops(channel, start, written):
-    """Deliver in two parts. The second micro-batch dies at each written table in turn before it succeeds."""
+    """Deliver in two parts. The second micro-batch dies at each written table in turn, and after the last."""
     first, second = halves(channel.rows)
     channel.deliver(first)
     start().awaitTermination()
@@ -62,6 +63,8 @@ def replay_with_stops(channel, start, written):
     for spec in written:
         with stop_before_publishing(spec):
             start().awaitTermination()
+    with stop_after_publishing(written[-1]):
+        start().awaitTermination()
     start().awaitTermination()
 
 
@@ -80,11 +83,18 @@ def test_validating_tickets(site, feed, odd_dir):
 
 
 def test_counting_tickets_by_hour(site, feed, odd_dir):
-    written = [tickets.HOURLY_FLOW, tickets.COUNTED_TICKETS]
+    written = [tickets.HOURLY_FLOW]
     replay_with_stops(feed, lambda: tickets.count_hourly_flow(site, feed.folder, site.snapshot.known_symbols), written)
     assert_same_rows(site.read(tickets.HOURLY_FLOW), stated(odd_dir, "stream_hourly_trade_flow"))
 
 
+def test_tickets_sent_again_after_a_restart_are_not_counted_again(site, feed, odd_dir):
+    for _ in range(2):
+        feed.deliver(feed.rows)
+        tickets.count_hourly_flow(site, feed.folder, site.snapshot.known_symbols).awaitTermination()
+    assert_same_rows(site.read(tickets.HOURLY_FLOW), stated(odd_dir, "stream_hourly_trade_flow"))
+
+
 def test_live_positions(site, feed, odd_dir):
     written = [positions.POSITION_LEDGER, tables.GOLD_POSITIONS, positions.LIVE_VERSIONS]
     replay_with_stops(feed, lambda: positions.keep_positions(site, feed.folder, site.snapshot.known_symbols), written)

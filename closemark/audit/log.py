@@ -44,6 +44,11 @@ def append_run(
     return run_id
 
 
+def last_run_time(audit: DataFrame, catalog: str) -> datetime | None:
+    """The time of the catalog's latest finished run, if it has had one."""
+    return audit.where(F.col("catalog") == catalog).agg(F.max("run_ts")).toArrow()[0][0].as_py()
+
+
 def compaction_is_due(audit: DataFrame, catalog: str) -> bool:
     """Whether the catalog's latest run is a 50th one. Runs are counted, not the rows that they log."""
     runs = audit.where(F.col("catalog") == catalog).select("run_id").distinct().count()

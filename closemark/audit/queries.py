@@ -3,24 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from closemark.audit import reports
-from closemark.snapshot import Snapshot
+from closemark.snapshot import open_snapshot
 
 
 def recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newest log rows, to see that the last run was recorded."""
-    return reports.recent_runs(Snapshot(spark, data_dir).read("run_audit"))
+    return reports.recent_runs(open_snapshot(spark, data_dir).read("run_audit"))
 
 
 def latest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layer counts of each deployment's latest run, and whether it got through all layers."""
-    return reports.latest_runs(Snapshot(spark, data_dir).read("run_audit"))
+    return reports.latest_runs(open_snapshot(spark, data_dir).read("run_audit"))
 
 
 def compaction_due_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 50th run of each deployment: those that should have compacted its tables."""
-    return reports.compaction_due_runs(Snapshot(spark, data_dir).read("run_audit"))
+    return reports.compaction_due_runs(open_snapshot(spark, data_dir).read("run_audit"))
 
 
 def audit_run_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's reject rate and input size against the runs before, flagging sudden changes."""
-    return reports.run_drift(Snapshot(spark, data_dir).read("run_audit"))
+    return reports.run_drift(open_snapshot(spark, data_dir).read("run_audit"))

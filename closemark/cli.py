@@ -88,7 +88,8 @@ def _download(deployment: Deployment, options: argparse.Namespace) -> int:
 
 def _daily(deployment: Deployment, options: argparse.Namespace) -> None:
     """Run bronze, silver and gold, and log the run."""
-    run_daily(deployment, _tickets(deployment, options), options.env, options.run_date).show(truncate=False)
+    batch = _tickets(deployment, options)
+    run_daily(deployment, batch, options.env, options.run_date, incremental=options.incremental).show(truncate=False)
 
 
 def _bronze(deployment: Deployment, options: argparse.Namespace) -> None:
@@ -137,7 +138,7 @@ def _stream(deployment: Deployment, options: argparse.Namespace) -> None:
 
 
 def _export(deployment: Deployment, options: argparse.Namespace) -> None:
-    """Copy the deployment and its waiting deliveries to a data folder, for reports and rehearsals."""
+    """Copy the deployment and its waiting deliveries to a data folder, to keep that state or hand it on."""
     export_data_folder(deployment, _tickets(deployment, options), options.data_dir)
 
 
@@ -181,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     daily, bronze = command("daily", _daily), command("bronze", _bronze)
     daily.add_argument("--env", default=DEFAULT_ENV, help="label for the audit rows")
     daily.add_argument("--run-date", default="", help="label for the audit rows; by default today")
+    daily.add_argument("--incremental", action="store_true", help="recompute only what was loaded since the last run")
     export = command("export", _export)
     export.add_argument("data_dir", help="the new data folder")
     for loader in (daily, bronze, export):
@@ -204,8 +206,8 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact)
     command("superseded", _superseded)
 
-    query = commands.add_parser("query", help="Run a report, or rehearse a job, on a data folder.")
+    query = commands.add_parser("query", help="Run a report, or rehearse a job, on a deployment or a data folder.")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
-    query.add_argument("data_dir", help="folder of Parquet tables")
+    query.add_argument("data_dir", help="ROOT/CATALOG of a deployment, or a folder of Parquet tables")
     query.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     return parser

@@ -5,27 +5,27 @@ from pyspark.sql import DataFrame, SparkSession
 from closemark.download import arguments, job, screening
 from closemark.download.vendors import recorded_vendor
 from closemark.scratch import materialize, new_folder
-from closemark.snapshot import Snapshot
+from closemark.snapshot import Snapshot, open_snapshot
 
 
 def ticker_list_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept ticker lists as distinct upper-case symbols, in the order of first appearance."""
-    return arguments.with_list_position(arguments.listed_symbols(Snapshot(spark, data_dir).read("ticker_lines")))
+    return arguments.with_list_position(arguments.listed_symbols(open_snapshot(spark, data_dir).read("ticker_lines")))
 
 
 def fetch_windows_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date window of each download, with defaults filled in and bad arguments rejected."""
-    return arguments.date_windows(Snapshot(spark, data_dir).read("fetch_requests"))
+    return arguments.date_windows(open_snapshot(spark, data_dir).read("fetch_requests"))
 
 
 def payload_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which recorded responses are price files, and what is wrong with the others."""
-    return screening.screen_responses(Snapshot(spark, data_dir).read("fetch_responses"))
+    return screening.screen_responses(open_snapshot(spark, data_dir).read("fetch_responses"))
 
 
 def fetch_and_land_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all downloads into a new landing folder, and return what became of each listed symbol."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     requests = arguments.planned_requests(*_symbols_and_windows(snapshot))
     vendor = recorded_vendor(snapshot.read("fetch_responses"))
     landed = job.fetch_and_land(requests, vendor, new_folder(spark, "landing"))
@@ -34,7 +34,7 @@ def fetch_and_land_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each download was clean, incomplete or unable to start, and which symbols to fetch again."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     symbols, windows = _symbols_and_windows(snapshot)
     vendor = recorded_vendor(snapshot.read("fetch_responses"))
     return job.summarize(windows, symbols, job.fetch(arguments.planned_requests(symbols, windows), vendor))

@@ -3,40 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from closemark.layers import reports, silver
-from closemark.snapshot import Snapshot
+from closemark.snapshot import open_snapshot
 
 
 def trades_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw quantity, price and time beside its parsed value, to see why a ticket fails to parse."""
-    tickets = Snapshot(spark, data_dir).raw_trades.select("trade_id", "version", "qty", "price", "trade_ts")
+    tickets = open_snapshot(spark, data_dir).raw_trades.select("trade_id", "version", "qty", "price", "trade_ts")
     return silver.with_parsed_values(tickets)
 
 
 def price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and date range per stored ticker, to verify a price load."""
-    return reports.price_coverage(Snapshot(spark, data_dir).raw_prices)
+    return reports.price_coverage(open_snapshot(spark, data_dir).raw_prices)
 
 
 def price_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates that the stored prices span, and how many symbols they make known."""
-    return reports.price_date_range(Snapshot(spark, data_dir).raw_prices)
+    return reports.price_date_range(open_snapshot(spark, data_dir).raw_prices)
 
 
 def raw_trades_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How dirty the stored tickets are, in one row."""
-    return reports.raw_trades_profile(Snapshot(spark, data_dir).raw_trades)
+    return reports.raw_trades_profile(open_snapshot(spark, data_dir).raw_trades)
 
 
 def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which combinations of broken rules fill the quarantine."""
-    return reports.rejection_summary(Snapshot(spark, data_dir).quarantine)
+    return reports.rejection_summary(open_snapshot(spark, data_dir).quarantine)
 
 
 def first_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten earliest marked trades, as a spot check."""
-    return reports.first_trades(Snapshot(spark, data_dir).trade_pnl)
+    return reports.first_trades(open_snapshot(spark, data_dir).trade_pnl)
 
 
 def positions_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered listing of all positions."""
-    return reports.positions_listing(Snapshot(spark, data_dir).positions)
+    return reports.positions_listing(open_snapshot(spark, data_dir).positions)

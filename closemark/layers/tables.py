@@ -150,3 +150,7 @@ DATA_TABLES = (
     GOLD_POSITIONS,
 )
 PUBLISHED_TABLES = (*DATA_TABLES, RUN_AUDIT)
+
+# The tables that cannot be computed from others.
+BRONZE_TABLES = (BRONZE_PRICES, BRONZE_TRADES)
+HISTORY_TABLES = (*BRONZE_TABLES, RUN_AUDIT)

@@ -3,54 +3,54 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from closemark.market import bars, comovement, trading_days
-from closemark.snapshot import Snapshot
+from closemark.snapshot import open_snapshot
 
 
 def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One usable bar per symbol and day, the base of all price analytics."""
-    return Snapshot(spark, data_dir).bars
+    return open_snapshot(spark, data_dir).bars
 
 
 def weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open, high, low, close and volume per symbol and week."""
-    return bars.weekly_bars(Snapshot(spark, data_dir).bars)
+    return bars.weekly_bars(open_snapshot(spark, data_dir).bars)
 
 
 def price_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's return, 20-bar average and volatility, and distance from the highest close so far."""
-    return bars.price_features(Snapshot(spark, data_dir).closes)
+    return bars.price_features(open_snapshot(spark, data_dir).closes)
 
 
 def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each close with suspected share splits marked and taken out, so that they do not pass for returns."""
-    return bars.split_adjusted(Snapshot(spark, data_dir).closes)
+    return bars.split_adjusted(open_snapshot(spark, data_dir).closes)
 
 
 def closes_forward_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """A close for every symbol and trading day, with the age of each carried one."""
-    return trading_days.forward_filled(Snapshot(spark, data_dir).closes)
+    return trading_days.forward_filled(open_snapshot(spark, data_dir).closes)
 
 
 def price_gap_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The download windows that would fill each symbol's missing trading days."""
-    return trading_days.refetch_plan(Snapshot(spark, data_dir).closes)
+    return trading_days.refetch_plan(open_snapshot(spark, data_dir).closes)
 
 
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's beta, alpha and correlation against the equal-weighted market."""
-    return comovement.market_beta(Snapshot(spark, data_dir).returns)
+    return comovement.market_beta(open_snapshot(spark, data_dir).returns)
 
 
 def correlated_symbol_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of symbols that move almost alike: proxies for stale marks, or hidden concentration."""
-    return comovement.correlated_pairs(Snapshot(spark, data_dir).returns)
+    return comovement.correlated_pairs(open_snapshot(spark, data_dir).returns)
 
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of symbols that are linked by high correlation, for reading exposure per group."""
-    return comovement.comovement_groups(Snapshot(spark, data_dir).returns)
+    return comovement.comovement_groups(open_snapshot(spark, data_dir).returns)
 
 
 def market_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each symbol follows the dominant common factor of all returns."""
-    return comovement.factor_loadings(Snapshot(spark, data_dir).returns)
+    return comovement.factor_loadings(open_snapshot(spark, data_dir).returns)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from closemark.models import anomalies, correction_risk, segments, tolerance, volatility, volume
-from closemark.snapshot import Snapshot
+from closemark.snapshot import open_snapshot
 
 # Predictive models learn from what came before this day, and are applied from it on.
 DEFAULT_CUTOFF = date(2025, 11, 1)
@@ -13,33 +13,33 @@ DEFAULT_CUTOFF = date(2025, 11, 1)
 
 def price_tolerance_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far from the close each symbol's trades normally are, with outliers clipped away."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return tolerance.price_bands(snapshot.complete_trades, snapshot.closes)
 
 
 def trade_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each trade is for its book in size, price, symbol and time."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return anomalies.score_trades(snapshot.complete_trades, snapshot.closes)
 
 
 def correction_risk_model(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """The chance that each first-version ticket since the cutoff gets corrected, beside whether it was."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     tickets = correction_risk.labelled_tickets(snapshot.raw_trades, snapshot.known_symbols)
     return correction_risk.correction_risk(tickets, snapshot.closes, cutoff)
 
 
 def volume_forecast(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """A one-day-ahead forecast of each bar's volume since the cutoff, beside the actual volume."""
-    return volume.forecast_volume(Snapshot(spark, data_dir).bars, cutoff)
+    return volume.forecast_volume(open_snapshot(spark, data_dir).bars, cutoff)
 
 
 def symbol_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of symbols by volatility and turnover."""
-    return segments.segment_symbols(segments.symbol_traits(Snapshot(spark, data_dir).bars))
+    return segments.segment_symbols(segments.symbol_traits(open_snapshot(spark, data_dir).bars))
 
 
 def volatility_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's conditional variance model, and its volatility forecast for the next day."""
-    return volatility.fit_volatility(Snapshot(spark, data_dir).returns)
+    return volatility.fit_volatility(open_snapshot(spark, data_dir).returns)

@@ -1,10 +1,10 @@
 """The daily job: bronze, silver, gold, the audit log and, now and then, compaction.
 
-To recover from a failure, run it again. Bronze is upserted by key, the later layers are rebuilt, and the
+To recover from a failure, run it again. Bronze is upserted by key, the later layers follow from it, and the
 log is only written once all three have succeeded.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,8 +14,9 @@ from closemark.audit.reports import run_report
 from closemark.layers.tables import DATA_TABLES, RUN_AUDIT
 from closemark.plans.bronze_job import run_bronze
 from closemark.plans.deployment import Deployment
-from closemark.plans.gold_job import run_gold
-from closemark.plans.silver_job import run_silver
+from closemark.plans.gold_job import rebuild_gold, reconcile_gold
+from closemark.plans.refresh_job import catch_up
+from closemark.plans.silver_job import count_silver, rebuild_silver
 from closemark.session import in_parallel, utc_now
 from closemark.sources.tables import TARGET_FILE_BYTES, Compaction, TableSpec
 
@@ -28,18 +29,26 @@ def run_daily(
     env: str = DEFAULT_ENV,
     run_date: str = "",
     run_time: datetime | None = None,
+    incremental: bool = False,
 ) -> DataFrame:
     """Load the landing folder and ``tickets``, rebuild the later layers, and return the run's audit rows.
 
     ``env`` and ``run_date`` only label those rows; they filter nothing.
+
+    An ``incremental`` run gives the same rows, processing stamps aside, but recomputes only what was loaded
+    since the last finished run. It goes by load time, so do a full run after changing a rule, or after
+    storing rows under older load times.
     """
-    run_time = run_time or utc_now()
-    metrics = {
-        "bronze": run_bronze(deployment, tickets, run_time).metrics,
-        "silver": run_silver(deployment, run_time).metrics,
-        "gold": run_gold(deployment, run_time).metrics,
-    }
+    run_time = (run_time or utc_now()).astimezone()
     audit = deployment.table(RUN_AUDIT)
+    bronze = run_bronze(deployment, tickets, run_time)
+    if incremental and (last_run := log.last_run_time(audit.read(), deployment.catalog)):
+        catch_up(deployment, since=min(last_run + timedelta.resolution, run_time), processed_at=run_time)
+    else:
+        rebuild_silver(deployment, run_time)
+        rebuild_gold(deployment, run_time)
+    silver, gold = in_parallel(deployment.spark, partial(count_silver, deployment), partial(reconcile_gold, deployment))
+    metrics = {"bronze": bronze.metrics, "silver": silver.metrics, "gold": gold.metrics}
     run_id = log.append_run(audit, metrics, deployment.catalog, env, run_date, run_time)
     if log.compaction_is_due(audit.read(), deployment.catalog):
         compact_data_tables(deployment)

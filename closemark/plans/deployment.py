@@ -67,11 +67,9 @@ class Deployment:
         """A published table by its catalog name, without its processing stamp. A missing one is an error."""
         return self.spark.table(self.name_of(spec)).drop(*PROCESSING_STAMPS)
 
-    def overwrite(self, spec: TableSpec, rows: DataFrame, processed_at: datetime, arranged: bool = False) -> DataFrame:
-        """Replace a table with stamped rows, and return them as stored."""
-        table = self.table(spec)
-        table.replace(stamped(rows, spec, processed_at), arranged)
-        return table.read()
+    def overwrite(self, spec: TableSpec, rows: DataFrame, processed_at: datetime, arranged: bool = False) -> None:
+        """Replace a table with stamped rows."""
+        self.table(spec).replace(stamped(rows, spec, processed_at), arranged)
 
     def progress_folder(self, stream: str) -> str:
         """Where a stream records what it has read. It belongs with the tables that the stream wrote."""

@@ -24,16 +24,34 @@ class GoldCounts:
         return LayerMetrics(rows_in=self.clean_trades, rows_out=self.pnl_rows + self.positions_rows)
 
 
+def publish_pnl(deployment: Deployment, processed_at: datetime) -> None:
+    pnl = gold.trade_pnl(deployment.read(SILVER_TRADES), deployment.read(SILVER_PRICES))
+    deployment.overwrite(GOLD_PNL, pnl, processed_at)
+
+
+def publish_positions(deployment: Deployment, processed_at: datetime) -> None:
+    deployment.overwrite(GOLD_POSITIONS, gold.positions(deployment.read(SILVER_TRADES)), processed_at)
+
+
 def run_gold(deployment: Deployment, processed_at: datetime) -> GoldCounts:
-    """Replace both gold tables, and fail unless there is exactly one P&L row per clean trade."""
-    trades, prices = deployment.read(SILVER_TRADES), deployment.read(SILVER_PRICES)
-    pnl_rows, positions_rows, clean_trades = in_parallel(
+    """Replace both gold tables, and reconcile them with silver."""
+    rebuild_gold(deployment, processed_at)
+    return reconcile_gold(deployment)
+
+
+def rebuild_gold(deployment: Deployment, processed_at: datetime) -> None:
+    in_parallel(
         deployment.spark,
-        lambda: deployment.overwrite(GOLD_PNL, gold.trade_pnl(trades, prices), processed_at).count(),
-        lambda: deployment.overwrite(GOLD_POSITIONS, gold.positions(trades), processed_at).count(),
-        trades.count,
+        lambda: publish_pnl(deployment, processed_at),
+        lambda: publish_positions(deployment, processed_at),
     )
-    if pnl_rows != clean_trades:
-        raise RuntimeError(f"{clean_trades} clean trades gave {pnl_rows} P&L rows.")
-    unmarked = deployment.table(GOLD_PNL).read().where("close_price IS NULL").count()
-    return GoldCounts(clean_trades, pnl_rows, unmarked, positions_rows)
+
+
+def reconcile_gold(deployment: Deployment) -> GoldCounts:
+    """Count the stored tables, and fail unless there is exactly one P&L row per clean trade."""
+    trades, pnl, positions = map(deployment.table, (SILVER_TRADES, GOLD_PNL, GOLD_POSITIONS))
+    unmarked = pnl.read().where("close_price IS NULL")
+    counts = GoldCounts(*in_parallel(deployment.spark, trades.count, pnl.count, unmarked.count, positions.count))
+    if counts.pnl_rows != counts.clean_trades:
+        raise RuntimeError(f"{counts.clean_trades} clean trades gave {counts.pnl_rows} P&L rows.")
+    return counts

@@ -11,11 +11,11 @@ from closemark.layers.changes import BronzeRows
 from closemark.plans import bronze_job, bulk_job, silver_job
 from closemark.plans.daily_job import compact_data_tables, run_daily
 from closemark.plans.gold_job import run_gold
-from closemark.plans.refresh_job import refresh_gold
-from closemark.plans.rehearsal import BRONZE, HISTORY, Rehearsal, recovery_drill
+from closemark.plans.refresh_job import refresh_gold, refresh_silver, stored_bronze
+from closemark.plans.rehearsal import Rehearsal, recovery_drill
 from closemark.scratch import materialize, new_folder
 from closemark.session import in_parallel, local_frame
-from closemark.snapshot import Snapshot
+from closemark.snapshot import open_snapshot
 from closemark.sources.landing import lay_out
 from closemark.sources.price_csv import read_window_files
 from closemark.sources.tables import Compaction
@@ -23,93 +23,93 @@ from closemark.sources.tables import Compaction
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole daily job on top of the stored history, and return its three audit rows."""
-    site = Rehearsal(Snapshot(spark, data_dir), HISTORY).land_price_files()
+    site = Rehearsal(open_snapshot(spark, data_dir), tables.HISTORY_TABLES).land_price_files()
     return run_daily(site, site.tickets, run_time=site.run_time)
 
 
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recovery drill: stop the daily job inside the silver layer, run it again, return the P&L table."""
-    site = Rehearsal(Snapshot(spark, data_dir), HISTORY).land_price_files()
+    site = Rehearsal(open_snapshot(spark, data_dir), tables.HISTORY_TABLES).land_price_files()
     recovery_drill(site, unreachable=[tables.SILVER_QUARANTINE, tables.SILVER_TRADES])
     return site.read(tables.GOLD_PNL)
 
 
 def first_run_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up an empty deployment, do its first load, and describe its eight tables from the catalog."""
-    site = Rehearsal(Snapshot(spark, data_dir)).land_price_files()
+    site = Rehearsal(open_snapshot(spark, data_dir)).land_price_files()
     run_daily(site, site.tickets, run_time=site.run_time)
     return site.inventory()
 
 
 def price_files_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the waiting price files from a folder without loading them, to inspect a delivery."""
-    folder = lay_out(Snapshot(spark, data_dir).read("price_files"), new_folder(spark, "landing"), "file_name")
+    folder = lay_out(open_snapshot(spark, data_dir).read("price_files"), new_folder(spark, "landing"), "file_name")
     return read_window_files(spark.read, folder)
 
 
 def bronze_prices_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the waiting price files, and return the whole bronze price table."""
-    site = Rehearsal(Snapshot(spark, data_dir), [tables.BRONZE_PRICES]).land_price_files()
+    site = Rehearsal(open_snapshot(spark, data_dir), [tables.BRONZE_PRICES]).land_price_files()
     return bronze_job.load_prices(site, bronze_job.read_landed_prices(site), site.run_time)
 
 
 def bronze_trades_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the waiting tickets, and return the whole bronze trade table."""
-    site = Rehearsal(Snapshot(spark, data_dir), [tables.BRONZE_TRADES])
+    site = Rehearsal(open_snapshot(spark, data_dir), [tables.BRONZE_TRADES])
     return bronze_job.load_trades(site, site.tickets, site.run_time)
 
 
 def bronze_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the bronze job, and return its counts."""
-    site = Rehearsal(Snapshot(spark, data_dir), BRONZE).land_price_files()
+    site = Rehearsal(open_snapshot(spark, data_dir), tables.BRONZE_TABLES).land_price_files()
     counts = bronze_job.run_bronze(site, site.tickets, site.run_time)
     return _as_row(spark, asdict(counts) | counts.metrics._asdict())
 
 
 def silver_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the prices that can mark a trade."""
-    site = Rehearsal(Snapshot(spark, data_dir), [tables.BRONZE_PRICES])
+    site = Rehearsal(open_snapshot(spark, data_dir), [tables.BRONZE_PRICES])
     silver_job.publish_prices(site, site.run_time)
     return site.read(tables.SILVER_PRICES)
 
 
 def silver_trades_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the tickets that break a quality rule, with all their reasons."""
-    site = Rehearsal(Snapshot(spark, data_dir))
+    site = Rehearsal(open_snapshot(spark, data_dir))
     silver_job.publish_quarantine(site, site.snapshot.checked_trades, site.run_time)
     return site.read(tables.SILVER_QUARANTINE)
 
 
 def silver_trades_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the latest valid version of each trade."""
-    site = Rehearsal(Snapshot(spark, data_dir))
+    site = Rehearsal(open_snapshot(spark, data_dir))
     silver_job.publish_clean_trades(site, site.snapshot.checked_trades, site.run_time)
     return site.read(tables.SILVER_TRADES)
 
 
 def silver_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the silver job, and return the counts that account for every bronze row."""
-    site = Rehearsal(Snapshot(spark, data_dir), BRONZE)
+    site = Rehearsal(open_snapshot(spark, data_dir), tables.BRONZE_TABLES)
     return _as_row(spark, asdict(silver_job.run_silver(site, site.run_time)))
 
 
 def gold_trade_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each clean trade's P&L against the latest close on or before its date."""
-    site = Rehearsal(Snapshot(spark, data_dir))
+    site = Rehearsal(open_snapshot(spark, data_dir))
     site.overwrite(tables.GOLD_PNL, site.snapshot.trade_pnl, site.run_time)
     return site.read(tables.GOLD_PNL)
 
 
 def gold_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the position of each book in each symbol."""
-    site = Rehearsal(Snapshot(spark, data_dir))
+    site = Rehearsal(open_snapshot(spark, data_dir))
     site.overwrite(tables.GOLD_POSITIONS, site.snapshot.positions, site.run_time)
     return site.read(tables.GOLD_POSITIONS)
 
 
 def gold_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the gold job on freshly stored silver tables, and return its reconciliation."""
-    site = Rehearsal(Snapshot(spark, data_dir), [tables.BRONZE_PRICES])
+    site = Rehearsal(open_snapshot(spark, data_dir), [tables.BRONZE_PRICES])
     in_parallel(
         spark,
         lambda: silver_job.publish_clean_trades(site, site.snapshot.checked_trades, site.run_time),
@@ -118,11 +118,19 @@ def gold_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_row(spark, asdict(run_gold(site, site.run_time)))
 
 
+def incremental_silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver, load the waiting deliveries, validate only the trades they affect, return the clean trades."""
+    site = Rehearsal(open_snapshot(spark, data_dir), tables.BRONZE_TABLES)
+    silver_job.rebuild_silver(site, site.run_time)
+    loaded = _load_waiting(site)
+    refresh_silver(site, stored_bronze(site), loaded, site.run_time)
+    return site.read(tables.SILVER_TRADES)
+
+
 def incremental_pnl_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the gold tables, load the waiting deliveries, apply only what changed and list those trades."""
-    snapshot = Snapshot(spark, data_dir)
-    site = Rehearsal(snapshot, BRONZE)
-    trades, prices = site.table(tables.BRONZE_TRADES), site.table(tables.BRONZE_PRICES)
+    snapshot = open_snapshot(spark, data_dir)
+    site = Rehearsal(snapshot, tables.BRONZE_TABLES)
 
     def store_gold() -> None:
         clean = materialize(snapshot.clean_trades)
@@ -132,19 +140,13 @@ def incremental_pnl_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda: site.overwrite(tables.GOLD_POSITIONS, gold.positions(clean), site.run_time),
         )
 
-    in_parallel(
-        spark,
-        store_gold,
-        lambda: trades.upsert(snapshot.incoming_trades, bronze.TRADE_KEY),
-        lambda: prices.upsert(snapshot.incoming_prices, bronze.PRICE_KEY),
-    )
-    loaded = BronzeRows(snapshot.incoming_trades, snapshot.incoming_prices)
-    return refresh_gold(site, BronzeRows(trades.read(), prices.read()), loaded, site.run_time)
+    _, loaded = in_parallel(spark, store_gold, lambda: _load_waiting(site))
+    return refresh_gold(site, stored_bronze(site), loaded, site.run_time)
 
 
 def bulk_tree_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the extracted bulk download from its folder tree, and return the stored bars."""
-    site = Rehearsal(Snapshot(spark, data_dir))
+    site = Rehearsal(open_snapshot(spark, data_dir))
     root = lay_out(site.snapshot.read("bulk_files"), f"{site.folder}/bulk", "file_path")
     bulk_job.load_bulk_tree(site, root, site.run_time)
     return site.read(bulk_job.BULK_PRICES).drop("_ingested_at")
@@ -152,7 +154,7 @@ def bulk_tree_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bulk_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed ZIP archives, setting broken ones aside, and return the stored bars."""
-    site = Rehearsal(Snapshot(spark, data_dir))
+    site = Rehearsal(open_snapshot(spark, data_dir))
     folder = lay_out(site.snapshot.read("bulk_archives"), f"{site.folder}/archives", "archive_name")
     bulk_job.load_archives(site, folder, site.run_time)
     return site.read(bulk_job.ARCHIVE_PRICES).drop("_ingested_at")
@@ -160,7 +162,7 @@ def bulk_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the seven data tables in small files, compact them, and report rows and files before and after."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     site = Rehearsal(snapshot)
     clean = materialize(snapshot.clean_trades)
     contents = {
@@ -179,6 +181,17 @@ def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, report, f"table_name string, {_bigints(Compaction._fields)}")
 
 
+def _load_waiting(site: Rehearsal) -> BronzeRows:
+    """Upsert the waiting deliveries into bronze, and return the rows that went in."""
+    snapshot = site.snapshot
+    in_parallel(
+        site.spark,
+        lambda: site.table(tables.BRONZE_TRADES).upsert(snapshot.incoming_trades, bronze.TRADE_KEY),
+        lambda: site.table(tables.BRONZE_PRICES).upsert(snapshot.incoming_prices, bronze.PRICE_KEY),
+    )
+    return BronzeRows(snapshot.incoming_trades, snapshot.incoming_prices)
+
+
 def _as_row(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return local_frame(spark, [counts], _bigints(counts))
 

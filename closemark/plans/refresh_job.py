@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closemark.layers import gold, silver
-from closemark.layers.bronze import TICKET_COLUMNS
 from closemark.layers.changes import TRADE_TERMS, BronzeRows, differs_in, pnl_changes, side_of
 from closemark.layers.tables import (
     BRONZE_PRICES,
@@ -22,17 +21,22 @@ from closemark.layers.tables import (
 )
 from closemark.operators.lookup import Lookup
 from closemark.plans.deployment import Deployment, stamped
-from closemark.plans.gold_job import run_gold
-from closemark.plans.silver_job import run_silver
+from closemark.plans.gold_job import publish_positions, rebuild_gold
+from closemark.plans.silver_job import publish_rejection_summary, rebuild_silver
+from closemark.scratch import materialize
 from closemark.session import in_parallel
 
 
+def stored_bronze(deployment: Deployment) -> BronzeRows:
+    return BronzeRows(deployment.table(BRONZE_TRADES).read(), deployment.table(BRONZE_PRICES).read())
+
+
 def build_if_absent(deployment: Deployment, processed_at: datetime) -> bool:
     """Build silver and gold in full unless they exist, and tell whether that was needed."""
     if all(deployment.table(spec).exists() for spec in (GOLD_PNL, GOLD_POSITIONS)):
         return False
-    run_silver(deployment, processed_at)
-    run_gold(deployment, processed_at)
+    rebuild_silver(deployment, processed_at)
+    rebuild_gold(deployment, processed_at)
     return True
 
 
@@ -43,12 +47,43 @@ def refresh_after_prices(deployment: Deployment, loaded_prices: DataFrame, proce
     """
     if build_if_absent(deployment, processed_at):
         return
-    bronze = BronzeRows(deployment.table(BRONZE_TRADES).read(), deployment.table(BRONZE_PRICES).read())
+    bronze = stored_bronze(deployment)
+    loaded = BronzeRows(bronze.trades.limit(0), loaded_prices)
+    in_parallel(
+        deployment.spark,
+        lambda: refresh_gold(deployment, bronze, loaded, processed_at),
+        lambda: refresh_silver(deployment, bronze, loaded, processed_at),
+    )
+
+
+def catch_up(deployment: Deployment, since: datetime, processed_at: datetime) -> None:
+    """Carry all that was loaded into bronze at or after ``since`` through silver and gold.
+
+    That may be several loads, whose runs stopped at any point. So the positions are totalled afresh, rather
+    than trusted to agree with the P&L table.
+    """
+    if build_if_absent(deployment, processed_at):
+        return
+    bronze = stored_bronze(deployment)
+    loaded = BronzeRows(*(rows.where(F.col("_ingested_at") >= since) for rows in bronze))
+
+    def silver_and_positions() -> None:
+        refresh_silver(deployment, bronze, loaded, processed_at)
+        publish_rejection_summary(deployment)
+        publish_positions(deployment, processed_at)
+
+    def pnl() -> None:
+        update_pnl(deployment, pnl_changes(deployment.table(GOLD_PNL).read(), bronze, loaded), processed_at)
+
+    in_parallel(deployment.spark, silver_and_positions, pnl)
+
+
+def refresh_silver(deployment: Deployment, bronze: BronzeRows, loaded: BronzeRows, processed_at: datetime) -> None:
+    """Apply the ``loaded`` rows, which ``bronze`` already holds. The tables then equal a full rebuild."""
     in_parallel(
         deployment.spark,
-        lambda: refresh_gold(deployment, bronze, BronzeRows(bronze.trades.limit(0), loaded_prices), processed_at),
-        lambda: _update_silver_prices(deployment, loaded_prices, processed_at),
-        lambda: _release_from_quarantine(deployment, bronze, loaded_prices, processed_at),
+        lambda: _update_silver_prices(deployment, loaded.prices, processed_at),
+        lambda: _validate_again(deployment, bronze, loaded, processed_at),
     )
 
 
@@ -62,8 +97,7 @@ def refresh_gold(deployment: Deployment, bronze: BronzeRows, loaded: BronzeRows,
     changes = pnl_changes(stored_pnl, bronze, loaded)
     if changes.measured.amended:
         _update_positions(deployment, stored_pnl, changes, processed_at)
-    if changes.count:
-        update_pnl(deployment, changes, processed_at)
+    update_pnl(deployment, changes, processed_at)
     return changes.rows.selectExpr(
         "trade_id",
         "CASE WHEN old_symbol IS NULL THEN 'insert' WHEN new_symbol IS NULL THEN 'delete' ELSE 'update' END"
@@ -77,7 +111,9 @@ def refresh_gold(deployment: Deployment, bronze: BronzeRows, loaded: BronzeRows,
 
 def update_pnl(deployment: Deployment, changes: Lookup, processed_at: datetime) -> None:
     """Apply inserts, updates and deletes to the stored P&L table. Unchanged rows keep their stamps."""
-    deployment.table(GOLD_PNL).replace_keys(changes, stamped(side_of(changes.rows, "new"), GOLD_PNL, processed_at))
+    pnl = deployment.table(GOLD_PNL)
+    if changes.count or not pnl.exists():
+        pnl.replace_keys(changes, stamped(side_of(changes.rows, "new"), GOLD_PNL, processed_at))
 
 
 def _update_silver_prices(deployment: Deployment, loaded_prices: DataFrame, processed_at: datetime) -> None:
@@ -87,22 +123,21 @@ def _update_silver_prices(deployment: Deployment, loaded_prices: DataFrame, proc
     deployment.table(SILVER_PRICES).replace_keys(stale, usable)
 
 
-def _release_from_quarantine(
-    deployment: Deployment, bronze: BronzeRows, loaded_prices: DataFrame, processed_at: datetime
-) -> None:
-    """Check again the rows that were rejected for a symbol that now has prices. The quarantine goes last."""
+def _validate_again(deployment: Deployment, bronze: BronzeRows, loaded: BronzeRows, processed_at: datetime) -> None:
+    """Check all tickets of the trades that got a new one, or were rejected for a symbol that now has prices.
+
+    The latter are found in the quarantine, so that is written last.
+    """
     quarantine = deployment.table(SILVER_QUARANTINE)
     unknown = quarantine.read().where(F.col("rejection_reason").contains(silver.UNKNOWN_SYMBOL.name))
-    waiting = silver.symbols_in(loaded_prices).matching(unknown)
-    symbols = Lookup.of_keys(waiting, ["symbol"])
-    if not symbols.count:
+    waiting = silver.symbols_in(loaded.prices).matching(unknown)
+    ids = Lookup.of_keys(waiting.select("trade_id").union(loaded.trades.select("trade_id")), ["trade_id"])
+    if not ids.count:
         return
-    known, ids = silver.known_symbols(bronze.prices), Lookup.of_keys(waiting, ["trade_id"])
-    clean = silver.clean_trades(silver.check_trades(ids.matching(bronze.trades), known))
+    checked = materialize(silver.check_trades(ids.matching(bronze.trades), silver.known_symbols(bronze.prices)))
+    clean, failing = silver.clean_trades(checked), silver.quarantined_trades(checked)
     deployment.table(SILVER_TRADES).replace_keys(ids, stamped(clean, SILVER_TRADES, processed_at))
-    raw = waiting.selectExpr(*TICKET_COLUMNS, "_bronze_ingested_at AS _ingested_at")
-    still_failing = silver.quarantined_trades(silver.check_trades(raw, known))
-    quarantine.replace_keys(symbols, stamped(still_failing, SILVER_QUARANTINE, processed_at))
+    quarantine.replace_keys(ids, stamped(failing, SILVER_QUARANTINE, processed_at))
 
 
 def _update_positions(deployment: Deployment, stored_pnl: DataFrame, changes: Lookup, processed_at: datetime) -> None:

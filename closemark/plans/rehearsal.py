@@ -1,35 +1,27 @@
-"""Rehearsing the jobs on a data folder, in a throw-away deployment that leaves the folder untouched."""
+"""Rehearsing the jobs on a snapshot, in a throw-away deployment that leaves the original untouched."""
 
 import uuid
 from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
-from closemark.layers.tables import BRONZE_PRICES, BRONZE_TRADES, RUN_AUDIT
+from closemark.layers.bronze import TICKET_COLUMNS
 from closemark.plans.daily_job import run_daily
 from closemark.plans.deployment import DEFAULT_CATALOG, Deployment, stamped
 from closemark.scratch import new_folder
-from closemark.session import local_frame
-from closemark.snapshot import Snapshot
-from closemark.sources.landing import lay_out, read_files
+from closemark.snapshot import LiveSnapshot, Snapshot
+from closemark.sources.landing import lay_out
 from closemark.sources.schemas import INPUT_TABLES
 from closemark.sources.tables import StoredTable, TableSpec
 
-BRONZE = (BRONZE_PRICES, BRONZE_TRADES)
-HISTORY = (*BRONZE, RUN_AUDIT)
-
 
 def export_data_folder(deployment: Deployment, tickets: DataFrame, data_dir: str) -> None:
     """Copy a deployment's history, its landed price files and the waiting ``tickets`` to a new data folder."""
-    spark = deployment.spark
-    contents = {spec.name: deployment.table(spec).read() for spec in HISTORY}
-    contents |= {"trade_batch": tickets, "price_files": read_files(spark, deployment.landing_folder)}
-    for name, schema in INPUT_TABLES.items():
-        rows = contents[name] if name in contents else local_frame(spark, [], schema)
-        typed = rows.select(*(rows[field.name].cast(field.dataType) for field in StructType.fromDDL(schema)))
-        typed.write.parquet(Snapshot(spark, data_dir).path(name))
+    original, copy = LiveSnapshot(deployment), Snapshot(deployment.spark, data_dir)
+    for name in INPUT_TABLES:
+        rows = tickets.select(*TICKET_COLUMNS) if name == "trade_batch" else original.read(name)
+        rows.write.parquet(copy.path(name))
 
 
 class Rehearsal(Deployment):
@@ -43,7 +35,7 @@ class Rehearsal(Deployment):
         self.run_time = snapshot.run_time
         self.set_up()
         for spec in stored:
-            self.table(spec).adopt(snapshot.path(spec.name))
+            self.table(spec).adopt(*snapshot.stored_at(spec))
 
     @property
     def tickets(self) -> DataFrame:

@@ -57,38 +57,50 @@ def check_stored_trades(deployment: Deployment) -> DataFrame:
     return silver.check_trades(deployment.table(BRONZE_TRADES).read(), known)
 
 
-def publish_prices(deployment: Deployment, processed_at: datetime) -> DataFrame:
+def publish_prices(deployment: Deployment, processed_at: datetime) -> None:
     prices = silver.usable_prices(deployment.table(BRONZE_PRICES).read())
-    return deployment.overwrite(SILVER_PRICES, prices, processed_at, arranged=True)
+    deployment.overwrite(SILVER_PRICES, prices, processed_at, arranged=True)
 
 
-def publish_quarantine(deployment: Deployment, checked: DataFrame, processed_at: datetime) -> DataFrame:
-    return deployment.overwrite(SILVER_QUARANTINE, silver.quarantined_trades(checked), processed_at)
+def publish_quarantine(deployment: Deployment, checked: DataFrame, processed_at: datetime) -> None:
+    deployment.overwrite(SILVER_QUARANTINE, silver.quarantined_trades(checked), processed_at)
 
 
-def publish_clean_trades(deployment: Deployment, checked: DataFrame, processed_at: datetime) -> DataFrame:
-    return deployment.overwrite(SILVER_TRADES, silver.clean_trades(checked), processed_at)
+def publish_clean_trades(deployment: Deployment, checked: DataFrame, processed_at: datetime) -> None:
+    deployment.overwrite(SILVER_TRADES, silver.clean_trades(checked), processed_at)
+
+
+def publish_rejection_summary(deployment: Deployment) -> None:
+    deployment.table(REJECTION_SUMMARY).replace(reports.rejection_summary(deployment.table(SILVER_QUARANTINE).read()))
 
 
 def run_silver(deployment: Deployment, processed_at: datetime) -> SilverCounts:
-    """Overwrite the three silver tables and store the rejection summary.
+    """Overwrite the three silver tables, store the rejection summary, and account for every bronze row."""
+    rebuild_silver(deployment, processed_at)
+    return count_silver(deployment)
+
 
-    The rules run once per output. A second scan costs less than keeping a checked copy of every ticket.
-    """
+def rebuild_silver(deployment: Deployment, processed_at: datetime) -> None:
+    """The rules run once per output. A second scan costs less than keeping a checked copy of every ticket."""
     checked = check_stored_trades(deployment)
 
-    def quarantine_with_summary() -> int:
-        quarantine = publish_quarantine(deployment, checked, processed_at)
-        deployment.table(REJECTION_SUMMARY).replace(reports.rejection_summary(quarantine))
-        return quarantine.count()
+    def quarantine_with_summary() -> None:
+        publish_quarantine(deployment, checked, processed_at)
+        publish_rejection_summary(deployment)
 
-    clean, quarantined, prices_out, prices_in, trades_in = in_parallel(
+    in_parallel(
         deployment.spark,
-        lambda: publish_clean_trades(deployment, checked, processed_at).count(),
+        lambda: publish_clean_trades(deployment, checked, processed_at),
         quarantine_with_summary,
-        lambda: publish_prices(deployment, processed_at).count(),
-        deployment.table(BRONZE_PRICES).read().count,
-        deployment.table(BRONZE_TRADES).read().count,
+        lambda: publish_prices(deployment, processed_at),
+    )
+
+
+def count_silver(deployment: Deployment) -> SilverCounts:
+    """The counts of the stored tables. Parquet answers them from its footers."""
+    counted = (BRONZE_PRICES, SILVER_PRICES, BRONZE_TRADES, SILVER_QUARANTINE, SILVER_TRADES)
+    prices_in, prices_out, trades_in, quarantined, clean = in_parallel(
+        deployment.spark, *(deployment.table(spec).count for spec in counted)
     )
     valid = trades_in - quarantined
     return SilverCounts(prices_in, prices_out, trades_in, quarantined, valid, valid - clean, clean)

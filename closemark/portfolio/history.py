@@ -25,26 +25,17 @@ def mark_to_market(trades: DataFrame, closes: DataFrame) -> DataFrame:
     A position's gain is its value less what was paid for it. ``day_pnl`` is the change in gain since the
     symbol's previous close, so a trade on a day without a bar enters at the next one.
     """
-    bars = closes.withColumns({"next_date": F.lead("date").over(in_date_order()), "month_end": F.last_day("date")})
-    by_month = Lookup(bars, ["symbol", "month_end"])
-    # With the month in the join key, a holding is only compared with the bars of the months it spans.
-    months = _month_ends_between(by_month.rows, F.col("trade_date"), F.last_day("next_trade_date") + 1)
-    valuations = by_month.attach(_holdings(trades).withColumn("month_end", F.explode(months))).where(
-        "date >= trade_date AND (next_trade_date IS NULL OR date < next_trade_date)"
-    )
-    totals = valuations.groupBy("book", "date", "next_date").agg(
-        F.expr("count_if(net_qty <> 0) AS open_positions"),
-        F.expr("sum(net_qty * close) AS market_value"),
-        F.expr("sum(net_qty * close - net_cost) AS gain"),
-    )
-    # A gain is booked on its own date and reversed at the next close, which leaves each day's change.
-    entries = totals.selectExpr(
-        "book",
-        "stack(2, date, open_positions, market_value, gain, next_date, 0L, 0D, -gain)"
-        " AS (date, open_positions, market_value, day_pnl)",
-    )
-    sums = (F.sum(name).alias(name) for name in ("open_positions", "market_value", "day_pnl"))
-    return entries.where("date IS NOT NULL").groupBy("book", "date").agg(*sums)
+    return _daily_valuations(trades, closes).drop("carry_pnl")
+
+
+def explain_pnl(trades: DataFrame, closes: DataFrame) -> DataFrame:
+    """Split the ``day_pnl`` of :func:`mark_to_market` by cause.
+
+    ``carry_pnl`` is what the move in the close did to the positions already held at the previous one.
+    ``trading_pnl`` is the rest: the trades since then, valued at this close against their own prices.
+    """
+    valuations = _daily_valuations(trades, closes)
+    return valuations.selectExpr("book", "date", "carry_pnl", "day_pnl - carry_pnl AS trading_pnl", "day_pnl")
 
 
 def positions_as_known(raw_trades: DataFrame, known: Lookup) -> DataFrame:
@@ -71,6 +62,30 @@ def positions_as_known(raw_trades: DataFrame, known: Lookup) -> DataFrame:
     )
 
 
+def _daily_valuations(trades: DataFrame, closes: DataFrame) -> DataFrame:
+    following = {f"next_{name}": F.lead(name).over(in_date_order()) for name in ("date", "close")}
+    by_month = Lookup(closes.withColumns({**following, "month_end": F.last_day("date")}), ["symbol", "month_end"])
+    # With the month in the join key, a holding is only compared with the bars of the months it spans.
+    months = _month_ends_between(by_month.rows, F.col("trade_date"), F.last_day("next_trade_date") + 1)
+    valuations = by_month.attach(_holdings(trades).withColumn("month_end", F.explode(months))).where(
+        "date >= trade_date AND (next_trade_date IS NULL OR date < next_trade_date)"
+    )
+    totals = valuations.groupBy("book", "date", "next_date").agg(
+        F.expr("count_if(net_qty <> 0) AS open_positions"),
+        F.expr("sum(net_qty * close) AS market_value"),
+        F.expr("sum(net_qty * close - net_cost) AS gain"),
+        F.expr("sum(net_qty * (next_close - close)) AS carry"),
+    )
+    # A gain is booked on its own date and reversed at the next close, which leaves each day's change.
+    entries = totals.selectExpr(
+        "book",
+        "stack(2, date, open_positions, market_value, gain, 0D, next_date, 0L, 0D, -gain, carry)"
+        " AS (date, open_positions, market_value, day_pnl, carry_pnl)",
+    )
+    sums = (F.sum(name).alias(name) for name in entries.drop("book", "date").columns)
+    return entries.where("date IS NOT NULL").groupBy("book", "date").agg(*sums)
+
+
 def _holdings(trades: DataFrame) -> DataFrame:
     days = trades.groupBy(*POSITION_KEY, "trade_date").agg(
         F.expr("sum(greatest(signed_qty, 0)) AS bought_qty"),

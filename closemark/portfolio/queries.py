@@ -6,87 +6,99 @@ from closemark.market.bars import daily_returns
 from closemark.market.comovement import comovement_groups
 from closemark.portfolio import attribution, execution, history, realized, risk
 from closemark.scratch import materialize
-from closemark.snapshot import Snapshot
+from closemark.snapshot import open_snapshot
 
 
 def book_daily_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's trade P&L per day, with its running total and drawdown."""
-    return attribution.daily_by_book(Snapshot(spark, data_dir).trade_pnl)
+    return attribution.daily_by_book(open_snapshot(spark, data_dir).trade_pnl)
 
 
 def pnl_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade P&L by month, book and symbol, with subtotals and the grand total."""
-    return attribution.rollup(Snapshot(spark, data_dir).trade_pnl)
+    return attribution.rollup(open_snapshot(spark, data_dir).trade_pnl)
 
 
 def top_pnl_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's five best and five worst trades."""
-    return attribution.top_trades(Snapshot(spark, data_dir).trade_pnl)
+    return attribution.top_trades(open_snapshot(spark, data_dir).trade_pnl)
 
 
 def approx_pnl_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tails of each book's trade P&L."""
-    return attribution.quantiles_by_book(Snapshot(spark, data_dir).trade_pnl)
+    return attribution.quantiles_by_book(open_snapshot(spark, data_dir).trade_pnl)
 
 
 def end_of_day_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net quantity of each book and symbol after every day on which it traded."""
-    return history.end_of_day_positions(Snapshot(spark, data_dir).complete_trades)
+    return history.end_of_day_positions(open_snapshot(spark, data_dir).complete_trades)
 
 
 def daily_mark_to_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's value and P&L per day, counting the positions that it carries as well as new trades."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return history.mark_to_market(snapshot.complete_trades, snapshot.closes)
 
 
+def pnl_explain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book's daily P&L, split into market moves on carried positions and the result of new trades."""
+    snapshot = open_snapshot(spark, data_dir)
+    return history.explain_pnl(snapshot.complete_trades, snapshot.closes)
+
+
 def positions_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions as they would have been reported at each month's end."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return history.positions_as_known(snapshot.raw_trades, snapshot.known_symbols)
 
 
 def fifo_realized_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed lots and their realised P&L, with buys and sells matched first-in first-out."""
-    return realized.fifo_lots(Snapshot(spark, data_dir).complete_trades)
+    return realized.fifo_lots(open_snapshot(spark, data_dir).complete_trades)
 
 
 def fifo_open_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lots that first-in first-out matching leaves open, with their unrealised P&L."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return realized.open_lots(snapshot.complete_trades, snapshot.closes)
 
 
 def average_cost_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each position's cost basis and realised P&L under the average cost method."""
-    return realized.average_cost(Snapshot(spark, data_dir).complete_trades)
+    return realized.average_cost(open_snapshot(spark, data_dir).complete_trades)
 
 
 def book_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's long and short exposure, total P&L and concentration at the latest closes."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return risk.exposure(snapshot.complete_trades, snapshot.closes)
 
 
 def group_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's exposure per group of symbols that move together, which shows hidden concentration."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     closes = materialize(snapshot.closes)
     return risk.exposure_by_group(snapshot.complete_trades, closes, comovement_groups(daily_returns(closes)))
 
 
+def offsetting_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbols that books hold against each other, and how much could be crossed without the market."""
+    snapshot = open_snapshot(spark, data_dir)
+    return risk.offsets(snapshot.complete_trades, snapshot.closes)
+
+
 def position_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that closing each open position would take at a tenth of the usual volume."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return risk.days_to_unwind(snapshot.complete_trades, snapshot.bars)
 
 
 def book_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's one-day 95% value at risk and expected shortfall, from historical returns."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return risk.value_at_risk(snapshot.complete_trades, snapshot.closes)
 
 
 def execution_vs_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each book bought and sold at better prices than all books together."""
-    return execution.against_vwap(Snapshot(spark, data_dir).complete_trades)
+    return execution.against_vwap(open_snapshot(spark, data_dir).complete_trades)

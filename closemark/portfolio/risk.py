@@ -43,6 +43,18 @@ def exposure_by_group(trades: DataFrame, closes: DataFrame, groups: DataFrame) -
     )
 
 
+def offsets(trades: DataFrame, closes: DataFrame) -> DataFrame:
+    """The symbols that some books hold long and others short. ``offset_qty`` could be crossed between them."""
+    sides = _net_positions(trades).groupBy("symbol").agg(
+        F.expr("count_if(net_qty > 0) AS long_books"),
+        F.expr("count_if(net_qty < 0) AS short_books"),
+        F.sum("net_qty").alias("net_qty"),
+        F.expr("least(sum(greatest(net_qty, 0)), sum(greatest(-net_qty, 0))) AS offset_qty"),
+    )
+    priced = sides.where("offset_qty > 0").join(latest_closes(closes), "symbol", "left")
+    return priced.withColumn("offset_value", F.expr("offset_qty * close")).drop("close")
+
+
 def days_to_unwind(trades: DataFrame, bars: DataFrame, share_of_volume: float = 0.1, span: int = 20) -> DataFrame:
     """How long closing each open position would take at a share of its symbol's recent daily volume.
 

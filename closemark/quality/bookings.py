@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closemark.functions.dates import utc_date
 from closemark.functions.numbers import is_finite
-from closemark.layers import silver
+from closemark.layers import gold, silver
 from closemark.layers.bronze import LOAD_PRECEDENCE, TICKET_COLUMNS, TRADE_KEY
 from closemark.operators.lookup import Lookup
 from closemark.operators.running import last_before, least_after, with_running
@@ -41,6 +41,34 @@ def version_history(checked: DataFrame) -> DataFrame:
     return linked.withColumns(changes).drop("previous")
 
 
+def correction_impact(checked: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per book, how far the P&L of its corrected trades is from what their first valid versions would give.
+
+    Honest mistakes raise and lower P&L about equally often. A trade counts for the book of its live version,
+    and as unmoved unless both versions have a finite P&L.
+    """
+    terms = F.struct("version", "book", "symbol", "side", "qty", F.col("price").alias("trade_price"), "trade_date")
+    ends = (
+        valid_versions(checked)
+        .withColumn("trade_date", utc_date("trade_ts"))
+        .groupBy("trade_id")
+        .agg(F.min(terms).alias("original"), F.max(terms).alias("live"))
+        .where("original.version < live.version")
+        .selectExpr("trade_id", "live.book AS live_book", "stack(2, -1, original, 1, live) AS (direction, terms)")
+        .select("trade_id", "live_book", "direction", "terms.*")
+    )
+    difference = F.sum(F.col("direction") * F.col("pnl"))
+    change = F.when((F.count("pnl") == 2) & is_finite(difference), difference).otherwise(0.0)
+    trades = gold.with_pnl(ends, prices).groupBy("trade_id", "live_book").agg(change.alias("change"))
+    return trades.groupBy(F.col("live_book").alias("book")).agg(
+        F.count("*").alias("corrected_trades"),
+        F.expr("count_if(change > 0) AS raised"),
+        F.expr("count_if(change < 0) AS lowered"),
+        F.sum("change").alias("net_change"),
+        F.sum(F.abs("change")).alias("gross_change"),
+    )
+
+
 def late_arrivals(trades: DataFrame, raw_trades: DataFrame) -> DataFrame:
     """Per book, how many days after execution the first row of each trade, valid or not, was stored."""
     arrivals = raw_trades.groupBy("trade_id").agg(utc_date(F.min("_ingested_at")).alias("arrived_on"))

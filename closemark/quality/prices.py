@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closemark.functions.numbers import is_finite, sum_or_zero
 from closemark.layers.bronze import PRICE_KEY
 from closemark.market.bars import usable_rows
 from closemark.operators.lookup import Lookup
+from closemark.operators.ranking import keep_greatest
 from closemark.operators.rules import Rule, broken_rules
 from closemark.scratch import materialize
 
@@ -46,6 +48,29 @@ def mark_ages(pnl: DataFrame, stale_after_days: int = 4) -> DataFrame:
     )
 
 
+def mark_origins(pnl: DataFrame, raw_prices: DataFrame) -> DataFrame:
+    """Per source file, the trades and the finite P&L that rest on its closes, should it turn out to be wrong.
+
+    Of files that gave the same close in the same load, the one with the greatest name stands for all.
+    """
+    uses = pnl.groupBy(F.col("symbol").alias("ticker"), F.col("close_date").alias("date")).agg(
+        F.count("*").alias("trades"), sum_or_zero(F.when(is_finite("pnl"), F.col("pnl"))).alias("pnl")
+    )
+    closes = raw_prices.where("close IS NOT NULL").select(*PRICE_KEY, "_ingested_at", "close", "_source_file")
+    return (
+        keep_greatest(closes, PRICE_KEY, ["_ingested_at", "close", "_source_file"])
+        .join(uses, list(PRICE_KEY))
+        .groupBy("_source_file")
+        .agg(
+            F.count("*").alias("closes_used"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.sum("trades").alias("marked_trades"),
+            F.sum("pnl").alias("pnl"),
+        )
+    )
+
+
 def reconcile_bulk(bulk_bars: DataFrame, closes: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """For each symbol of a bulk download, how its closes compare with the stored ones over the stored span."""
     closes = materialize(closes)

@@ -7,13 +7,13 @@ from closemark.layers.changes import BronzeRows
 from closemark.plans.rehearsal import Rehearsal
 from closemark.quality import bookings, completeness, faults, flow, load_preview, prices, quarantine
 from closemark.scratch import materialize
-from closemark.snapshot import Snapshot
+from closemark.snapshot import open_snapshot
 from closemark.sources.price_csv import parse_bulk_files
 
 
 def complete_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean trades with a quantity, a time and a finite price. The others go to a side table."""
-    site = Rehearsal(Snapshot(spark, data_dir))
+    site = Rehearsal(open_snapshot(spark, data_dir))
     clean = materialize(site.snapshot.clean_trades)
     site.table(completeness.HELD_BACK_TRADES).replace(completeness.held_back_trades(clean))
     return completeness.complete_trades(clean)
@@ -21,85 +21,97 @@ def complete_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each trade rule fires per load day, and how often it alone keeps a row out."""
-    return quarantine.rule_failure_rates(Snapshot(spark, data_dir).checked_trades)
+    return quarantine.rule_failure_rates(open_snapshot(spark, data_dir).checked_trades)
 
 
 def unknown_symbol_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traded symbols that have no prices, with their weight and the ticker that was probably meant."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return quarantine.unknown_symbols(snapshot.raw_trades, snapshot.known_symbols)
 
 
 def rejected_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades whose P&L rests on an old version, because their correction is in quarantine."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return quarantine.rejected_corrections(snapshot.clean_trades, snapshot.quarantine)
 
 
 def quarantine_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty quarantined rows per combination of reasons, the same on every run, for analysts to read."""
-    return quarantine.review_sample(Snapshot(spark, data_dir).quarantine)
+    return quarantine.review_sample(open_snapshot(spark, data_dir).quarantine)
 
 
 def quarantine_repair_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined tickets that only have a spelling problem, rewritten so that they can be sent again."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return quarantine.repair_proposals(snapshot.quarantine, snapshot.known_symbols)
 
 
 def trade_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid version of each trade: when it came, when it was superseded and what it changed."""
-    return bookings.version_history(Snapshot(spark, data_dir).checked_trades)
+    return bookings.version_history(open_snapshot(spark, data_dir).checked_trades)
+
+
+def correction_pnl_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much corrections have moved each book's P&L, and whether they mostly move it one way."""
+    snapshot = open_snapshot(spark, data_dir)
+    return bookings.correction_impact(snapshot.checked_trades, snapshot.usable_prices)
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each book takes to get its trades into the store."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return bookings.late_arrivals(snapshot.complete_trades, snapshot.raw_trades)
 
 
 def suspected_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades that repeat another's terms within five seconds, and may be one execution under two ids."""
-    return bookings.double_bookings(Snapshot(spark, data_dir).complete_trades)
+    return bookings.double_bookings(open_snapshot(spark, data_dir).complete_trades)
 
 
 def off_market_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades at a price that the market did not reach that day."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return bookings.off_market_trades(snapshot.complete_trades, snapshot.bars)
 
 
 def price_bar_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored price rows that are incomplete, implausible or contradicted by another row."""
-    return prices.bar_problems(Snapshot(spark, data_dir).raw_prices)
+    return prices.bar_problems(open_snapshot(spark, data_dir).raw_prices)
 
 
 def stale_mark_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age of the closes that each symbol's trades are marked with."""
-    return prices.mark_ages(Snapshot(spark, data_dir).trade_pnl)
+    return prices.mark_ages(open_snapshot(spark, data_dir).trade_pnl)
+
+
+def mark_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades and the P&L that rest on each loaded price file."""
+    snapshot = open_snapshot(spark, data_dir)
+    return prices.mark_origins(snapshot.trade_pnl, snapshot.raw_prices)
 
 
 def bulk_price_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the bulk download and the stored prices agree, differ or lack each other's days."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return prices.reconcile_bulk(parse_bulk_files(snapshot.read("bulk_files")), snapshot.closes)
 
 
 def price_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on each waiting price file, with how many of its rows are suspect or would be stored."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return load_preview.price_file_report(snapshot.read("price_files"), snapshot.incoming_prices)
 
 
 def merge_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys under which loading the waiting batch would silently drop a ticket that differs."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return load_preview.key_collisions(snapshot.raw_trades, snapshot.read("trade_batch"))
 
 
 def quarantine_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trades that the waiting deliveries would make clean, or stop being clean."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return load_preview.quarantine_movements(
         snapshot.raw_trades, snapshot.raw_prices, snapshot.incoming_trades, snapshot.incoming_prices
     )
@@ -107,13 +119,13 @@ def quarantine_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored closes that the waiting price files would change, and the trades marked with them."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     return load_preview.price_restatements(snapshot.closes, snapshot.incoming_prices, snapshot.trade_pnl)
 
 
 def load_pnl_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the waiting deliveries would move each book's P&L, through trades and through prices."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = open_snapshot(spark, data_dir)
     stored = BronzeRows(snapshot.raw_trades, snapshot.raw_prices)
     incoming = BronzeRows(snapshot.incoming_trades, snapshot.incoming_prices)
     return load_preview.pnl_impact(materialize(snapshot.trade_pnl), stored, incoming)
@@ -121,7 +133,7 @@ def load_pnl_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per load day, and estimate distinct trades and symbols per day, month and overall."""
-    site = Rehearsal(Snapshot(spark, data_dir))
+    site = Rehearsal(open_snapshot(spark, data_dir))
     sketches = site.table(flow.DAILY_SKETCHES)
     sketches.upsert(flow.daily_sketches(site.snapshot.raw_trades), ["load_date"])
     return flow.distinct_counts(sketches.read())
@@ -129,19 +141,19 @@ def approx_distinct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols on at least 0.5% of the raw tickets."""
-    return flow.heavy_symbols(Snapshot(spark, data_dir).raw_trades)
+    return flow.heavy_symbols(open_snapshot(spark, data_dir).raw_trades)
 
 
 def inject_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live ticket of every clean trade, with fields spoiled at fixed rates."""
-    return faults.inject_faults(silver.live_rows(Snapshot(spark, data_dir).checked_trades))
+    return faults.inject_faults(silver.live_rows(open_snapshot(spark, data_dir).checked_trades))
 
 
 def inject_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tickets, plus second and third versions of randomly drawn ones."""
-    return faults.inject_corrections(Snapshot(spark, data_dir).raw_trades)
+    return faults.inject_corrections(open_snapshot(spark, data_dir).raw_trades)
 
 
 def inject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tickets, plus exact copies of randomly drawn ones."""
-    return faults.inject_duplicates(Snapshot(spark, data_dir).raw_trades)
+    return faults.inject_duplicates(open_snapshot(spark, data_dir).raw_trades)

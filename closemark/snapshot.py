@@ -1,27 +1,38 @@
-"""A data folder: a deployment's bronze tables, its waiting deliveries and its logs, one Parquet table each."""
+"""What reports and rehearsals read: a deployment as it stands, or a data folder with a copy of its inputs."""
 
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closemark.layers import bronze, gold, silver
+from closemark.layers import bronze, gold, silver, tables
 from closemark.market import bars
 from closemark.operators.lookup import Lookup
+from closemark.plans.deployment import Deployment
 from closemark.quality import completeness
 from closemark.scratch import materialize
+from closemark.session import local_frame, utc_now
 from closemark.sources import price_csv
+from closemark.sources.folders import Folder
+from closemark.sources.landing import read_files
 from closemark.sources.schemas import INPUT_TABLES
+from closemark.sources.tables import TableSpec
 
 # The time at which a data folder's waiting deliveries count as loaded, unless the caller names another.
 DEFAULT_RUN_TIME = datetime(2026, 1, 10, 7, tzinfo=timezone.utc)
 
 
-class Snapshot:
-    """The tables of a data folder, and the silver and gold rows that follow from them.
+def open_snapshot(spark: SparkSession, folder: str) -> "Snapshot":
+    """The snapshot of a deployment's folder, ``ROOT/CATALOG``, or of a data folder."""
+    location = Folder(spark, folder)
+    if location.holds(tables.BRONZE_PRICES.layer):
+        return LiveSnapshot(Deployment(spark, *location.address.rsplit("/", 1)))
+    return Snapshot(spark, folder)
 
-    Reports take DataFrames, so they run on these just as they do on a deployment's stored tables.
-    """
+
+class Snapshot:
+    """The input tables of a data folder, each ``NAME.parquet``, and the silver and gold rows that follow."""
 
     def __init__(self, spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME):
         self.spark = spark
@@ -31,6 +42,10 @@ class Snapshot:
     def path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
 
+    def stored_at(self, spec: TableSpec) -> Sequence[str]:
+        """Where a bronze table or the run log lies, so that a rehearsal can start from it without a copy."""
+        return [self.path(spec.name)]
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(INPUT_TABLES[table]).parquet(self.path(table))
 
@@ -52,11 +67,11 @@ class Snapshot:
 
     @property
     def quarantine(self) -> DataFrame:
-        return silver.quarantined_trades(self.checked_trades)
+        return self._layer(tables.SILVER_QUARANTINE, lambda: silver.quarantined_trades(self.checked_trades))
 
     @property
     def clean_trades(self) -> DataFrame:
-        return silver.clean_trades(self.checked_trades)
+        return self._layer(tables.SILVER_TRADES, lambda: silver.clean_trades(self.checked_trades))
 
     @property
     def complete_trades(self) -> DataFrame:
@@ -64,15 +79,15 @@ class Snapshot:
 
     @property
     def usable_prices(self) -> DataFrame:
-        return silver.usable_prices(self.raw_prices)
+        return self._layer(tables.SILVER_PRICES, lambda: silver.usable_prices(self.raw_prices))
 
     @property
     def trade_pnl(self) -> DataFrame:
-        return gold.trade_pnl(self.clean_trades, self.usable_prices)
+        return self._layer(tables.GOLD_PNL, lambda: gold.trade_pnl(self.clean_trades, self.usable_prices))
 
     @property
     def positions(self) -> DataFrame:
-        return gold.positions(self.clean_trades)
+        return self._layer(tables.GOLD_POSITIONS, lambda: gold.positions(self.clean_trades))
 
     @property
     def bars(self) -> DataFrame:
@@ -91,10 +106,43 @@ class Snapshot:
         """The rows that loading the waiting price files would upsert."""
         parsed = price_csv.parse_window_files(self.read("price_files"))
         incoming = materialize(bronze.incoming_prices(parsed, self.run_time))
-        bronze.require_tickers(incoming, self.path("price_files"))
+        bronze.require_tickers(incoming, f"The delivery that waits in {self.data_dir}")
         return incoming
 
     @cached_property
     def incoming_trades(self) -> DataFrame:
         """The rows that loading the waiting trade batch would upsert."""
         return materialize(bronze.incoming_trades(self.read("trade_batch"), self.run_time))
+
+    def _layer(self, spec: TableSpec, derive: Callable[[], DataFrame]) -> DataFrame:
+        """The rows of a silver or gold table, without their stamp. A data folder stores none of them."""
+        return derive()
+
+
+class LiveSnapshot(Snapshot):
+    """A deployment, read in place and never changed. Its published tables are used, not computed again.
+
+    The waiting price files are those in its landing folder. Any other input, such as the waiting tickets, is
+    empty unless the deployment's folder holds it as a data folder would.
+    """
+
+    def __init__(self, deployment: Deployment):
+        super().__init__(deployment.spark, deployment.folder, utc_now())
+        self.deployment = deployment
+
+    def stored_at(self, spec: TableSpec) -> Sequence[str]:
+        return self.deployment.table(spec).folders()
+
+    def read(self, table: str) -> DataFrame:
+        history = {spec.name: spec for spec in tables.HISTORY_TABLES}
+        if table in history:
+            return self.deployment.table(history[table]).read()
+        if table == "price_files":
+            return read_files(self.spark, self.deployment.landing_folder)
+        if Folder(self.spark, self.path(table)).exists():
+            return super().read(table)
+        return local_frame(self.spark, [], INPUT_TABLES[table])
+
+    def _layer(self, spec: TableSpec, derive: Callable[[], DataFrame]) -> DataFrame:
+        stored = self.deployment.table(spec)
+        return stored.read().drop(*tables.PROCESSING_STAMPS) if stored.exists() else derive()

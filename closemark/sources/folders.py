@@ -6,6 +6,12 @@ from pyspark.sql import SparkSession
 
 HIDDEN_PREFIXES = ("_", ".")
 
+# Reader options. Hadoop's checksumming local file system cannot open a name with a colon, which some tickers have.
+WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class Folder:
     """A folder on any storage that Spark can read. It need not exist yet."""

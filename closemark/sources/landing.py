@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from closemark.sources.folders import Folder
+from closemark.sources.folders import WITHOUT_CHECKSUM_FILES, Folder
 
 _MAX_NAME_BYTES = 255
 
@@ -56,9 +56,11 @@ def lay_out(files: DataFrame, folder: str, name: str) -> str:
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The reverse of :func:`lay_out`: ``file_name``, ``content`` and ``landed_at`` of each non-empty file."""
-    files = spark.read.format("binaryFile").load(folder)
-    return files.selectExpr("substring_index(path, '/', -1) AS file_name", "content", "modificationTime AS landed_at")
+    """The reverse of :func:`lay_out`: ``file_name``, text ``content`` and ``landed_at`` of each non-empty file."""
+    files = spark.read.format("binaryFile").options(**WITHOUT_CHECKSUM_FILES).load(folder)
+    return files.selectExpr(
+        "substring_index(path, '/', -1) AS file_name", "string(content) AS content", "modificationTime AS landed_at"
+    )
 
 
 def _save(storage: fs.FileSystem, root: str, relative_path: str | None, data: bytes | None) -> int | None:

@@ -15,7 +15,7 @@ from closemark.functions.parsing import parse_compact_date, parse_date, parse_de
 from closemark.functions.structs import computed_once
 from closemark.functions.text import decode_path
 from closemark.session import SHUFFLE_PARTITIONS
-from closemark.sources.folders import Folder
+from closemark.sources.folders import WITHOUT_CHECKSUM_FILES, Folder
 
 # The fields of the two formats, in file order.
 WINDOW_FIELDS = "date string, open string, high string, low string, close string, volume string"
@@ -39,9 +39,7 @@ _AS_LINES = {
     "header": "true",
     "sep": "\x1f\x1e\x1d\x1c",
     "quote": "",
-    # Hadoop's checksumming local file system cannot open a name with a colon, which some tickers have.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
+    **WITHOUT_CHECKSUM_FILES,
 }
 
 

@@ -95,15 +95,22 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
-        return self._read(self._current().folders)
+        return self._read(self.folders())
+
+    def count(self) -> int:
+        return self.read().count()
+
+    def folders(self) -> Sequence[str]:
+        """Where the current rows lie."""
+        return self._current().folders
 
     def matching(self, keys: Lookup) -> DataFrame:
         """The current rows that have one of these keys."""
-        return keys.matching(self._read(self._candidate_folders(keys, self._current().folders)))
+        return keys.matching(self._read(self._candidate_folders(keys, self.folders())))
 
-    def adopt(self, path: str) -> None:
-        """Start from a Parquet file, or a flat folder of them, without copying. It is only ever read."""
-        self._publish(self._current(), [Folder(self.spark, path).address])
+    def adopt(self, *paths: str) -> None:
+        """Start from Parquet files, or flat folders of them, without copying. They are only ever read."""
+        self._publish(self._current(), [Folder(self.spark, path).address for path in paths])
 
     def replace(self, rows: DataFrame, arranged: bool = False) -> None:
         """Overwrite data and schema. Rows that are already ``arranged`` by month are not shuffled."""
@@ -166,7 +173,7 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """The table's own folders that hold no current rows, for a retention job to remove."""
-        current = [f"{folder}/" for folder in self._current().folders]
+        current = [f"{folder}/" for folder in self.folders()]
         written = (f"{self.location}/{name}" for name in Folder(self.spark, self.location).entries())
         folders = (folder for path in written for folder in self._month_folders(path) or [path])
         return [folder for folder in folders if not any(path.startswith(f"{folder}/") for path in current)]
@@ -178,7 +185,7 @@ class StoredTable:
         columns = ", ".join(f"`{field.name}` COMMENT {sql_text(field.comment)}" for field in self.spec.fields)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.name} ({columns}) COMMENT {sql_text(self.spec.comment)} "
-            f"AS {self._select_from(self._current().folders)}"
+            f"AS {self._select_from(self.folders())}"
         )
 
     def _select_from(self, folders: Sequence[str]) -> str:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closemark.layers import tables
 from closemark.plans.refresh_job import build_if_absent
-from closemark.plans.rehearsal import BRONZE, Rehearsal
-from closemark.snapshot import Snapshot
+from closemark.plans.rehearsal import Rehearsal
+from closemark.snapshot import open_snapshot
 from closemark.sources.tables import TableSpec
 from closemark.streaming import arrivals, marks, positions, tickets
 from closemark.streaming.replay import Channel, file_drop, parquet_feed, replay
@@ -13,7 +13,7 @@ from closemark.streaming.replay import Channel, file_drop, parquet_feed, replay
 
 def stream_price_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in price files as they land, refreshing the later layers, and return the P&L table."""
-    site = Rehearsal(Snapshot(spark, data_dir), BRONZE)
+    site = Rehearsal(open_snapshot(spark, data_dir), tables.BRONZE_TABLES)
     files = file_drop(site.snapshot.read("price_files"), site.landing_folder, "file_name")
     replay([files], lambda: arrivals.watch_price_files(site, site.clock))
     return _after_arrivals(site, tables.GOLD_PNL)
@@ -21,7 +21,7 @@ def stream_price_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_archive_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in bulk archives as they land, refreshing the later layers, and return the silver prices."""
-    site = Rehearsal(Snapshot(spark, data_dir), BRONZE)
+    site = Rehearsal(open_snapshot(spark, data_dir), tables.BRONZE_TABLES)
     drops = file_drop(site.snapshot.read("bulk_archives"), f"{site.folder}/archives", "archive_name")
     replay([drops], lambda: arrivals.watch_archives(site, drops.folder, drops.rows, site.clock))
     return _after_arrivals(site, tables.SILVER_PRICES)
@@ -70,5 +70,5 @@ def _after_arrivals(site: Rehearsal, spec: TableSpec) -> DataFrame:
 
 
 def _with_ticket_feed(spark: SparkSession, data_dir: str) -> tuple[Rehearsal, Channel]:
-    site = Rehearsal(Snapshot(spark, data_dir))
+    site = Rehearsal(open_snapshot(spark, data_dir))
     return site, parquet_feed(site.snapshot.raw_trades, f"{site.folder}/feeds/tickets")

@@ -34,6 +34,8 @@ def test_from_download_to_positions(spark, tmp_path, monkeypatch, capsys):
     assert run("watch") == run("compact") == 0
     assert_same_rows(spark.sql("SELECT trade_id, pnl FROM desk_gold.daily_pnl"), [("T1", 10.0), ("T2", -90.0)])
 
+    assert run("daily", "--incremental") == 0
+    assert spark.table("desk_audit.run_audit").count() == 6
     assert run("bronze") == run("silver") == run("gold") == run("superseded") == 0
     assert "/desk/gold/positions/" in capsys.readouterr().out
     assert spark.table("desk_gold.positions").count() == 2

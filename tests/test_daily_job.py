@@ -5,13 +5,15 @@ from pathlib import Path
 
 import pytest
 
+from closemark.audit.log import LayerMetrics, append_run
 from closemark.layers import tables
 from closemark.layers.bronze import NoTickersError
 from closemark.plans import queries
 from closemark.plans.bronze_job import PRICE_COVERAGE, RAW_TRADES_PROFILE
 from closemark.plans.daily_job import run_daily
 from closemark.plans.deployment import Deployment
-from closemark.plans.rehearsal import HISTORY, Rehearsal
+from closemark.plans.refresh_job import build_if_absent
+from closemark.plans.rehearsal import Rehearsal
 from closemark.plans.silver_job import REJECTION_SUMMARY
 from closemark.snapshot import DEFAULT_RUN_TIME, Snapshot
 from tests.builders import frame, load_time, raw_trades, ticket, window_csv
@@ -20,6 +22,7 @@ from tests.helpers import (
     assert_layers_match_sql,
     assert_same_rows,
     records_of,
+    rows_of,
     run_sql,
     stated,
     stop_before_publishing,
@@ -43,7 +46,7 @@ def test_a_run_logs_three_rows_under_one_id(spark, any_dir):
 
 
 def test_stops_at_every_table_leave_no_trace_after_a_rerun(spark, odd_dir):
-    site = Rehearsal(Snapshot(spark, odd_dir), HISTORY).land_price_files()
+    site = Rehearsal(Snapshot(spark, odd_dir), tables.HISTORY_TABLES).land_price_files()
     logged_before = site.read(tables.RUN_AUDIT).count()
     for spec in tables.PUBLISHED_TABLES:
         with stop_before_publishing(spec):
@@ -57,6 +60,26 @@ def test_stops_at_every_table_leave_no_trace_after_a_rerun(spark, odd_dir):
         assert_same_rows(site.table(report).read(), stated(odd_dir, report.name, **bronze))
 
 
+def test_an_incremental_run_also_carries_through_the_load_of_a_stopped_one(spark, odd_dir):
+    site = Rehearsal(Snapshot(spark, odd_dir), tables.BRONZE_TABLES).land_price_files()
+    rebuilt_at, stopped_at, finished_at = (load_time(number) for number in (1000, 1001, 1002))
+    build_if_absent(site, rebuilt_at)
+    append_run(site.table(tables.RUN_AUDIT), {"gold": LayerMetrics(0, 0)}, site.catalog, "dev", "", rebuilt_at)
+
+    with stop_before_publishing(tables.SILVER_QUARANTINE):
+        run_daily(site, site.tickets, run_time=stopped_at, incremental=True)
+    logged = run_daily(site, site.tickets.limit(0), run_time=finished_at, incremental=True)
+
+    bronze = {spec.name: site.read(spec).toArrow() for spec in tables.BRONZE_TABLES}
+    assert_layers_match_sql(site, odd_dir, **bronze)
+    assert_same_rows(site.table(REJECTION_SUMMARY).read(), stated(odd_dir, "rejection_summary", **bronze))
+    counts = stated(odd_dir, "daily_run_counts")
+    later_layers = [row for row in rows_of(counts) if "bronze" not in row]
+    assert_same_rows(logged.where("task <> 'bronze'").select(*counts.column_names), later_layers)
+    stamps = site.table(tables.GOLD_PNL).read().select("_gold_processed_at").distinct()
+    assert_same_rows(stamps, [(rebuilt_at,), (stopped_at,)])
+
+
 def test_a_first_run_publishes_eight_documented_tables(spark, odd_dir):
     nothing = {name: run_sql(odd_dir, f"SELECT * FROM {name} LIMIT 0") for name in ("market_prices_raw", "trades_raw")}
     bronze = loaded_bronze(odd_dir, **nothing)

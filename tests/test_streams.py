@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from closemark.layers import silver, tables
 from closemark.plans.bulk_job import UNREADABLE_ARCHIVES
-from closemark.plans.rehearsal import BRONZE, Rehearsal
+from closemark.plans.rehearsal import Rehearsal
 from closemark.snapshot import Snapshot
 from closemark.streaming import arrivals, marks, positions, queries, tickets
 from closemark.streaming.batches import Pace
@@ -135,7 +135,7 @@ def test_trades_that_arrive_before_any_price_are_marked_later(site, feed, odd_di
 
 
 def test_price_files_in_any_order(spark, odd_dir):
-    site = Rehearsal(Snapshot(spark, odd_dir), BRONZE)
+    site = Rehearsal(Snapshot(spark, odd_dir), tables.BRONZE_TABLES)
     files = file_drop(site.snapshot.read("price_files"), site.landing_folder, "file_name")
     comes_late = F.col("file_name").rlike("^NEW|20251231")
     files.deliver(files.rows.where(~comes_late))
@@ -149,7 +149,7 @@ def test_price_files_in_any_order(spark, odd_dir):
 
 
 def test_archives_in_any_order(spark, odd_dir):
-    site = Rehearsal(Snapshot(spark, odd_dir), BRONZE)
+    site = Rehearsal(Snapshot(spark, odd_dir), tables.BRONZE_TABLES)
     drops = file_drop(site.snapshot.read("bulk_archives"), f"{site.folder}/archives", "archive_name")
     replay_with_stops(drops, lambda: arrivals.watch_archives(site, drops.folder, drops.rows), [tables.SILVER_PRICES])
     merged = run_sql(odd_dir, MERGED_ARCHIVES, bars=extracted_bars(odd_dir))

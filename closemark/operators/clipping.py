@@ -28,7 +28,7 @@ def sigma_clip(rows: DataFrame, key: str, value: str, sigmas: float = 3.0) -> Da
         raise ValueError("With less than one standard deviation, a pass could drop every value.")
     values = materialize(rows.select(key, F.col(value).alias("_value")))
     sizes = values.groupBy(key).agg(F.count("*").alias("total"))
-    large = Lookup(sizes.where(F.col("total") > HOT_KEY_MIN_ROWS.of(rows.sparkSession)), [key])
+    large = Lookup(sizes.where(F.col("total") > HOT_KEY_MIN_ROWS.of(rows.sparkSession)), [key], size=F.sum("total"))
     if not large.count:
         return _clip_in_tasks(values, key, sigmas)
     small = _clip_in_tasks(large.missing(values), key, sigmas)
@@ -56,9 +56,12 @@ def _clip_in_tasks(values: DataFrame, key: str, sigmas: float) -> DataFrame:
 
 def _clip_by_aggregation(values: DataFrame, sizes: Lookup, sigmas: float) -> DataFrame:
     """What a group has kept is always one interval, so only its ends go from one pass to the next."""
-    keys, finished = sizes.keys, []
+    keys, finished, scanned = sizes.keys, [], sizes.measured.size
     state = sizes.rows.selectExpr("*", "0 AS passes", "double('-Infinity') AS floor", "double('Infinity') AS ceiling")
-    while (unfinished := Lookup(state, keys)).count:
+    while (unfinished := Lookup(state, keys, size=F.sum("total"))).count:
+        # A few slow groups must not make every pass scan the values of all the finished ones.
+        if unfinished.measured.size < scanned / 2:
+            values, scanned = materialize(unfinished.matching(values)), unfinished.measured.size
         remaining = unfinished.attach(values).where("_value BETWEEN floor AND ceiling")
         moments = remaining.groupBy(*state.columns).agg(
             F.count("*").alias("kept"),

@@ -19,6 +19,9 @@ from closemark.session import SHUFFLE_PARTITIONS
 
 BLOCK = "_block"
 
+# A function with the arguments and the result of with_running_in_blocks.
+AddRunning = Callable[..., DataFrame]
+
 
 @dataclass(frozen=True)
 class Running:
@@ -88,13 +91,35 @@ def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def with_running_in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
     """Like :func:`with_running`, keeping the ``BLOCK`` column, which ascends along each group's order."""
+    return per_group(rows, keys, lambda groups, add_running: add_running(groups, keys, order, **columns))
+
+
+def per_group(rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame, AddRunning], DataFrame]) -> DataFrame:
+    """Apply ``steps`` that work within groups of ``keys``, and need running columns once or several times.
+
+    The steps get whole groups and the function that adds such columns to them. They may divide each group
+    into a few parts, such as its two sides. Sizes are checked once, and ordinary groups are shuffled once.
+    """
     rows = materialize(rows)
     hot = find_hot_keys(rows, keys)
-    blocks = rows.withColumns({BLOCK: F.lit(0), **{name: F.lit(None) for name in columns}})
-    if hot is not None:
-        split = _split_into_blocks(rows.where(hot.matches), keys, order, columns)
-        blocks = blocks.where(~hot.matches).unionByName(split)
+    if hot is None:
+        return steps(rows.repartition(*keys), _add_to_ordinary)
+    ordinary = steps(rows.where(~hot.matches).repartition(*keys), _add_to_ordinary)
+    return ordinary.unionByName(steps(rows.where(hot.matches), _add_to_oversized))
+
 
+def _add_to_ordinary(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
+    single_blocks = rows.withColumns({BLOCK: F.lit(0), **{name: F.lit(None) for name in columns}})
+    return _run_within_blocks(single_blocks, keys, order, columns)
+
+
+def _add_to_oversized(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
+    return _run_within_blocks(_split_into_blocks(rows, keys, order, columns), keys, order, columns)
+
+
+def _run_within_blocks(
+    blocks: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+) -> DataFrame:
     def result(name: str, running: Running) -> Column:
         within_block = running.fold(running.value).over(running.frame([*keys, BLOCK], order))
         return running.combine(within_block, F.col(name))
@@ -115,7 +140,7 @@ def _split_into_blocks(
     carried = summaries.withColumns(
         {name: running.fold(F.col(name)).over(running.frame(keys, [BLOCK])) for name, running in columns.items()}
     )
-    # At most one row per hot key plus one per range boundary: under twice the shuffle partitions.
+    # A few rows per hot key plus one per range boundary, and there are no more of either than shuffle partitions.
     return null_safe_join(blocks, F.broadcast(carried), [*keys, BLOCK])
 
 

@@ -20,8 +20,10 @@ from closemark.operators.vectors import as_matrix, dot, vector_sum
 from closemark.scratch import materialize
 from closemark.session import SHUFFLE_PARTITIONS, in_parallel, local_frame
 
-TILE_BYTES = 4 * 1024 * 1024
+TILE_BYTES = 64 * 1024 * 1024
 
+_SMALL_TILE_BYTES = 4 * 1024 * 1024
+_MEETINGS_PER_TASK = 4
 _PAIRS = "low_id string, high_id string, similarity double"
 _LINKS = "low_id string, high_id string"
 _MIN_TILE_VECTORS = 2
@@ -66,7 +68,7 @@ def _for_each_meeting(vectors: DataFrame, threshold: float, tile_bytes: int, wor
 
     pivot = total / (np.linalg.norm(total) or 1.0)
     angle = F.acos(F.greatest(F.least(dot(pivot), F.lit(1.0)), F.lit(-1.0)))
-    tile_count = math.ceil(count / max(tile_bytes // total.nbytes, _MIN_TILE_VECTORS))
+    tile_count = _tile_count(count, total.nbytes, tile_bytes, SHUFFLE_PARTITIONS.of(spark))
     ranged = vectors.withColumn("angle", angle).repartitionByRange(tile_count, "angle", "id")
     tiles = materialize(ranged.withColumn("tile", F.spark_partition_id()))
 
@@ -78,6 +80,16 @@ def _for_each_meeting(vectors: DataFrame, threshold: float, tile_bytes: int, wor
     return seated.repartition(tasks, "low", "high").groupBy("low", "high").applyInArrow(work, schema)
 
 
+def _tile_count(vectors: int, vector_bytes: int, tile_bytes: int, tasks: int) -> int:
+    """A vector is sent to every tile in reach, so tiles are as large as they can be with all tasks kept busy."""
+
+    def tiles_of(size: int) -> int:
+        return math.ceil(vectors / max(size // vector_bytes, _MIN_TILE_VECTORS))
+
+    enough = math.ceil(math.sqrt(2 * _MEETINGS_PER_TASK * tasks))
+    return max(tiles_of(tile_bytes), min(enough, tiles_of(_SMALL_TILE_BYTES)))
+
+
 def _tiles_within(tiles: DataFrame, max_angle: float) -> Lookup:
     """For each tile, the run of tiles whose angles come within ``max_angle`` of its own.
 

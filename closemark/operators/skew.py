@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from closemark.session import HOT_KEY_MIN_ROWS, SHUFFLE_PARTITIONS
 
+# With this many rows sampled from the smallest key that can be hot, its size is known to about 3%.
+_SAMPLED_PER_HOT_KEY = 1_000
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -27,13 +30,16 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The keys that hold more than one shuffle partition's fair share of ``rows``, if there are any.
 
     There can be no more of them than partitions. Cutting each into ``pieces`` parts brings even the
-    largest down to half of that share.
+    largest down to half of that share. Sizes are estimated from a sample. That only decides how a key's rows
+    are spread over tasks, never which rows are used.
     """
     spark = rows.sparkSession
-    partitions = SHUFFLE_PARTITIONS.of(spark)
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").alias("size"))
+    partitions, min_rows = SHUFFLE_PARTITIONS.of(spark), HOT_KEY_MIN_ROWS.of(spark)
+    one_in = max(min_rows // _SAMPLED_PER_HOT_KEY, 1)
+    sampled = rows.sample(1 / one_in, seed=0).groupBy(F.xxhash64(*keys).alias("key_hash"))
+    sizes = sampled.agg((F.count("*") * one_in).alias("size"))
     # Small keys are pooled under a null hash, and the rollup adds the grand total, which sorts first.
-    large = sizes.withColumn("key_hash", F.when(F.col("size") > HOT_KEY_MIN_ROWS.of(spark), F.col("key_hash")))
+    large = sizes.withColumn("key_hash", F.when(F.col("size") > min_rows, F.col("key_hash")))
     top = large.rollup("key_hash").agg(F.sum("size").alias("size")).orderBy(F.desc("size")).take(partitions + 2)
     fair_share = top[0].size / partitions if top else 0
     hot = [key for key in top if key.key_hash is not None and key.size > fair_share]

@@ -12,11 +12,12 @@ from closemark.market.bars import latest_closes
 from closemark.operators.lookup import Lookup
 from closemark.operators.running import (
     BLOCK,
+    AddRunning,
     last_before,
+    per_group,
     total_after,
     total_before,
     with_running,
-    with_running_in_blocks,
 )
 from closemark.scratch import materialize
 
@@ -30,12 +31,16 @@ def fifo_lots(trades: DataFrame) -> DataFrame:
     other, so each trade only has to look at the range of the other side that started last.
     """
     executions = trades.select(*POSITION_KEY, *EXECUTION_ORDER, "side", "qty", "price", "trade_date")
-    ranges = with_running(executions, [*POSITION_KEY, "side"], EXECUTION_ORDER, start=total_before(F.col("qty")))
+    return per_group(executions, POSITION_KEY, _matched_lots)
+
+
+def _matched_lots(executions: DataFrame, add_running: AddRunning) -> DataFrame:
+    ranges = add_running(executions, [*POSITION_KEY, "side"], EXECUTION_ORDER, start=total_before(F.col("qty")))
     lots = ranges.selectExpr(
         *POSITION_KEY, "side", "start", "struct(trade_id, price, trade_date, start + qty AS stop) AS lot"
     )
     is_buy, lot = F.col("side") == "BUY", F.col("lot")
-    facing = with_running(
+    facing = add_running(
         lots,
         POSITION_KEY,
         ["start", "side"],
@@ -84,7 +89,26 @@ def average_cost(trades: DataFrame) -> DataFrame:
     the cost of what is still held, less the net amount paid.
     """
     executions = trades.select(*POSITION_KEY, *EXECUTION_ORDER, "signed_qty", "price")
-    held = with_running_in_blocks(executions, POSITION_KEY, EXECUTION_ORDER, held=total_before(F.col("signed_qty")))
+    blocks = per_group(executions, POSITION_KEY, _cost_steps)
+    # A position has at most one block per shuffle partition.
+    in_order = F.sort_array(F.collect_list(F.struct(BLOCK, "keep", "add")))
+    positions = blocks.groupBy(*POSITION_KEY).agg(
+        F.aggregate(in_order, F.lit(0.0), lambda cost, step: step["keep"] * cost + step["add"]).alias("cost"),
+        F.sum("net_qty").alias("net_qty"),
+        F.sum("paid").alias("paid"),
+        F.bool_or("closed_any").alias("closed_any"),
+    )
+    return positions.selectExpr(
+        *POSITION_KEY,
+        "net_qty",
+        "if(net_qty = 0, NULL, cost) AS avg_cost",
+        "if(closed_any, net_qty * cost - paid, 0D) AS realized_pnl",
+    )
+
+
+def _cost_steps(executions: DataFrame, add_running: AddRunning) -> DataFrame:
+    """Each block of trades as a single step, with its totals."""
+    held = add_running(executions, POSITION_KEY, EXECUTION_ORDER, held=total_before(F.col("signed_qty")))
     # The share of the new position that this trade supplies: none if it only reduces, all if it turns it.
     weight = F.expr(
         "CASE WHEN sign(held + signed_qty) <> sign(signed_qty) THEN 0D"
@@ -98,7 +122,7 @@ def average_cost(trades: DataFrame) -> DataFrame:
         .orderBy(*map(F.desc, EXECUTION_ORDER))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    blocks = (
+    return (
         steps.withColumn("survives", F.exp(F.coalesce(F.sum("log_keep").over(later), F.lit(0.0))))
         .groupBy(*POSITION_KEY, BLOCK)
         .agg(
@@ -109,17 +133,3 @@ def average_cost(trades: DataFrame) -> DataFrame:
             F.expr("bool_or(sign(held) = -sign(signed_qty)) AS closed_any"),
         )
     )
-    # A position has at most one block per shuffle partition.
-    in_order = F.sort_array(F.collect_list(F.struct(BLOCK, "keep", "add")))
-    positions = blocks.groupBy(*POSITION_KEY).agg(
-        F.aggregate(in_order, F.lit(0.0), lambda cost, step: step["keep"] * cost + step["add"]).alias("cost"),
-        F.sum("net_qty").alias("net_qty"),
-        F.sum("paid").alias("paid"),
-        F.bool_or("closed_any").alias("closed_any"),
-    )
-    return positions.selectExpr(
-        *POSITION_KEY,
-        "net_qty",
-        "if(net_qty = 0, NULL, cost) AS avg_cost",
-        "if(closed_any, net_qty * cost - paid, 0D) AS realized_pnl",
-    )

@@ -19,7 +19,7 @@ from closemark.operators.lookup import Lookup
 from closemark.plans.bulk_job import ARCHIVE_PRICES, UNREADABLE_ARCHIVES
 from closemark.plans.deployment import STATE, Deployment
 from closemark.plans.refresh_job import refresh_after_prices
-from closemark.session import utc_now
+from closemark.session import in_parallel, utc_now
 from closemark.sources.archives import empty_archives, expand_archives, list_archives
 from closemark.sources.price_csv import read_window_files
 from closemark.sources.tables import Field, TableSpec
@@ -70,15 +70,22 @@ def watch_archives(
     ``archive_name`` and ``landed_at`` takes precedence where it names the archive.
     """
 
-    def apply_batch(archives: DataFrame, _: int) -> None:
-        bars, unreadable = expand_archives(archives)
-        set_aside = unreadable.union(empty_archives(deployment.spark, folder))
-        if not set_aside.isEmpty():
-            deployment.table(UNREADABLE_ARCHIVES).upsert(set_aside, ["archive_name"])
-        arrivals = _landing_times(archives, delivery_log).attach(bars)
+    def set_aside(broken: DataFrame) -> None:
+        if not broken.isEmpty():
+            deployment.table(UNREADABLE_ARCHIVES).upsert(broken, ["archive_name"])
+
+    def take_in(arrivals: DataFrame) -> None:
         origin = "concat(archive_name, '/', member_path)"
         _merge_and_refresh(deployment, arrivals, ARCHIVE_WINNERS, ARCHIVE_PRECEDENCE, origin, clock())
 
+    def apply_batch(archives: DataFrame, _: int) -> None:
+        bars, unreadable = expand_archives(archives)
+        in_parallel(
+            deployment.spark,
+            lambda: set_aside(unreadable.union(empty_archives(deployment.spark, folder))),
+            lambda: take_in(_landing_times(archives, delivery_log).attach(bars)),
+        )
+
     archives = list_archives(pace.reader(deployment.spark), folder)
     return start(deployment, "archives", archives, apply_batch, [*DATA_TABLES, ARCHIVE_WINNERS], pace)
 

@@ -110,6 +110,11 @@ def test_only_keys_above_a_fair_share_are_hot(spark, as_if_huge):
     assert find_hot_keys(rows.where("key < 0"), ["key"]) is None
 
 
+def test_a_sample_finds_the_hot_key_among_unique_ones(spark):
+    rows = spark.range(300_000).selectExpr("if(id % 3 = 0, NULL, id) AS key")
+    assert_same_rows(rows.where(find_hot_keys(rows, ["key"]).matches).distinct(), [(None,)])
+
+
 def test_upsert_replaces_all_rows_of_a_key_and_can_be_repeated(spark):
     target = frame(spark, "key string, value int", [(None, 1), (None, 2), ("", 3), ("", 3)])
     source = frame(spark, "key string, value int", [(None, None), ("new", 5)])

@@ -9,10 +9,10 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from closemark.download import arguments, job
-from closemark.download.vendors import PAUSE_SECONDS, web_vendor
+from closemark.download.vendors import PAUSE_SECONDS, Vendor, web_vendor
 from closemark.layers.silver import known_symbols
 from closemark.layers.tables import BRONZE_PRICES
-from closemark.plans import bulk_job
+from closemark.plans import bulk_job, download_job
 from closemark.plans.bronze_job import run_bronze
 from closemark.plans.daily_job import DEFAULT_ENV, compact_data_tables, run_daily
 from closemark.plans.deployment import DEFAULT_CATALOG, Deployment
@@ -70,22 +70,31 @@ def _setup(deployment: Deployment, _: argparse.Namespace) -> None:
 
 def _download(deployment: Deployment, options: argparse.Namespace) -> int:
     """Fetch a ticker list into the landing folder. Exits with 1 if it cannot start, 2 if it is incomplete."""
-    if VENDOR_URL_VARIABLE not in os.environ:
-        raise SystemExit(f"Set {VENDOR_URL_VARIABLE} to a URL with {{symbol}}, {{start_key}} and {{end_key}}.")
-    spark = deployment.spark
-    request = {"fetch_id": 1, "requested_at": utc_now(), "start_arg": options.start, "end_arg": options.end}
-    windows = arguments.date_windows(local_frame(spark, [request], INPUT_TABLES["fetch_requests"]))
-    symbols = arguments.listed_symbols(arguments.read_ticker_list(spark, options.tickers, request["fetch_id"]))
-    if options.max_symbols:
-        arguments.require_at_most(symbols, options.max_symbols)
-    vendor = web_vendor(os.environ[VENDOR_URL_VARIABLE], options.pause)
+    symbols, windows, vendor = _download_plan(deployment.spark, options)
     requests = arguments.planned_requests(symbols, windows)
     outcomes = job.fetch_and_land(requests, vendor, deployment.landing_folder, options.connections)
-    summary = job.summarize(windows, symbols, outcomes).first()
+    deployment.table(download_job.FETCH_OUTCOMES).replace(outcomes)
+    summary = job.summarize(windows, symbols, outcomes).drop("downloaded_symbols", "skipped_symbols").first()
     print(summary)
+    if summary.skipped:
+        _failures(deployment, options)
     return summary.exit_code
 
 
+def _download_and_run(deployment: Deployment, options: argparse.Namespace) -> int:
+    """Fetch a ticker list and do the daily run. Exits with 2, having landed nothing, unless every symbol came."""
+    plan, batch = _download_plan(deployment.spark, options), _tickets(deployment, options)
+    logged = download_job.run_from_vendor(deployment, *plan, batch, options.env, connections=options.connections)
+    (deployment.table(download_job.HELD_BACK).read() if logged is None else logged).show(truncate=False)
+    return 2 if logged is None else 0
+
+
+def _failures(deployment: Deployment, _: argparse.Namespace) -> None:
+    """List the symbols that the latest download skipped, with the cause of each."""
+    for failure in download_job.stored_failures(deployment).drop("fetch_id").toLocalIterator():
+        print(failure)
+
+
 def _daily(deployment: Deployment, options: argparse.Namespace) -> None:
     """Run bronze, silver and gold, and log the run."""
     batch = _tickets(deployment, options)
@@ -154,6 +163,17 @@ def _superseded(deployment: Deployment, _: argparse.Namespace) -> None:
         print(folder)
 
 
+def _download_plan(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, DataFrame, Vendor]:
+    if VENDOR_URL_VARIABLE not in os.environ:
+        raise SystemExit(f"Set {VENDOR_URL_VARIABLE} to a URL with {{symbol}}, {{start_key}} and {{end_key}}.")
+    request = {"fetch_id": 1, "requested_at": utc_now(), "start_arg": options.start, "end_arg": options.end}
+    windows = arguments.date_windows(local_frame(spark, [request], INPUT_TABLES["fetch_requests"]))
+    symbols = arguments.listed_symbols(arguments.read_ticker_list(spark, options.tickers, request["fetch_id"]))
+    if options.max_symbols:
+        arguments.require_at_most(symbols, options.max_symbols)
+    return symbols, windows, web_vendor(os.environ[VENDOR_URL_VARIABLE], options.pause)
+
+
 def _tickets(deployment: Deployment, options: argparse.Namespace) -> DataFrame:
     return deployment.spark.read.schema(TRADE_TICKETS).parquet(*options.tickets)
 
@@ -171,21 +191,24 @@ def _parser() -> argparse.ArgumentParser:
 
     command("setup", _setup)
 
-    download = command("download", _download)
-    download.add_argument("--tickers", required=True, help="CSV file with one ticker per line")
-    download.add_argument("--start", help="first day as yyyy-MM-dd; by default 90 days before the end")
-    download.add_argument("--end", help="last day as yyyy-MM-dd; by default today")
-    download.add_argument("--max-symbols", type=int, help="refuse a longer list; by default there is no limit")
-    download.add_argument("--pause", type=float, default=PAUSE_SECONDS, help="seconds between a connection's requests")
-    download.add_argument("--connections", type=int, default=8, help="requests in flight at a time")
+    download, download_and_run = command("download", _download), command("download-and-run", _download_and_run)
+    for fetcher in (download, download_and_run):
+        fetcher.add_argument("--tickers", required=True, help="CSV file with one ticker per line")
+        fetcher.add_argument("--start", help="first day as yyyy-MM-dd; by default 90 days before the end")
+        fetcher.add_argument("--end", help="last day as yyyy-MM-dd; by default today")
+        fetcher.add_argument("--max-symbols", type=int, help="refuse a longer list; by default there is no limit")
+        fetcher.add_argument("--pause", type=float, default=PAUSE_SECONDS, help="seconds between requests")
+        fetcher.add_argument("--connections", type=int, default=8, help="requests in flight at a time")
+    command("failures", _failures)
 
     daily, bronze = command("daily", _daily), command("bronze", _bronze)
-    daily.add_argument("--env", default=DEFAULT_ENV, help="label for the audit rows")
+    for runner in (daily, download_and_run):
+        runner.add_argument("--env", default=DEFAULT_ENV, help="label for the audit rows")
     daily.add_argument("--run-date", default="", help="label for the audit rows; by default today")
     daily.add_argument("--incremental", action="store_true", help="recompute only what was loaded since the last run")
     export = command("export", _export)
     export.add_argument("data_dir", help="the new data folder")
-    for loader in (daily, bronze, export):
+    for loader in (daily, download_and_run, bronze, export):
         loader.add_argument("--tickets", nargs="*", default=[], help="Parquet files or folders of new tickets")
     command("silver", _silver)
     command("gold", _gold)

@@ -3,39 +3,43 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closemark.download.screening import OK, verdict
+from closemark.download.screening import OK, screen_answers
 from closemark.download.vendors import REQUEST_KEY, Vendor
 from closemark.operators.lookup import Lookup
-from closemark.sources.landing import save_files
+from closemark.sources.landing import save_files, storable_path
 from closemark.sources.price_csv import window_file_name
 
 # The longest list that a serial download takes. Longer lists are reported, and fetched all the same.
 SERIAL_LIST_LIMIT = 7
 
 
-def fetch(requests: DataFrame, vendor: Vendor, connections: int | None = None) -> DataFrame:
-    """``requests`` with the ``outcome`` of each. The requests are made now, and nothing is saved."""
-    answers = _screened_answers(requests, vendor, connections).drop("body")
-    return Lookup(answers, REQUEST_KEY).attach(requests)
+def ask(requests: DataFrame, vendor: Vendor, connections: int | None = None) -> DataFrame:
+    """The screened answer to each distinct request. The vendor is asked whenever the result is computed."""
+    return screen_answers(vendor.ask(requests, connections or requests.sparkSession.sparkContext.defaultParallelism))
 
 
-def fetch_and_land(requests: DataFrame, vendor: Vendor, folder: str, connections: int | None = None) -> DataFrame:
-    """Like :func:`fetch`, saving each good body in ``folder`` and adding ``file_name`` and ``file_bytes``.
+def land(answers: DataFrame, folder: str) -> DataFrame:
+    """Save each good body in ``folder`` when the result is computed, and add ``file_name`` and ``file_bytes``.
 
-    A request that several downloads share is made once. A symbol that cannot be part of a file name gets
-    the outcome ``bad_file_name``.
+    A name that no file can have, such as one with a slash, is saved under a substitute that the reader undoes.
     """
-    is_good = F.col("outcome") == OK
-    name = F.when(is_good & ~F.col("symbol").contains("/"), window_file_name(*REQUEST_KEY))
-    named = _screened_answers(requests, vendor, connections).withColumn("file_name", name)
-    is_saved = F.col("file_bytes").isNotNull()
-    landed = save_files(named, folder, "file_name", "body").withColumns(
-        {
-            "outcome": F.when(is_good & ~is_saved, "bad_file_name").otherwise(F.col("outcome")),
-            "file_name": F.when(is_saved, F.col("file_name")),
-        }
-    )
-    return Lookup(landed, REQUEST_KEY).attach(requests)
+    named = answers.withColumn("file_name", F.when(F.col("outcome") == OK, window_file_name(*REQUEST_KEY)))
+    return save_files(named.withColumn("path", storable_path(F.col("file_name"))), folder, "path", "body").drop("path")
+
+
+def with_answers(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """Compute ``answers`` now and once, and give each request its own, without the body."""
+    return Lookup(answers.drop("body"), REQUEST_KEY).attach(requests)
+
+
+def fetch(requests: DataFrame, vendor: Vendor, connections: int | None = None) -> DataFrame:
+    """``requests`` with the ``outcome`` of each. A request that several downloads share is made once."""
+    return with_answers(requests, ask(requests, vendor, connections))
+
+
+def fetch_and_land(requests: DataFrame, vendor: Vendor, folder: str, connections: int | None = None) -> DataFrame:
+    """Like :func:`fetch`, and the good answers are landed in ``folder``."""
+    return with_answers(requests, land(ask(requests, vendor, connections), folder))
 
 
 def summarize(windows: DataFrame, symbols: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -72,11 +76,6 @@ def summarize(windows: DataFrame, symbols: DataFrame, outcomes: DataFrame) -> Da
     )
 
 
-def _screened_answers(requests: DataFrame, vendor: Vendor, connections: int | None) -> DataFrame:
-    answers = vendor.ask(requests, connections or requests.sparkSession.sparkContext.defaultParallelism)
-    return answers.withColumn("outcome", verdict(F.col("http_status"), F.col("body")))
-
-
 def _in_list_order(wanted: Column) -> Column:
     entries = F.sort_array(F.collect_list(F.when(wanted, F.struct("first_line", "symbol"))))
     return F.array_join(entries["symbol"], ",")

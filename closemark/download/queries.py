@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closemark.download import arguments, job, screening
 from closemark.download.vendors import recorded_vendor
+from closemark.layers import tables
+from closemark.plans import download_job
+from closemark.plans.rehearsal import Rehearsal
 from closemark.scratch import materialize, new_folder
 from closemark.snapshot import Snapshot, open_snapshot
 
@@ -40,6 +43,24 @@ def fetch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.summarize(windows, symbols, job.fetch(arguments.planned_requests(symbols, windows), vendor))
 
 
+def fetch_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store what became of each listed symbol, and return why each skipped one was not downloaded."""
+    site = Rehearsal(open_snapshot(spark, data_dir))
+    requests = arguments.planned_requests(*_symbols_and_windows(site.snapshot))
+    vendor = recorded_vendor(site.snapshot.read("fetch_responses"))
+    site.table(download_job.FETCH_OUTCOMES).replace(job.fetch(requests, vendor))
+    return download_job.stored_failures(site).drop("error")
+
+
+def fetch_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download, hold back the incomplete downloads, do the daily run on the others, and return the P&L table."""
+    site = Rehearsal(open_snapshot(spark, data_dir), tables.HISTORY_TABLES)
+    symbols, windows = _symbols_and_windows(site.snapshot)
+    vendor = recorded_vendor(site.snapshot.read("fetch_responses"))
+    download_job.run_from_vendor(site, symbols, windows, vendor, site.tickets, run_time=site.run_time)
+    return site.table(tables.GOLD_PNL).read().drop(*tables.PROCESSING_STAMPS)
+
+
 def _symbols_and_windows(snapshot: Snapshot) -> tuple[DataFrame, DataFrame]:
     symbols = materialize(arguments.listed_symbols(snapshot.read("ticker_lines")))
     return symbols, arguments.date_windows(snapshot.read("fetch_requests"))

@@ -1,11 +1,15 @@
 """Telling price files from the other things that a vendor sends back."""
 
+from http import HTTPStatus
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closemark.functions.text import WHITE_SPACE
+from closemark.download.vendors import NoAnswer
+from closemark.functions.text import WHITE_SPACE, strip_white_space
 
 OK = "ok"
+PREVIEW_CHARACTERS = 120
 
 _ANY_CONTENT = f"[^{WHITE_SPACE}]"
 _DATE_ON_FIRST_LINE = rf"^[{WHITE_SPACE}]*+[^\r\n]*?(?i:date)"
@@ -26,6 +30,23 @@ def verdict(status: Column, body: Column) -> Column:
     )
 
 
+def screen_answers(answers: DataFrame) -> DataFrame:
+    """A vendor's answers with their verdict as ``outcome`` and, for a failure, its ``cause`` and a ``body_preview``.
+
+    The cause tells a rate limit, which calls for a longer pause, from the other failures.
+    """
+    outcome, status = F.col("outcome"), F.col("http_status")
+    cause = (
+        F.when(F.col("error") == NoAnswer.__name__, "no_answer")
+        .when(status == HTTPStatus.TOO_MANY_REQUESTS.value, "rate_limited")
+        .when(outcome != OK, outcome)
+    )
+    on_one_line = F.replace("body", F.lit("\n"), F.lit(" "))
+    shown = F.when(outcome == "http_error", on_one_line).when(outcome == "not_csv", strip_white_space("body"))
+    screened = answers.withColumn("outcome", verdict(status, F.col("body")))
+    return screened.withColumns({"cause": cause, "body_preview": shown.substr(1, PREVIEW_CHARACTERS)})
+
+
 def screen_responses(responses: DataFrame) -> DataFrame:
     """The verdict on each recorded response, and the size of its body."""
     return responses.select(

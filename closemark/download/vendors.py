@@ -10,6 +10,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from closemark.operators.ranking import keep_greatest
@@ -34,6 +35,10 @@ Request = Mapping[str, Any]
 Call = Callable[[Request], tuple[int | None, str | None]]
 
 
+class NoAnswer(LookupError):
+    """A vendor that replays recorded responses has none for a request."""
+
+
 @dataclass(frozen=True)
 class Vendor:
     """``call`` runs on the executors and turns a request into a status and a body; it may raise.
@@ -76,11 +81,14 @@ def web_vendor(url_template: str, pause_seconds: float = PAUSE_SECONDS, timeout:
 def recorded_vendor(responses: DataFrame) -> Vendor:
     """A vendor that replays the latest recorded response to each request, without network or pauses."""
     latest = keep_greatest(responses.withColumnRenamed("ticker", "symbol"), REQUEST_KEY, ["received_at", "response_id"])
-    return Vendor(
-        call=lambda request: (request["http_status"], request["body"]),
-        pause_seconds=0,
-        prepare=lambda requests: requests.join(latest.drop("received_at", "response_id"), list(REQUEST_KEY), "left"),
-    )
+    recorded = latest.select(*REQUEST_KEY, "http_status", "body", F.lit(True).alias("is_recorded"))
+
+    def call(request: Request) -> tuple[int | None, str | None]:
+        if not request["is_recorded"]:
+            raise NoAnswer
+        return request["http_status"], request["body"]
+
+    return Vendor(call, pause_seconds=0, prepare=lambda requests: requests.join(recorded, list(REQUEST_KEY), "left"))
 
 
 def _ask_in_turn(batches: Iterator[pa.RecordBatch], call: Call, pause_seconds: float) -> Iterator[pa.RecordBatch]:

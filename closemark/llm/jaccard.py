@@ -140,7 +140,7 @@ def _summarize(tile: pa.Table, percent: int) -> pa.Table:
     tile = tile.sort_by([("size", "ascending"), ("node", "ascending")])
     ids, copies = tile["first_id"].to_numpy(), tile["copies"].to_numpy()
     roots, links = ids.copy(), np.zeros(len(tile), np.int64)
-    for probe, partners in _similar_pairs(tile, percent):
+    for probe, partners in similar_pairs(tile, percent):
         links[probe] += copies[partners].sum()
         links[partners] += copies[probe]
         joined = np.append(roots[partners], roots[probe])
@@ -148,7 +148,7 @@ def _summarize(tile: pa.Table, percent: int) -> pa.Table:
     return pa.table({"node": tile["node"], "high_id": ids, "low_id": roots, "links": links}).filter(links > 0)
 
 
-def _similar_pairs(tile: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+def similar_pairs(tile: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each row of a tile that is sorted by size, with the earlier rows of the other block that it links with."""
     count, sizes = len(tile), tile["size"].to_numpy()
     tokens, offsets = ragged.from_lists(tile["tokens"])

@@ -69,27 +69,6 @@ def price_features(closes: DataFrame, span: int = 20) -> DataFrame:
     )
 
 
-def split_adjusted(closes: DataFrame, tolerance: float = 0.1) -> DataFrame:
-    """Closes restated in today's shares, with the ``split_ratio`` of new to old shares on each split date.
-
-    A split is assumed where the close falls or rises by about a whole multiple and the bars on both sides
-    confirm the two levels, which tells it from a single bad print.
-    """
-
-    def whole_ratio(earlier: Column, later: Column) -> Column:
-        jump = F.greatest(earlier / later, later / earlier)
-        multiple = F.round(jump)
-        is_whole = (multiple >= 2) & (F.abs(jump / multiple - 1) <= tolerance)
-        return F.when(is_whole, F.when(earlier > later, multiple).otherwise(1 / multiple))
-
-    before, previous, following = (F.lag("close", bars).over(in_date_order()) for bars in (2, 1, -1))
-    ratio = whole_ratio(previous, F.col("close"))
-    splits = closes.withColumn("split_ratio", F.when(ratio == whole_ratio(before, following), ratio))
-    later = Window.partitionBy("symbol").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
-    shares_today = F.coalesce(F.product("split_ratio").over(later), F.lit(1))
-    return splits.withColumn("adjusted_close", F.col("close") / shares_today)
-
-
 def weekly_bars(bars: DataFrame) -> DataFrame:
     """One bar per symbol and Monday-to-Sunday week. Missing values are skipped."""
     return bars.groupBy("symbol", week_start("date").alias("week_start")).agg(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closemark.market import bars, comovement, trading_days
+from closemark.market import bars, comovement, splits, trading_days
 from closemark.snapshot import open_snapshot
 
 
@@ -23,7 +23,7 @@ def price_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each close with suspected share splits marked and taken out, so that they do not pass for returns."""
-    return bars.split_adjusted(open_snapshot(spark, data_dir).closes)
+    return splits.split_adjusted(open_snapshot(spark, data_dir).bars)
 
 
 def closes_forward_filled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,19 +17,20 @@ from closemark.scratch import materialize
 MIN_EARLIER_BARS = 5
 
 _RECENT_SPANS = (1, 2, 5, 20)
-_MIN_TRAINING_BARS = 50
 
 
 def forecast_volume(bars: DataFrame, forecast_from: date) -> DataFrame:
-    """Fit on the bars before ``forecast_from``, and forecast each later one from the bars before it."""
+    """Fit on the bars before ``forecast_from``, and forecast each later one from the bars before it.
+
+    If there is no earlier bar to fit on, the forecast is the symbol's average so far.
+    """
     history = materialize(_with_history(bars))
     training = history.where(F.col("date") < forecast_from)
     wanted = history.where(F.col("date") >= forecast_from)
-    count, spread = training.agg(F.count("*"), F.stddev("label")).first()
-    if count >= _MIN_TRAINING_BARS and spread > 0:
-        wanted = LinearRegression(solver="normal", regParam=1e-4).fit(training).transform(wanted)
-    else:
+    if training.isEmpty():
         wanted = wanted.withColumn("prediction", F.lit(0.0))
+    else:
+        wanted = LinearRegression(solver="normal", regParam=1e-4).fit(training).transform(wanted)
     # Partial sums arrive in any order, which moves the last digits from one fit to the next.
     predicted = F.round(F.col("usual") + F.col("prediction"), 6).alias("predicted_log_volume")
     return wanted.select("symbol", "date", "log_volume", "previous_log_volume", predicted)

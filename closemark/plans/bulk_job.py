@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from closemark.layers.tables import BAR_FIELDS, INGESTED_AT
 from closemark.plans.deployment import Deployment
 from closemark.session import in_parallel
-from closemark.sources.archives import empty_archives, expand_archives, list_archives
+from closemark.sources.archives import expand_archives, list_archives
 from closemark.sources.price_csv import read_bulk_tree
 from closemark.sources.tables import Field, TableSpec
 
@@ -43,10 +43,9 @@ def load_bulk_tree(deployment: Deployment, root: str, loaded_at: datetime) -> No
 
 def load_archives(deployment: Deployment, folder: str, loaded_at: datetime) -> None:
     """Replace the archive price table with the ZIP files in ``folder``, and list the unreadable ones."""
-    bars, unreadable = expand_archives(list_archives(deployment.spark.read, folder))
-    set_aside = unreadable.union(empty_archives(deployment.spark, folder))
+    bars, unreadable = expand_archives(list_archives(deployment.spark, folder))
     in_parallel(
         deployment.spark,
         lambda: deployment.table(ARCHIVE_PRICES).replace(bars.withColumn("_ingested_at", F.lit(loaded_at))),
-        lambda: deployment.table(UNREADABLE_ARCHIVES).replace(set_aside),
+        lambda: deployment.table(UNREADABLE_ARCHIVES).replace(unreadable),
     )

@@ -9,7 +9,7 @@ from closemark.functions.dates import utc_date
 from closemark.functions.numbers import sum_or_zero
 from closemark.functions.text import strip_white_space
 from closemark.layers.bronze import TICKET_COLUMNS
-from closemark.layers.silver import TRADE_RULES, UNKNOWN_SYMBOL, check_trades, valid_rows
+from closemark.layers.silver import TRADE_RULES, UNKNOWN_SYMBOL, check_trades, live_rows
 from closemark.operators.lookup import Lookup
 from closemark.operators.rules import SEPARATOR, Rule
 from closemark.operators.sampling import draw_per_group
@@ -80,10 +80,11 @@ def rejected_corrections(clean: DataFrame, quarantine: DataFrame) -> DataFrame:
     )
 
 
-def repair_proposals(quarantine: DataFrame, known: Lookup) -> DataFrame:
-    """The quarantined rows that pass every rule once their spelling is tidied, with the tidied values.
+def repair_proposals(quarantine: DataFrame, clean: DataFrame, known: Lookup) -> DataFrame:
+    """Per trade, the quarantined row that would become its live version once its spelling is tidied.
 
-    Only changes that cannot alter the meaning are made. Commas and currency signs could, so they stay.
+    Only changes that cannot alter the meaning are made. Commas and currency signs could, so they stay. A version
+    that is not above the live one is left out: sending it would change nothing, or overwrite a valid ticket.
     """
     tidied = quarantine.withColumnRenamed("rejection_reason", "was_rejected_for").withColumns(
         {
@@ -94,7 +95,9 @@ def repair_proposals(quarantine: DataFrame, known: Lookup) -> DataFrame:
             "qty": F.regexp_replace("qty", r"^(\d+)\.0+\z", "$1"),
         }
     )
-    return valid_rows(check_trades(tidied, known)).select(*TICKET_COLUMNS, "was_rejected_for")
+    best = live_rows(check_trades(tidied.withColumnRenamed("_bronze_ingested_at", "_ingested_at"), known))
+    compared = best.join(clean.selectExpr("trade_id", "version AS live_version"), "trade_id", "left")
+    return compared.where("live_version IS NULL OR version > live_version").select(*TICKET_COLUMNS, "was_rejected_for")
 
 
 def review_sample(quarantine: DataFrame, per_reason: int = 20, seed: int = 42) -> DataFrame:

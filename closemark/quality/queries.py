@@ -42,9 +42,9 @@ def quarantine_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_repair_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantined tickets that only have a spelling problem, rewritten so that they can be sent again."""
+    """Quarantined tickets that only have a spelling problem and would go live, rewritten to be sent again."""
     snapshot = open_snapshot(spark, data_dir)
-    return quarantine.repair_proposals(snapshot.quarantine, snapshot.known_symbols)
+    return quarantine.repair_proposals(snapshot.quarantine, snapshot.clean_trades, snapshot.known_symbols)
 
 
 def trade_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def bulk_price_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on each waiting price file, with how many of its rows are suspect or would be stored."""
     snapshot = open_snapshot(spark, data_dir)
-    return load_preview.price_file_report(snapshot.read("price_files"), snapshot.incoming_prices)
+    return load_preview.price_file_report(snapshot.read("price_files"), snapshot.delivered_prices)
 
 
 def merge_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

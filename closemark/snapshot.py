@@ -101,11 +101,15 @@ class Snapshot:
     def returns(self) -> DataFrame:
         return bars.daily_returns(self.closes)
 
+    @property
+    def delivered_prices(self) -> DataFrame:
+        """The winning row of each ticker and date in the waiting price files, however bad those are."""
+        return bronze.incoming_prices(price_csv.parse_window_files(self.read("price_files")), self.run_time)
+
     @cached_property
     def incoming_prices(self) -> DataFrame:
-        """The rows that loading the waiting price files would upsert."""
-        parsed = price_csv.parse_window_files(self.read("price_files"))
-        incoming = materialize(bronze.incoming_prices(parsed, self.run_time))
+        """The rows that loading the waiting price files would upsert. As in a load, no ticker at all is an error."""
+        incoming = materialize(self.delivered_prices)
         bronze.require_tickers(incoming, f"The delivery that waits in {self.data_dir}")
         return incoming
 

@@ -13,17 +13,14 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.streaming import DataStreamReader
 
 from closemark.operators.lookup import Lookup
 from closemark.scratch import materialize
-from closemark.session import SHUFFLE_PARTITIONS, local_frame
-from closemark.sources.folders import HIDDEN_PREFIXES, Folder
-from closemark.sources.landing import open_storage
+from closemark.session import SHUFFLE_PARTITIONS
+from closemark.sources.landing import list_files, open_storage
 from closemark.sources.price_csv import BULK_SUFFIX, parse_bulk_text
 
 RUN_BYTES = 64 * 1024 * 1024
@@ -31,7 +28,6 @@ RUN_BYTES = 64 * 1024 * 1024
 _DIRECTORY_ENTRY = b"PK\x01\x02"
 _READ_BYTES = 4 * 1024 * 1024
 _PIECE_CHARACTERS = 4 * 1024 * 1024
-_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _RUNS = pa.schema([("path", pa.string()), ("first_member", pa.int64()), ("end_member", pa.int64())])
 _PIECES = pa.schema([(name, pa.string()) for name in ("path", "member_path", "text", "error")])
 
@@ -48,10 +44,9 @@ class ExpandedArchives(NamedTuple):
     unreadable: DataFrame
 
 
-def list_archives(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """``path``, ``archive_name`` and ``landed_at`` of each file in a folder. No content is read."""
-    files = reader.format("binaryFile").schema(_FILE_LISTING).load(folder)
-    return _with_archive_name(files).select("path", "archive_name", F.col("modificationTime").alias("landed_at"))
+def list_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """``path``, ``archive_name``, ``bytes`` and ``landed_at`` of every file in a folder, whatever its name."""
+    return list_files(spark, folder).withColumnRenamed("file_name", "archive_name")
 
 
 def expand_archives(archives: DataFrame, run_bytes: int = RUN_BYTES) -> ExpandedArchives:
@@ -71,17 +66,6 @@ def expand_archives(archives: DataFrame, run_bytes: int = RUN_BYTES) -> Expanded
     return ExpandedArchives(bars, unreadable.rows)
 
 
-def empty_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of no bytes at all, as unreadable archives. Spark's listings pass over them silently."""
-    storage, path = open_storage(Folder(spark, folder).address)
-    rows = [
-        {"archive_name": entry.base_name, "error": "The file is empty."}
-        for entry in storage.get_file_info(fs.FileSelector(path))
-        if entry.size == 0 and not entry.base_name.startswith(HIDDEN_PREFIXES)
-    ]
-    return local_frame(spark, rows, "archive_name string, error string")
-
-
 def _with_archive_name(rows: DataFrame) -> DataFrame:
     return rows.withColumn("archive_name", F.substring_index("path", "/", -1))
 
@@ -185,7 +169,7 @@ def _inflate(path: str, first_member: int, end_member: int | None) -> Iterator[d
 
 def _text_after_header(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[str]:
     """A member's text after its first non-blank line, in pieces that end on line breaks."""
-    with io.TextIOWrapper(archive.open(member), encoding="utf-8-sig", errors="replace") as stream:
+    with io.TextIOWrapper(archive.open(member), encoding="utf-8-sig", errors="replace", newline="\n") as stream:
         while stream.readline().isspace():
             pass
         while text := stream.read(_PIECE_CHARACTERS):

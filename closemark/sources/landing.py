@@ -8,13 +8,27 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
-from closemark.sources.folders import WITHOUT_CHECKSUM_FILES, Folder
+from closemark.functions.text import decode_path
+from closemark.session import SHUFFLE_PARTITIONS
+from closemark.sources.folders import Folder
 
 _MAX_NAME_BYTES = 255
+# Hadoop's ending for a file that is still being copied.
+_DRAFT_SUFFIX = "._COPYING_"
+
+# A name that no file can have is spelled in hexadecimal below this folder, over as many levels as it needs.
+_SPELLED_FOLDER = "spelled-names"
+_LEVEL_CHARACTERS = 240
+_MAX_SPELLED_BYTES = 1_500
+
+_LISTING = pa.schema(
+    {"path": pa.string(), "file_name": pa.string(), "bytes": pa.int64(), "landed_at": pa.timestamp("us", "UTC")}
+)
 
 
 def open_storage(address: str) -> tuple[fs.FileSystem, str]:
@@ -55,12 +69,71 @@ def lay_out(files: DataFrame, folder: str, name: str) -> str:
     return folder
 
 
+def storable_path(file_name: Column) -> Column:
+    """Where in a folder a file is saved: under its name if that is possible, and else under a path of its own.
+
+    :func:`with_landed_name` gives the name back, unless even a whole path is too short for it.
+    """
+    spelled = F.when(F.octet_length(file_name) <= _MAX_SPELLED_BYTES, file_name).otherwise(F.sha2(file_name, 256))
+    levels = F.regexp_replace(F.hex(spelled), f"(.{{{_LEVEL_CHARACTERS}}})(?=.)", "$1/")
+    is_impossible = file_name.rlike(r"[/\x00]") | (F.octet_length(file_name) > _MAX_NAME_BYTES)
+    return F.when(is_impossible, F.concat(F.lit(f"{_SPELLED_FOLDER}/"), levels)).otherwise(file_name)
+
+
+def with_landed_name(rows: DataFrame, folder: str, column: str) -> DataFrame:
+    """Of rows read from all files below ``folder``, those of the files landed in it, with each file's name."""
+    path = path_within(Folder(rows.sparkSession, folder))
+    # The first test is the cheap one, and spares ordinary files the second on every row.
+    is_spelled = F.col("_metadata.file_path").contains(_SPELLED_FOLDER) & path.startswith(f"{_SPELLED_FOLDER}/")
+    spelled = F.unhex(F.regexp_replace(path, f"^{_SPELLED_FOLDER}|/", "")).cast("string")
+    name = F.when(is_spelled, spelled).otherwise(decode_path("_metadata.file_name"))
+    return rows.where(is_spelled | ~path.contains("/")).withColumn(column, name)
+
+
+def path_within(folder: Folder) -> Column:
+    """The path, relative to ``folder``, of the file that a row was read from."""
+    absolute = decode_path(F.regexp_replace("_metadata.file_path", r"^[^:/]+:(//[^/]*)?", ""))
+    return F.substr(absolute, F.lit(len(folder.absolute_path.rstrip("/")) + 2))
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path``, ``file_name``, ``bytes`` and ``landed_at`` of each finished file in a folder, listed by a task.
+
+    Unlike Spark's own listings, this one has the hidden and the empty files too.
+    """
+    address = Folder(spark, folder).address
+
+    def listed(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, path = open_storage(address)
+        files = {entry.base_name: entry for entry in storage.get_file_info(fs.FileSelector(path)) if entry.is_file}
+        checksums = {f".{name}.crc" for name in files}
+        rows = [
+            {"path": f"{address}/{name}", "file_name": name, "bytes": entry.size, "landed_at": entry.mtime}
+            for name, entry in sorted(files.items())
+            if name not in checksums and not name.endswith(_DRAFT_SUFFIX)
+        ]
+        yield pa.RecordBatch.from_pylist(rows, _LISTING)
+
+    return spark.range(1, numPartitions=1).mapInArrow(listed, from_arrow_schema(_LISTING))
+
+
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The reverse of :func:`lay_out`: ``file_name``, text ``content`` and ``landed_at`` of each non-empty file."""
-    files = spark.read.format("binaryFile").options(**WITHOUT_CHECKSUM_FILES).load(folder)
-    return files.selectExpr(
-        "substring_index(path, '/', -1) AS file_name", "string(content) AS content", "modificationTime AS landed_at"
-    )
+    """The reverse of :func:`lay_out`: ``file_name``, text ``content`` and ``landed_at`` of every file."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            storage, path = open_storage(file["path"][0].as_py())
+            with storage.open_input_stream(path, compression=None) as stream:
+                content = pa.array([stream.read().decode(errors="replace")])
+            yield file.select(["file_name", "landed_at"]).add_column(1, "content", content)
+
+    spread = list_files(spark, folder).repartition(SHUFFLE_PARTITIONS.of(spark), "path")
+    files = spread.mapInArrow(read, "file_name string, content string, landed_at timestamp")
+    if not Folder(spark, folder).holds(_SPELLED_FOLDER):
+        return files
+    spelled = spark.read.load(f"{folder}/{_SPELLED_FOLDER}", "binaryFile", recursiveFileLookup=True)
+    named = with_landed_name(spelled, folder, "file_name")
+    return files.union(named.selectExpr("file_name", "string(content)", "modificationTime"))
 
 
 def _save(storage: fs.FileSystem, root: str, relative_path: str | None, data: bytes | None) -> int | None:
@@ -70,7 +143,7 @@ def _save(storage: fs.FileSystem, root: str, relative_path: str | None, data: by
     parent = posixpath.dirname(path)
     if parent != root:
         storage.create_dir(parent)
-    draft = f"{parent}/.{uuid.uuid4().hex}"
+    draft = f"{parent}/.{uuid.uuid4().hex}{_DRAFT_SUFFIX}"
     with storage.open_output_stream(draft, compression=None) as stream:
         stream.write(data)
     storage.move(draft, path)

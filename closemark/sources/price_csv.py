@@ -5,6 +5,7 @@ share one parser. Fields bind by position to a fixed schema, whatever the header
 malformed field becomes null and leaves the rest of its line intact.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -13,25 +14,21 @@ from pyspark.sql.streaming import DataStreamReader
 
 from closemark.functions.parsing import parse_compact_date, parse_date, parse_decimal, parse_whole_number
 from closemark.functions.structs import computed_once
-from closemark.functions.text import decode_path
 from closemark.session import SHUFFLE_PARTITIONS
 from closemark.sources.folders import WITHOUT_CHECKSUM_FILES, Folder
+from closemark.sources.landing import path_within, with_landed_name
 
 # The fields of the two formats, in file order.
-WINDOW_FIELDS = "date string, open string, high string, low string, close string, volume string"
-BULK_FIELDS = (
-    "ticker string, period string, date string, time string, open string, high string, low string, "
-    "close string, volume string, open_interest string"
-)
+WINDOW_FIELDS = ("date", "open", "high", "low", "close", "volume")
+BULK_FIELDS = ("ticker", "period", "date", "time", "open", "high", "low", "close", "volume", "open_interest")
 BULK_SUFFIX = ".txt"
 
 # A window file is named TICKER_START_END.csv.
 _WINDOW_FILE_NAME = r"(?s)^(.+)_(\d{8})_(\d{8})\.csv\z"
-# Spark would pass files with these endings through a codec, and fail the whole read if one is damaged.
-_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
-_THROUGH_HEADER = r"^\x{FEFF}?[\x00-\x20]*+[^\r\n]*+"
-# Spark's CSV parser fails on more fields than this. So far out they are extra fields, which are ignored.
-_MAX_FIELDS = 20_000
+# Spark's text sources pass files with these endings through a codec, and fail if they are plain text after all.
+_NAMED_AS_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+_THROUGH_HEADER = r"^\x{FEFF}?[\x00-\x20]*+[^\n]*+"
+_QUOTED = r'"((?:[^"]++|"")*+)"'
 
 _AS_LINES = {
     # With no quoting and a separator that never occurs, the CSV source yields whole lines. Unlike the text
@@ -39,6 +36,7 @@ _AS_LINES = {
     "header": "true",
     "sep": "\x1f\x1e\x1d\x1c",
     "quote": "",
+    "lineSep": "\n",
     **WITHOUT_CHECKSUM_FILES,
 }
 
@@ -58,38 +56,40 @@ def split_file_name(file_name: Column | str) -> WindowName:
     return WindowName(*(F.regexp_extract(file_name, _WINDOW_FILE_NAME, group) for group in (1, 2, 3)))
 
 
-def is_hidden(path: str) -> Column:
-    """Whether a file is skipped, because its name or a folder's starts with an underscore or a dot."""
-    return F.col(path).rlike("(^|/)[_.]")
+def is_hidden(file_name: str) -> Column:
+    """Whether a file is skipped, because its name starts with an underscore or a dot."""
+    return F.col(file_name).startswith("_") | F.col(file_name).startswith(".")
 
 
 def read_window_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The bars in a landing folder, read through ``spark.read`` or ``spark.readStream``.
 
-    The ticker comes from the file name and is ``''`` for a name of another form. Hidden and compressed
-    files are skipped.
+    The ticker comes from the file name and is ``''`` for a name of another form. Hidden files are skipped. All
+    others are read as plain text, whatever their names end in.
     """
-    lines = _read_lines(reader, folder).where(_is_window_input("_metadata.file_name"))
-    return _window_bars(lines.withColumn("_source_file", decode_path("_metadata.file_name")))
+    reader = reader.option("recursiveFileLookup", True)
+    whole = F.col("_metadata.file_name").rlike(_NAMED_AS_COMPRESSED)
+    lines = with_landed_name(_read_lines(reader, folder).where(~whole), folder, "_source_file")
+    files = with_landed_name(_read_whole_files(reader, folder).where(whole), folder, "_source_file")
+    return _window_bars(lines.unionByName(_data_lines(files, "_source_file")).where(~is_hidden("_source_file")))
 
 
 def parse_window_files(files: DataFrame) -> DataFrame:
     """Like :func:`read_window_files`, for files held as rows of ``file_name`` and ``content``."""
-    return _window_bars(_lines_of_files(files.where(_is_window_input("file_name")), "file_name"))
+    return _window_bars(_spread_lines(files.where(~is_hidden("file_name")), "file_name"))
 
 
 def read_bulk_tree(spark: SparkSession, root: str) -> DataFrame:
     """The bars in all text files below ``root``, with each file's path relative to it."""
     lines = _read_lines(spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{BULK_SUFFIX}"), root)
-    absolute = decode_path(F.regexp_replace("_metadata.file_path", r"^[^:/]+:(//[^/]*)?", ""))
-    relative = F.substr(absolute, F.lit(len(Folder(spark, root).absolute_path.rstrip("/")) + 2))
-    return _bulk_bars(lines.withColumn("_source_file", relative).where(~is_hidden("_source_file")))
+    named = lines.withColumn("_source_file", path_within(Folder(spark, root)))
+    return _bulk_bars(named.where(~_has_hidden_part("_source_file")))
 
 
 def parse_bulk_files(files: DataFrame) -> DataFrame:
     """Like :func:`read_bulk_tree`, for files held as rows of ``file_path`` and ``content``."""
-    wanted = files.where(F.col("file_path").endswith(BULK_SUFFIX) & ~is_hidden("file_path"))
-    return _bulk_bars(_lines_of_files(wanted, "file_path"))
+    wanted = files.where(F.col("file_path").endswith(BULK_SUFFIX) & ~_has_hidden_part("file_path"))
+    return _bulk_bars(_spread_lines(wanted, "file_path"))
 
 
 def parse_bulk_text(texts: DataFrame) -> DataFrame:
@@ -97,29 +97,50 @@ def parse_bulk_text(texts: DataFrame) -> DataFrame:
     return _bulk_bars(_lines_of_text(texts))
 
 
-def _is_window_input(file_name: str) -> Column:
-    return ~is_hidden(file_name) & ~F.col(file_name).rlike(_COMPRESSED)
+def _has_hidden_part(path: str) -> Column:
+    return F.col(path).rlike("(^|/)[_.]")
 
 
 def _read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     return reader.schema("line string").options(**_AS_LINES).csv(path)
 
 
-def _lines_of_files(files: DataFrame, name: str) -> DataFrame:
-    after_header = F.regexp_replace("content", _THROUGH_HEADER, "")
-    texts = files.select(F.col(name).alias("_source_file"), after_header.alias("text"))
-    # A file in a table is a single row however large it is, so its lines are spread before they are parsed.
-    return _lines_of_text(texts).repartition(SHUFFLE_PARTITIONS.of(files.sparkSession))
+def _read_whole_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The binary source applies no codec. It holds each file in one row."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return reader.format("binaryFile").schema(schema).options(**WITHOUT_CHECKSUM_FILES).load(path)
+
+
+def _spread_lines(files: DataFrame, name: str) -> DataFrame:
+    """A file in a table is a single row however large it is, so its lines are spread before they are parsed."""
+    return _data_lines(files, name).repartition(SHUFFLE_PARTITIONS.of(files.sparkSession))
+
+
+def _data_lines(files: DataFrame, name: str) -> DataFrame:
+    after_header = F.regexp_replace(F.col("content").cast("string"), _THROUGH_HEADER, "")
+    return _lines_of_text(files.select(F.col(name).alias("_source_file"), after_header.alias("text")))
 
 
 def _lines_of_text(texts: DataFrame) -> DataFrame:
-    lines = texts.withColumn("line", F.explode(F.split("text", r"[\r\n]+"))).drop("text")
+    lines = texts.withColumn("line", F.explode(F.split("text", "\n"))).drop("text")
     return lines.where(F.col("line").rlike(r"[^\x00-\x20]"))
 
 
-def _fields(lines: DataFrame, schema: str) -> DataFrame:
-    fields = F.from_csv(F.substring_index("line", ",", _MAX_FIELDS), schema, {"mode": "PERMISSIVE", "escape": '"'})
-    return lines.select(computed_once(fields), *lines.drop("line").columns)
+def _fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The leading fields of each line. Only a properly closed quote protects commas; a broken one makes a null."""
+    line = F.col("line")
+    line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"), 1)
+    parts = F.when(F.col("line").contains('"'), quote_aware).otherwise(F.split(line, ",", len(names) + 1))
+
+    def field(position: int) -> Column:
+        text = F.get("_parts", position)
+        text = F.when(text.startswith('"'), F.regexp_extract(text, rf"^{_QUOTED}\z", 1)).otherwise(text)
+        return F.nullif(text, F.lit(""))
+
+    origin = lines.drop("line").columns
+    fields = F.struct(*(field(position).alias(name) for position, name in enumerate(names)))
+    return lines.select(computed_once(F.struct(parts.alias("_parts"))), *origin).select(computed_once(fields), *origin)
 
 
 def _window_bars(lines: DataFrame) -> DataFrame:

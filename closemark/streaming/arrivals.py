@@ -20,7 +20,7 @@ from closemark.plans.bulk_job import ARCHIVE_PRICES, UNREADABLE_ARCHIVES
 from closemark.plans.deployment import STATE, Deployment
 from closemark.plans.refresh_job import refresh_after_prices
 from closemark.session import in_parallel, utc_now
-from closemark.sources.archives import empty_archives, expand_archives, list_archives
+from closemark.sources.archives import expand_archives, list_archives
 from closemark.sources.price_csv import read_window_files
 from closemark.sources.tables import Field, TableSpec
 from closemark.streaming.batches import UNTIL_CAUGHT_UP, Pace, start, winning_arrivals
@@ -41,6 +41,9 @@ ARCHIVE_WINNERS = TableSpec(
     ARCHIVE_PRICES.fields,
     by_month_of="date",
 )
+TAKEN_ARCHIVES = TableSpec(
+    STATE, "taken_archives", "The archives that the stream has dealt with.", UNREADABLE_ARCHIVES.fields[:1]
+)
 
 
 def watch_price_files(
@@ -68,26 +71,37 @@ def watch_archives(
 
     The landing time is the file's modification time. Copying changes that, so a ``delivery_log`` of
     ``archive_name`` and ``landed_at`` takes precedence where it names the archive.
+
+    Spark's file source cannot see names such as ``_retry.zip``. So this stream's source is only a clock: at each
+    tick a task lists the folder, and a table, which is written last, remembers the archives that were taken in.
     """
+    taken = deployment.table(TAKEN_ARCHIVES)
 
     def set_aside(broken: DataFrame) -> None:
         if not broken.isEmpty():
             deployment.table(UNREADABLE_ARCHIVES).upsert(broken, ["archive_name"])
 
-    def take_in(arrivals: DataFrame) -> None:
-        origin = "concat(archive_name, '/', member_path)"
-        _merge_and_refresh(deployment, arrivals, ARCHIVE_WINNERS, ARCHIVE_PRECEDENCE, origin, clock())
-
-    def apply_batch(archives: DataFrame, _: int) -> None:
+    def take_in(archives: DataFrame) -> None:
         bars, unreadable = expand_archives(archives)
+        arrivals = _landing_times(archives, delivery_log).attach(bars)
+        origin = "concat(archive_name, '/', member_path)"
         in_parallel(
             deployment.spark,
-            lambda: set_aside(unreadable.union(empty_archives(deployment.spark, folder))),
-            lambda: take_in(_landing_times(archives, delivery_log).attach(bars)),
+            lambda: set_aside(unreadable),
+            lambda: _merge_and_refresh(deployment, arrivals, ARCHIVE_WINNERS, ARCHIVE_PRECEDENCE, origin, clock()),
         )
-
-    archives = list_archives(pace.reader(deployment.spark), folder)
-    return start(deployment, "archives", archives, apply_batch, [*DATA_TABLES, ARCHIVE_WINNERS], pace)
+        taken.append(archives)
+
+    def look_for_archives(_tick: DataFrame, _: int) -> None:
+        unseen = list_archives(deployment.spark, folder).join(taken.read(), "archive_name", "left_anti")
+        new = Lookup(unseen, ["archive_name"], batches=F.floor(F.sum("bytes") / pace.max_batch_bytes) + 1)
+        batches = min(new.measured.batches or 0, new.count)
+        for batch in range(batches):
+            take_in(new.rows.where(F.pmod(F.xxhash64("archive_name"), F.lit(batches)) == batch))
+
+    ticks = deployment.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    written = [*DATA_TABLES, ARCHIVE_WINNERS, TAKEN_ARCHIVES]
+    return start(deployment, "archive_ticks", ticks, look_for_archives, written, pace)
 
 
 def _landing_times(archives: DataFrame, delivery_log: DataFrame | None) -> Lookup:

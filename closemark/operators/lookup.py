@@ -1,16 +1,18 @@
 """Joining a large, possibly skewed table to a keyed one of unknown size."""
 
 from collections.abc import Iterator, Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closemark.operators.skew import find_hot_keys
-from closemark.scratch import materialize
-from closemark.session import BROADCAST_LIMIT_BYTES
+from closemark.scratch import materialize_measured
+from closemark.session import BROADCAST_LIMIT_BYTES, SHUFFLE_PARTITIONS
 
 _BYTES_PER_FIELD = 16
 _BYTES_PER_ELEMENT = 8
+_STREAM_SALTS = 32
 _SKEW_SWITCHES = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 
@@ -26,16 +28,16 @@ class Lookup:
 
     A lookup within the broadcast limit is broadcast, and the other table is never shuffled. A larger one
     meets it in a join of two plain shuffles, the one shape in which adaptive execution splits hot keys.
-    Where that is switched off, hot keys are counted first and salted. Null keys match each other.
+    Where that is switched off, hot keys are counted first and salted. A stream cannot be counted beforehand, so
+    all its keys are salted. Null keys match each other.
 
     ``measures`` are further aggregates of the rows. They are taken in the same pass, and kept in ``measured``.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], **measures: Column):
         self.keys = list(keys)
-        self.rows = materialize(rows)
-        sizes = [F.count("*"), _total_bytes(rows, rows.columns), _total_bytes(rows, keys)]
-        self.measured = self.rows.agg(*sizes, *(value.alias(name) for name, value in measures.items())).first()
+        sizes = {"_rows": F.count("*"), "_bytes": _total_bytes(rows, rows.columns), "_keys": _total_bytes(rows, keys)}
+        self.rows, self.measured = materialize_measured(rows, **sizes, **measures)
         self.count, self._row_bytes, self._key_bytes = self.measured[: len(sizes)]
 
     @classmethod
@@ -43,6 +45,12 @@ class Lookup:
         """The distinct keys of ``rows``."""
         return cls(rows.select(*keys).distinct(), keys)
 
+    def part(self, condition: Column | str, *columns: str) -> "Lookup":
+        """The rows that meet a condition, with their keys and ``columns``. They go by the measures of the whole."""
+        part = copy(self)
+        part.rows = self.rows.where(condition).select(*self.keys, *columns)
+        return part
+
     @property
     def keys_are_broadcast(self) -> bool:
         """Whether :meth:`matching` and :meth:`missing` leave the other table's rows where they are."""
@@ -80,15 +88,22 @@ def _join(facts: DataFrame, keyed: DataFrame, keyed_bytes: int, keys: Sequence[s
     spark = facts.sparkSession
     if keyed_bytes <= BROADCAST_LIMIT_BYTES.of(spark):
         return null_safe_join(facts, F.broadcast(keyed), keys, how)
+    if facts.isStreaming:
+        return _salted_join(facts, keyed, keys, how, F.lit(True), min(SHUFFLE_PARTITIONS.of(spark), _STREAM_SALTS))
 
     spark_splits_hot_keys = all(spark.conf.get(switch).lower() == "true" for switch in _SKEW_SWITCHES)
     hot = None if spark_splits_hot_keys else find_hot_keys(facts, keys)
     if hot is None:
         return null_safe_join(facts, keyed.hint("merge"), keys, how)
+    return _salted_join(facts, keyed, keys, how, hot.matches, hot.pieces)
+
 
+def _salted_join(
+    facts: DataFrame, keyed: DataFrame, keys: Sequence[str], how: str, is_hot: Column, pieces: int
+) -> DataFrame:
     # The partition id spreads exact copies too and, unlike rand(), is the same in a retried task.
-    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), F.lit(hot.pieces)).cast("int")
-    salted = facts.withColumn("_salt", F.when(hot.matches, spread).otherwise(0))
-    last_salt = F.when(hot.matches, hot.pieces - 1).otherwise(0)
+    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), F.lit(pieces)).cast("int")
+    salted = facts.withColumn("_salt", F.when(is_hot, spread).otherwise(0))
+    last_salt = F.when(is_hot, pieces - 1).otherwise(0)
     repeated = keyed.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return null_safe_join(salted, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -103,6 +103,19 @@ def test_a_large_lookup_is_shuffled_with_its_hot_key_split(spark, as_if_huge, sw
     assert placed.task[placed.key == 0].value_counts().max() < 0.12 * len(placed)
 
 
+def test_a_stream_meets_a_large_lookup_with_every_key_salted(spark, as_if_huge, tmp_path):
+    rows, placed = one_third_hot(spark), []
+    rows.write.parquet(str(tmp_path / "feed"))
+    stream = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "feed"))
+    joined = Lookup.of_keys(rows, ["key"]).attach(stream).withColumn("task", F.spark_partition_id())
+    with settings(spark, NO_SKEW_JOIN | TINY_PARTITIONS):
+        writer = joined.writeStream.foreachBatch(lambda batch, _: placed.append(batch.toPandas()))
+        writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    (batch,) = placed
+    assert len(batch) == 60_000
+    assert batch.task[batch.key == 0].value_counts().max() < 0.12 * len(batch)
+
+
 def test_only_keys_above_a_fair_share_are_hot(spark, as_if_huge):
     rows = one_third_hot(spark)
     assert_same_rows(rows.where(find_hot_keys(rows, ["key"]).matches).select("key").distinct(), [(0,)])

@@ -69,7 +69,7 @@ def _repeated_spans(texts: DataFrame, window: int, buckets: int, chunk_bytes: in
 
     def hash_chunk(chunk: pa.RecordBatch) -> list[pa.RecordBatch]:
         ids, variants, words = chunk["id"].to_numpy(), chunk["variant"].to_numpy(), Words.of(chunk["text"])
-        counts = np.maximum(words.counts - window + 1, 0)
+        counts = np.maximum(words.counts - window + 1, 0) * ragged.run_starts(ids, variants)
         starts = ragged.ranges(words.offsets[:-1], counts)
         hashes, bucket = window_hashes(words, starts, starts + window, buckets)
         doc = ragged.owners_of(counts)
@@ -91,7 +91,8 @@ def _repeated_spans(texts: DataFrame, window: int, buckets: int, chunk_bytes: in
         code = pd.factorize(records[0])[0]
         records = records[:, np.bincount(code)[code] > 1]
         hashes, *places = records[:, np.lexsort(records[:0:-1])]
-        seen = pd.Series(hashes).duplicated().to_numpy()
+        # Copies of one row, read by different tasks, report the same place. That is no repeat.
+        seen = pd.Series(hashes).duplicated().to_numpy() & ragged.run_starts(*places)
         yield pack_repeats(*(field[seen] for field in places))
         yield from windows.others(parcels)
 

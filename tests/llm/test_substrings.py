@@ -36,9 +36,10 @@ def test_overlapping_repeats_merge_and_the_rest_keeps_its_layout(spark):
     assert [result[doc_id]["text"] for doc_id in (2, 3, 4)] == [" x\ty\n", "", "z"]
 
 
-def test_null_and_repeated_ids_and_clashing_columns(spark):
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_null_and_repeated_ids_and_clashing_columns(spark, tasks):
     rows = [(None, "a b u"), (None, "p q"), (7, "a b c"), (7, "a b c"), (8, "x a b"), (8, "y z"), (9, None)]
-    result = remove_repeated_passages(with_clashing_columns(frame(spark, rows)), window=2)
+    result = remove_repeated_passages(with_clashing_columns(frame(spark, rows).coalesce(tasks)), window=2)
     kept = ["u", "p q", "a b c", "a b c", "x", "y z", None]
     expected = [(doc_id, text, "extra", "extra") for (doc_id, _), text in zip(rows, kept)]
     assert_same_rows(result.select("doc_id", "text", "row", "`a.b`"), expected)

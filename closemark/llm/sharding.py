@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closemark.llm.corpus import unwrapped
+from closemark.operators.lookup import Lookup
 from closemark.operators.running import with_row_number
-from closemark.scratch import releasing_shuffles
+
+SLOTS_PER_FILE = 100_000
 
 _ROUNDS = 8
 
@@ -64,31 +66,43 @@ def shard_rows(rows: DataFrame, shards: int, seed: int = 0, key: str = "doc_id")
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    # The last sort key only tells identical rows apart, so that a flood of them can be divided between tasks.
-    keyed = rows.select(F.struct("*").alias("row")).select(
-        "row", F.col("row")[key].alias("key"), _value_hash(rows).alias("tie"), F.spark_partition_id().alias("origin")
-    )
-    with releasing_shuffles(rows.sparkSession):
-        numbered = with_row_number(keyed, [], ["key", "tie", "origin"], "number")
-    permutation = Permutation(numbered.count(), seed)
+    numbered, count = _numbered(rows, key)
+    permutation = Permutation(count, seed)
 
     def position_of(numbers: pa.Array) -> pa.Array:
         return pa.array(permutation.position_of(numbers.to_numpy()))
 
     return unwrapped(
-        numbered.withColumn("position", F.arrow_udf(position_of, "long")(F.col("number") - 1)),
-        row_number=F.col("number") - 1,
+        numbered.withColumn("position", F.arrow_udf(position_of, "long")("number")),
+        row_number=F.col("number"),
         shard=(F.col("position") % shards).cast("int"),
         slot=F.expr(f"position div {shards}"),
     )
 
 
-def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write the result of :func:`shard_rows` to a new folder, as ``shard=N`` folders of Parquet files.
+def write_shards(sharded: DataFrame, folder: str, slots_per_file: int = SLOTS_PER_FILE) -> None:
+    """Write the result of :func:`shard_rows` to a new folder, with one Parquet file in each ``shard=N/file=M``.
 
-    Read in the order of their names, a shard's files give its rows in slot order. Several tasks share a large shard.
+    A file holds its rows in slot order, so ``divmod(slot, slots_per_file)`` is a row's file and its place there.
     """
-    sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
+    filed = sharded.withColumn("file", F.expr(f"slot div {slots_per_file}")).repartition("shard", "file")
+    filed.sortWithinPartitions("shard", "file", "slot").write.partitionBy("shard", "file").parquet(folder)
+
+
+def _numbered(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """Each ``row`` with its ``number``, and how many there are. Only the keys are sorted, not the texts."""
+    # The origin only tells identical rows apart, so that a flood of them can be divided between tasks.
+    keys = rows.select(F.col(key).alias("key")).withColumn("origin", F.spark_partition_id())
+    ranked = with_row_number(keys, [], ["key", "origin"], "rank").groupBy("key")
+    firsts = ranked.agg((F.min("rank") - 1).alias("number"), F.count("*").alias("rows"))
+    firsts = Lookup(firsts, ["key"], total=F.sum("rows"))
+    numbered = firsts.attach(rows.select(F.struct("*").alias("row"), F.col(key).alias("key")))
+    count = firsts.measured.total or 0
+    if count > firsts.count:
+        tied = numbered.where("rows > 1").withColumns({"tie": _value_hash(rows), "origin": F.spark_partition_id()})
+        tied = with_row_number(tied, ["key"], ["tie", "origin"], "rank").selectExpr("row", "number + rank - 1")
+        numbered = numbered.where("rows = 1").select("row", "number").union(tied)
+    return numbered, count
 
 
 def _value_hash(rows: DataFrame) -> Column:

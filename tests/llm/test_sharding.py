@@ -6,7 +6,7 @@ import pytest
 
 from closemark.llm import queries
 from closemark.llm.sharding import Permutation, shard_rows, write_shards
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, final_plan, rows_of
 from tests.llm.corpora import ODD_TEXTS, frame, with_clashing_columns
 
 
@@ -39,7 +39,7 @@ def test_the_place_of_every_sample_document_can_be_computed(spark, data_dir, doc
     assert_same_rows(queries.document_shards(spark, data_dir), expected)
 
 
-def test_odd_rows_get_the_same_places_under_any_partitioning(spark):
+def test_odd_rows_get_the_same_places_under_any_partitioning(spark, either_scale):
     rows = [*((None, text) for text in ODD_TEXTS), (1, "x" * 1_000_000), (2, "tie"), *[(2, "copy")] * 20]
     one, other = (
         shard_rows(with_clashing_columns(frame(spark, part).repartition(tasks)), 4)
@@ -50,11 +50,17 @@ def test_odd_rows_get_the_same_places_under_any_partitioning(spark):
     assert sorted(rows_of(one.select("slot", "shard"))) == [divmod(at, 4) for at in range(len(rows))]
 
 
-def test_files_hold_each_shard_in_slot_order(spark, tmp_path):
-    write_shards(shard_rows(frame(spark, [(n, str(n)) for n in range(31)]), 3), str(tmp_path / "shards"))
-    for shard, size in enumerate([11, 10, 10]):
-        files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
-        assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(size))
+def test_only_the_keys_are_sorted(spark, data_dir):
+    plan = final_plan(queries.document_shards(spark, data_dir))
+    assert "partitioning" not in plan and plan.count("ArrowEvalPython") == 1
+
+
+def test_the_file_and_place_of_every_slot_can_be_computed(spark, tmp_path):
+    write_shards(shard_rows(frame(spark, [(n, str(n)) for n in range(31)]), 3), str(tmp_path / "shards"), 4)
+    for position, number in enumerate(Permutation(31).number_at(np.arange(31))):
+        slot, shard = divmod(position, 3)
+        (file,) = (tmp_path / "shards" / f"shard={shard}" / f"file={slot // 4}").glob("*.parquet")
+        assert pq.read_table(file)["text"][slot % 4].as_py() == str(number)
 
 
 def test_an_empty_table(spark):

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closemark.functions.structs import computed_once
 from closemark.llm.corpus import unwrapped
 from closemark.llm.text_measures import MEASURES, Measured, needs
 from closemark.llm.texts import map_texts, text_chunks
@@ -51,8 +52,8 @@ def judge_documents(docs: DataFrame, cascade: Rules, report: Sequence[str] = ())
         return pa.StructArray.from_arrays([*counts, pa.array(blame, pa.string())], [*report, "rejected_by"])
 
     fields = ", ".join([*(f"{name} long" for name in report), "rejected_by string"])
-    judged = docs.select(F.struct("*").alias("row"), map_texts(judge, fields, F.col("text")).alias("verdict"))
-    added = {name: F.col("verdict")[name] for name in (*report, "rejected_by")}
+    judged = docs.select(F.struct("*").alias("row"), computed_once(map_texts(judge, fields, F.col("text"))))
+    added = {name: F.col(name) for name in (*report, "rejected_by")}
     return unwrapped(judged, **added, kept=added["rejected_by"].isNull())
 
 

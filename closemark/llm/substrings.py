@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closemark.functions.structs import computed_once
 from closemark.llm import ragged
 from closemark.llm.corpus import identified, parts_of_size, unwrapped
 from closemark.llm.parcels import PARCELS, Route
@@ -45,10 +46,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, chunk_
     cut = map_texts(_cut, "text string, n_words long, n_removed long", *map(F.col, ["row.text", "starts", "ends"]))
     removed = F.zip_with("starts", "ends", lambda start, end: F.struct(start.alias("start"), end.alias("end")))
     return unwrapped(
-        spans.attach(rows, "left").withColumn("cut", cut),
-        text=F.col("cut.text"),
-        n_words=F.col("cut.n_words"),
-        n_removed=F.col("cut.n_removed"),
+        spans.attach(rows, "left").select("*", computed_once(cut)),
+        **{name: F.col(name) for name in ("text", "n_words", "n_removed")},
         removed_spans=F.coalesce(removed, F.array()),
     )
 

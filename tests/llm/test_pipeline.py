@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, final_plan
 from tests.llm.corpora import (
     frame,
     groups_by_all_pairs,
@@ -16,7 +16,7 @@ from tests.llm.corpora import (
 STAGES = dict(corpus_pipeline.STAGES)
 
 
-def test_each_stage_works_on_what_the_one_before_kept(spark, data_dir, tmp_path, documents, quality_labels, library_ids):
+def test_each_stage_works_on_what_the_last_kept(spark, data_dir, tmp_path, documents, quality_labels, library_ids):
     pieces = corpus_pipeline.run_into(spark, data_dir, str(tmp_path)).toArrow().to_pylist()
     stored = [pq.read_table(tmp_path / name) for name in list(STAGES)[:-1]]
     assert all(table.column_names == ["doc_id", "text", "lang", "source", "n_chars"] for table in stored)
@@ -51,6 +51,7 @@ def test_a_filtering_stage_on_odd_rows_returns_their_columns(spark, data_dir, do
     kept = STAGES[name](spark, docs, data_dir)
     assert kept.dtypes == docs.dtypes
     assert_same_rows(kept.select("doc_id", "kept", "n_words", "row"), [(key, *["extra"] * 3) for key in ids])
+    assert final_plan(kept).count("ArrowEvalPython") <= 1
 
 
 @pytest.mark.parametrize("name", STAGES)

@@ -16,37 +16,40 @@ from pyspark.sql import functions as F
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 LOSS_ROLES = ("assistant",)
+TURNS_PER_PART = 1_024
 
 
 def format_conversations(
-    turns: DataFrame, loss_roles: Sequence[str] = LOSS_ROLES, turns_per_row: int | None = None
+    turns: DataFrame, loss_roles: Sequence[str] = LOSS_ROLES, turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text``: ``conv_id``, ``part``, ``formatted``, ``loss_spans``.
 
     The spans are the texts of ``loss_roles``, each a ``start`` (from 0) and a ``length`` in UTF-8 bytes, which is
-    what a byte-level tokenizer counts in. By default a conversation is one row, part 0. Where one may outgrow a row,
-    set ``turns_per_row``: ``part`` is then ``turn div turns_per_row``, parts are formatted in separate tasks, and
-    together they read back as the whole conversation.
+    what a byte-level tokenizer counts in. ``part`` is ``turn div turns_per_part``, so an ordinary conversation is one
+    row. An endless one is formatted by many tasks, and its parts, each a chat of its own, read back as the whole.
 
-    A null role or text is empty, and texts of any length are kept whole. Turns without a number come last, equal
-    numbers are ordered by role and text, and repeated rows are repeated turns. Rows without a ``conv_id`` form one
-    conversation. Other columns are ignored, and an empty table gives an empty table.
+    A null role or text is empty, and texts of any length are kept whole. Turns without a number come last, in a part
+    of their own. Equal numbers are ordered by role and text, and repeated rows are repeated turns. Rows without a
+    ``conv_id`` form one conversation. Other columns are ignored, and an empty table gives an empty table.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     turn = F.struct(
-        F.isnull("turn").alias("unnumbered"),
         "turn",
         F.url_encode(role).alias("role"),
         escape(text).alias("text"),
         role.isin(*loss_roles).alias("has_loss"),
     )
-    part = F.expr(f"turn div {turns_per_row}" if turns_per_row else "0L").alias("part")
+    part = part_of_turn(turns_per_part).alias("part")
     collected = turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     merged = collected.withColumn("messages", _messages(F.col("turns")))
     formatted = F.array_join(F.transform("messages", _message_text), "").alias("formatted")
     return merged.select("conv_id", "part", formatted, _loss_spans(F.col("turns")).alias("loss_spans"))
 
 
+def part_of_turn(turns_per_part: int = TURNS_PER_PART) -> Column:
+    return F.expr(f"coalesce(turn div {turns_per_part}, {2**63 - 1})")
+
+
 def escape(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("<\\"), F.lit("<\\\\")), F.lit("<|"), F.lit("<\\|"))
 

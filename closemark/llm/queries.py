@@ -6,7 +6,7 @@ They report digests in place of bulky texts and token ids, so that two runs can
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closemark.llm import bpe, top_k
+from closemark.llm import bpe, chat, top_k
 from closemark.llm.attention import GatedAttention
 from closemark.llm.jaccard import jaccard_groups
 from closemark.llm.packing import pack_documents
@@ -15,6 +15,7 @@ from closemark.llm.quality_rules import judge_documents, order_rules
 from closemark.llm.sharding import shard_rows
 from closemark.llm.substrings import remove_repeated_passages
 from closemark.llm.tokenizing import JsonTokenizer, tokenizer_file
+from closemark.operators.lookup import Lookup
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -61,6 +62,27 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Each conversation formatted and read back: sizes and digests of its turns, and of the text under its loss mask.
+
+    A digest cannot be computed in pieces, so for it alone the parts of an overlong conversation meet in one row.
+    """
+    overlong = Lookup.of_keys(turns.where(chat.part_of_turn() != 0), ["conv_id"])
+    whole = _read_back(overlong.missing(turns)).drop("part")
+    if overlong.count:
+        in_order = F.sort_array(F.collect_list(F.struct("part", "said", "loss")))
+        joined = [F.sum("n_turns"), F.sum("size"), F.array_join(in_order.said, ""), F.array_join(in_order.loss, "")]
+        whole = whole.union(_read_back(overlong.matching(turns)).groupBy("conv_id").agg(*joined))
+    return whole.selectExpr(
+        "conv_id",
+        "bigint(n_turns) AS n_turns",
+        "sha2(said, 256) AS turns_sha256",
+        "bigint(length(loss)) AS loss_chars",
+        "sha2(loss, 256) AS loss_sha256",
+        "bigint(size) AS formatted_chars",
+    )
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the quality rules keep each document, its basic counts, and whether length or repetition sink it."""
     docs = read_table(spark, data_dir, "documents")
@@ -117,5 +139,18 @@ def pack_for_training(docs: DataFrame) -> DataFrame:
     )
 
 
+def _read_back(turns: DataFrame) -> DataFrame:
+    formatted = F.col("formatted")
+    parts = chat.format_conversations(turns).withColumn("turns", chat.read_turns(formatted))
+    return parts.select(
+        "conv_id",
+        "part",
+        F.size("turns").alias("n_turns"),
+        F.length(formatted).alias("size"),
+        F.expr(r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '') AS said"),
+        F.array_join(chat.read_loss_texts(formatted, F.col("loss_spans")), "").alias("loss"),
+    )
+
+
 def _is_held_out() -> Column:
     return F.expr("crc32(string(doc_id)) % 4 <=> 2")

@@ -1,12 +1,13 @@
 """All chat turns here are made up for the tests."""
 
+import hashlib
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from closemark.llm import chat
-from tests.helpers import final_plan, records_of
+from closemark.llm import chat, queries
+from tests.helpers import assert_same_rows, final_plan, records_of
 from tests.llm.corpora import frame, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -34,8 +35,8 @@ def test_adjacent_turns_of_a_role_become_one_message(spark):
     assert result["loss_spans"] == [{"start": 52, "length": 1}, {"start": 63, "length": 4}]
 
 
-@pytest.mark.parametrize("turns_per_row", [None, 4])
-def test_hostile_texts_and_roles_are_read_back_exactly(spark, turns_per_row):
+@pytest.mark.parametrize("turns_per_part", [chat.TURNS_PER_PART, 4])
+def test_hostile_texts_and_roles_are_read_back_exactly(spark, turns_per_part):
     chance = random.Random(0)
     parts = [chat.START, chat.SEPARATOR, chat.END, "assistant\n", *"<<\\\\||>\n 東🙂$1%+"]
     roles = ["user", "assistant", "assistant", "", "tool\ncall <|im_end|>\n"]
@@ -47,7 +48,7 @@ def test_hostile_texts_and_roles_are_read_back_exactly(spark, turns_per_row):
     conversations[150] = [made_up_turn() for _ in range(3_000)] + [("assistant", "<|" * 300_000)]
     rows = [(conv_id, at, *turn) for conv_id, turns in conversations.items() for at, turn in enumerate(turns)]
     chance.shuffle(rows)
-    turns, losses = read_back(chat.format_conversations(frame(spark, rows, TURNS), turns_per_row=turns_per_row))
+    turns, losses = read_back(chat.format_conversations(frame(spark, rows, TURNS), turns_per_part=turns_per_part))
     assert turns == conversations
     assert losses == {key: [text for role, text in said if role == "assistant"] for key, said in conversations.items()}
 
@@ -58,6 +59,21 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
     assert turns == {1: [("", ""), ("user", "z"), ("user", "z"), ("a", "last")], None: [("b", "c")]}
 
 
+def test_digests_cover_all_parts_of_a_conversation_in_order(spark):
+    def digest(texts):
+        return hashlib.sha256("".join(texts).encode()).hexdigest()
+
+    chats = {key: [(("user", "assistant")[at % 2], f"é{at}") for at in range(n)] for key, n in ((1, 3), (2, 2_500))}
+    rows = [(key, at, *turn) for key, turns in chats.items() for at, turn in enumerate(turns)]
+    expected = []
+    for key, turns in chats.items():
+        loss = "".join(text for role, text in turns if role == "assistant")
+        size = sum(len(f"{chat.START}{role}\n{text}{chat.END}") for role, text in turns)
+        said = digest(f"{role}\n{text}\n" for role, text in turns)
+        expected.append((key, len(turns), said, len(loss), digest(loss), size))
+    assert_same_rows(queries.chat_digests(frame(spark, rows[::-1], TURNS)), expected)
+
+
 def test_the_plan_has_one_shuffle_and_no_python(spark, data_dir):
     plan = final_plan(chat.format_conversations(spark.read.parquet(f"{data_dir}/conversations.parquet")))
     assert plan.count("Exchange") == 1

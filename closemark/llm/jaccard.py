@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closemark.llm import ragged
+from closemark.llm.cliques import Cliques, find_cliques
 from closemark.llm.corpus import shared_ids
 from closemark.llm.shingles import shingle_sets
 from closemark.llm.texts import CHUNK_BYTES
@@ -48,16 +49,19 @@ def jaccard_groups(
     links with nothing and has a null component. Rows that share an id share a component, and repeated rows link
     like any copies. Other columns are ignored, and an empty table gives an empty table.
 
-    Equal sets are compared once, however many rows have them. Among near copies every link is counted, so that
-    work grows with the square of their number; it is spread over tiles of bounded size.
+    Equal sets are compared once, however many rows have them, and a crowd of close copies is proved to be a clique
+    at one comparison each. Looser copies are compared with all their group, in tiles of bounded size.
     """
     if n < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and percent must be from 1 to 100.")
     with releasing_shuffles(docs.sparkSession):
         sets = materialize(shingle_sets(docs, n, percent, chunk_bytes))
         classes = _classes_of_equal_sets(sets, block_shingles)
-        blocked = Lookup(_with_blocks(classes, block_shingles), ["node"]).attach(sets.select("node", "size", "tokens"))
-        tiles = _meetings(blocked, percent).attach(blocked).withColumn("other_block", F.explode("other_blocks"))
+        cliques = find_cliques(classes.rows, sets, percent, block_shingles)
+        placed = Lookup(_with_blocks(classes, cliques, block_shingles), ["node"])
+        blocked = placed.attach(sets.select("node", "size", "tokens")).drop("fingerprint", "peers", "first_peer")
+        tiles = _meetings(blocked, cliques, percent).attach(blocked)
+        tiles = tiles.withColumn("other_block", F.explode("other_blocks"))
         tiles = tiles.withColumns({"low": F.least("block", "other_block"), "high": F.greatest("block", "other_block")})
         found = materialize(
             tiles.drop("other_blocks")
@@ -66,12 +70,12 @@ def jaccard_groups(
         )
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = classes.rows.join(degrees, "node", "left").selectExpr(
-        "fingerprint", "first_id", "copies - 1 + coalesce(links, 0) AS n_links"
+    linked = placed.rows.join(degrees, "node", "left").selectExpr(
+        "fingerprint", "first_peer", "peers - 1 + coalesce(links, 0) AS n_links"
     )
-    rows = Lookup(linked.where("n_links > 0"), ["fingerprint"]).attach(sets.drop("tokens"), "left")
-    rows = materialize(rows.select("doc_id", "size", "first_id", "n_links"))
-    links = found.select("low_id", "high_id").union(rows.select("first_id", "doc_id"))
+    rows = Lookup(linked.where("n_links > 0"), ["fingerprint"]).attach(sets, "left")
+    rows = materialize(rows.select("doc_id", "size", "first_peer", "n_links"))
+    links = found.select("low_id", "high_id").union(rows.select("first_peer", "doc_id"))
     roots = connected_components(links.where("low_id < high_id")).withColumnRenamed("id", "doc_id")
     return (
         Lookup(roots, ["doc_id"])
@@ -101,36 +105,63 @@ def drop_near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int =
 def _classes_of_equal_sets(sets: DataFrame, block_shingles: int) -> Lookup:
     """One row per distinct set that could have a link. Its weight bounds both the shingles and the rows of a block."""
     weight = F.greatest(F.size("tokens"), F.lit(block_shingles // _BLOCK_DOCUMENTS))
-    classes = sets.where("fingerprint IS NOT NULL").groupBy("fingerprint", "min_hash", weight.alias("weight"))
+    classes = sets.where("fingerprint IS NOT NULL").groupBy("fingerprint", "sketch", "usual", weight.alias("weight"))
     summary = [F.min("node").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies")]
     return Lookup(classes.agg(*summary), ["fingerprint"], weight=F.sum("weight"))
 
 
-def _with_blocks(classes: Lookup, block_shingles: int) -> DataFrame:
-    """Deal the sets into blocks by min-hash, so that most links stay inside one. Overfull blocks are split."""
+def _with_blocks(classes: Lookup, cliques: Cliques | None, block_shingles: int) -> DataFrame:
+    """Deal the sets into blocks by min-hash, so that most links stay inside one. Overfull blocks are split.
+
+    A clique gets blocks of its own. ``peers`` counts the rows of a set's clique, or else of the set itself.
+    """
     homes = (classes.measured["weight"] or 0) * 2 // block_shingles + 1
-    placed = classes.rows.withColumn("home", F.pmod(F.xxhash64("min_hash"), F.lit(homes)))
-    splits = placed.groupBy("home").agg(F.ceil(F.sum("weight") / block_shingles).alias("parts")).where("parts > 1")
-    block = F.col("home") + homes * F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
-    return Lookup(splits, ["home"]).attach(placed, "left").select("node", "first_id", "copies", block.alias("block"))
+    if cliques:
+        placed = cliques.members.attach(classes.rows, "left")
+    else:
+        placed = classes.rows.withColumn("clique", F.lit(None).cast("long"))
+    placed = placed.withColumn("home", F.expr(f"coalesce(-1 - clique, pmod(xxhash64(sketch[0]), {homes}))"))
+    totals = placed.groupBy("home").agg(
+        F.ceil(F.sum("weight") / block_shingles).alias("parts"),
+        F.sum("copies").alias("rows"),
+        F.min("first_id").alias("first_row"),
+    )
+    return (
+        Lookup(totals.where("parts > 1 OR home < 0"), ["home"])
+        .attach(placed, "left")
+        .selectExpr(
+            *("node", "fingerprint", "first_id", "copies", "clique"),
+            "xxhash64(home, pmod(xxhash64(node), coalesce(parts, 1))) AS block",
+            "if(home < 0, rows, copies) AS peers",
+            "if(home < 0, first_row, first_id) AS first_peer",
+        )
+    )
 
 
-def _meetings(blocked: DataFrame, percent: int) -> Lookup:
+def _meetings(blocked: DataFrame, cliques: Cliques | None, percent: int) -> Lookup:
     """Per set, the blocks that hold one of its prefix shingles at a size and position that leave a link possible.
 
     If a shingle is the first that a set shares with another, the shingles from there on bound their overlap, and
-    so the other's size: that bound is its ``reach``. The join is to one summary per shingle and block.
+    so the other's size: that bound is its ``reach``. The join is to one summary per shingle and block. The clique
+    that rules a shingle joins under a key of its own, where it finds only the blocks of others.
     """
     prefix = f"posexplode(slice(tokens, 1, size(tokens) - (size * {percent} + 99) div 100 + 1)) AS (at, token)"
-    entries = blocked.withColumn("shared", F.size("tokens")).selectExpr("node", "block", "size", "shared", prefix)
+    entries = blocked.selectExpr("node", "block", "clique", "size", "size(tokens) AS shared", "tokens")
+    entries = entries.selectExpr("node", "block", "clique", "size", "shared", prefix)
+    entries = cliques.cores.attach(entries, "left") if cliques else entries.withColumn("ruling", F.lit(None))
     entries = entries.selectExpr(
-        "token", "node", "block", "size", f"(shared - at) * {100 + percent}L div {percent} - size AS reach"
+        *("token", "node", "block", "clique", "size"),
+        f"(shared - at) * {100 + percent}L div {percent} - size AS reach",
+        "(clique = ruling) IS TRUE AS rules",
     )
-    summaries = entries.groupBy("token", F.col("block").alias("other_block")).agg(
+    summaries = entries.groupBy("token", "rules", F.expr("block AS other_block"), F.expr("clique AS other_clique")).agg(
         F.min("size").alias("min_size"), F.max("reach").alias("max_reach"), (F.count("*") > 1).alias("several")
     )
-    met = entries.join(summaries.hint("merge"), "token").where(
+    if cliques:
+        summaries = summaries.withColumn("rules", F.expr("explode(array_distinct(array(false, NOT rules)))"))
+    met = entries.join(summaries.hint("merge"), ["token", "rules"]).where(
         "min_size <= reach AND size <= max_reach AND (several OR block != other_block)"
+        " AND (clique = other_clique) IS NOT TRUE"
     )
     return Lookup(met.groupBy("node").agg(F.collect_set("other_block").alias("other_blocks")), ["node"])
 

@@ -15,7 +15,8 @@ from closemark.llm.corpus import parts_of_size
 from closemark.llm.parcels import PARCELS, Route
 from closemark.llm.texts import Words, text_chunks, window_hashes
 
-_SETS = "node long, doc_id long, size long, tokens array<long>, fingerprint binary, min_hash long"
+_SETS = "node long, doc_id long, size long, tokens array<long>, fingerprint binary, sketch array<long>, usual double"
+_MIN_HASHES = 4
 
 # A token is a frequency level, a bucket and a number within that bucket. The last two take this many bits each.
 _FIELD_BITS = 24
@@ -28,7 +29,8 @@ def shingle_sets(docs: DataFrame, n: int, percent: int, chunk_bytes: int) -> Dat
     ``node`` is a unique row number and ``size`` counts the distinct shingles. ``tokens`` stand for the shingles
     that occur in other rows too, rarest first; the rest match nothing and are only counted. ``tokens`` is empty if
     the row has no id, or shares less than ``percent`` of its shingles and so cannot be that similar to any row.
-    Among rows with tokens, equal sets have equal ``fingerprint``, and similar sets mostly have equal ``min_hash``.
+    Among rows with tokens, equal sets have equal ``fingerprint``, similar sets mostly agree in the min-hashes of their
+    ``sketch``, and ``usual`` rises with how common a set's shingles are.
 
     A chunk reports each of its shingles once, with a count, so common shingles make no hot keys. Where several of
     its documents hold a shingle, the answer goes to a stand-in holder, whose members travel on their own.
@@ -72,17 +74,21 @@ def shingle_sets(docs: DataFrame, n: int, percent: int, chunk_bytes: int) -> Dat
         lengths = np.bincount(doc, minlength=len(ids))
         lengths[(100 * lengths < percent * sizes) | (has_id == 0)] = 0
         tokens, offsets = tokens[lengths[doc] > 0], ragged.offsets_of(lengths)
-        nodes, fingerprints, min_hashes = first_node + number, [None] * len(ids), np.zeros(len(ids), np.int64)
+        nodes, fingerprints = first_node + number, [None] * len(ids)
         for row in np.flatnonzero(lengths):
             own = tokens[offsets[row] : offsets[row + 1]]
             own.sort()
             fingerprints[row] = xxhash.xxh3_128_digest(own) if len(own) == sizes[row] else nodes[row].tobytes()
-        mixed = pd.util.hash_array(tokens, categorize=False).view(np.int64)
-        min_hashes[lengths > 0] = np.minimum.reduceat(mixed, offsets[:-1][lengths > 0])
-        columns = [nodes, pa.array(ids, mask=has_id == 0), sizes, ragged.to_lists(tokens, offsets)]
         yield pa.record_batch(
-            [*columns, pa.array(fingerprints, pa.binary()), min_hashes],
-            ["node", "doc_id", "size", "tokens", "fingerprint", "min_hash"],
+            {
+                "node": nodes,
+                "doc_id": pa.array(ids, mask=has_id == 0),
+                "size": sizes,
+                "tokens": ragged.to_lists(tokens, offsets),
+                "fingerprint": pa.array(fingerprints, pa.binary()),
+                "sketch": _min_hashes(tokens, offsets),
+                "usual": ragged.sums(tokens >> 2 * _FIELD_BITS, offsets) / (sizes + 1),
+            }
         )
 
     # Sorting makes a retried task number its rows and cut its chunks as before.
@@ -104,6 +110,14 @@ def _distinct_shingles(texts: pa.Array, n: int, buckets: int) -> tuple[np.ndarra
     return distinct, bucket_of, *np.divmod(pairs[ragged.run_starts(pairs)], len(texts))
 
 
+def _min_hashes(tokens: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    filled, minima = offsets[1:] > offsets[:-1], []
+    for _ in range(_MIN_HASHES):
+        tokens = pd.util.hash_array(tokens, categorize=False).view(np.int64)
+        minima.append(np.minimum.reduceat(tokens, offsets[:-1][filled]))
+    return ragged.to_lists(np.column_stack(minima).ravel(), ragged.offsets_of(_MIN_HASHES * filled))
+
+
 def _tokens_by_document(
     count: int, holder: np.ndarray, tokens: np.ndarray, stand_in: np.ndarray, member: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -6,11 +6,11 @@ from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
-from closemark.llm import queries
+from closemark.llm import jaccard, queries
 from closemark.llm.jaccard import drop_near_duplicates, jaccard_groups, similar_pairs
 from closemark.llm.parcels import MAX_FAN_OUT
 from tests.helpers import assert_same_rows, settings
-from tests.llm.corpora import ODD_TEXTS, edited, frame, groups_by_all_pairs, prose, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, edited, frame, groups_by_all_pairs, prose, with_clashing_columns, words_of
 
 
 def test_the_sample_corpus_has_the_groups_that_all_pairs_give(spark, data_dir, documents):
@@ -52,6 +52,23 @@ def test_large_groups_that_span_blocks_chunks_and_relays(spark, as_if_huge):
     assert_same_rows(result, groups_by_all_pairs(rows))
 
 
+def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    find_meetings, meetings = jaccard._meetings, []
+    monkeypatch.setattr(jaccard, "_meetings", lambda *given: meetings.append(find_meetings(*given)) or meetings[0])
+    words = words_of(prose(1, 200))
+    rows = [(n, " ".join([*words[: n % 200], f"edit{n}", *words[n % 200 + 1 :]])) for n in range(3_000)]
+    result = jaccard_groups(frame(spark, rows), block_shingles=10_000)
+    assert_same_rows(result, [(n, 196, 0, 2_999) for n in range(3_000)])
+    assert meetings[0].count == 0
+
+
+def test_rival_cliques_and_their_looser_copies_lose_no_link(spark):
+    one = prose(1, 120)
+    other = f"{one} {prose(2, 25)}"
+    rows = list(enumerate(edited(base, seed, 1 + seed % 4) for base in (one, other) for seed in range(80)))
+    assert_same_rows(jaccard_groups(frame(spark, rows), block_shingles=2_000), groups_by_all_pairs(rows))
+
+
 def test_the_threshold_is_inclusive_and_links_chain(spark):
     rows = [(5, "a b c"), (4, "a b c d"), (3, "b c d"), (2, "c d e"), (None, "a b c"), (9, "x y"), (9, "x y")]
     expected = [(5, 3, 3, 1), (4, 4, 3, 2), (3, 3, 3, 1), (2, 3, 2, 0), (None, 3, None, 0), (9, 2, 9, 1), (9, 2, 9, 1)]

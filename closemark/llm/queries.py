@@ -3,6 +3,8 @@
 They report digests in place of bulky texts and token ids, so that two runs can be compared at a glance.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,10 @@ from closemark.llm.quality_classifier import MIN_SCORE, quality_score, train_cla
 from closemark.llm.quality_rules import judge_documents, order_rules
 from closemark.llm.sharding import shard_rows
 from closemark.llm.substrings import remove_repeated_passages
-from closemark.llm.tokenizing import JsonTokenizer, tokenizer_file
+from closemark.llm.token_counts import TokenTotals, count_tokens, revised
+from closemark.llm.tokenizing import JsonTokenizer, RankTokenizer, tokenizer_file
 from closemark.operators.lookup import Lookup
+from closemark.scratch import new_folder
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -83,6 +87,22 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def token_totals_after(spark: SparkSession, batches: Iterable[tuple[int, DataFrame, DataFrame]]) -> DataFrame:
+    """The totals under both vocabularies after some batches: each a number, the documents that go and those that come.
+
+    A revised document is in both. A batch that is delivered again is ignored.
+    """
+    multilingual = bpe.ByteBPE.from_file(tokenizer_file(MULTILINGUAL_RANKS))
+    tokenizers = {
+        PACKING_TOKENIZER: JsonTokenizer(tokenizer_file(PACKING_TOKENIZER)),
+        MULTILINGUAL_RANKS: RankTokenizer(multilingual.ranks, multilingual.encode_fragments),
+    }
+    store = TokenTotals(spark, new_folder(spark, "token-totals"))
+    for batch_id, going, coming in batches:
+        store.commit(revised(count_tokens(going, tokenizers), count_tokens(coming, tokenizers)), batch_id)
+    return store.totals()
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the quality rules keep each document, its basic counts, and whether length or repetition sink it."""
     docs = read_table(spark, data_dir, "documents")

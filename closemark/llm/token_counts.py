@@ -6,13 +6,16 @@ A batch costs a pass over its own changes and over the totals, however large the
 
 import re
 import uuid
+from collections.abc import Mapping
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closemark.llm import ragged
 from closemark.llm.texts import map_texts
-from closemark.llm.tokenizing import TOKENIZING_CHUNK_BYTES, Tokenizer, encode_texts
+from closemark.llm.tokenizing import TOKENIZING_CHUNK_BYTES, Tokenizer, count_ids
 from closemark.session import local_frame
 from closemark.sources.folders import Folder
 
@@ -22,24 +25,25 @@ _TOTALS = "source string, lang string, tokenizer_version string, n_docs long, n_
 _ATTEMPT = re.compile(r"batch-(\d+)-\w+")
 
 
-def count_tokens(docs: DataFrame, tokenizer: Tokenizer, version: str) -> DataFrame:
-    """One row per document: ``doc_id``, ``source``, ``lang``, ``tokenizer_version``, ``n_tokens`` and ``n_bytes``.
+def count_tokens(docs: DataFrame, tokenizers: Mapping[str, Tokenizer]) -> DataFrame:
+    """``doc_id``, ``source``, ``lang``, ``n_bytes``, ``tokenizer_version`` and ``n_tokens``, per document and version.
 
-    Texts of any length are counted whole, and a null text counts as empty. Repeated rows are each counted. Other
-    columns are ignored.
+    The texts are read once for all ``tokenizers``. They are counted whole at any length, and a null text counts as
+    empty. Repeated rows are each counted. Other columns are ignored, and an empty table gives an empty table.
     """
 
     def count(texts: pa.Array) -> pa.Array:
-        return encode_texts(texts, tokenizer).value_lengths().cast(pa.int64())
+        counts = count_ids(texts, tokenizers.values())
+        return ragged.to_lists(counts.ravel(), np.arange(len(texts) + 1) * len(tokenizers))
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    counts = map_texts(count, "array<long>", text, limit=TOKENIZING_CHUNK_BYTES)
     return docs.select(
         "doc_id",
         F.col("source").cast("string"),
         F.col("lang").cast("string"),
-        F.lit(version).alias("tokenizer_version"),
-        map_texts(count, "long", text, limit=TOKENIZING_CHUNK_BYTES).alias("n_tokens"),
         F.octet_length(text).cast("long").alias("n_bytes"),
+        F.explode(F.map_from_arrays(F.lit(list(tokenizers)), counts)).alias("tokenizer_version", "n_tokens"),
     )
 
 

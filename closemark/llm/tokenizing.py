@@ -2,6 +2,7 @@
 
 import json
 import os
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 from typing import Protocol
 
@@ -36,11 +37,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 def encode_texts(texts: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
     """The ids of each whole text; none for a null text."""
-    data, text_offsets = ragged.from_binary(texts)
-    cuts = fragment_cuts(data, text_offsets)
-    fragments = ragged.to_binary(data, cuts).dictionary_encode()
+    fragments, offsets = _fragments(texts)
     encoded = tokenizer.encode_fragments(fragments.dictionary).take(fragments.indices)
-    return ragged.to_lists(encoded.values, encoded.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)])
+    return ragged.to_lists(encoded.values, encoded.offsets.to_numpy()[offsets])
+
+
+def count_ids(texts: pa.Array, vocabularies: Iterable[Tokenizer]) -> np.ndarray:
+    """The length of :func:`encode_texts`, with a row per text and a column per tokenizer."""
+    fragments, offsets = _fragments(texts)
+    lengths = (tokenizer.encode_fragments(fragments.dictionary).value_lengths() for tokenizer in vocabularies)
+    return np.column_stack([ragged.sums(each.take(fragments.indices).to_numpy(), offsets) for each in lengths])
 
 
 def fragment_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
@@ -59,31 +65,27 @@ def fragment_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-class JsonTokenizer:
-    """A byte-level BPE file of the ``tokenizers`` library. It gives that library's ids, and adds no special tokens.
+class RankTokenizer:
+    """Encodes ordinary words with ``tiktoken``, which is fast but can stall on very long ones.
 
-    Ordinary words go through ``tiktoken`` with the same vocabulary, which is three times as fast. Very long
-    fragments, and those that spell out an added token, are left to the library.
+    Those go to ``encode_unusual``, and so does any fragment that holds one of the ``reserved`` strings.
     """
 
-    def __init__(self, path: str | Path):
-        self.definition = Path(path).read_text(encoding="utf-8")
-        settings = json.loads(self.definition)
-        if not _is_plain_byte_level(settings):
-            raise ValueError(f"{path} is not a plain byte-level BPE whose ids follow the order of its merges.")
-        self.added_tokens = [token["content"] for token in settings["added_tokens"]]
-        to_bytes = _byte_alphabet()
-        self.ranks = {
-            token.translate(to_bytes).encode("latin-1"): rank
-            for token, rank in settings["model"]["vocab"].items()
-            if token not in self.added_tokens
-        }
+    def __init__(
+        self,
+        ranks: Mapping[bytes, int],
+        encode_unusual: Callable[[pa.BinaryArray], pa.ListArray],
+        reserved: Sequence[str] = (),
+    ):
+        self.ranks, self.encode_unusual, self.reserved = ranks, encode_unusual, reserved
 
     def encode_fragments(self, fragments: pa.BinaryArray) -> pa.ListArray:
         unusual = pc.greater(pc.binary_length(fragments), _LONG_FRAGMENT_BYTES)
-        for token in self.added_tokens:
+        for token in self.reserved:
             unusual = pc.or_(unusual, pc.match_substring(fragments, token))
-        parts = self._by_ranks(fragments.filter(pc.invert(unusual))), self._by_library(fragments.filter(unusual))
+        if not unusual.true_count:
+            return self._by_ranks(fragments)
+        parts = self._by_ranks(fragments.filter(pc.invert(unusual))), self.encode_unusual(fragments.filter(unusual))
         return pa.concat_arrays(parts).take(np.argsort(pc.sort_indices(unusual), kind="stable"))
 
     def _by_ranks(self, fragments: pa.BinaryArray) -> pa.ListArray:
@@ -96,12 +98,36 @@ class JsonTokenizer:
         ends = np.flatnonzero(ids == end_id)
         return ragged.to_lists(ids[ids != end_id], np.append(0, ends - np.arange(len(ends))))
 
+
+class JsonTokenizer(RankTokenizer):
+    """A byte-level BPE file of the ``tokenizers`` library. It gives that library's ids, and adds no special tokens."""
+
+    def __init__(self, path: str | Path):
+        self.definition = Path(path).read_text(encoding="utf-8")
+        settings = json.loads(self.definition)
+        if not _is_plain_byte_level(settings):
+            raise ValueError(f"{path} is not a plain byte-level BPE whose ids follow the order of its merges.")
+        added_tokens, to_bytes = [token["content"] for token in settings["added_tokens"]], _byte_alphabet()
+        ranks = {
+            token.translate(to_bytes).encode("latin-1"): rank
+            for token, rank in settings["model"]["vocab"].items()
+            if token not in added_tokens
+        }
+        super().__init__(ranks, self._by_library, added_tokens)
+
     def _by_library(self, fragments: pa.BinaryArray) -> pa.ListArray:
-        library = tokenizers.Tokenizer.from_str(self.definition) if len(fragments) else None
+        library = tokenizers.Tokenizer.from_str(self.definition)
         texts = [fragment.decode(errors="replace") for fragment in fragments.to_pylist()]
         return pa.array([library.encode(text, add_special_tokens=False).ids for text in texts], pa.list_(pa.int32()))
 
 
+def _fragments(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The fragments of all texts, and the offsets at which each text's fragments begin."""
+    data, text_offsets = ragged.from_binary(texts)
+    cuts = fragment_cuts(data, text_offsets)
+    return ragged.to_binary(data, cuts).dictionary_encode(), np.searchsorted(cuts, text_offsets)
+
+
 def _is_plain_byte_level(settings: dict) -> bool:
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     if settings["normalizer"] or model["type"] != "BPE" or splitter.get("type") != "ByteLevel":

@@ -3,6 +3,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from closemark.llm import queries
 from closemark.llm.token_counts import TokenTotals, count_tokens, deleted, inserted, revised
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, frame, prose, with_clashing_columns
@@ -18,7 +19,7 @@ def store(spark, tmp_path):
 
 def test_inserts_deletes_and_revisions_equal_a_recount(spark, store, vocabulary, tiktoken_ids):
     def counted(rows, version="v1"):
-        return count_tokens(with_clashing_columns(frame(spark, rows, DOCS)), vocabulary, version)
+        return count_tokens(with_clashing_columns(frame(spark, rows, DOCS)), {version: vocabulary})
 
     staying = [(None, "web", None, text) for text in ODD_TEXTS * 2] + [(1, None, "en", prose(0, 50_000))]
     leaving, before, after = [(2, "gone", "fr", "bye")], [(3, "news", "en", "old")], [(3, "news", "de", "ganz neu")]
@@ -36,6 +37,14 @@ def test_inserts_deletes_and_revisions_equal_a_recount(spark, store, vocabulary,
     assert_same_rows(store.totals(), expected)
 
 
+def test_both_vocabularies_are_counted_like_their_libraries(spark, tiktoken_ids, library_ids):
+    texts = [*ODD_TEXTS, prose(0, 500), "ab" * 5_000]
+    docs = frame(spark, [(1, "web", "en", text) for text in texts], DOCS)
+    totals = queries.token_totals_after(spark, [(0, docs.limit(0), docs)] * 2).select("tokenizer_version", "n_tokens")
+    libraries = {queries.PACKING_TOKENIZER: library_ids, queries.MULTILINGUAL_RANKS: tiktoken_ids}
+    assert_same_rows(totals, [(name, sum(len(ids(text)) for text in texts)) for name, ids in libraries.items()])
+
+
 def test_a_replayed_batch_changes_nothing_even_after_a_restart(spark, store):
     changes = inserted(frame(spark, [("web", "en", "v1", 10, None)], COUNTS))
     assert [store.commit(changes, batch) for batch in (0, 0, 1)] == [True, False, True]

@@ -1,8 +1,8 @@
 """An exact search for the unit vectors whose dot product reaches a threshold.
 
-Vectors are sorted by their angle to the mean direction and cut into tiles of bounded size. By the
-triangle inequality two vectors can only be close if those angles are, so a tile meets only the tiles
-within reach. Each meeting is one task and one matrix product, from which only the matches leave.
+Space is cut into cells along the leading principal directions, and a cell into tiles of bounded size. Projection
+never lengthens a distance, so tiles meet only if the boxes around their cells come close enough for a match. Each
+meeting is one task and one matrix product, from which only the matches leave.
 
 The vectors are read several times, so pass a stored table or a checkpoint.
 """
@@ -12,23 +12,28 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closemark.operators.lookup import Lookup
-from closemark.operators.vectors import as_matrix, dot, vector_sum
+from closemark.operators.vectors import as_matrix, as_vectors
 from closemark.scratch import materialize
 from closemark.session import SHUFFLE_PARTITIONS, in_parallel, local_frame
 
 TILE_BYTES = 64 * 1024 * 1024
 
+# The cells are drawn on a sample. It decides how much is pruned, never which pairs are found.
+_SAMPLE_VECTORS = 4_096
+_DIRECTIONS = 12
+_MAX_CUTS = 10
+
 _SMALL_TILE_BYTES = 4 * 1024 * 1024
 _MEETINGS_PER_TASK = 4
 _PAIRS = "low_id string, high_id string, similarity double"
 _LINKS = "low_id string, high_id string"
 _MIN_TILE_VECTORS = 2
 _PRODUCT_CELLS = 1 << 22
-_ANGLE_SLACK = 1e-6
+_DISTANCE_SLACK = 1e-6
 
 
 def similar_pairs(vectors: DataFrame, threshold: float, tile_bytes: int = TILE_BYTES) -> DataFrame:
@@ -62,24 +67,46 @@ def similarity_links(vectors: DataFrame, threshold: float, tile_bytes: int = TIL
 
 def _for_each_meeting(vectors: DataFrame, threshold: float, tile_bytes: int, work: Callable, schema: str) -> DataFrame:
     spark = vectors.sparkSession
-    count, total = in_parallel(spark, vectors.count, lambda: vector_sum(vectors))
+    count, sample = in_parallel(spark, vectors.count, vectors.orderBy(F.xxhash64("id")).limit(_SAMPLE_VECTORS).toArrow)
     if count == 0:
         return local_frame(spark, [], schema)
 
-    pivot = total / (np.linalg.norm(total) or 1.0)
-    angle = F.acos(F.greatest(F.least(dot(pivot), F.lit(1.0)), F.lit(-1.0)))
-    tile_count = _tile_count(count, total.nbytes, tile_bytes, SHUFFLE_PARTITIONS.of(spark))
-    ranged = vectors.withColumn("angle", angle).repartitionByRange(tile_count, "angle", "id")
-    tiles = materialize(ranged.withColumn("tile", F.spark_partition_id()))
-
-    reach = _tiles_within(tiles, math.acos(threshold) + _ANGLE_SLACK)
-    guests = reach.attach(tiles).withColumn("other", F.expr("explode(sequence(first_other, last_other))"))
+    sample = as_matrix(sample["vector"])
+    tile_count = _tile_count(count, sample[0].nbytes, tile_bytes, SHUFFLE_PARTITIONS.of(spark))
+    cuts = min((tile_count - 1).bit_length(), _MAX_CUTS)
+    placed = materialize(vectors.withColumn("place", _place(sample, cuts)).select("id", "vector", "place.*"))
+    reach = _tiles_within(placed, math.sqrt(2 - 2 * threshold) + _DISTANCE_SLACK, math.ceil(count / tile_count))
+    guests = reach.attach(placed).selectExpr(
+        "id", "vector", "own_tiles[int(pmod(xxhash64(id), size(own_tiles)))] AS tile", "explode(near_tiles) AS other"
+    )
     seated = guests.selectExpr("id", "vector", "tile", "least(tile, other) AS low", "greatest(tile, other) AS high")
     # The work per byte is high, so the meetings must not be coalesced by their size.
     tasks = min(SHUFFLE_PARTITIONS.of(spark), tile_count**2)
     return seated.repartition(tasks, "low", "high").groupBy("low", "high").applyInArrow(work, schema)
 
 
+def _place(sample: np.ndarray, cuts: int) -> Column:
+    """A vector's principal ``coordinates`` and its ``cell``. Each cut halves a cell where its sample is widest."""
+    directions = np.linalg.svd(sample - sample.mean(axis=0), full_matrices=False)[2][:_DIRECTIONS].T
+    along, at, inside = np.zeros(2**cuts, int), np.zeros(2**cuts), {1: sample @ directions}
+    for cell in range(1, 2**cuts):
+        points = inside.pop(cell)
+        if len(points):
+            along[cell] = points.std(axis=0).argmax()
+            at[cell] = np.median(points[:, along[cell]])
+        beyond = points[:, along[cell]] > at[cell]
+        inside[2 * cell], inside[2 * cell + 1] = points[~beyond], points[beyond]
+
+    @F.arrow_udf("cell long, coordinates array<double>")
+    def place(vectors: pa.Array) -> pa.Array:
+        coordinates, cells = as_matrix(vectors) @ directions, np.ones(len(vectors), np.int64)
+        for _ in range(cuts):
+            cells = 2 * cells + (coordinates[np.arange(len(cells)), along[cells]] > at[cells])
+        return pa.StructArray.from_arrays([cells, as_vectors(coordinates)], ["cell", "coordinates"])
+
+    return place("vector")
+
+
 def _tile_count(vectors: int, vector_bytes: int, tile_bytes: int, tasks: int) -> int:
     """A vector is sent to every tile in reach, so tiles are as large as they can be with all tasks kept busy."""
 
@@ -90,17 +117,22 @@ def _tile_count(vectors: int, vector_bytes: int, tile_bytes: int, tasks: int) ->
     return max(tiles_of(tile_bytes), min(enough, tiles_of(_SMALL_TILE_BYTES)))
 
 
-def _tiles_within(tiles: DataFrame, max_angle: float) -> Lookup:
-    """For each tile, the run of tiles whose angles come within ``max_angle`` of its own.
+def _tiles_within(placed: DataFrame, max_distance: float, tile_vectors: int) -> Lookup:
+    """For each cell its own tiles, and the tiles of all cells whose box comes within ``max_distance`` of its own.
 
-    Only two angles per tile are collected for this.
+    Only the size and the box of each cell are collected for this, and there are at most 1,024 cells.
     """
-    spans = sorted(tiles.groupBy("tile").agg(F.min("angle"), F.max("angle")).collect())
-    numbers, starts, ends = map(np.array, zip(*spans))
-    first = numbers[np.searchsorted(ends + max_angle, starts, side="left")]
-    last = numbers[np.searchsorted(starts, ends + max_angle, side="right") - 1]
-    runs = pa.table({"tile": numbers, "first_other": first, "last_other": last})
-    return Lookup(tiles.sparkSession.createDataFrame(runs, "tile int, first_other int, last_other int"), ["tile"])
+    coordinates = [F.coalesce(F.get("coordinates", at), F.lit(0.0)) for at in range(_DIRECTIONS)]
+    corners = (F.array(*map(corner, coordinates)) for corner in (F.min, F.max))
+    cells, sizes, lows, highs = map(np.array, zip(*placed.groupBy("cell").agg(F.count("*"), *corners).collect()))
+    owner, reach = np.repeat(np.arange(len(cells)), -(-sizes // tile_vectors)), []
+    for number, cell in enumerate(cells):
+        gaps = np.maximum(lows - highs[number], lows[number] - highs).clip(0)
+        is_near = np.linalg.norm(gaps, axis=1) <= max_distance
+        own, near = np.flatnonzero(owner == number), np.flatnonzero(is_near[owner])
+        reach.append({"cell": cell, "own_tiles": own, "near_tiles": near})
+    schema = "cell long, own_tiles array<long>, near_tiles array<long>"
+    return Lookup(local_frame(placed.sparkSession, reach, schema), ["cell"])
 
 
 def _matches(meeting: pa.RecordBatch, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -7,7 +7,7 @@ import pytest
 
 from closemark.market import queries
 from closemark.operators.components import connected_components
-from closemark.operators.similarity import similar_pairs, similarity_links
+from closemark.operators.similarity import _for_each_meeting, similar_pairs, similarity_links
 from tests.builders import frame
 from tests.helpers import assert_same_rows, rows_of, stated
 
@@ -53,6 +53,14 @@ def test_links_connect_the_same_groups_with_far_fewer_rows(spark, points):
     assert links.count() < len(all_pairs(points)) / 3
 
 
+def test_tiles_that_lie_far_apart_never_meet(spark):
+    angles = np.arange(320) * 2 * np.pi / 320
+    circle = as_frame(spark, np.column_stack([np.cos(angles), np.sin(angles)]))
+    meetings = _for_each_meeting(circle, 0.9, 160, lambda seated: seated.select(["low"]).slice(0, 1), "low long")
+    tiles = meetings.distinct().count()
+    assert tiles >= 32 and meetings.count() < tiles**2 / 6
+
+
 def test_vectors_that_cancel_out_or_are_absent(spark):
     opposed = np.array([[1.0, 0.0], [1.0, 0.0], [-1.0, 0.0], [-1.0, 0.0]])
     assert_same_rows(similar_pairs(as_frame(spark, opposed), 0.9, 1), all_pairs(opposed))

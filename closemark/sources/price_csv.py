@@ -5,6 +5,7 @@ share one parser. Fields bind by position to a fixed schema, whatever the header
 malformed field becomes null and leaves the rest of its line intact.
 """
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -26,7 +27,7 @@ BULK_SUFFIX = ".txt"
 # A window file is named TICKER_START_END.csv.
 _WINDOW_FILE_NAME = r"(?s)^(.+)_(\d{8})_(\d{8})\.csv\z"
 # Spark's text sources pass files with these endings through a codec, and fail if they are plain text after all.
-_NAMED_AS_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+_COMPRESSED_ENDINGS = ("gz", "gzip", "bz2", "deflate", "lz4", "snappy", "zst", "zstd")
 _THROUGH_HEADER = r"^\x{FEFF}?[\x00-\x20]*+[^\n]*+"
 _QUOTED = r'"((?:[^"]++|"")*+)"'
 
@@ -68,9 +69,9 @@ def read_window_files(reader: DataFrameReader | DataStreamReader, folder: str) -
     others are read as plain text, whatever their names end in.
     """
     reader = reader.option("recursiveFileLookup", True)
-    whole = F.col("_metadata.file_name").rlike(_NAMED_AS_COMPRESSED)
+    whole = F.col("_metadata.file_name").rlike(rf"(?i)\.({'|'.join(_COMPRESSED_ENDINGS)})\z")
     lines = with_landed_name(_read_lines(reader, folder).where(~whole), folder, "_source_file")
-    files = with_landed_name(_read_whole_files(reader, folder).where(whole), folder, "_source_file")
+    files = with_landed_name(_read_whole_files(reader, folder, _COMPRESSED_ENDINGS), folder, "_source_file")
     return _window_bars(lines.unionByName(_data_lines(files, "_source_file")).where(~is_hidden("_source_file")))
 
 
@@ -105,8 +106,10 @@ def _read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFr
     return reader.schema("line string").options(**_AS_LINES).csv(path)
 
 
-def _read_whole_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The binary source applies no codec. It holds each file in one row."""
+def _read_whole_files(reader: DataFrameReader | DataStreamReader, path: str, endings: Sequence[str]) -> DataFrame:
+    """The files with these endings in any case, each as one row. The binary source applies no codec."""
+    in_any_case = re.sub("[a-z]", lambda letter: f"[{letter[0]}{letter[0].upper()}]", ",".join(endings))
+    reader = reader.option("pathGlobFilter", f"*.{{{in_any_case}}}")
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     return reader.format("binaryFile").schema(schema).options(**WITHOUT_CHECKSUM_FILES).load(path)
 

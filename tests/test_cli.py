@@ -1,5 +1,7 @@
 """A day's work from the command line. The vendor is a folder of made-up files behind ``file:`` URLs."""
 
+import re
+
 import pytest
 
 from closemark import cli
@@ -24,7 +26,9 @@ def test_from_download_to_positions(spark, tmp_path, monkeypatch, capsys):
     with pytest.raises(ValueError, match="has 2 symbols"):
         run(*download, "--max-symbols", 1)
     assert run(*download) == 2
-    assert "skipped_symbols='BBB.US'" in capsys.readouterr().out
+    assert re.search("symbol='BBB.US'.*cause='request_failed'", capsys.readouterr().out)
+    assert run("download-and-run", *download[1:]) == 2
+    assert not spark.catalog.tableExists("desk_audit.run_audit")
     assert run("daily", "--tickets", tickets) == 0
     assert_same_rows(spark.sql("SELECT trade_id, pnl FROM desk_gold.daily_pnl"), [("T1", 10.0)])
 

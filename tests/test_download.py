@@ -4,10 +4,11 @@ import time
 
 import pytest
 
-from closemark.download import arguments, job
+from closemark.download import arguments, job, queries
 from closemark.download.vendors import Vendor
-from tests.builders import WINDOW_HEADER, frame
-from tests.helpers import assert_same_rows, rows_of
+from closemark.sources.price_csv import read_window_files
+from tests.builders import WINDOW_HEADER, frame, window_csv
+from tests.helpers import assert_same_rows, rows_of, run_sql, stated
 
 
 @pytest.fixture
@@ -25,15 +26,33 @@ def test_failures_become_outcomes_and_good_answers_are_saved_unchanged(requests_
             raise TimeoutError
         return answers.get(request["symbol"], (200, body))
 
-    requests = requests_for(["^A+", "^A+", "BUSY", "BLANK", "PAGE", "DOWN", "../UP"])
+    requests = requests_for(["^A+", "^A+", "BUSY", "BLANK", "PAGE", "DOWN"])
     saved = ("^A+", "ok", "^A+_20260301_20260309.csv", len(body.encode()))
     failures = {"BUSY": "http_error", "BLANK": "empty_body", "PAGE": "not_csv", "DOWN": "request_failed"}
-    unsaved = [(symbol, outcome, None, None) for symbol, outcome in (failures | {"../UP": "bad_file_name"}).items()]
+    unsaved = [(symbol, outcome, None, None) for symbol, outcome in failures.items()]
     for _ in range(2):
         outcomes = job.fetch_and_land(requests, Vendor(call, pause_seconds=0), str(tmp_path / "landing"))
         assert_same_rows(outcomes.select("symbol", "outcome", "file_name", "file_bytes"), [saved, saved, *unsaved])
         files = {path.name: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
         assert files == {saved[2]: body.encode()}
+    assert_same_rows(
+        outcomes.where("cause IS NOT NULL").select("symbol", "cause", "error", "body_preview"),
+        [
+            ("BUSY", "rate_limited", None, body.replace("\n", " ")),
+            ("BLANK", "empty_body", None, None),
+            ("PAGE", "not_csv", None, "<html>\ndate"),
+            ("DOWN", "request_failed", "TimeoutError", None),
+        ],
+    )
+
+
+def test_a_name_that_no_file_can_have_is_saved_inside_the_folder_and_read_back(spark, requests_for, tmp_path):
+    symbols, body, folder = ["BRK/B", "A/../../UP", "L" * 300], window_csv({5: 1}), str(tmp_path / "landing")
+    outcomes = job.fetch_and_land(requests_for(symbols), Vendor(lambda _: (200, body), pause_seconds=0), folder)
+    named = [(symbol, f"{symbol}_20260301_20260309.csv") for symbol in symbols]
+    assert_same_rows(outcomes.where(f"outcome = 'ok' AND file_bytes = {len(body)}")["symbol", "file_name"], named)
+    assert_same_rows(read_window_files(spark.read, folder).select("ticker", "_source_file"), named)
+    assert [entry.name for entry in tmp_path.iterdir()] == ["landing"]
 
 
 def test_each_distinct_request_is_made_once_with_a_pause_between(requests_for, tmp_path):
@@ -53,3 +72,20 @@ def test_a_ticker_list_file_is_cleaned_in_order(spark, tmp_path):
     assert_same_rows(
         arguments.with_list_position(symbols), [(7, "STRASSE", 2, 1, 1), (7, "B.US", 4, 2, 2), (7, "TICKER", 5, 1, 3)]
     )
+
+
+def test_only_clean_downloads_reach_gold(spark, data_dir):
+    released = run_sql(
+        data_dir,
+        """
+        SELECT DISTINCT ON (file_name) file_name, body AS content, received_at AS landed_at
+        FROM landed JOIN summary USING (fetch_id)
+        JOIN fetch_responses ON file_name = concat(ticker, '_', start_key, '_', end_key, '.csv')
+        WHERE exit_code = 0 ORDER BY received_at DESC, response_id DESC
+        """,
+        landed=stated(data_dir, "fetch_and_land_prices"),
+        summary=stated(data_dir, "fetch_summary"),
+    )
+    expected = stated(data_dir, "gold_trade_pnl_after_load", price_files=released)
+    assert released.num_rows
+    assert_same_rows(queries.fetch_to_gold_run(spark, data_dir), expected)

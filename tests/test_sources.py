@@ -42,6 +42,32 @@ def test_no_line_or_file_stops_the_read(spark, tmp_path):
     assert_same_rows(bars.select("ticker", "close"), [("WIDE", 1.0), ("EX:COLON", 2.0), ("JUNK", None)])
 
 
+@pytest.mark.parametrize("odd_field", ['"' + "," * 25_000 + '"', "1\r2"], ids=["many commas", "lone CR"])
+def test_an_odd_field_leaves_its_line_whole_in_every_format(spark, tmp_path, odd_field):
+    bulk = f"{BULK_HEADER}\nS,D,20260305,0,{odd_field},2,0.5,1.5,100,0\r\n"
+    files = {
+        "window/S_20260301_20260309.csv": f"head\n2026-03-05,{odd_field},2,0.5,1.5,100\r\n".encode(),
+        "tree/s.txt": bulk.encode(),
+        "archives/_retry.zip": zipped({"s.txt": bulk}),
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_bytes(content)
+    for bars in (
+        price_csv.read_window_files(spark.read, f"{tmp_path}/window"),
+        price_csv.read_bulk_tree(spark, f"{tmp_path}/tree"),
+        expand_archives(list_archives(spark, f"{tmp_path}/archives")).bars,
+    ):
+        assert [row[:7] for row in rows_of(bars)] == [("S", day(5), None, 2.0, 0.5, 1.5, 100)]
+
+
+@pytest.mark.parametrize("name", ["GZ_20260101_20260109.csv.gz", "prices.BZ2"])
+def test_plain_text_under_a_compression_suffix_is_read_as_it_is(spark, tmp_path, name):
+    (tmp_path / name).write_text(window_csv({5: 7}))
+    bars = price_csv.read_window_files(spark.read, str(tmp_path))
+    assert_same_rows(bars.select("ticker", "close", "_source_file"), [("", 7.0, name)])
+
+
 def test_files_held_in_a_table_parse_like_files_in_a_folder(spark, any_dir):
     snapshot = Snapshot(spark, any_dir)
     assert_same_rows(price_csv.parse_window_files(snapshot.read("price_files")), stated(any_dir, "price_files_parse"))
@@ -59,7 +85,7 @@ def test_one_damaged_member_sets_the_whole_archive_aside(spark, deployment):
     broken = {"flipped.zip": flipped, "cut.zip": intact[:-10], "page.zip": b"<html>", "nil.zip": b""}
     for name, content in {"good.zip": intact, **broken}.items():
         Path(deployment.landing_folder, name).write_bytes(content)
-    member_by_member, _ = expand_archives(list_archives(spark.read, deployment.landing_folder), run_bytes=1)
+    member_by_member, _ = expand_archives(list_archives(spark, deployment.landing_folder), run_bytes=1)
     assert_same_rows(member_by_member.groupBy("archive_name").count(), [("good.zip", 12)])
 
     load_archives(deployment, deployment.landing_folder, load_time(9))
@@ -73,7 +99,7 @@ def test_no_damaged_byte_stops_the_load_or_yields_wrong_rows(spark, tmp_path):
         damaged = bytearray(intact)
         damaged[position] ^= 0xFF
         (tmp_path / f"{position}.zip").write_bytes(damaged)
-    bars, unreadable = expand_archives(list_archives(spark.read, str(tmp_path)))
+    bars, unreadable = expand_archives(list_archives(spark, str(tmp_path)))
     survivors = len(intact) - unreadable.count()
     assert 0 < survivors < len(intact) / 2
     assert_same_rows(bars.groupBy("ticker", "close").count(), [("A", 1.0, survivors), ("B", 2.0, survivors)])
@@ -82,7 +108,7 @@ def test_no_damaged_byte_stops_the_load_or_yields_wrong_rows(spark, tmp_path):
 def test_a_member_larger_than_one_piece_loses_no_line(spark, tmp_path):
     lines = (f"S,D,20260305,0,1,1,1,1,{volume},0\r\n" for volume in range(300_000))
     (tmp_path / "large.zip").write_bytes(zipped({"s.txt": f"\r\n{BULK_HEADER}\r\n" + "".join(lines)}))
-    bars, _ = expand_archives(list_archives(spark.read, str(tmp_path)))
+    bars, _ = expand_archives(list_archives(spark, str(tmp_path)))
     assert rows_of(bars.selectExpr("count(*)", "sum(volume)")) == [(300_000, sum(range(300_000)))]
 
 

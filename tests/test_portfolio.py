@@ -3,12 +3,13 @@
 from pyspark.sql import functions as F
 
 from closemark.layers import silver
-from closemark.market.bars import daily_closes, split_adjusted
+from closemark.market.bars import daily_bars, daily_closes
+from closemark.market.splits import split_adjusted
 from closemark.portfolio import history, realized, risk
 from closemark.quality.completeness import complete_trades
 from closemark.scratch import materialize
 from closemark.snapshot import Snapshot
-from tests.builders import bar, checked, day, raw_prices, ticket
+from tests.builders import bar, checked, day, frame, raw_prices, ticket
 from tests.helpers import assert_same_rows, rows_of
 
 
@@ -59,9 +60,58 @@ def test_value_at_risk_is_null_without_any_scenario(spark):
 
 
 def test_a_split_is_adjusted_for_but_a_single_bad_print_is_not(spark):
-    closes = closes_of(spark, dict(enumerate([100, 102, 50, 101, 100, 51, 52], 1)))
-    adjusted = rows_of(split_adjusted(closes).orderBy("date").select("split_ratio", "adjusted_close"))
-    assert adjusted == [(None, 50), (None, 51), (None, 25), (None, 50.5), (None, 50), (2, 51), (None, 52)]
+    stored = [bar(on=on, close=float(close)) for on, close in enumerate([100, 102, 50, 101, 100, 51, 52], 1)]
+    adjusted = split_adjusted(daily_bars(raw_prices(spark, stored))).orderBy("date")
+    expected = [(None, 50), (None, 51), (None, 25), (None, 50.5), (None, 50), (2, 51), (None, 52)]
+    assert rows_of(adjusted.select("split_ratio", "adjusted_close")) == expected
+
+
+def test_splits_are_adjusted_for_but_crashes_and_bad_prints_are_not(spark):
+    closes = {
+        "2 for 1": [100, 102, 51, 52],
+        "10 for 1": [100, 103, 9.7, 9.9],
+        "20 for 1": [200, 204, 10.1, 10.3],
+        "3 for 2": [90, 91, 60, 61],
+        "1 for 4": [10, 10.1, 40, 41],
+        "crash": [100, 100, 22, 21],
+        "rush": [100, 100, 50, 50],
+        "bad print": [100, 100, 50, 100],
+    }
+    bars = [
+        bar(symbol, on, float(close), volume=2_000 if (symbol, on) == ("rush", 3) else 100)
+        for symbol, series in closes.items()
+        for on, close in enumerate(series, 1)
+    ]
+    adjusted = split_adjusted(daily_bars(raw_prices(spark, bars)))
+    ratios = {"2 for 1": 2.0, "10 for 1": 10.0, "20 for 1": 20.0, "3 for 2": 1.5, "1 for 4": 0.25}
+    found = adjusted.select("symbol", "split_ratio", "date").dropna()
+    assert_same_rows(found, [(*split, day(3)) for split in ratios.items()])
+    first = adjusted.where(F.col("date") == day(1)).select("symbol", "adjusted_close")
+    assert_same_rows(first, [(symbol, series[0] / ratios.get(symbol, 1)) for symbol, series in closes.items()])
+
+
+def test_a_day_is_explained_by_the_carried_position_and_the_new_trades(spark):
+    trades, closes = trades_of(spark, (2, 10, 100), (3, -4, 108)), closes_of(spark, {2: 101, 3: 105})
+    expected = [("A", day(2), 0.0, 10.0, 10.0), ("A", day(3), 10 * 4.0, 4 * 3.0, 52.0)]
+    assert_same_rows(history.explain_pnl(trades, closes), expected)
+
+
+def test_groups_offsets_and_liquidity_of_two_books(spark):
+    held = [("A", "X", 30), ("A", "Y", -10), ("A", "Z", 5), ("B", "X", -20), ("B", "Y", 7), ("B", "Y", -7)]
+    trades = frame(spark, "book string, symbol string, signed_qty long", held).withColumn("price", F.lit(1.0))
+    stored = [bar("X", 4, 9.0, volume=50), bar("X", 5, 2.0, volume=150), bar("Y", 5, 3.0, volume=20), bar("Z", 5, 4.0)]
+    closes, bars = daily_closes(raw_prices(spark, stored)), daily_bars(raw_prices(spark, stored))
+    groups = frame(spark, "symbol string, group_symbol string", [("X", "X"), ("Y", "X")])
+    assert_same_rows(
+        risk.exposure_by_group(trades, closes, groups),
+        [("A", "X", 2, 30.0, 90.0), ("A", "Z", 1, 20.0, 20.0), ("B", "X", 1, -40.0, 40.0)],
+    )
+    offsets = risk.offsets(trades, closes)["symbol", "long_books", "short_books", "offset_qty", "offset_value"]
+    assert_same_rows(offsets, [("X", 1, 1, 20, 40.0)])
+    assert_same_rows(
+        risk.days_to_unwind(trades, bars).select("book", "symbol", "days_to_unwind"),
+        [("A", "X", 3.0), ("A", "Y", 5.0), ("A", "Z", None), ("B", "X", 2.0)],
+    )
 
 
 def test_realised_and_unrealised_pnl_add_up_to_the_total(spark, odd_dir):

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closemark.session import local_frame
+from closemark.session import local_frame, measure
 from closemark.sources.tables import StoredTable
 
 RUNS_PER_COMPACTION = 50
@@ -40,7 +40,7 @@ def append_run(
         "run_date": run_date or run_time.date().isoformat(),
     }
     rows = [{**run, "task": layer, "schema": layer, **counts._asdict()} for layer, counts in metrics.items()]
-    audit.append(local_frame(audit.spark, rows, audit.spec.schema).hint("rebalance"))
+    audit.append(local_frame(audit.spark, rows, audit.spec.schema).coalesce(1))
     return run_id
 
 
@@ -51,5 +51,5 @@ def last_run_time(audit: DataFrame, catalog: str) -> datetime | None:
 
 def compaction_is_due(audit: DataFrame, catalog: str) -> bool:
     """Whether the catalog's latest run is a 50th one. Runs are counted, not the rows that they log."""
-    runs = audit.where(F.col("catalog") == catalog).select("run_id").distinct().count()
+    runs = measure(audit.where(F.col("catalog") == catalog).select("run_id").distinct(), runs=F.count("*")).runs
     return runs > 0 and runs % RUNS_PER_COMPACTION == 0

@@ -12,8 +12,8 @@ TASKS = ("bronze", "silver", "gold")
 
 
 def run_report(audit: DataFrame, run_id: str) -> DataFrame:
-    """One run's rows, by task name."""
-    return audit.where(F.col("run_id") == run_id).orderBy("task")
+    """One run's rows, which are one per task, by task name."""
+    return audit.where(F.col("run_id") == run_id).repartition(1).sortWithinPartitions("task")
 
 
 def recent_runs(audit: DataFrame, count: int = 10) -> DataFrame:

@@ -158,9 +158,9 @@ def _compact(deployment: Deployment, _: argparse.Namespace) -> None:
 
 
 def _superseded(deployment: Deployment, _: argparse.Namespace) -> None:
-    """List the folders that no table uses any more."""
-    for folder in deployment.superseded_folders():
-        print(folder)
+    """List the folders and files that no table uses any more."""
+    for path in deployment.superseded_paths():
+        print(path)
 
 
 def _download_plan(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, DataFrame, Vendor]:

@@ -1,5 +1,6 @@
 """Calendar arithmetic in UTC."""
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +28,21 @@ def week_start(date: Column | str) -> Column:
     return F.date_sub(date, F.weekday(date))
 
 
+def month_number(date: Column | str) -> Column:
+    """A date's month as the number ``yyyyMM``, and 0 for null."""
+    return F.coalesce(F.year(date) * 100 + F.month(date), F.lit(0))
+
+
+def utc_month_number(instant: Column | str) -> Column:
+    return month_number(utc_date(instant))
+
+
+def month_numbers_from(unix_date: int) -> range:
+    """A range that holds the number of a day's month and of every later one."""
+    years, month = divmod(int(np.datetime64(unix_date, "D").astype("datetime64[M]").astype(int)), 12)
+    return range((1970 + years) * 100 + month + 1, 2**31)
+
+
 def date_key(date: Column | str) -> Column:
     """A date as ``yyyyMMdd``, the form used in download requests and file names."""
     return F.date_format(date, "yyyyMMdd")

@@ -22,10 +22,13 @@ LOAD_PRECEDENCE = ("_ingested_at", *TICKET_VALUES)
 class NoTickersError(RuntimeError):
     """There are no prices under any ticker, so every trade would be rejected as unknown."""
 
+    def __init__(self, origin: str):
+        super().__init__(f"{origin} holds no prices under a ticker. Land price files first.")
+
 
 def require_tickers(prices: DataFrame, origin: str) -> None:
     if prices.where(is_filled("ticker")).isEmpty():
-        raise NoTickersError(f"{origin} holds no prices under a ticker. Land price files first.")
+        raise NoTickersError(origin)
 
 
 def with_window_end(bars: DataFrame) -> DataFrame:

@@ -1,58 +1,102 @@
-"""What a load changes in gold, found by recomputing only the trades that it can affect.
+"""What a load changes in silver and gold, found by recomputing only the trades that it can affect.
 
 A P&L row holds all the terms of its trade, so a new price only needs that row to be marked again. The tickets
-behind a trade are read and validated again only if one was loaded, or if its symbol may have become known.
+behind a trade are read and validated again only if one was loaded, or if its symbol has become known. Neither
+trades nor prices are read further back than the load reaches.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closemark.functions.dates import month_number, month_numbers_from, utc_date, utc_month_number
 from closemark.functions.text import is_filled
 from closemark.layers import gold, silver
 from closemark.operators.lookup import Lookup
 from closemark.operators.ranking import keep_greatest
-from closemark.scratch import materialize
-from closemark.session import in_parallel
+from closemark.scratch import materialize_measured
+from closemark.sources.tables import Within
 
 TRADE_TERMS = ("book", "symbol", "side", "qty", "trade_price", "trade_date")
 MARK = ("close_date", "close_price")
 
+# Reads a table that is kept by month. It may leave out the months that are not asked for.
+History = Callable[[Within], DataFrame]
+
 _PNL_VALUES = (*TRADE_TERMS, *MARK, "signed_qty", "pnl")
+_RECENT_DAYS = 14
+
+
+class Revalidation(NamedTuple):
+    """Some trades' ``ids``, all their tickets as now ``checked``, and the months that hold their stored rows."""
 
+    ids: Lookup
+    checked: DataFrame
+    trade_months: Within = None
+    load_months: Within = None
 
-class BronzeRows(NamedTuple):
-    trades: DataFrame
-    prices: DataFrame
+
+def symbols_after(known: DataFrame, loaded_prices: DataFrame) -> Lookup:
+    """Every symbol with its ``first_date``, the ``first_day`` that the load reprices, and whether it ``is_new``."""
+    loaded = loaded_prices.where(is_filled("ticker")).selectExpr("ticker AS symbol", "date", "true AS loaded")
+    both = known.selectExpr("symbol", "first_date", "false").toDF(*loaded.columns).union(loaded)
+    symbols = both.groupBy("symbol").agg(
+        F.min("date").alias("first_date"),
+        F.expr("min(if(loaded, date, NULL)) AS first_day"),
+        F.expr("every(loaded) AS is_new"),
+        F.expr("every(loaded) OR min(date) IS DISTINCT FROM min(if(loaded, NULL, date)) AS is_changed"),
+        F.lit(True).alias("symbol_known"),
+    )
+    return Lookup(symbols, ["symbol"], new=F.count_if("is_new"), changed=F.count_if("is_changed"), **_earliest_day())
+
+
+def revalidate(
+    symbols: Lookup, raw_trades: DataFrame, loaded_trades: DataFrame | None = None, upserted: bool = True
+) -> Revalidation | None:
+    """Check the trades that got a ticket, or have one for a new symbol. ``raw_trades`` holds the loaded ones too."""
+    named = (raw_trades.limit(0) if loaded_trades is None else loaded_trades).select("trade_id")
+    if symbols.measured.new:
+        named = named.union(symbols.part("is_new").matching(raw_trades).select("trade_id"))
+    ids = Lookup.of_keys(named, ["trade_id"])
+    if not ids.count:
+        return None
+    checked, months = materialize_measured(
+        silver.check_trades(ids.matching(raw_trades), symbols),
+        traded=F.collect_set(utc_month_number("ts_cast")),
+        loaded=F.collect_set(utc_month_number("_ingested_at")),
+    )
+    # A ticket that an upsert has replaced no longer tells in which months its rows were stored.
+    return Revalidation(ids, checked) if upserted and loaded_trades is not None else Revalidation(ids, checked, *months)
 
 
-def pnl_changes(stored_pnl: DataFrame, bronze: BronzeRows, loaded: BronzeRows) -> Lookup:
+def pnl_changes(pnl: History, raw_prices: History, symbols: Lookup, again: Revalidation | None) -> Lookup:
     """Each trade whose P&L row differs, with its ``old_`` and ``new_`` values; null on an absent side.
 
-    ``bronze`` already holds the ``loaded`` rows, and ``stored_pnl`` was current before they came.
+    ``raw_prices`` already holds the load, and ``pnl`` was current before it came.
     """
-    loaded_days = loaded.prices.where(is_filled("ticker")).selectExpr("ticker AS symbol", "date AS first_day")
-    repriced, suspects, known = in_parallel(
-        stored_pnl.sparkSession,
-        lambda: _earliest(loaded_days),
-        lambda: _suspect_trades(stored_pnl, bronze.trades, loaded),
-        lambda: silver.symbols_in(bronze.prices),
-    )
-    stored = stored_pnl.selectExpr("trade_id", *TRADE_TERMS, *(f"{name} AS old_{name}" for name in _PNL_VALUES))
-    candidates = repriced.attach(stored).where("trade_date >= first_day").drop("first_day")
-    first_days = repriced
-    if suspects.count:
-        live = gold.executions(silver.clean_trades(silver.check_trades(suspects.matching(bronze.trades), known)))
-        revalidated = materialize(live.join(suspects.matching(stored).drop(*TRADE_TERMS), "trade_id", "full"))
-        candidates = suspects.missing(candidates).unionByName(revalidated)
-        first_days = _earliest(repriced.rows.union(revalidated.select("symbol", "trade_date")))
-
-    marked = gold.with_pnl(candidates, _possible_marks(first_days, bronze.prices))
+    as_stored = ["trade_id", *TRADE_TERMS, *(f"{name} AS old_{name}" for name in _PNL_VALUES)]
+    first_days = symbols.part("first_day IS NOT NULL", "first_date", "first_day")
+    recent = _since(pnl, "trade_date", first_days.measured.earliest_day)
+    candidates = first_days.attach(recent).where("trade_date >= first_day").selectExpr(*as_stored)
+    if again:
+        live = gold.executions(silver.clean_trades(again.checked))
+        stored = again.ids.matching(pnl(again.trade_months)).selectExpr(*as_stored).drop(*TRADE_TERMS)
+        candidates = again.ids.missing(candidates).unionByName(live.join(stored, "trade_id", "full"))
+        traded = silver.valid_rows(again.checked).select("symbol", utc_date("ts_cast").alias("first_day"))
+        days = symbols.rows.unionByName(traded, allowMissingColumns=True).groupBy("symbol")
+        days = days.agg(*(F.min(name).alias(name) for name in ("first_date", "first_day")))
+        first_days = Lookup(days.where("first_day IS NOT NULL"), ["symbol"], **_earliest_day())
+
+    marked = gold.with_pnl(candidates, _possible_marks(first_days, raw_prices))
     compared = marked.withColumnsRenamed({name: f"new_{name}" for name in _PNL_VALUES})
-    changed = compared.where(differs_in([*TRADE_TERMS, *MARK]))
-    return Lookup(changed, ["trade_id"], amended=F.count_if(differs_in(TRADE_TERMS)))
+    return Lookup(
+        compared.where(differs_in([*TRADE_TERMS, *MARK])),
+        ["trade_id"],
+        amended=F.count_if(differs_in(TRADE_TERMS)),
+        old_months=F.collect_set(F.when(F.col("old_symbol").isNotNull(), month_number("old_trade_date"))),
+    )
 
 
 def differs_in(columns: Sequence[str]) -> Column:
@@ -65,21 +109,31 @@ def side_of(changes: DataFrame, side: str) -> DataFrame:
     return present.selectExpr("trade_id", *(f"{side}_{name} AS {name}" for name in _PNL_VALUES))
 
 
-def _earliest(days: DataFrame) -> Lookup:
-    return Lookup(days.dropna().groupBy("symbol").agg(F.min("first_day").alias("first_day")), ["symbol"])
+def _earliest_day() -> dict[str, Column]:
+    return {"earliest_day": F.min(F.unix_date("first_day")), "earliest_price": F.min(F.unix_date("first_date"))}
 
 
-def _suspect_trades(stored_pnl: DataFrame, raw_trades: DataFrame, loaded: BronzeRows) -> Lookup:
-    """The trades that were sent again, or have a ticket whose symbol may be newly known."""
-    priced = loaded.prices.where(is_filled("ticker")).selectExpr("ticker AS symbol").distinct()
-    # A symbol that has a P&L row was known before.
-    unseen = Lookup(priced.join(stored_pnl.select("symbol").distinct(), "symbol", "left_anti"), ["symbol"])
-    ids = loaded.trades.select("trade_id").union(unseen.matching(raw_trades).select("trade_id"))
-    return Lookup.of_keys(ids.where(is_filled("trade_id")), ["trade_id"])
+def _since(history: History, date: str, unix_date: int | None) -> DataFrame:
+    """The day is a constant in the plan, so that it reaches the scan. Without a day there are no rows."""
+    if unix_date is None:
+        return history(()).limit(0)
+    return history(month_numbers_from(unix_date)).where(F.col(date) >= F.date_from_unix_date(F.lit(unix_date)))
 
 
-def _possible_marks(first_days: Lookup, raw_prices: DataFrame) -> DataFrame:
-    """Each symbol's prices from its ``first_day`` on. Of all older history only one row is shuffled."""
-    prices = silver.usable_prices(raw_prices).select("symbol", "date", "close", "_bronze_ingested_at")
-    slots = first_days.attach(prices).selectExpr(*prices.columns, "greatest(date, first_day) AS slot")
+def _possible_marks(first_days: Lookup, raw_prices: History) -> DataFrame:
+    """Each symbol's prices from its ``first_day`` on, and its last one before.
+
+    That one is nearly always recent. Older history is read only for the symbols that have none, such as halted ones.
+    """
+    earliest_day, earliest_price = first_days.measured.earliest_day, first_days.measured.earliest_price
+    start = None if None in (earliest_day, earliest_price) else earliest_day - _RECENT_DAYS
+    prices = first_days.attach(silver.usable_prices(_since(raw_prices, "date", start)))
+    if start is not None and earliest_price < start:
+        covered = prices.where("date <= first_day").select("symbol").distinct()
+        with_older = first_days.rows.where(F.unix_date("first_date") < start)
+        gaps = Lookup(with_older.join(covered, "symbol", "left_anti"), ["symbol"])
+        if gaps.count:
+            older = silver.usable_prices(raw_prices(None)).where(F.unix_date("date") < start)
+            prices = prices.union(gaps.attach(older))
+    slots = prices.selectExpr("symbol", "date", "close", "_bronze_ingested_at", "greatest(date, first_day) AS slot")
     return keep_greatest(slots, ["symbol", "slot"], ["date", "_bronze_ingested_at", "close"])

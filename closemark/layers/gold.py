@@ -10,6 +10,9 @@ from closemark.operators.asof import asof_join
 POSITION_KEY = ("book", "symbol")
 POSITION_TOTALS = ("net_qty", "gross_qty", "notional", "trade_count")
 
+# Any 64-bit quantity passes the rules, so totals are kept in a type that no table can overflow.
+QTY_TOTAL = "decimal(38, 0)"
+
 
 def signed_qty() -> Column:
     return F.expr("if(side = 'BUY', qty, -qty)")
@@ -43,7 +46,8 @@ def with_pnl(rows: DataFrame, prices: DataFrame) -> DataFrame:
 def positions(trades: DataFrame) -> DataFrame:
     """Net and gross quantity, average price and trade count per book and symbol.
 
-    The average pools buys and sells. A trade without a price adds to its denominator only.
+    The average pools buys and sells. A trade without a price adds to its denominator only. A total quantity beyond
+    64 bits is null, and stops nothing.
     """
     return with_average_price(position_totals(trades, POSITION_KEY))
 
@@ -51,8 +55,8 @@ def positions(trades: DataFrame) -> DataFrame:
 def position_totals(trades: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``POSITION_TOTALS`` per key. Unlike an average, they can be added up further."""
     return trades.groupBy(*keys).agg(
-        F.sum(signed_qty()).alias("net_qty"),
-        F.sum("qty").alias("gross_qty"),
+        F.sum(signed_qty().cast(QTY_TOTAL)).alias("net_qty"),
+        F.sum(F.col("qty").cast(QTY_TOTAL)).alias("gross_qty"),
         F.expr("sum(qty * price) AS notional"),
         F.count("*").alias("trade_count"),
     )
@@ -61,6 +65,5 @@ def position_totals(trades: DataFrame, keys: Sequence[str]) -> DataFrame:
 def with_average_price(totals: DataFrame) -> DataFrame:
     """Turn ``POSITION_TOTALS`` into the published columns."""
     keys = totals.drop(*POSITION_TOTALS).columns
-    return totals.selectExpr(
-        *keys, "net_qty", "gross_qty", "try_divide(notional, gross_qty) AS avg_price", "trade_count"
-    )
+    quantities = (f"try_cast({name} AS bigint) AS {name}" for name in ("net_qty", "gross_qty"))
+    return totals.selectExpr(*keys, *quantities, "try_divide(notional, gross_qty) AS avg_price", "trade_count")

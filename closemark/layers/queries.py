@@ -14,7 +14,7 @@ def trades_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and date range per stored ticker, to verify a price load."""
-    return reports.price_coverage(open_snapshot(spark, data_dir).raw_prices)
+    return reports.price_coverage(open_snapshot(spark, data_dir).raw_prices).orderBy("ticker")
 
 
 def price_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,8 @@ def raw_trades_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which combinations of broken rules fill the quarantine."""
-    return reports.rejection_summary(open_snapshot(spark, data_dir).quarantine)
+    counts = reports.rejection_summary(open_snapshot(spark, data_dir).quarantine)
+    return counts.orderBy(counts.row_count.desc(), "rejection_reason")
 
 
 def first_trades(spark: SparkSession, data_dir: str) -> DataFrame:

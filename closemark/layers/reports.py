@@ -15,11 +15,9 @@ PLAIN_PRICE = r"^-?[0-9]+(\.[0-9]+)?$"
 
 
 def price_coverage(raw_prices: DataFrame) -> DataFrame:
-    """Rows and date range per ticker, in ticker order."""
-    return (
-        raw_prices.groupBy("ticker")
-        .agg(F.count("*").alias("row_count"), F.min("date").alias("min_date"), F.max("date").alias("max_date"))
-        .orderBy("ticker")
+    """Rows and date range per ticker."""
+    return raw_prices.groupBy("ticker").agg(
+        F.count("*").alias("row_count"), F.min("date").alias("min_date"), F.max("date").alias("max_date")
     )
 
 
@@ -47,9 +45,8 @@ def raw_trades_profile(raw_trades: DataFrame, placeholder: str = PLACEHOLDER_SYM
 
 
 def rejection_summary(quarantine: DataFrame) -> DataFrame:
-    """Quarantined rows per combination of reasons, the most frequent first."""
-    counts = quarantine.groupBy("rejection_reason").agg(F.count("*").alias("row_count"))
-    return counts.orderBy(F.desc("row_count"), "rejection_reason")
+    """Quarantined rows per combination of reasons."""
+    return quarantine.groupBy("rejection_reason").agg(F.count("*").alias("row_count"))
 
 
 def first_trades(pnl: DataFrame, count: int = 10) -> DataFrame:

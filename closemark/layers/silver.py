@@ -43,17 +43,21 @@ def usable_prices(raw_prices: DataFrame) -> DataFrame:
     )
 
 
-def symbols_in(raw_prices: DataFrame) -> Lookup:
-    """The non-empty tickers, as ``symbol``. A ticker counts even if it never has a date or a close."""
-    tickers = raw_prices.where(is_filled("ticker")).selectExpr("ticker AS symbol").distinct()
-    return Lookup(tickers.withColumn("symbol_known", F.lit(True)), ["symbol"])
+def first_dates(raw_prices: DataFrame) -> DataFrame:
+    """Each non-empty ticker, as ``symbol``, with its ``first_date``. It counts even without any date or close."""
+    tickers = raw_prices.where(is_filled("ticker")).groupBy(F.col("ticker").alias("symbol"))
+    return tickers.agg(F.min("date").alias("first_date"))
 
 
 def known_symbols(raw_prices: DataFrame) -> Lookup:
     """The symbols that a trade may name. Having none is an error."""
-    known = symbols_in(raw_prices)
+    return as_known(first_dates(raw_prices).select("symbol"))
+
+
+def as_known(symbols: DataFrame) -> Lookup:
+    known = Lookup(symbols.withColumn("symbol_known", F.lit(True)), ["symbol"])
     if known.count == 0:
-        raise NoTickersError("The bronze prices hold no ticker, so trades cannot be validated.")
+        raise NoTickersError("The bronze price table")
     return known
 
 
@@ -72,7 +76,7 @@ def check_trades(raw_trades: DataFrame, known: Lookup, rules: Sequence[Rule] = T
 
     Rules of your own may use the raw columns, the parsed ones and ``symbol_known``.
     """
-    candidates = with_parsed_values(known.attach(raw_trades, "left"))
+    candidates = with_parsed_values(known.part("true", "symbol_known").attach(raw_trades, "left"))
     return candidates.withColumn("rejection_reason", broken_rules(rules)).drop("symbol_known")
 
 

@@ -1,6 +1,6 @@
 """The published tables of a deployment, with the comments that the catalog shows."""
 
-from closemark.sources.tables import Field, TableSpec
+from closemark.sources.tables import Field, TableSpec, by_hash, by_month, by_utc_month
 
 BAR_FIELDS = (
     Field("date", "date", "Trading day of the bar."),
@@ -59,33 +59,35 @@ BRONZE_PRICES = TableSpec(
         Field("_source_file", "string", "File that the row was read from."),
         INGESTED_AT,
     ),
-    by_month_of="date",
+    by_month("date"),
 )
 BRONZE_TRADES = TableSpec(
     "bronze",
     "trades_raw",
     "Trade tickets as delivered, values unparsed. Upserted by trade id and version, nulls matching.",
     (*TICKET_FIELDS, INGESTED_AT),
-    by_month_of="_ingested_at",
+    by_utc_month("_ingested_at"),
 )
 SILVER_PRICES = TableSpec(
     "silver",
     "market_prices",
     "The bronze bars that have a ticker, a date and a close, and so can mark a trade.",
     (SYMBOL, *BAR_FIELDS, BRONZE_INGESTED_AT, SILVER_STAMP),
-    by_month_of="date",
+    by_month("date"),
 )
 SILVER_QUARANTINE = TableSpec(
     "silver",
     "trades_quarantine",
     "The bronze tickets that break a quality rule, unchanged, with all their reasons.",
     (*TICKET_FIELDS, BRONZE_INGESTED_AT, REJECTION_REASON, QUARANTINE_STAMP),
+    by_utc_month("_bronze_ingested_at"),
 )
 SILVER_TRADES = TableSpec(
     "silver",
     "trades_clean",
     "The latest valid version of each trade, with typed values.",
     (*TRADE_FIELDS, BRONZE_INGESTED_AT, SILVER_STAMP),
+    by_month("trade_date"),
 )
 GOLD_PNL = TableSpec(
     "gold",
@@ -105,7 +107,7 @@ GOLD_PNL = TableSpec(
         Field("pnl", "double", "Mark minus trade price, times the signed quantity."),
         GOLD_STAMP,
     ),
-    by_month_of="trade_date",
+    by_month("trade_date"),
 )
 GOLD_POSITIONS = TableSpec(
     "gold",
@@ -114,12 +116,13 @@ GOLD_POSITIONS = TableSpec(
     (
         BOOK,
         SYMBOL,
-        Field("net_qty", "bigint", "Shares bought minus shares sold."),
-        Field("gross_qty", "bigint", "Shares bought plus shares sold."),
+        Field("net_qty", "bigint", "Shares bought minus shares sold; null beyond 64 bits."),
+        Field("gross_qty", "bigint", "Shares bought plus shares sold; null beyond 64 bits."),
         Field("avg_price", "double", "Volume-weighted price of buys and sells together; not a cost basis."),
         Field("trade_count", "bigint", "Number of trades behind the position."),
         GOLD_STAMP,
     ),
+    by_hash("book", "symbol"),
 )
 RUN_AUDIT = TableSpec(
     "audit",

@@ -1,15 +1,18 @@
 """The bronze job: upsert the landed price files and a batch of tickets. It is safe to repeat."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closemark.audit.log import LayerMetrics
+from closemark.functions.text import is_filled
 from closemark.layers import bronze, reports
 from closemark.layers.tables import BRONZE_PRICES, BRONZE_TRADES
 from closemark.plans.deployment import REPORTS, Deployment
-from closemark.scratch import materialize
+from closemark.scratch import materialize_measured
 from closemark.session import in_parallel
 from closemark.sources.price_csv import read_window_files
 from closemark.sources.tables import Field, TableSpec
@@ -50,6 +53,10 @@ class BronzeCounts:
     price_rows: int
     trade_rows: int
 
+    @classmethod
+    def of(cls, csv_rows: int, rows: Mapping[str, int]) -> "BronzeCounts":
+        return cls(csv_rows, rows["tickets"], rows[BRONZE_PRICES.name], rows[BRONZE_TRADES.name])
+
     @property
     def metrics(self) -> LayerMetrics:
         """``duplicates`` compares one delivery with whole tables, so it is 0 once history outgrows it."""
@@ -57,11 +64,13 @@ class BronzeCounts:
         return LayerMetrics(rows_in, rows_out, duplicates=max(rows_in - rows_out, 0))
 
 
-def read_landed_prices(deployment: Deployment) -> DataFrame:
-    """Parse the landing folder once. A folder that yields no ticker is an error."""
-    bars = materialize(read_window_files(deployment.spark.read, deployment.landing_folder))
-    bronze.require_tickers(bars, deployment.landing_folder)
-    return bars
+def read_landed_prices(deployment: Deployment) -> tuple[DataFrame, int]:
+    """The bars of the landing folder, parsed once, and their number. A folder that yields no ticker is an error."""
+    bars = read_window_files(deployment.spark.read, deployment.landing_folder)
+    bars, counts = materialize_measured(bars, rows=F.count("*"), with_ticker=F.count_if(is_filled("ticker")))
+    if not counts.with_ticker:
+        raise bronze.NoTickersError(deployment.landing_folder)
+    return bars, counts.rows
 
 
 def load_prices(deployment: Deployment, bars: DataFrame, loaded_at: datetime) -> DataFrame:
@@ -79,17 +88,27 @@ def load_trades(deployment: Deployment, tickets: DataFrame, loaded_at: datetime)
 
 
 def run_bronze(deployment: Deployment, tickets: DataFrame, loaded_at: datetime) -> BronzeCounts:
-    """Load both tables and store their reports. Nothing is written if the landing folder has no ticker."""
-    bars = read_landed_prices(deployment)
-
-    def prices() -> int:
-        stored = load_prices(deployment, bars, loaded_at)
-        deployment.table(PRICE_COVERAGE).replace(reports.price_coverage(stored))
-        return stored.count()
-
-    def trades() -> int:
-        stored = load_trades(deployment, tickets, loaded_at)
-        deployment.table(RAW_TRADES_PROFILE).replace(reports.raw_trades_profile(stored))
-        return stored.count()
-
-    return BronzeCounts(*in_parallel(deployment.spark, bars.count, tickets.count, prices, trades))
+    """Load both tables, store their reports, and count what was delivered and what is stored."""
+    csv_rows = load_bronze(deployment, tickets, loaded_at)
+    publish_bronze_reports(deployment)
+    return BronzeCounts.of(csv_rows, deployment.count(BRONZE_PRICES, BRONZE_TRADES, tickets=tickets))
+
+
+def load_bronze(deployment: Deployment, tickets: DataFrame, loaded_at: datetime) -> int:
+    """Returns the rows read from the landing folder. Nothing is written if none of them has a ticker."""
+    bars, csv_rows = read_landed_prices(deployment)
+    in_parallel(
+        deployment.spark,
+        lambda: load_prices(deployment, bars, loaded_at),
+        lambda: load_trades(deployment, tickets, loaded_at),
+    )
+    return csv_rows
+
+
+def publish_bronze_reports(deployment: Deployment) -> None:
+    prices, trades = (deployment.table(spec).read() for spec in (BRONZE_PRICES, BRONZE_TRADES))
+    in_parallel(
+        deployment.spark,
+        lambda: deployment.table(PRICE_COVERAGE).replace(reports.price_coverage(prices)),
+        lambda: deployment.table(RAW_TRADES_PROFILE).replace(reports.raw_trades_profile(trades)),
+    )

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from closemark.audit import log
 from closemark.audit.reports import run_report
 from closemark.layers.tables import DATA_TABLES, RUN_AUDIT
-from closemark.plans.bronze_job import run_bronze
+from closemark.plans.bronze_job import BronzeCounts, load_bronze, publish_bronze_reports
 from closemark.plans.deployment import Deployment
-from closemark.plans.gold_job import rebuild_gold, reconcile_gold
-from closemark.plans.refresh_job import catch_up
-from closemark.plans.silver_job import count_silver, rebuild_silver
+from closemark.plans.gold_job import GoldCounts, unmarked
+from closemark.plans.refresh_job import catch_up, rebuild
+from closemark.plans.silver_job import SilverCounts
 from closemark.session import in_parallel, utc_now
 from closemark.sources.tables import TARGET_FILE_BYTES, Compaction, TableSpec
 
@@ -41,14 +41,15 @@ def run_daily(
     """
     run_time = (run_time or utc_now()).astimezone()
     audit = deployment.table(RUN_AUDIT)
-    bronze = run_bronze(deployment, tickets, run_time)
+    csv_rows = load_bronze(deployment, tickets, run_time)
     if incremental and (last_run := log.last_run_time(audit.read(), deployment.catalog)):
-        catch_up(deployment, since=min(last_run + timedelta.resolution, run_time), processed_at=run_time)
+        later_layers = partial(catch_up, deployment, min(last_run + timedelta.resolution, run_time), run_time)
     else:
-        rebuild_silver(deployment, run_time)
-        rebuild_gold(deployment, run_time)
-    silver, gold = in_parallel(deployment.spark, partial(count_silver, deployment), partial(reconcile_gold, deployment))
-    metrics = {"bronze": bronze.metrics, "silver": silver.metrics, "gold": gold.metrics}
+        later_layers = partial(rebuild, deployment, run_time)
+    in_parallel(deployment.spark, later_layers, partial(publish_bronze_reports, deployment))
+    rows = deployment.count(*DATA_TABLES, tickets=tickets, unmarked=unmarked(deployment))
+    layers = {"bronze": BronzeCounts.of(csv_rows, rows), "silver": SilverCounts.of(rows), "gold": GoldCounts.of(rows)}
+    metrics = {layer: counts.metrics for layer, counts in layers.items()}
     run_id = log.append_run(audit, metrics, deployment.catalog, env, run_date, run_time)
     if log.compaction_is_due(audit.read(), deployment.catalog):
         compact_data_tables(deployment)

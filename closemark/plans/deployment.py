@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closemark.layers.tables import PROCESSING_STAMPS, PUBLISHED_TABLES
-from closemark.session import in_parallel, local_frame
+from closemark.session import count_rows, in_parallel, local_frame
 from closemark.sources.folders import Folder
 from closemark.sources.tables import StoredTable, TableSpec, sql_text
 
@@ -67,6 +67,10 @@ class Deployment:
         """A published table by its catalog name, without its processing stamp. A missing one is an error."""
         return self.spark.table(self.name_of(spec)).drop(*PROCESSING_STAMPS)
 
+    def count(self, *specs: TableSpec, **others: DataFrame) -> dict[str, int]:
+        """The rows of some stored tables, by their names, and of ``others``. Parquet answers from its footers."""
+        return count_rows(**{spec.name: self.table(spec).read() for spec in specs}, **others)
+
     def overwrite(self, spec: TableSpec, rows: DataFrame, processed_at: datetime, arranged: bool = False) -> None:
         """Replace a table with stamped rows."""
         self.table(spec).replace(stamped(rows, spec, processed_at), arranged)
@@ -75,14 +79,14 @@ class Deployment:
         """Where a stream records what it has read. It belongs with the tables that the stream wrote."""
         return f"{self.folder}/progress/{stream}"
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that no table, report or stream uses any more. Removing them is left to the operator."""
+    def superseded_paths(self) -> list[str]:
+        """What no table, report or stream uses any more. Removing it is left to the operator."""
         stored = [
             TableSpec(layer, name, comment="", fields=())
             for layer in (*LAYERS, REPORTS, STATE)
             for name in Folder(self.spark, f"{self.folder}/{layer}").entries()
         ]
-        return [folder for spec in stored for folder in self.table(spec).superseded_folders()]
+        return [path for spec in stored for path in self.table(spec).superseded_paths()]
 
     def inventory(self) -> DataFrame:
         """The size and documentation of each published table, as the catalog reports them."""

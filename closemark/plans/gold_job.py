@@ -1,8 +1,11 @@
 """The gold job: rebuild trade P&L and positions from the silver tables."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
 from closemark.audit.log import LayerMetrics
 from closemark.layers import gold
 from closemark.layers.tables import GOLD_PNL, GOLD_POSITIONS, SILVER_PRICES, SILVER_TRADES
@@ -19,39 +22,34 @@ class GoldCounts:
     pnl_no_close_match: int
     positions_rows: int
 
+    @classmethod
+    def of(cls, rows: Mapping[str, int]) -> "GoldCounts":
+        """Fails unless there is exactly one P&L row per clean trade."""
+        counts = cls(rows[SILVER_TRADES.name], rows[GOLD_PNL.name], rows["unmarked"], rows[GOLD_POSITIONS.name])
+        if counts.pnl_rows != counts.clean_trades:
+            raise RuntimeError(f"{counts.clean_trades} clean trades gave {counts.pnl_rows} P&L rows.")
+        return counts
+
     @property
     def metrics(self) -> LayerMetrics:
         return LayerMetrics(rows_in=self.clean_trades, rows_out=self.pnl_rows + self.positions_rows)
 
 
-def publish_pnl(deployment: Deployment, processed_at: datetime) -> None:
-    pnl = gold.trade_pnl(deployment.read(SILVER_TRADES), deployment.read(SILVER_PRICES))
-    deployment.overwrite(GOLD_PNL, pnl, processed_at)
-
-
-def publish_positions(deployment: Deployment, processed_at: datetime) -> None:
-    deployment.overwrite(GOLD_POSITIONS, gold.positions(deployment.read(SILVER_TRADES)), processed_at)
-
-
 def run_gold(deployment: Deployment, processed_at: datetime) -> GoldCounts:
     """Replace both gold tables, and reconcile them with silver."""
     rebuild_gold(deployment, processed_at)
-    return reconcile_gold(deployment)
+    return GoldCounts.of(deployment.count(SILVER_TRADES, GOLD_PNL, GOLD_POSITIONS, unmarked=unmarked(deployment)))
 
 
 def rebuild_gold(deployment: Deployment, processed_at: datetime) -> None:
+    """The clean trades already lie by month, so their P&L rows are written without a shuffle."""
+    trades, prices = deployment.read(SILVER_TRADES), deployment.read(SILVER_PRICES)
     in_parallel(
         deployment.spark,
-        lambda: publish_pnl(deployment, processed_at),
-        lambda: publish_positions(deployment, processed_at),
+        lambda: deployment.overwrite(GOLD_PNL, gold.trade_pnl(trades, prices), processed_at, arranged=True),
+        lambda: deployment.overwrite(GOLD_POSITIONS, gold.positions(trades), processed_at),
     )
 
 
-def reconcile_gold(deployment: Deployment) -> GoldCounts:
-    """Count the stored tables, and fail unless there is exactly one P&L row per clean trade."""
-    trades, pnl, positions = map(deployment.table, (SILVER_TRADES, GOLD_PNL, GOLD_POSITIONS))
-    unmarked = pnl.read().where("close_price IS NULL")
-    counts = GoldCounts(*in_parallel(deployment.spark, trades.count, pnl.count, unmarked.count, positions.count))
-    if counts.pnl_rows != counts.clean_trades:
-        raise RuntimeError(f"{counts.clean_trades} clean trades gave {counts.pnl_rows} P&L rows.")
-    return counts
+def unmarked(deployment: Deployment) -> DataFrame:
+    return deployment.table(GOLD_PNL).read().where("close_price IS NULL")

@@ -6,12 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closemark.layers import bronze, gold, tables
-from closemark.layers.changes import BronzeRows
+from closemark.layers import bronze, gold, silver, tables
 from closemark.plans import bronze_job, bulk_job, silver_job
 from closemark.plans.daily_job import compact_data_tables, run_daily
 from closemark.plans.gold_job import run_gold
-from closemark.plans.refresh_job import refresh_gold, refresh_silver, stored_bronze
+from closemark.plans.refresh_job import Load, assess_load, refresh_gold, refresh_silver
 from closemark.plans.rehearsal import Rehearsal, recovery_drill
 from closemark.scratch import materialize, new_folder
 from closemark.session import in_parallel, local_frame
@@ -50,7 +49,8 @@ def price_files_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_prices_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the waiting price files, and return the whole bronze price table."""
     site = Rehearsal(open_snapshot(spark, data_dir), [tables.BRONZE_PRICES]).land_price_files()
-    return bronze_job.load_prices(site, bronze_job.read_landed_prices(site), site.run_time)
+    bars, _ = bronze_job.read_landed_prices(site)
+    return bronze_job.load_prices(site, bars, site.run_time)
 
 
 def bronze_trades_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,8 +122,7 @@ def incremental_silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver, load the waiting deliveries, validate only the trades they affect, return the clean trades."""
     site = Rehearsal(open_snapshot(spark, data_dir), tables.BRONZE_TABLES)
     silver_job.rebuild_silver(site, site.run_time)
-    loaded = _load_waiting(site)
-    refresh_silver(site, stored_bronze(site), loaded, site.run_time)
+    refresh_silver(site, _load_waiting(site), site.run_time)
     return site.read(tables.SILVER_TRADES)
 
 
@@ -131,17 +130,18 @@ def incremental_pnl_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the gold tables, load the waiting deliveries, apply only what changed and list those trades."""
     snapshot = open_snapshot(spark, data_dir)
     site = Rehearsal(snapshot, tables.BRONZE_TABLES)
+    known = silver_job.publish_known_symbols(site, site.run_time)
 
     def store_gold() -> None:
-        clean = materialize(snapshot.clean_trades)
+        clean = materialize(silver.clean_trades(silver.check_trades(snapshot.raw_trades, known)))
         in_parallel(
             spark,
             lambda: site.overwrite(tables.GOLD_PNL, gold.trade_pnl(clean, snapshot.usable_prices), site.run_time),
             lambda: site.overwrite(tables.GOLD_POSITIONS, gold.positions(clean), site.run_time),
         )
 
-    _, loaded = in_parallel(spark, store_gold, lambda: _load_waiting(site))
-    return refresh_gold(site, stored_bronze(site), loaded, site.run_time)
+    _, load = in_parallel(spark, store_gold, lambda: _load_waiting(site))
+    return refresh_gold(site, load, site.run_time)
 
 
 def bulk_tree_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,22 +174,21 @@ def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         "gold_trade_pnl": (tables.GOLD_PNL, gold.trade_pnl(clean, snapshot.usable_prices)),
         "gold_positions": (tables.GOLD_POSITIONS, gold.positions(clean)),
     }
-    files = max(16, 2 * spark.sparkContext.defaultParallelism)
-    in_parallel(spark, *(partial(site.store_scattered, spec, rows, files) for spec, rows in contents.values()))
+    in_parallel(spark, *(partial(site.store_scattered, spec, rows) for spec, rows in contents.values()))
     outcomes = compact_data_tables(site)
     report = [{"table_name": name, **outcomes[spec]._asdict()} for name, (spec, _) in contents.items()]
     return local_frame(spark, report, f"table_name string, {_bigints(Compaction._fields)}")
 
 
-def _load_waiting(site: Rehearsal) -> BronzeRows:
-    """Upsert the waiting deliveries into bronze, and return the rows that went in."""
+def _load_waiting(site: Rehearsal) -> Load:
+    """Upsert the waiting deliveries into bronze, and work out what they affect."""
     snapshot = site.snapshot
     in_parallel(
         site.spark,
         lambda: site.table(tables.BRONZE_TRADES).upsert(snapshot.incoming_trades, bronze.TRADE_KEY),
         lambda: site.table(tables.BRONZE_PRICES).upsert(snapshot.incoming_prices, bronze.PRICE_KEY),
     )
-    return BronzeRows(snapshot.incoming_trades, snapshot.incoming_prices)
+    return assess_load(site, snapshot.incoming_prices, snapshot.incoming_trades)
 
 
 def _as_row(spark: SparkSession, counts: dict[str, int]) -> DataFrame:

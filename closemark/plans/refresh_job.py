@@ -1,15 +1,27 @@
 """Bringing the later layers up to date after a load, by recomputing only what the load can affect.
 
 The layers must have been current before that load. If they were not, run the silver and gold jobs instead.
+A symbol counts as new until it is in the table of known symbols. That is written last, so a refresh that stopped
+halfway finds the same work again.
 """
 
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closemark.layers import gold, silver
-from closemark.layers.changes import TRADE_TERMS, BronzeRows, differs_in, pnl_changes, side_of
+from closemark.layers.changes import (
+    TRADE_TERMS,
+    Revalidation,
+    differs_in,
+    pnl_changes,
+    revalidate,
+    side_of,
+    symbols_after,
+)
 from closemark.layers.tables import (
     BRONZE_PRICES,
     BRONZE_TRADES,
@@ -21,23 +33,39 @@ from closemark.layers.tables import (
 )
 from closemark.operators.lookup import Lookup
 from closemark.plans.deployment import Deployment, stamped
-from closemark.plans.gold_job import publish_positions, rebuild_gold
-from closemark.plans.silver_job import publish_rejection_summary, rebuild_silver
-from closemark.scratch import materialize
+from closemark.plans.gold_job import rebuild_gold
+from closemark.plans.silver_job import KNOWN_SYMBOLS, publish_rejection_summary, rebuild_silver
 from closemark.session import in_parallel
+from closemark.sources.tables import StoredTable, TableSpec, Within
+
+
+class Load(NamedTuple):
+    """The ``prices`` that a load brought, all ``symbols`` known after it, and the trades to validate ``again``."""
 
+    prices: DataFrame
+    symbols: Lookup
+    again: Revalidation | None
 
-def stored_bronze(deployment: Deployment) -> BronzeRows:
-    return BronzeRows(deployment.table(BRONZE_TRADES).read(), deployment.table(BRONZE_PRICES).read())
+
+def assess_load(deployment: Deployment, prices: DataFrame, trades: DataFrame | None = None) -> Load:
+    """What follows from rows that were just upserted into bronze. Silver and gold both work from this."""
+    symbols = symbols_after(deployment.table(KNOWN_SYMBOLS).read(), prices)
+    if trades is None and not symbols.measured.new:
+        return Load(prices, symbols, None)
+    return Load(prices, symbols, revalidate(symbols, deployment.table(BRONZE_TRADES).read(), trades))
 
 
 def build_if_absent(deployment: Deployment, processed_at: datetime) -> bool:
     """Build silver and gold in full unless they exist, and tell whether that was needed."""
-    if all(deployment.table(spec).exists() for spec in (GOLD_PNL, GOLD_POSITIONS)):
+    if all(deployment.table(spec).exists() for spec in (KNOWN_SYMBOLS, GOLD_PNL, GOLD_POSITIONS)):
         return False
+    rebuild(deployment, processed_at)
+    return True
+
+
+def rebuild(deployment: Deployment, processed_at: datetime) -> None:
     rebuild_silver(deployment, processed_at)
     rebuild_gold(deployment, processed_at)
-    return True
 
 
 def refresh_after_prices(deployment: Deployment, loaded_prices: DataFrame, processed_at: datetime) -> None:
@@ -45,59 +73,61 @@ def refresh_after_prices(deployment: Deployment, loaded_prices: DataFrame, proce
 
     If those layers do not exist yet, they are built in full.
     """
-    if build_if_absent(deployment, processed_at):
-        return
-    bronze = stored_bronze(deployment)
-    loaded = BronzeRows(bronze.trades.limit(0), loaded_prices)
-    in_parallel(
-        deployment.spark,
-        lambda: refresh_gold(deployment, bronze, loaded, processed_at),
-        lambda: refresh_silver(deployment, bronze, loaded, processed_at),
-    )
+    if not build_if_absent(deployment, processed_at):
+        _refresh(deployment, assess_load(deployment, loaded_prices), processed_at)
 
 
 def catch_up(deployment: Deployment, since: datetime, processed_at: datetime) -> None:
     """Carry all that was loaded into bronze at or after ``since`` through silver and gold.
 
-    That may be several loads, whose runs stopped at any point. So the positions are totalled afresh, rather
-    than trusted to agree with the P&L table.
+    That may be several loads, whose runs stopped at any point. A rebuild that was begun since is done again. The
+    positions that a refresh wrote since, or could have deleted, are not trusted to agree with the P&L table.
     """
-    if build_if_absent(deployment, processed_at):
-        return
-    bronze = stored_bronze(deployment)
-    loaded = BronzeRows(*(rows.where(F.col("_ingested_at") >= since) for rows in bronze))
-
-    def silver_and_positions() -> None:
-        refresh_silver(deployment, bronze, loaded, processed_at)
+    if not deployment.table(KNOWN_SYMBOLS).read().where(F.col("rebuilt_at") >= since).isEmpty():
+        rebuild(deployment, processed_at)
+    elif not build_if_absent(deployment, processed_at):
+        bronze = (deployment.table(spec).read() for spec in (BRONZE_PRICES, BRONZE_TRADES))
+        load = assess_load(deployment, *(rows.where(F.col("_ingested_at") >= since) for rows in bronze))
+        positions = deployment.table(GOLD_POSITIONS).read()
+        doubtful = positions.where(F.col("_gold_processed_at") >= since).select(*gold.POSITION_KEY)
+        if load.again:
+            doubtful = doubtful.union(silver.valid_rows(load.again.checked).select(*gold.POSITION_KEY))
+        _refresh(deployment, load, processed_at, doubtful)
         publish_rejection_summary(deployment)
-        publish_positions(deployment, processed_at)
 
-    def pnl() -> None:
-        update_pnl(deployment, pnl_changes(deployment.table(GOLD_PNL).read(), bronze, loaded), processed_at)
 
-    in_parallel(deployment.spark, silver_and_positions, pnl)
+def refresh_silver(deployment: Deployment, load: Load, processed_at: datetime) -> None:
+    """Afterwards the tables equal a full rebuild. A loaded row without a close removes the price of its key."""
 
+    def update(spec: TableSpec, stale: Lookup, rows: DataFrame, within: Within) -> None:
+        deployment.table(spec).replace_keys(stale, stamped(rows, spec, processed_at), within)
 
-def refresh_silver(deployment: Deployment, bronze: BronzeRows, loaded: BronzeRows, processed_at: datetime) -> None:
-    """Apply the ``loaded`` rows, which ``bronze`` already holds. The tables then equal a full rebuild."""
-    in_parallel(
-        deployment.spark,
-        lambda: _update_silver_prices(deployment, loaded.prices, processed_at),
-        lambda: _validate_again(deployment, bronze, loaded, processed_at),
-    )
+    def update_prices() -> None:
+        keys = load.prices.selectExpr("ticker AS symbol", "date")
+        stale = Lookup(keys, keys.columns, within=SILVER_PRICES.partitions_of(keys.columns))
+        update(SILVER_PRICES, stale, silver.usable_prices(load.prices), stale.measured.within)
 
+    updates = [update_prices]
+    if load.again:
+        ids, checked, trade_months, load_months = load.again
+        updates.append(partial(update, SILVER_TRADES, ids, silver.clean_trades(checked), trade_months))
+        updates.append(partial(update, SILVER_QUARANTINE, ids, silver.quarantined_trades(checked), load_months))
+    in_parallel(deployment.spark, *updates)
 
-def refresh_gold(deployment: Deployment, bronze: BronzeRows, loaded: BronzeRows, processed_at: datetime) -> DataFrame:
-    """Apply the effect of the ``loaded`` rows, which ``bronze`` already holds, and report each change.
 
-    Afterwards both gold tables equal a full rebuild. Changes are measured against the P&L table, so that
-    is written last: a run that stopped halfway finds the same changes again, and a finished one finds none.
+def refresh_gold(
+    deployment: Deployment, load: Load, processed_at: datetime, doubtful_positions: DataFrame | None = None
+) -> DataFrame:
+    """Apply the effect of a load, and report each change. Afterwards both gold tables equal a full rebuild.
+
+    Changes are measured against the P&L table, so that is written last: a run that stopped halfway finds the same
+    changes again, and a finished one finds none.
     """
-    stored_pnl = deployment.table(GOLD_PNL).read()
-    changes = pnl_changes(stored_pnl, bronze, loaded)
-    if changes.measured.amended:
-        _update_positions(deployment, stored_pnl, changes, processed_at)
-    update_pnl(deployment, changes, processed_at)
+    pnl = deployment.table(GOLD_PNL)
+    changes = pnl_changes(pnl.read, deployment.table(BRONZE_PRICES).read, load.symbols, load.again)
+    if changes.measured.amended or doubtful_positions is not None:
+        _update_positions(deployment, changes, doubtful_positions, processed_at)
+    update_pnl(pnl, changes, processed_at)
     return changes.rows.selectExpr(
         "trade_id",
         "CASE WHEN old_symbol IS NULL THEN 'insert' WHEN new_symbol IS NULL THEN 'delete' ELSE 'update' END"
@@ -109,41 +139,41 @@ def refresh_gold(deployment: Deployment, bronze: BronzeRows, loaded: BronzeRows,
     )
 
 
-def update_pnl(deployment: Deployment, changes: Lookup, processed_at: datetime) -> None:
+def update_pnl(pnl: StoredTable, changes: Lookup, processed_at: datetime) -> None:
     """Apply inserts, updates and deletes to the stored P&L table. Unchanged rows keep their stamps."""
-    pnl = deployment.table(GOLD_PNL)
     if changes.count or not pnl.exists():
-        pnl.replace_keys(changes, stamped(side_of(changes.rows, "new"), GOLD_PNL, processed_at))
+        rows = stamped(side_of(changes.rows, "new"), GOLD_PNL, processed_at)
+        pnl.replace_keys(changes, rows, changes.measured.old_months)
 
 
-def _update_silver_prices(deployment: Deployment, loaded_prices: DataFrame, processed_at: datetime) -> None:
-    """A loaded row without a close removes the price of its key and adds none."""
-    stale = Lookup(loaded_prices.selectExpr("ticker AS symbol", "date"), ["symbol", "date"])
-    usable = stamped(silver.usable_prices(loaded_prices), SILVER_PRICES, processed_at)
-    deployment.table(SILVER_PRICES).replace_keys(stale, usable)
+def record_symbols(known: StoredTable, symbols: Lookup) -> None:
+    """Add the symbols that are new, or whose history now starts earlier."""
+    if symbols.measured.changed:
+        known.append(symbols.rows.where("is_changed").withColumn("rebuilt_at", F.lit(None)))
 
 
-def _validate_again(deployment: Deployment, bronze: BronzeRows, loaded: BronzeRows, processed_at: datetime) -> None:
-    """Check all tickets of the trades that got a new one, or were rejected for a symbol that now has prices.
+def _refresh(
+    deployment: Deployment, load: Load, processed_at: datetime, doubtful_positions: DataFrame | None = None
+) -> None:
+    in_parallel(
+        deployment.spark,
+        lambda: refresh_gold(deployment, load, processed_at, doubtful_positions),
+        lambda: refresh_silver(deployment, load, processed_at),
+    )
+    record_symbols(deployment.table(KNOWN_SYMBOLS), load.symbols)
 
-    The latter are found in the quarantine, so that is written last.
-    """
-    quarantine = deployment.table(SILVER_QUARANTINE)
-    unknown = quarantine.read().where(F.col("rejection_reason").contains(silver.UNKNOWN_SYMBOL.name))
-    waiting = silver.symbols_in(loaded.prices).matching(unknown)
-    ids = Lookup.of_keys(waiting.select("trade_id").union(loaded.trades.select("trade_id")), ["trade_id"])
-    if not ids.count:
-        return
-    checked = materialize(silver.check_trades(ids.matching(bronze.trades), silver.known_symbols(bronze.prices)))
-    clean, failing = silver.clean_trades(checked), silver.quarantined_trades(checked)
-    deployment.table(SILVER_TRADES).replace_keys(ids, stamped(clean, SILVER_TRADES, processed_at))
-    quarantine.replace_keys(ids, stamped(failing, SILVER_QUARANTINE, processed_at))
-
-
-def _update_positions(deployment: Deployment, stored_pnl: DataFrame, changes: Lookup, processed_at: datetime) -> None:
+
+def _update_positions(
+    deployment: Deployment, changes: Lookup, doubtful: DataFrame | None, processed_at: datetime
+) -> None:
     """Total the positions that a trade enters, leaves or is amended in. One that loses all trades is deleted."""
     amended = changes.rows.where(differs_in(TRADE_TERMS))
-    affected = Lookup.of_keys(side_of(amended, "old").union(side_of(amended, "new")), gold.POSITION_KEY)
-    refreshed = changes.missing(stored_pnl).unionByName(side_of(changes.rows, "new"), allowMissingColumns=True)
-    positions = gold.positions(affected.matching(refreshed).withColumnRenamed("trade_price", "price"))
-    deployment.table(GOLD_POSITIONS).replace_keys(affected, stamped(positions, GOLD_POSITIONS, processed_at))
+    keys = side_of(amended, "old").union(side_of(amended, "new")).select(*gold.POSITION_KEY)
+    keys = keys if doubtful is None else keys.union(doubtful)
+    affected = Lookup(keys.distinct(), keys.columns, within=GOLD_POSITIONS.partitions_of(keys.columns))
+    if affected.count:
+        unchanged = changes.missing(deployment.table(GOLD_PNL).read())
+        refreshed = unchanged.unionByName(side_of(changes.rows, "new"), allowMissingColumns=True)
+        positions = gold.positions(affected.matching(refreshed).withColumnRenamed("trade_price", "price"))
+        rows = stamped(positions, GOLD_POSITIONS, processed_at)
+        deployment.table(GOLD_POSITIONS).replace_keys(affected, rows, affected.measured.within)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from closemark.layers.bronze import TICKET_COLUMNS
 from closemark.plans.daily_job import run_daily
-from closemark.plans.deployment import DEFAULT_CATALOG, Deployment, stamped
+from closemark.plans.deployment import DEFAULT_CATALOG, Deployment
 from closemark.scratch import new_folder
 from closemark.snapshot import LiveSnapshot, Snapshot
 from closemark.sources.landing import lay_out
@@ -50,12 +50,9 @@ class Rehearsal(Deployment):
         lay_out(self.snapshot.read("price_files"), self.landing_folder, "file_name")
         return self
 
-    def store_scattered(self, spec: TableSpec, rows: DataFrame, files: int) -> None:
-        """Store a table in many small files, the way a long series of small writes leaves it."""
-        table = self.table(spec)
-        path = f"{table.location}/{uuid.uuid4().hex}"
-        stamped(rows, spec, self.run_time).repartition(files).write.parquet(path)
-        table.adopt(path)
+    def store_scattered(self, spec: TableSpec, rows: DataFrame, files: int = 6) -> None:
+        """Store each partition of a table in several small files, the way a series of small writes leaves it."""
+        self.overwrite(spec, rows.repartition(files), self.run_time, arranged=True)
 
 
 def recovery_drill(site: Rehearsal, unreachable: Collection[TableSpec]) -> None:

@@ -1,9 +1,11 @@
 """The silver job: rebuild usable prices, clean trades and the quarantine from the bronze tables."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closemark.audit.log import LayerMetrics
 from closemark.layers import reports, silver
@@ -13,8 +15,10 @@ from closemark.layers.tables import (
     SILVER_PRICES,
     SILVER_QUARANTINE,
     SILVER_TRADES,
+    SYMBOL,
 )
-from closemark.plans.deployment import REPORTS, Deployment
+from closemark.operators.lookup import Lookup
+from closemark.plans.deployment import REPORTS, STATE, Deployment
 from closemark.session import in_parallel
 from closemark.sources.tables import Field, TableSpec
 
@@ -27,6 +31,18 @@ REJECTION_SUMMARY = TableSpec(
         Field("row_count", "bigint", "Quarantined rows, repeats included."),
     ),
 )
+KNOWN_SYMBOLS = TableSpec(
+    STATE,
+    "known_symbols",
+    "The symbols that the stored trades have been validated against. Of a symbol's rows the earliest counts.",
+    (
+        SYMBOL,
+        Field("first_date", "date", "Date of the symbol's earliest bar."),
+        Field("rebuilt_at", "timestamp", "Time of the rebuild that wrote the row; null if a refresh added it."),
+    ),
+)
+
+_COUNTED = (BRONZE_PRICES, SILVER_PRICES, BRONZE_TRADES, SILVER_QUARANTINE, SILVER_TRADES)
 
 
 @dataclass(frozen=True)
@@ -41,6 +57,12 @@ class SilverCounts:
     trades_rows_deduped: int
     trades_rows_out: int
 
+    @classmethod
+    def of(cls, rows: Mapping[str, int]) -> "SilverCounts":
+        prices_in, prices_out, trades_in, quarantined, clean = (rows[spec.name] for spec in _COUNTED)
+        valid = trades_in - quarantined
+        return cls(prices_in, prices_out, trades_in, quarantined, valid, valid - clean, clean)
+
     @property
     def metrics(self) -> LayerMetrics:
         return LayerMetrics(
@@ -51,10 +73,11 @@ class SilverCounts:
         )
 
 
-def check_stored_trades(deployment: Deployment) -> DataFrame:
-    """The bronze trades, checked against all rules. Bronze prices without any ticker are an error."""
-    known = silver.known_symbols(deployment.table(BRONZE_PRICES).read())
-    return silver.check_trades(deployment.table(BRONZE_TRADES).read(), known)
+def publish_known_symbols(deployment: Deployment, processed_at: datetime) -> Lookup:
+    """Store and return the symbols of the bronze prices. Having none is an error."""
+    known = silver.as_known(silver.first_dates(deployment.table(BRONZE_PRICES).read()))
+    deployment.table(KNOWN_SYMBOLS).replace(known.rows.withColumn("rebuilt_at", F.lit(processed_at)))
+    return known
 
 
 def publish_prices(deployment: Deployment, processed_at: datetime) -> None:
@@ -63,7 +86,7 @@ def publish_prices(deployment: Deployment, processed_at: datetime) -> None:
 
 
 def publish_quarantine(deployment: Deployment, checked: DataFrame, processed_at: datetime) -> None:
-    deployment.overwrite(SILVER_QUARANTINE, silver.quarantined_trades(checked), processed_at)
+    deployment.overwrite(SILVER_QUARANTINE, silver.quarantined_trades(checked), processed_at, arranged=True)
 
 
 def publish_clean_trades(deployment: Deployment, checked: DataFrame, processed_at: datetime) -> None:
@@ -77,12 +100,13 @@ def publish_rejection_summary(deployment: Deployment) -> None:
 def run_silver(deployment: Deployment, processed_at: datetime) -> SilverCounts:
     """Overwrite the three silver tables, store the rejection summary, and account for every bronze row."""
     rebuild_silver(deployment, processed_at)
-    return count_silver(deployment)
+    return SilverCounts.of(deployment.count(*_COUNTED))
 
 
 def rebuild_silver(deployment: Deployment, processed_at: datetime) -> None:
     """The rules run once per output. A second scan costs less than keeping a checked copy of every ticket."""
-    checked = check_stored_trades(deployment)
+    known = publish_known_symbols(deployment, processed_at)
+    checked = silver.check_trades(deployment.table(BRONZE_TRADES).read(), known)
 
     def quarantine_with_summary() -> None:
         publish_quarantine(deployment, checked, processed_at)
@@ -94,13 +118,3 @@ def rebuild_silver(deployment: Deployment, processed_at: datetime) -> None:
         quarantine_with_summary,
         lambda: publish_prices(deployment, processed_at),
     )
-
-
-def count_silver(deployment: Deployment) -> SilverCounts:
-    """The counts of the stored tables. Parquet answers them from its footers."""
-    counted = (BRONZE_PRICES, SILVER_PRICES, BRONZE_TRADES, SILVER_QUARANTINE, SILVER_TRADES)
-    prices_in, prices_out, trades_in, quarantined, clean = in_parallel(
-        deployment.spark, *(deployment.table(spec).count for spec in counted)
-    )
-    valid = trades_in - quarantined
-    return SilverCounts(prices_in, prices_out, trades_in, quarantined, valid, valid - clean, clean)

@@ -1,5 +1,7 @@
 """What a waiting delivery would do to the stored data, worked out before it is loaded."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from closemark.functions.numbers import is_finite, sum_or_zero
 from closemark.functions.text import is_filled
 from closemark.layers import silver
 from closemark.layers.bronze import PRICE_KEY, TICKET_COLUMNS, TRADE_KEY
-from closemark.layers.changes import TRADE_TERMS, BronzeRows, differs_in, pnl_changes
+from closemark.layers.changes import TRADE_TERMS, differs_in, pnl_changes, revalidate, symbols_after
 from closemark.market.bars import has_usable_close
 from closemark.operators.lookup import Lookup
 from closemark.operators.merge import upsert
@@ -18,6 +20,11 @@ from closemark.session import in_parallel
 from closemark.sources import price_csv
 
 
+class BronzeRows(NamedTuple):
+    trades: DataFrame
+    prices: DataFrame
+
+
 def price_file_report(files: DataFrame, incoming_prices: DataFrame) -> DataFrame:
     """What each waiting price file is, how many of its rows are suspect, and how many the load would store.
 
@@ -108,9 +115,10 @@ def pnl_impact(pnl: DataFrame, stored: BronzeRows, incoming: BronzeRows) -> Data
 
     A trade that changes book appears under both, so a book's rows add up to the change in its total.
     """
-    merged = BronzeRows(
-        upsert(stored.trades, incoming.trades, TRADE_KEY), upsert(stored.prices, incoming.prices, PRICE_KEY)
-    )
+    merged = BronzeRows(*map(upsert, stored, incoming, [TRADE_KEY, PRICE_KEY]))
+    symbols = symbols_after(silver.first_dates(stored.prices), incoming.prices)
+    again = revalidate(symbols, merged.trades, incoming.trades)
+    changes = pnl_changes(lambda _: pnl, lambda _: merged.prices, symbols, again)
     cause = (
         F.when(F.isnull("old_symbol"), "added")
         .when(F.isnull("new_symbol"), "removed")
@@ -118,7 +126,7 @@ def pnl_impact(pnl: DataFrame, stored: BronzeRows, incoming: BronzeRows) -> Data
         .otherwise("marked_again")
     )
     sides = F.expr("stack(2, old_symbol, old_book, -old_pnl, new_symbol, new_book, new_pnl) AS (symbol, book, amount)")
-    entries = pnl_changes(pnl, merged, incoming).rows.select("trade_id", cause.alias("cause"), sides)
+    entries = changes.rows.select("trade_id", cause.alias("cause"), sides)
     return (
         entries.where("symbol IS NOT NULL")
         .groupBy("book", "cause")

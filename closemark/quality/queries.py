@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from closemark.layers import silver
-from closemark.layers.changes import BronzeRows
 from closemark.plans.rehearsal import Rehearsal
 from closemark.quality import bookings, completeness, faults, flow, load_preview, prices, quarantine
 from closemark.scratch import materialize
@@ -126,8 +125,8 @@ def price_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_pnl_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the waiting deliveries would move each book's P&L, through trades and through prices."""
     snapshot = open_snapshot(spark, data_dir)
-    stored = BronzeRows(snapshot.raw_trades, snapshot.raw_prices)
-    incoming = BronzeRows(snapshot.incoming_trades, snapshot.incoming_prices)
+    stored = load_preview.BronzeRows(snapshot.raw_trades, snapshot.raw_prices)
+    incoming = load_preview.BronzeRows(snapshot.incoming_trades, snapshot.incoming_prices)
     return load_preview.pnl_impact(materialize(snapshot.trade_pnl), stored, incoming)
 
 

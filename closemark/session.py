@@ -3,11 +3,13 @@
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from functools import reduce
 from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -62,6 +64,20 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
+def measure(rows: DataFrame, /, **measures: Column) -> Row:
+    """Some aggregates of all rows, in one pass and without a shuffle."""
+    observation = Observation()
+    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    observed.write.save(format="noop", mode="append")
+    return Row(**observation.get)
+
+
+def count_rows(**tables: DataFrame) -> dict[str, int]:
+    """The number of rows of each table, all counted in one query."""
+    labels = reduce(DataFrame.union, (rows.select(F.lit(name).alias("name")) for name, rows in tables.items()))
+    return dict.fromkeys(tables, 0) | dict(labels.groupBy("name").count().collect())
+
+
 def local_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few rows, such as a job's counts, as a DataFrame that needs no Python worker to be read."""
     fields = StructType.fromDDL(schema)

@@ -135,7 +135,7 @@ class LiveSnapshot(Snapshot):
         self.deployment = deployment
 
     def stored_at(self, spec: TableSpec) -> Sequence[str]:
-        return self.deployment.table(spec).folders()
+        return self.deployment.table(spec).paths()
 
     def read(self, table: str) -> DataFrame:
         history = {spec.name: spec for spec in tables.HISTORY_TABLES}

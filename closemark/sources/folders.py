@@ -41,11 +41,11 @@ class Folder:
     def create(self) -> None:
         self._storage.mkdirs(self._path)
 
-    def entries(self) -> dict[str, int]:
-        """The names and sizes of what the folder holds, without hidden entries."""
+    def entries(self) -> list[str]:
+        """The sorted names of what the folder holds, without hidden entries."""
         listing = self._storage.listStatus(self._path) if self.exists() else []
-        sizes = {entry.getPath().getName(): entry.getLen() for entry in listing}
-        return {name: sizes[name] for name in sorted(sizes) if not name.startswith(HIDDEN_PREFIXES)}
+        names = (entry.getPath().getName() for entry in listing)
+        return sorted(name for name in names if not name.startswith(HIDDEN_PREFIXES))
 
     def read_text(self, name: str) -> str:
         stream = self._storage.open(self._path_type(self._path, name))

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
 from closemark.functions.text import decode_path
-from closemark.session import SHUFFLE_PARTITIONS
+from closemark.session import SHUFFLE_PARTITIONS, measure
 from closemark.sources.folders import Folder
 
 _MAX_NAME_BYTES = 255
@@ -63,7 +63,7 @@ def save_files(rows: DataFrame, folder: str, name: str, content: str) -> DataFra
 def lay_out(files: DataFrame, folder: str, name: str) -> str:
     """Write a table of files, with their text or bytes in ``content``, into ``folder`` and return it."""
     saved = save_files(files.select(name, "content"), folder, name, "content")
-    refused = saved.agg(F.min(F.when(F.isnull("file_bytes"), F.col(name)))).first()[0]
+    refused = measure(saved, name=F.min(F.when(F.isnull("file_bytes"), F.col(name)))).name
     if refused is not None:
         raise ValueError(f"{refused!r} is no valid path inside {folder}.")
     return folder

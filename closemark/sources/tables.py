@@ -1,32 +1,36 @@
 """Parquet tables that are changed by writing beside the old data and then switching over.
 
 Plain Parquet has no MERGE, and overwriting in place loses rows if the job stops halfway. So every write
-goes to a new folder, and a small list names the folders that are current. Publishing the next list is
+goes to a new folder, and a small list names the folders and files that are current. Publishing the next list is
 the only step that readers can see. Nothing is deleted: a DataFrame keeps reading the state it was made
 from, even when a lost executor makes Spark compute it again. A table has one writer at a time.
 """
 
 import json
-import math
+import posixpath
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closemark.functions.dates import utc_date
+from closemark.functions.dates import month_number, utc_month_number
 from closemark.functions.text import decode_path
 from closemark.operators.lookup import Lookup
 from closemark.operators.merge import compare_rows
+from closemark.session import local_frame, measure
 from closemark.sources.folders import Folder
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+HASH_PARTITIONS = 8
 
-_MONTH = "month"
-_FULL_FILE_SHARE = 0.75
+# The partitions in which some rows are known to lie, or None if they may be anywhere.
+Within = Container[int] | None
 
 
 class Field(NamedTuple):
@@ -35,19 +39,39 @@ class Field(NamedTuple):
     comment: str
 
 
+class Partitioning(NamedTuple):
+    """Rows are kept in folders called ``name=N``, where N is a function of some ``columns``."""
+
+    name: str
+    columns: tuple[str, ...]
+    function: Callable[..., Column]
+
+    @property
+    def value(self) -> Column:
+        return self.function(*self.columns)
+
+
+def by_month(date: str) -> Partitioning:
+    return Partitioning("month", (date,), month_number)
+
+
+def by_utc_month(instant: str) -> Partitioning:
+    return Partitioning("month", (instant,), utc_month_number)
+
+
+def by_hash(*columns: str) -> Partitioning:
+    return Partitioning("bucket", columns, lambda *key: F.pmod(F.xxhash64(*key), F.lit(HASH_PARTITIONS)))
+
+
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's place, documentation and schema.
-
-    ``by_month_of`` names a date or timestamp column. Each month is then kept in a folder of its own, so
-    that an upsert rewrites only the months in which it replaces rows.
-    """
+    """A table's place, documentation, schema and layout."""
 
     layer: str
     name: str
     comment: str
     fields: tuple[Field, ...]
-    by_month_of: str | None = None
+    partitioning: Partitioning | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -57,6 +81,12 @@ class TableSpec:
     def schema(self) -> str:
         return ", ".join(f"`{field.name}` {field.type}" for field in self.fields)
 
+    def partitions_of(self, columns: Sequence[str]) -> Column:
+        """An aggregate of rows with these columns: the partitions that they belong in, or null if they cannot tell."""
+        if self.partitioning and set(self.partitioning.columns) <= set(columns):
+            return F.collect_set(self.partitioning.value)
+        return F.lit(None)
+
 
 class Compaction(NamedTuple):
     rows_before: int
@@ -67,15 +97,23 @@ class Compaction(NamedTuple):
 
 
 class _Edition(NamedTuple):
-    """One published state: its folders and the last micro-batch that went into it."""
+    """One published state: its paths, its last micro-batch, and whether one stream wrote all of it."""
 
     number: int = 0
-    folders: Sequence[str] = ()
+    paths: Sequence[str] = ()
     batch_id: int | None = None
+    streamed: bool = False
 
     def includes(self, batch_id: int | None) -> bool:
         return batch_id is not None and batch_id == self.batch_id
 
+    def continues_with(self, batch_id: int | None) -> bool:
+        return batch_id is not None and (not self.number or (self.streamed and batch_id >= self.batch_id))
+
+    def after(self, batch_id: int | None) -> "_Edition":
+        last_batch = self.batch_id if batch_id is None else batch_id
+        return self._replace(batch_id=last_batch, streamed=self.continues_with(batch_id))
+
 
 class StoredTable:
     """A table below ``location``. Given a ``name``, it is also listed in the catalog, with its comments.
@@ -91,112 +129,105 @@ class StoredTable:
         self._editions = Folder(spark, f"{self.location}/_editions")
 
     def exists(self) -> bool:
-        return self._current().number > 0
+        return self._editions.holds(_edition_file(1))
 
-    def read(self) -> DataFrame:
-        """The current rows; none before the first write."""
-        return self._read(self.folders())
+    def belongs_to_stream(self, batch_id: int) -> bool:
+        """Whether every row came from the stream that has reached this micro-batch, so that it has seen them all."""
+        return self._current().continues_with(batch_id)
 
-    def count(self) -> int:
-        return self.read().count()
+    def read(self, within: Within = None) -> DataFrame:
+        """The current rows; none before the first write. Partitions that are not ``within`` are not even listed."""
+        return self._read(self._pruned(self.paths(), within))
 
-    def folders(self) -> Sequence[str]:
+    def paths(self) -> Sequence[str]:
         """Where the current rows lie."""
-        return self._current().folders
-
-    def matching(self, keys: Lookup) -> DataFrame:
-        """The current rows that have one of these keys."""
-        return keys.matching(self._read(self._candidate_folders(keys, self.folders())))
+        return self._current().paths
 
     def adopt(self, *paths: str) -> None:
         """Start from Parquet files, or flat folders of them, without copying. They are only ever read."""
-        self._publish(self._current(), [Folder(self.spark, path).address for path in paths])
+        self._publish(self._current().after(None), [Folder(self.spark, path).address for path in paths])
 
     def replace(self, rows: DataFrame, arranged: bool = False) -> None:
-        """Overwrite data and schema. Rows that are already ``arranged`` by month are not shuffled."""
-        self._publish(self._current(), self._write(self._laid_out(rows, arranged)))
+        """Overwrite data and schema. Rows that are already ``arranged`` by partition are not shuffled."""
+        self._publish(self._current().after(None), self._write(self._laid_out(rows, arranged)))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         current = self._current()
         if not current.includes(batch_id):
-            self._publish(current, [*current.folders, *self._write(self._laid_out(rows))], batch_id)
+            self._publish(current.after(batch_id), [*current.paths, *self._write(self._laid_out(rows))])
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store ``rows``, one per key, in place of all stored rows of those keys. Null keys match."""
         if self.exists():
-            incoming = Lookup(rows, keys)
-            self.replace_keys(incoming, incoming.rows)
+            incoming = Lookup(rows, keys, within=self.spec.partitions_of(keys))
+            self.replace_keys(incoming, incoming.rows, incoming.measured.within)
         else:
             self.replace(rows)
 
-    def replace_keys(self, stale: Lookup, rows: DataFrame, batch_id: int | None = None) -> None:
-        """In one step, delete the rows with a ``stale`` key and insert ``rows``.
+    def replace_keys(self, stale: Lookup, rows: DataFrame, within: Within = None, batch_id: int | None = None) -> None:
+        """In one step, delete the rows with a ``stale`` key, which all lie ``within``, and insert ``rows``.
 
-        A scan of the key columns finds the keys that are really stored, and only their folders are rewritten.
-        Those keys are usually few enough to broadcast, and then no stored row is shuffled.
+        A scan of the key columns finds the files that hold such a key, and only those are rewritten.
         """
         current = self._current()
         if current.includes(batch_id):
             return
-        written, touched = self._laid_out(rows), []
-        if found := self._locate(stale, current.folders):
-            touched = sorted(found.measured.folders)
-            if unlisted := _without(touched, current.folders):
-                raise RuntimeError(f"{self.spec.name} has data files in nested folders: {unlisted}")
-            kept = found.missing(self._read(touched))
-            written = written.union(self._laid_out(kept, arranged=found.keys_are_broadcast))
-        self._publish(current, [*_without(current.folders, touched), *self._write(written)], batch_id)
+        written = self._laid_out(rows)
+        stale, touched = self._locate(stale, self._pruned(current.paths, within))
+        if touched:
+            written = written.union(self._laid_out(stale.missing(self._read(touched)), stale.keys_are_broadcast))
+        self._publish(current.after(batch_id), [*self._without_files(current.paths, touched), *self._write(written)])
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
-        """Rewrite the folders of small files into fewer files, and switch over if no row has changed."""
+        """Merge the files of a partition that together fit the target size, and switch over if no row has changed."""
         current = self._current()
-        sizes = self._file_sizes(current.folders)
-        small = [
-            folder for folder, files in sizes.items() if sum(files) < len(files) * target_bytes * _FULL_FILE_SHARE
-        ]
-        rewritten = self._pack(small, [size for folder in small for size in sizes[folder]], target_bytes)
-        untouched = _without(current.folders, small)
-
-        before, after, changed = compare_rows(self._read(small), self._read(rewritten))
+        sizes = self._file_sizes(current.paths)
+        merges = self._merges(sizes, target_bytes)
+        merged = [file for files in merges for file in files]
+        untouched, rewritten = self._without_files(current.paths, merged), self._write_merges(merges)
+
+        before, after, changed = compare_rows(self._read(merged), self._read(rewritten))
         if changed:
             raise RuntimeError(f"Compaction would change {changed} rows of {self.spec.name}; nothing was done.")
-        if rewritten != small:
+        if merges:
             self._publish(current, [*untouched, *rewritten])
-        other_rows = self._read(untouched).count() if untouched else 0
+        other_rows = self._read(untouched).count()
         return Compaction(
             rows_before=other_rows + before,
             rows_after=other_rows + after,
             rows_changed=changed,
-            files_before=sum(map(len, sizes.values())),
-            files_after=sum(map(len, self._file_sizes([*untouched, *rewritten]).values())),
+            files_before=len(sizes),
+            files_after=len(sizes) - len(merged) + len(self._files(rewritten)),
         )
 
-    def superseded_folders(self) -> list[str]:
-        """The table's own folders that hold no current rows, for a retention job to remove."""
-        current = [f"{folder}/" for folder in self.folders()]
+    def superseded_paths(self) -> list[str]:
+        """The table's own folders and files that hold no current rows, for a retention job to remove."""
+        current = self.paths()
         written = (f"{self.location}/{name}" for name in Folder(self.spark, self.location).entries())
-        folders = (folder for path in written for folder in self._month_folders(path) or [path])
-        return [folder for folder in folders if not any(path.startswith(f"{folder}/") for path in current)]
+        folders = _without((folder for path in written for folder in self._partitions_in(path) or [path]), current)
+        partly_used = sorted({posixpath.dirname(path) for path in current}.intersection(folders))
+        return [*_without(folders, partly_used), *_without(self._files(partly_used), current)]
 
     def register(self) -> None:
-        """Point the catalog entry at the current folders, and attach the table and column comments."""
+        """Point the catalog entry at the current paths, and attach the table and column comments."""
         if self.name is None:
             return
         columns = ", ".join(f"`{field.name}` COMMENT {sql_text(field.comment)}" for field in self.spec.fields)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.name} ({columns}) COMMENT {sql_text(self.spec.comment)} "
-            f"AS {self._select_from(self.folders())}"
+            f"AS {self._select_from(self.paths())}"
         )
 
-    def _select_from(self, folders: Sequence[str]) -> str:
-        if not folders:
+    def _select_from(self, paths: Sequence[str]) -> str:
+        if not paths:
             nulls = ", ".join(f"CAST(NULL AS {field.type}) AS `{field.name}`" for field in self.spec.fields)
             return f"SELECT {nulls} WHERE false"
-        paths = [folder for folder in folders if not self._owns(folder)]
-        if own := [folder.removeprefix(f"{self.location}/") for folder in folders if self._owns(folder)]:
-            paths.append(self.location + "/{" + ",".join(own) + "}")
+        prefix = f"{self.location}/"
+        sources = [path for path in paths if not path.startswith(prefix)]
+        if own := [path.removeprefix(prefix) for path in _without(paths, sources)]:
+            sources.append(prefix + "{" + ",".join(own) + "}")
         columns = ", ".join(f"`{name}`" for name in self.spec.columns)
-        return " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{path}`" for path in paths)
+        return " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{source}`" for source in sources)
 
     def _current(self) -> _Edition:
         """Editions are numbered without gaps, so a few probes find the last, however many a stream has made."""
@@ -204,82 +235,96 @@ class StoredTable:
         while step:
             found = self._editions.holds(_edition_file(number + step))
             number, step = (number + step, step * 2) if found else (number, step // 2)
-        return _Edition(**json.loads(self._editions.read_text(_edition_file(number)))) if number else _Edition()
+        if not number:
+            return _Edition()
+        return _Edition(*json.loads(self._editions.read_text(_edition_file(number))).values())
 
-    def _publish(self, previous: _Edition, folders: Sequence[str], batch_id: int | None = None) -> None:
-        edition = _Edition(previous.number + 1, folders, previous.batch_id if batch_id is None else batch_id)
+    def _publish(self, previous: _Edition, paths: Sequence[str]) -> None:
+        edition = previous._replace(number=previous.number + 1, paths=paths)
         self._editions.add_text(_edition_file(edition.number), json.dumps(edition._asdict()))
         self.register()
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.spec.schema).parquet(*folders)
-
-    def _month(self) -> Column:
-        name, kind, _ = self.spec.fields[self.spec.columns.index(self.spec.by_month_of)]
-        date = utc_date(name) if kind == "timestamp" else F.col(name)
-        return F.coalesce(F.year(date) * 100 + F.month(date), F.lit(0))
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.spec.schema).parquet(*paths)
 
     def _laid_out(self, rows: DataFrame, arranged: bool = False) -> DataFrame:
-        """``rows`` in the table's schema and, where it is kept by month, gathered by their month."""
+        """``rows`` in the table's schema and, where it is partitioned, gathered by their partition."""
         rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind, _ in self.spec.fields))
-        if not self.spec.by_month_of:
+        if not (partitioning := self.spec.partitioning):
             return rows
-        dated = rows.withColumn(_MONTH, self._month())
-        # Adaptive execution splits a large month over many tasks and packs small ones together.
-        return dated if arranged else dated.hint("rebalance", _MONTH)
+        placed = rows.withColumn(partitioning.name, partitioning.value)
+        # Adaptive execution splits a large partition over many tasks and packs small ones together.
+        return placed if arranged else placed.hint("rebalance", partitioning.name)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        path = f"{self.location}/{uuid.uuid4().hex}"
-        if _MONTH not in rows.columns:
-            rows.write.parquet(path)
-            return [path]
-        rows.write.partitionBy(_MONTH).parquet(path)
-        return self._month_folders(path)
-
-    def _month_folders(self, path: str) -> list[str]:
-        return [f"{path}/{name}" for name in Folder(self.spark, path).entries() if name.startswith(f"{_MONTH}=")]
-
-    def _candidate_folders(self, keys: Lookup, folders: Sequence[str]) -> Sequence[str]:
-        """Leave out the months that cannot hold any of the keys, where a key tells its month."""
-        month_of = {folder: match[1] for folder in folders if (match := re.search(rf"/{_MONTH}=(\d+)$", folder))}
-        if not month_of or self.spec.by_month_of not in keys.keys:
-            return folders
-        wanted = {str(month) for (month,) in keys.rows.select(self._month()).distinct().collect()}
-        return _without(folders, (folder for folder, month in month_of.items() if month not in wanted))
-
-    def _locate(self, keys: Lookup, folders: Sequence[str]) -> Lookup | None:
-        """Those of the keys that are stored, if there are any, measured for the ``folders`` that hold them."""
-        folders = self._candidate_folders(keys, folders)
-        if not folders or not keys.count:
-            return None
-        stored = keys.matching(self._read(folders).select(*keys.keys, "_metadata.file_path")).distinct()
-        # An adopted path may be a single file, which then stands for a folder.
-        path, adopted = decode_path("file_path"), [folder for folder in folders if not self._owns(folder)]
-        folder = F.when(path.isin(adopted), path).otherwise(F.regexp_replace(path, "/[^/]*$", ""))
-        found = Lookup(stored.select(*keys.keys, folder.alias("_folder")), keys.keys, folders=F.collect_set("_folder"))
-        return found if found.count else None
-
-    def _owns(self, folder: str) -> bool:
-        return folder.startswith(f"{self.location}/")
-
-    def _file_sizes(self, folders: Sequence[str]) -> dict[str, list[int]]:
-        return {folder: list(Folder(self.spark, folder).entries().values()) for folder in folders}
-
-    def _pack(self, folders: list[str], file_sizes: Sequence[int], target_bytes: int) -> list[str]:
-        """Folders with the same rows in fewer files, or ``folders`` themselves if nothing is gained."""
-        files = min(math.ceil(sum(file_sizes) / target_bytes), len(file_sizes) - 1)
-        if files < 1 or sum(sorted(file_sizes)[:2]) > target_bytes:
-            return folders
-        rows = self._read(folders)
-        if self.spec.by_month_of and files > 1:
-            dated = rows.withColumn(_MONTH, self._month())
-            months = dated.select(_MONTH).distinct().count()
-            # Each month's end costs one more file, so months stay apart only if they are large enough.
-            if months <= min(files, len(file_sizes) - files):
-                spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
-                ranged = dated.withColumn("_spread", spread).repartitionByRange(files, _MONTH, "_spread")
-                return self._write(ranged.drop("_spread"))
-        return self._write(rows.repartition(files))
+        path, partitioned_by = f"{self.location}/{uuid.uuid4().hex}", _without(rows.columns, self.spec.columns)
+        rows.write.parquet(path, partitionBy=partitioned_by or None)
+        return self._partitions_in(path) if partitioned_by else [path]
+
+    def _partitions_in(self, path: str) -> list[str]:
+        return [f"{path}/{name}" for name in Folder(self.spark, path).entries() if "=" in name]
+
+    def _partition_of(self, path: str) -> int | None:
+        """None for rows that lie outside the layout, as adopted ones may."""
+        match = self.spec.partitioning and re.search(rf"/{self.spec.partitioning.name}=(-?\d+)(/[^/]+)?$", path)
+        return int(match[1]) if match else None
+
+    def _pruned(self, paths: Sequence[str], within: Within) -> Sequence[str]:
+        if within is None:
+            return paths
+        return [path for path in paths if (partition := self._partition_of(path)) is None or partition in within]
+
+    def _locate(self, keys: Lookup, paths: Sequence[str]) -> tuple[Lookup, list[str]]:
+        """The keys to delete and their files. Keys too many to broadcast are narrowed down to the stored ones."""
+        if not paths or not keys.count:
+            return keys, []
+        stored = keys.matching(self._read(paths).select(*keys.keys, "_metadata.file_path"))
+        if keys.keys_are_broadcast:
+            found = measure(stored, files=F.collect_set("file_path"))
+        else:
+            keys = Lookup(stored.distinct(), keys.keys, files=F.collect_set("file_path"))
+            found = keys.measured
+        return keys, sorted(map(_address, found.files))
+
+    def _files(self, paths: Sequence[str]) -> list[str]:
+        return sorted(map(_address, self._read(paths).inputFiles())) if paths else []
+
+    def _without_files(self, paths: Sequence[str], files: Sequence[str]) -> list[str]:
+        """A folder that loses some of its files gives way to the others."""
+        opened = sorted({posixpath.dirname(file) for file in files}.intersection(paths))
+        listed = [*_without(paths, opened), *self._files(opened)]
+        if unlisted := _without(files, listed):
+            raise RuntimeError(f"{self.spec.name} has data files in nested folders: {unlisted}")
+        return _without(listed, files)
+
+    def _file_sizes(self, paths: Sequence[str]) -> dict[str, int]:
+        """From Spark's own listing; no file is opened."""
+        return dict(self.spark.read.load(list(paths), "binaryFile").select("path", "length").collect())
+
+    def _merges(self, sizes: Mapping[str, int], target_bytes: int) -> list[list[str]]:
+        """Groups of two or more files of one partition, filled smallest first up to the target size."""
+        groups, room = defaultdict(list), {}
+        for file in sorted(sizes, key=sizes.get):
+            partition = self._partition_of(file)
+            if sizes[file] > room.get(partition, -1):
+                groups[partition].append([])
+                room[partition] = target_bytes
+            groups[partition][-1].append(file)
+            room[partition] -= sizes[file]
+        return [files for in_partition in groups.values() for files in in_partition if len(files) > 1]
+
+    def _write_merges(self, merges: Sequence[Sequence[str]]) -> list[str]:
+        """Write each group as one file. Files outside the layout stay outside, where they would not multiply."""
+        written = []
+        for laid_out in (True, False):
+            groups = [files for files in merges if (self._partition_of(files[0]) is not None) == laid_out]
+            if numbered := [{"_file": file, "_merge": number} for number, files in enumerate(groups) for file in files]:
+                rows = self._read([entry["_file"] for entry in numbered])
+                rows = rows.withColumn("_file", decode_path("_metadata.file_path"))
+                rows = Lookup(local_frame(self.spark, numbered, "_file string, _merge int"), ["_file"]).attach(rows)
+                rows = rows.repartitionById(len(groups), "_merge").select(*self.spec.columns)
+                written += self._write(self._laid_out(rows, arranged=True) if laid_out else rows)
+        return written
 
 
 def sql_text(text: str) -> str:
@@ -287,10 +332,15 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _address(uri: str) -> str:
+    """A file's URI, spelled the way that Hadoop spells paths."""
+    return re.sub(r"^([^:/]+):///", r"\1:/", unquote(uri))
+
+
 def _edition_file(number: int) -> str:
     return f"{number:010d}.json"
 
 
-def _without(folders: Iterable[str], excluded: Iterable[str]) -> list[str]:
+def _without(paths: Iterable[str], excluded: Iterable[str]) -> list[str]:
     excluded = set(excluded)
-    return [folder for folder in folders if folder not in excluded]
+    return [path for path in paths if path not in excluded]

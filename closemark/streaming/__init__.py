@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep a deployment's tables current.
 
 No row is ever too late here, since a correction may come at any age. So there are no watermarks, and nothing
-that a stream remembers expires. It is kept in stored tables, or in Spark's state store on disk. A micro-batch
-writes the table that it measures changes against last, which makes a replay after a failure harmless.
+that a stream remembers expires. Spark's state store, on disk, knows which keys have been seen and in which months,
+so that a micro-batch reads only those months of the stored tables. It writes the table that it measures changes
+against last, which makes a replay after a failure harmless.
 """

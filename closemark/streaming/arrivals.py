@@ -6,23 +6,24 @@ bronze, whatever that history says about itself.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from closemark.functions.text import is_filled
 from closemark.layers import bronze
 from closemark.layers.tables import BRONZE_PRICES, DATA_TABLES
 from closemark.operators.lookup import Lookup
 from closemark.plans.bulk_job import ARCHIVE_PRICES, UNREADABLE_ARCHIVES
 from closemark.plans.deployment import STATE, Deployment
 from closemark.plans.refresh_job import refresh_after_prices
+from closemark.plans.silver_job import KNOWN_SYMBOLS
 from closemark.session import in_parallel, utc_now
 from closemark.sources.archives import expand_archives, list_archives
 from closemark.sources.price_csv import read_window_files
-from closemark.sources.tables import Field, TableSpec
+from closemark.sources.tables import Field, TableSpec, by_month
 from closemark.streaming.batches import UNTIL_CAUGHT_UP, Pace, start, winning_arrivals
 
 ARCHIVE_PRECEDENCE = ("_ingested_at", "archive_name", "member_path", *bronze.BAR_PRECEDENCE)
@@ -32,14 +33,14 @@ WINDOW_WINNERS = TableSpec(
     "window_file_winners",
     "The best row so far per ticker and date among the arrived price files.",
     (*BRONZE_PRICES.fields, Field("_window_end", "string", "End of the file's download window.")),
-    by_month_of="date",
+    by_month("date"),
 )
 ARCHIVE_WINNERS = TableSpec(
     STATE,
     "archive_winners",
     "The best row so far per ticker and date among the arrived archives.",
     ARCHIVE_PRICES.fields,
-    by_month_of="date",
+    by_month("date"),
 )
 TAKEN_ARCHIVES = TableSpec(
     STATE, "taken_archives", "The archives that the stream has dealt with.", UNREADABLE_ARCHIVES.fields[:1]
@@ -57,7 +58,7 @@ def watch_price_files(
         _merge_and_refresh(deployment, arrivals, WINDOW_WINNERS, bronze.WINDOW_PRECEDENCE, "_source_file", now)
 
     bars = read_window_files(pace.reader(deployment.spark), deployment.landing_folder)
-    return start(deployment, "price_files", bars, apply_batch, [*DATA_TABLES, WINDOW_WINNERS], pace)
+    return start(deployment, "price_files", bars, apply_batch, [*DATA_TABLES, KNOWN_SYMBOLS, WINDOW_WINNERS], pace)
 
 
 def watch_archives(
@@ -100,7 +101,7 @@ def watch_archives(
             take_in(new.rows.where(F.pmod(F.xxhash64("archive_name"), F.lit(batches)) == batch))
 
     ticks = deployment.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-    written = [*DATA_TABLES, ARCHIVE_WINNERS, TAKEN_ARCHIVES]
+    written = [*DATA_TABLES, KNOWN_SYMBOLS, ARCHIVE_WINNERS, TAKEN_ARCHIVES]
     return start(deployment, "archive_ticks", ticks, look_for_archives, written, pace)
 
 
@@ -118,8 +119,8 @@ def _merge_and_refresh(
     best_so_far, prices = deployment.table(best), deployment.table(BRONZE_PRICES)
     winners = winning_arrivals(best_so_far, arrivals, bronze.PRICE_KEY, precedence)
     loaded = winners.rows.withColumn("_source_file", F.expr(origin)).select(*BRONZE_PRICES.columns)
-    prices.replace_keys(winners, loaded)
+    prices.replace_keys(winners, loaded, winners.measured.within)
     # Failing for want of a ticker would replay this batch for ever, and block the files that bring one.
-    if not prices.read().where(is_filled("ticker")).isEmpty():
+    with suppress(bronze.NoTickersError):
         refresh_after_prices(deployment, loaded, now)
-    best_so_far.replace_keys(winners, winners.rows)
+    best_so_far.replace_keys(winners, winners.rows, winners.measured.within)

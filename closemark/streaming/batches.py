@@ -5,8 +5,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from closemark.functions.dates import utc_month_number
 from closemark.operators.lookup import Lookup
 from closemark.operators.merge import contest
 from closemark.operators.ranking import keep_greatest
@@ -71,8 +73,42 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 
 def winning_arrivals(table: StoredTable, arrivals: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> Lookup:
-    """The arrivals that outrank everything else under their key, in the batch and in ``table``."""
-    entrants = Lookup(keep_greatest(arrivals, keys, precedence), keys)
+    """The arrivals that outrank all else under their key, here and in ``table``, and the partitions they are in."""
+    within = table.spec.partitions_of(keys)
+    entrants = Lookup(keep_greatest(arrivals, keys, precedence), keys, within=within)
     if not table.exists():
         return entrants
-    return Lookup(contest(table.matching(entrants), entrants.rows, keys, precedence), keys)
+    stored = entrants.matching(table.read(entrants.measured.within))
+    return Lookup(contest(stored, entrants.rows, keys, precedence), keys, within=within)
+
+
+def new_winners(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """Of a stream of bronze rows, those that outrank all before them under their key, one per key and micro-batch.
+
+    The state store keeps each key's winner. One that ``displaces`` another comes with the last two ``months`` in
+    which its key was loaded. A row that ties with the winner changes nothing.
+    """
+    # In a stream this is the micro-batch's time, and it stays the same when the batch is replayed.
+    aged = rows.withColumn("age", -F.unix_micros(F.current_timestamp()))
+    standings = aged.groupBy(*keys).agg(
+        F.max(F.struct(*precedence, "age")).alias("winner"),
+        F.min("age").alias("this_batch"),
+        F.expr("max(age) > min(age) AS displaces"),
+        F.slice(F.sort_array(F.collect_set(utc_month_number("_ingested_at")), asc=False), 1, 2).alias("months"),
+    )
+    return standings.where("winner.age = this_batch").select(*keys, "winner.*", "displaces", "months").drop("age")
+
+
+def with_displaced(table: StoredTable, winners: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Lookup]:
+    """A micro-batch of :func:`new_winners`, and the rows that it displaces from a table kept by load month.
+
+    Their number is known. Only if some are not in the months that the winners name is the whole table searched.
+    """
+    months = F.array_union(*(F.collect_set(F.when(F.col("displaces"), F.get("months", at))) for at in (0, 1)))
+    arrived = Lookup(winners, keys, displacing=F.count_if("displaces"), months=months)
+    for within in (arrived.measured.months, None):
+        stored = arrived.part("displaces").matching(table.read(within))
+        displaced = Lookup(stored, keys, within=table.spec.partitions_of(stored.columns))
+        if displaced.count >= arrived.measured.displacing:
+            break
+    return arrived.rows.select(*table.spec.columns), displaced

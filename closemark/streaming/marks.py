@@ -1,19 +1,27 @@
 """Trade P&L kept current while both tickets and prices stream in."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from closemark.layers.changes import BronzeRows, pnl_changes
+from closemark.functions.text import is_filled
+from closemark.layers.changes import pnl_changes, revalidate, symbols_after
 from closemark.layers.tables import BRONZE_PRICES, BRONZE_TRADES, GOLD_PNL
+from closemark.operators.lookup import Lookup
 from closemark.plans.deployment import Deployment
-from closemark.plans.refresh_job import update_pnl
+from closemark.plans.refresh_job import record_symbols, update_pnl
+from closemark.plans.silver_job import KNOWN_SYMBOLS
+from closemark.scratch import materialize_measured
 from closemark.session import in_parallel, utc_now
 from closemark.sources.schemas import RAW_PRICES, RAW_TRADES
-from closemark.streaming.batches import UNTIL_CAUGHT_UP, Pace, start
+from closemark.streaming.batches import UNTIL_CAUGHT_UP, Pace, start, state_on_disk
+
+# This stream leaves silver alone, so it must not tell a later refresh that silver has seen a symbol.
+MARKED_SYMBOLS = replace(KNOWN_SYMBOLS, name="marked_symbols")
 
 
 def keep_trade_marks(
@@ -27,23 +35,40 @@ def keep_trade_marks(
 
     A trade is marked again when a later or revised close applies to it. A ticket whose symbol has no
     price yet waits in bronze, and is checked again when the first one arrives. The two feeds run as one
-    query, so the P&L table has a single writer.
+    query, so the P&L table has a single writer. The state store keeps the load months of each trade's tickets,
+    and only those months of bronze are searched for its earlier versions.
     """
     spark = deployment.spark
-    written = [BRONZE_TRADES, BRONZE_PRICES, GOLD_PNL]
-    trades, prices, pnl = map(deployment.table, written)
+    written = [BRONZE_TRADES, BRONZE_PRICES, GOLD_PNL, MARKED_SYMBOLS]
+    trades, prices, pnl, known = map(deployment.table, written)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        loaded = BronzeRows(
-            batch.where("is_trade").select(*BRONZE_TRADES.columns),
-            batch.where("NOT is_trade").select(*BRONZE_PRICES.columns),
-        )
-        in_parallel(
-            spark, lambda: trades.append(loaded.trades, batch_id), lambda: prices.append(loaded.prices, batch_id)
-        )
-        update_pnl(deployment, pnl_changes(pnl.read(), BronzeRows(trades.read(), prices.read()), loaded), clock())
+        batch, seen = materialize_measured(batch, load_months=F.collect_set("load_month"))
+        tickets = batch.where("is_trade").select(*BRONZE_TRADES.columns)
+        bars = batch.where("NOT is_trade").select(*BRONZE_PRICES.columns)
+        in_parallel(spark, lambda: trades.append(tickets, batch_id), lambda: prices.append(bars, batch_id))
+
+        if not prices.belongs_to_stream(batch_id):
+            bars = bars.union(_unrecorded(prices.read(), known.read()))
+        symbols = symbols_after(known.read(), bars)
+        within = seen.load_months if trades.belongs_to_stream(batch_id) and not symbols.measured.new else None
+        again = revalidate(symbols, trades.read(within).where(is_filled("trade_id")), tickets, upserted=False)
+        update_pnl(pnl, pnl_changes(pnl.read, prices.read, symbols, again), clock())
+        record_symbols(known, symbols)
 
     trade_rows = pace.feed(spark, trade_feed, RAW_TRADES).withColumn("is_trade", F.lit(True))
     price_rows = pace.feed(spark, price_feed, RAW_PRICES).withColumn("is_trade", F.lit(False))
-    both = trade_rows.unionByName(price_rows, allowMissingColumns=True)
-    return start(deployment, "trade_marks", both, apply_batch, written, pace)
+    by_trade = trade_rows.where(is_filled("trade_id")).groupBy("trade_id")
+    load_months = by_trade.agg(F.explode(BRONZE_TRADES.partitions_of(trade_rows.columns)).alias("load_month"))
+    rows = trade_rows.unionByName(price_rows, allowMissingColumns=True)
+    with state_on_disk(spark):
+        rows = rows.unionByName(load_months.drop("trade_id"), allowMissingColumns=True)
+        return start(deployment, "trade_marks", rows, apply_batch, written, pace)
+
+
+def _unrecorded(raw_prices: DataFrame, known: DataFrame) -> DataFrame:
+    """The prices that other jobs have stored for symbols, or for dates, earlier than any that the stream knows."""
+    first_dates = known.groupBy(F.col("symbol").alias("ticker")).agg(F.min("first_date").alias("first_date"))
+    dated = Lookup(first_dates.withColumn("is_known", F.lit(True)), ["ticker"]).attach(raw_prices, "left")
+    unrecorded = dated.where("is_known IS NULL OR least(date, first_date) IS DISTINCT FROM first_date")
+    return unrecorded.select(*raw_prices.columns)

@@ -14,25 +14,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from closemark.functions.numbers import is_finite
 from closemark.layers import gold, silver
-from closemark.layers.gold import POSITION_KEY, POSITION_TOTALS
+from closemark.layers.gold import POSITION_KEY, POSITION_TOTALS, QTY_TOTAL
 from closemark.layers.tables import BOOK, BRONZE_TRADES, GOLD_POSITIONS, SYMBOL
 from closemark.operators.lookup import Lookup
-from closemark.operators.merge import contest
-from closemark.operators.ranking import keep_greatest
 from closemark.plans.deployment import STATE, Deployment, stamped
-from closemark.scratch import materialize
 from closemark.session import utc_now
 from closemark.sources.schemas import RAW_TRADES
 from closemark.sources.tables import Field, TableSpec
-from closemark.streaming.batches import UNTIL_CAUGHT_UP, Pace, start
+from closemark.streaming.batches import UNTIL_CAUGHT_UP, Pace, new_winners, start, state_on_disk, with_displaced
 
 _LEDGER_KEY = (*POSITION_KEY, "magnitude")
 
 LIVE_VERSIONS = TableSpec(
     STATE,
     "live_versions",
-    "Every row that has been a trade's live version, appended as it won. The best of a trade is live now.",
+    "Each trade's live ticket, kept so that it can be taken back.",
     BRONZE_TRADES.fields,
+    BRONZE_TRADES.partitioning,
 )
 POSITION_LEDGER = TableSpec(
     STATE,
@@ -42,11 +40,12 @@ POSITION_LEDGER = TableSpec(
         BOOK,
         SYMBOL,
         Field("magnitude", "double", "Power of 1,000 of the notional; the notional itself if null or not finite."),
-        Field("net_qty", "bigint", "Shares bought minus shares sold."),
-        Field("gross_qty", "bigint", "Shares bought plus shares sold."),
+        Field("net_qty", QTY_TOTAL, "Shares bought minus shares sold."),
+        Field("gross_qty", QTY_TOTAL, "Shares bought plus shares sold."),
         Field("notional", "double", "Total of quantity times price."),
         Field("trade_count", "bigint", "Live trades."),
     ),
+    GOLD_POSITIONS.partitioning,
 )
 
 
@@ -62,26 +61,27 @@ def keep_positions(
     versions, ledger, positions = map(deployment.table, written)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        entrants = Lookup(silver.live_rows(silver.check_trades(batch, known)), ["trade_id"])
-        held = keep_greatest(versions.matching(entrants), entrants.keys, silver.VERSION_PRECEDENCE)
-        holders = materialize(silver.with_parsed_values(held))
-        winners = Lookup(contest(holders, entrants.rows, entrants.keys, silver.VERSION_PRECEDENCE), entrants.keys)
-        entries = _ledger_entries(winners.rows, 1).union(_ledger_entries(winners.matching(holders), -1))
-        affected = Lookup.of_keys(entries, POSITION_KEY)
+        winners, displaced = with_displaced(versions, batch, ["trade_id"])
+        entries = _ledger_entries(winners, 1).union(_ledger_entries(displaced.rows, -1))
+        entries = Lookup(entries, POSITION_KEY, within=GOLD_POSITIONS.partitions_of(POSITION_KEY))
+        within = entries.measured.within
 
-        balances = _totals(ledger.matching(affected).union(entries), _LEDGER_KEY)
-        ledger.replace_keys(affected, balances.where("trade_count > 0"), batch_id)
-        positions.replace_keys(affected, stamped(_positions(ledger.matching(affected)), GOLD_POSITIONS, clock()))
-        versions.append(winners.rows, batch_id)
+        balances = _totals(entries.matching(ledger.read(within)).union(entries.rows), _LEDGER_KEY)
+        ledger.replace_keys(entries, balances.where("trade_count > 0"), within, batch_id)
+        current = _positions(entries.matching(ledger.read(within)))
+        positions.replace_keys(entries, stamped(current, GOLD_POSITIONS, clock()), within)
+        versions.replace_keys(displaced, winners, displaced.measured.within, batch_id)
 
-    rows = pace.feed(deployment.spark, feed, RAW_TRADES)
-    return start(deployment, "live_positions", rows, apply_batch, written, pace)
+    valid = silver.valid_rows(silver.check_trades(pace.feed(deployment.spark, feed, RAW_TRADES), known))
+    rows = new_winners(valid, ["trade_id"], silver.VERSION_PRECEDENCE)
+    with state_on_disk(deployment.spark):
+        return start(deployment, "live_positions", rows, apply_batch, written, pace)
 
 
 def _ledger_entries(rows: DataFrame, sign: int) -> DataFrame:
-    notional = F.col("qty") * F.col("price")
+    trades, notional = silver.as_typed(silver.with_parsed_values(rows)), F.col("qty") * F.col("price")
     magnitude = F.when(is_finite(notional), F.floor(F.log10(notional) / 3)).otherwise(notional)
-    totals = gold.position_totals(silver.as_typed(rows).withColumn("magnitude", magnitude), _LEDGER_KEY)
+    totals = gold.position_totals(trades.withColumn("magnitude", magnitude), _LEDGER_KEY)
     return totals.withColumns({name: F.col(name) * sign for name in POSITION_TOTALS})
 
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from closemark.functions.dates import utc_date, utc_hour_start
 from closemark.layers import silver
 from closemark.layers.bronze import LOAD_PRECEDENCE, TICKET_COLUMNS, TRADE_KEY
+from closemark.layers.gold import QTY_TOTAL
 from closemark.layers.tables import (
     BOOK,
     BRONZE_INGESTED_AT,
@@ -19,12 +20,19 @@ from closemark.operators.lookup import Lookup
 from closemark.plans.deployment import Deployment
 from closemark.session import in_parallel
 from closemark.sources.schemas import RAW_TRADES
-from closemark.sources.tables import Field, TableSpec
-from closemark.streaming.batches import UNTIL_CAUGHT_UP, Pace, start, state_on_disk, winning_arrivals
+from closemark.sources.tables import Field, TableSpec, by_utc_month
+from closemark.streaming.batches import (
+    UNTIL_CAUGHT_UP,
+    Pace,
+    new_winners,
+    start,
+    state_on_disk,
+    winning_arrivals,
+    with_displaced,
+)
 
 _HOUR_START = Field("hour_start", "timestamp", "Start of the UTC hour of execution.")
 _HOUR_KEY = ("book", "hour_start")
-_HOUR_TOTALS = ("tickets", "corrections", "ticket_qty")
 
 VALID_TICKETS = TableSpec(
     "silver",
@@ -47,9 +55,9 @@ HOURLY_FLOW = TableSpec(
         _HOUR_START,
         Field("tickets", "bigint", "Different tickets; each version of a trade is one."),
         Field("corrections", "bigint", "Tickets with a version above 1."),
-        Field("ticket_qty", "bigint", "Total quantity of the tickets."),
+        Field("ticket_qty", "bigint", "Total quantity of the tickets, or the largest bigint if it is more."),
     ),
-    by_month_of="hour_start",
+    by_utc_month("hour_start"),
 )
 
 
@@ -57,12 +65,18 @@ def store_tickets(deployment: Deployment, feed: str, pace: Pace = UNTIL_CAUGHT_U
     """Keep the latest loaded row of each trade id and version in the bronze trade table."""
     table = deployment.table(BRONZE_TRADES)
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        winners = winning_arrivals(table, batch, TRADE_KEY, LOAD_PRECEDENCE)
-        table.replace_keys(winners, winners.rows)
-
-    rows = pace.feed(deployment.spark, feed, RAW_TRADES)
-    return start(deployment, "store_tickets", rows, apply_batch, [BRONZE_TRADES], pace)
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        if table.belongs_to_stream(batch_id):
+            winners, displaced = with_displaced(table, batch, TRADE_KEY)
+            table.replace_keys(displaced, winners, displaced.measured.within, batch_id)
+        else:
+            # The state store knows nothing of the rows that other jobs have stored.
+            winners = winning_arrivals(table, batch.select(*BRONZE_TRADES.columns), TRADE_KEY, LOAD_PRECEDENCE)
+            table.replace_keys(winners, winners.rows)
+
+    rows = new_winners(pace.feed(deployment.spark, feed, RAW_TRADES), TRADE_KEY, LOAD_PRECEDENCE)
+    with state_on_disk(deployment.spark):
+        return start(deployment, "store_tickets", rows, apply_batch, [BRONZE_TRADES], pace)
 
 
 def validate_tickets(deployment: Deployment, feed: str, known: Lookup, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
@@ -91,7 +105,7 @@ def validation_counts(deployment: Deployment) -> DataFrame:
 def count_hourly_flow(deployment: Deployment, feed: str, known: Lookup, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Add each valid, timed ticket to its hour once. A late ticket reopens its hour.
 
-    Spark's state store remembers the tickets. It does so through an aggregation, which, unlike
+    Spark's state store remembers a digest of each ticket. It does so through an aggregation, which, unlike
     ``dropDuplicates``, folds a flood of copies together before they are shuffled.
     """
     flow = deployment.table(HOURLY_FLOW)
@@ -100,16 +114,19 @@ def count_hourly_flow(deployment: Deployment, feed: str, known: Lookup, pace: Pa
         ones = fresh.selectExpr(
             *_HOUR_KEY, "1 AS tickets", "int(version > 1) AS corrections", "coalesce(qty_cast, 0) AS ticket_qty"
         )
-        increments = Lookup(_hour_totals(ones), _HOUR_KEY)
-        flow.replace_keys(increments, _hour_totals(flow.matching(increments).union(increments.rows)), batch_id)
+        increments = Lookup(_hour_totals(ones), _HOUR_KEY, within=HOURLY_FLOW.partitions_of(_HOUR_KEY))
+        reopened = increments.matching(flow.read(increments.measured.within))
+        totals = _hour_totals(reopened.union(increments.rows))
+        flow.replace_keys(increments, totals, increments.measured.within, batch_id)
 
     rows = pace.feed(deployment.spark, feed, RAW_TRADES)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*TICKET_COLUMNS)), 256)).alias("ticket")
     first_sightings = (
         silver.valid_rows(silver.check_trades(rows, known))
         .where("ts_cast IS NOT NULL")
         # In a stream this is the micro-batch's time, and it stays the same when the batch is replayed.
         .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*TICKET_COLUMNS, utc_hour_start("ts_cast").alias("hour_start"), "qty_cast")
+        .groupBy(digest, "book", utc_hour_start("ts_cast").alias("hour_start"), "version", "qty_cast")
         .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
         .where("is_new")
     )
@@ -118,4 +135,8 @@ def count_hourly_flow(deployment: Deployment, feed: str, known: Lookup, pace: Pa
 
 
 def _hour_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_HOUR_KEY).agg(*(F.sum(name).alias(name) for name in _HOUR_TOTALS))
+    return rows.groupBy(*_HOUR_KEY).agg(
+        F.sum("tickets").alias("tickets"),
+        F.sum("corrections").alias("corrections"),
+        F.expr(f"bigint(least(sum(cast(ticket_qty AS {QTY_TOTAL})), {2**63 - 1})) AS ticket_qty"),
+    )

@@ -71,6 +71,14 @@ def stop_after_publishing(spec):
         yield
 
 
+@contextmanager
+def paths_read():
+    """Gather the folders and files of stored tables that a job lists or reads."""
+    read, paths = StoredTable._read, set()
+    with mock.patch.object(StoredTable, "_read", lambda table, given: paths.update(given) or read(table, given)):
+        yield paths
+
+
 def run_sql(data_dir, sql, **tables: pa.Table) -> pa.Table:
     """Run SQL over a data folder, with ``tables`` added to it or standing in for its own."""
     with duckdb.connect() as connection:

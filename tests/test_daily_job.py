@@ -108,12 +108,29 @@ def test_the_fiftieth_run_of_a_catalog_compacts(spark, deployment):
     audit = deployment.table(tables.RUN_AUDIT)
     audit.append(frame(spark, audit.spec.schema, [*earlier, {"run_id": "x", "catalog": "another"}]))
 
-    def price_files_after_a_run():
-        logged = run_daily(deployment, raw_trades(spark, [ticket()]), "prod", "quarter end", load_time(71))
+    def trade_files_after_a_run(trade_id):
+        logged = run_daily(deployment, raw_trades(spark, [ticket(trade_id)]), "prod", "quarter end", load_time(71))
         assert_same_rows(logged.select("env", "run_date"), [("prod", "quarter end")] * 3)
-        return len(deployment.table(tables.BRONZE_PRICES).read().inputFiles())
+        return len(deployment.table(tables.BRONZE_TRADES).read().inputFiles())
 
-    assert [price_files_after_a_run(), price_files_after_a_run()] == [3, 1]
+    deployment.table(tables.BRONZE_TRADES).append(raw_trades(spark, [ticket("T0", loaded=70)]))
+    assert [trade_files_after_a_run("T1"), trade_files_after_a_run("T2")] == [2, 1]
+
+
+def test_quantities_that_add_up_beyond_64_bits_stop_nothing(spark, deployment):
+    Path(deployment.landing_folder, "AAA.US_20260301_20260309.csv").write_text(window_csv({5: 100}))
+    huge = [ticket(f"T{n}", side=side, qty=str(2**63 - 1)) for n, side in enumerate(["BUY", "BUY", "SELL"])]
+    run_daily(deployment, raw_trades(spark, huge))
+    assert_same_rows(deployment.read(tables.GOLD_POSITIONS), [("A", "AAA.US", 2**63 - 1, None, 99.0, 3)])
+
+
+def test_an_incremental_run_finishes_a_rebuild_that_stopped(spark, deployment):
+    Path(deployment.landing_folder, "AAA.US_20260301_20260309.csv").write_text(window_csv({5: 100}))
+    run_daily(deployment, raw_trades(spark, [ticket()]), run_time=load_time(10))
+    with stop_before_publishing(tables.GOLD_POSITIONS):
+        run_daily(deployment, raw_trades(spark, [ticket(book="B")]), run_time=load_time(11))
+    run_daily(deployment, raw_trades(spark, []), run_time=load_time(12), incremental=True)
+    assert_same_rows(deployment.read(tables.GOLD_POSITIONS), [("B", "AAA.US", 10, 10, 99.0, 1)])
 
 
 def test_setting_up_again_lists_the_stored_tables_in_a_new_catalog(spark, deployment):
@@ -130,8 +147,9 @@ def test_a_catalog_name_cannot_carry_sql_or_a_path(spark, tmp_path):
 def test_compaction_keeps_the_rows_of_all_seven_tables(spark, odd_dir):
     report = records_of(queries.compact_tables(spark, odd_dir))
     assert len(report) == 7
-    for row in report:
+    for row, spec in zip(report, tables.DATA_TABLES):
         name = row["table_name"]
         rows = run_sql(odd_dir, f"SELECT * FROM {name}") if name.endswith("_raw") else stated(odd_dir, name)
+        partitions = spark.createDataFrame(rows.select(spec.partitioning.columns))
         assert (row["rows_before"], row["rows_after"], row["rows_changed"]) == (rows.num_rows, rows.num_rows, 0)
-        assert row["files_before"] > row["files_after"] == 1
+        assert row["files_before"] > row["files_after"] == partitions.select(spec.partitioning.value).distinct().count()

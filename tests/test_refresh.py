@@ -1,10 +1,14 @@
-"""The incremental refresh of gold must equal a full rebuild."""
+"""The incremental refresh must equal a full rebuild, and leave alone what a load does not affect."""
 
-from closemark.layers import bronze, gold, silver
+from pathlib import Path
+
+from closemark.layers import bronze, gold, silver, tables
 from closemark.layers.tables import GOLD_PNL, GOLD_POSITIONS
 from closemark.operators.merge import upsert
-from closemark.plans.refresh_job import BronzeRows, refresh_gold
-from tests.builders import bar, load_time, raw_prices, raw_trades, ticket
+from closemark.plans.daily_job import run_daily
+from closemark.plans.refresh_job import assess_load, rebuild, refresh_after_prices, refresh_gold
+from closemark.quality.load_preview import BronzeRows
+from tests.builders import bar, day, load_time, raw_prices, raw_trades, ticket, window_csv
 from tests.helpers import assert_same_rows, stop_before_publishing
 
 
@@ -13,6 +17,11 @@ def rebuilt(rows: BronzeRows):
     return {GOLD_PNL: gold.trade_pnl(clean, silver.usable_prices(rows.prices)), GOLD_POSITIONS: gold.positions(clean)}
 
 
+def store(deployment, rows: BronzeRows):
+    deployment.table(tables.BRONZE_TRADES).upsert(rows.trades, bronze.TRADE_KEY)
+    deployment.table(tables.BRONZE_PRICES).upsert(rows.prices, bronze.PRICE_KEY)
+
+
 def test_every_kind_of_change_is_applied_once(spark, deployment, either_scale):
     stored_tickets = [
         ticket("resent"),
@@ -28,13 +37,15 @@ def test_every_kind_of_change_is_applied_once(spark, deployment, either_scale):
     new_bars = [bar("NEW.US", 1, 90.0), bar(on=9, close=101.0), bar(on=11, close=None), bar(on=40, close=110.0)]
     loaded = BronzeRows(raw_trades(spark, new_tickets), raw_prices(spark, new_bars))
     merged = BronzeRows(*map(upsert, stored, loaded, [bronze.TRADE_KEY, bronze.PRICE_KEY]))
-    for spec, rows in rebuilt(stored).items():
-        deployment.overwrite(spec, rows, load_time(50))
+    store(deployment, stored)
+    rebuild(deployment, load_time(50))
+    store(deployment, loaded)
+    load = assess_load(deployment, loaded.prices, loaded.trades)
 
     for spec in (GOLD_POSITIONS, GOLD_PNL):
         with stop_before_publishing(spec):
-            refresh_gold(deployment, merged, loaded, load_time(51))
-    changes = refresh_gold(deployment, merged, loaded, load_time(51))
+            refresh_gold(deployment, load, load_time(51))
+    changes = refresh_gold(deployment, load, load_time(51))
 
     assert_same_rows(
         changes.select("trade_id", "change_type", "old_pnl", "new_pnl"),
@@ -48,8 +59,35 @@ def test_every_kind_of_change_is_applied_once(spark, deployment, either_scale):
             ("overtaken", "update", 10.0, 110.0),
         ],
     )
-    assert refresh_gold(deployment, merged, loaded, load_time(52)).isEmpty()
+    assert refresh_gold(deployment, load, load_time(52)).isEmpty()
     for spec, rows in rebuilt(merged).items():
         assert_same_rows(deployment.read(spec), rows)
     untouched = deployment.table(GOLD_PNL).read().where("trade_id = 'resent'")
     assert_same_rows(untouched.select("_gold_processed_at"), [(load_time(50),)])
+
+
+def test_one_corrected_trade_leaves_the_other_files_of_every_layer_alone(spark, deployment):
+    days = (5, 40, 70)
+    good = [ticket(f"T{on}-{n}", trade_ts=str(day(on)), loaded=on, book=f"B{n}") for on in days for n in range(9)]
+    bad = [ticket(f"bad {on}", qty="?", loaded=on) for on in days]
+    store(deployment, BronzeRows(raw_trades(spark, good + bad), raw_prices(spark, [bar(on=on) for on in days])))
+    Path(deployment.landing_folder, "AAA.US_20260301_20260509.csv").write_text(window_csv({70: 100}))
+    run_daily(deployment, raw_trades(spark, []), run_time=load_time(71))
+    before = {spec: set(deployment.table(spec).read().inputFiles()) for spec in tables.DATA_TABLES}
+
+    correction = ticket("T40-0", qty="11", trade_ts=str(day(40)), book="B0")
+    run_daily(deployment, raw_trades(spark, [correction]), run_time=load_time(72), incremental=True)
+    for spec, files in before.items():
+        rewritten = files - set(deployment.table(spec).read().inputFiles())
+        assert len(files) >= 3 and len(rewritten) == (spec != tables.SILVER_QUARANTINE), spec.name
+    assert_same_rows(deployment.read(GOLD_POSITIONS).where("book = 'B0'").select("net_qty"), [(31,)])
+
+
+def test_a_wiped_close_gives_way_to_one_that_is_months_old(spark, deployment):
+    trades = raw_trades(spark, [ticket(trade_ts=str(day(200)))])
+    store(deployment, BronzeRows(trades, raw_prices(spark, [bar(on=on, close=float(on)) for on in (5, 50, 200)])))
+    rebuild(deployment, load_time(201))
+    wiped = raw_prices(spark, [bar(on=200, close=None)])
+    deployment.table(tables.BRONZE_PRICES).upsert(wiped, bronze.PRICE_KEY)
+    refresh_after_prices(deployment, wiped, load_time(202))
+    assert_same_rows(deployment.read(GOLD_PNL).select("close_date", "close_price"), [(day(50), 50.0)])

@@ -13,11 +13,12 @@ from closemark.snapshot import Snapshot
 from closemark.streaming import arrivals, marks, positions, queries, tickets
 from closemark.streaming.batches import Pace
 from closemark.streaming.replay import file_drop, parquet_feed
-from tests.builders import INF, bar, bulk_csv, load_time, raw_prices, raw_trades, ticket, window_csv, zipped
+from tests.builders import INF, bar, bulk_csv, day, load_time, raw_prices, raw_trades, ticket, window_csv, zipped
 from tests.helpers import (
     assert_layers_match_sql,
     assert_same_rows,
     extracted_bars,
+    paths_read,
     run_sql,
     stated,
     stop_after_publishing,
@@ -75,6 +76,49 @@ def test_storing_tickets(site, feed, odd_dir):
     assert_same_rows(site.read(tables.BRONZE_TRADES), stated(odd_dir, "stream_trades_upsert"))
 
 
+def test_a_displaced_ticket_is_found_in_any_month_and_among_the_rows_of_other_jobs(spark, deployment):
+    folder, table = f"{deployment.folder}/tickets", deployment.table(tables.BRONZE_TRADES)
+
+    def send(*batch):
+        raw_trades(spark, batch).write.mode("append").parquet(folder)
+        tickets.store_tickets(deployment, folder).awaitTermination()
+
+    send(ticket(loaded=5))
+    send(ticket(loaded=40), ticket(loaded=70), ticket(loaded=100))
+    table.append(raw_trades(spark, [ticket("older", loaded=5), ticket("newer", loaded=70)]))
+    send(ticket("older", loaded=40), ticket("newer", loaded=40))
+    expected = [("T1", load_time(100)), ("older", load_time(40)), ("newer", load_time(70))]
+    assert_same_rows(table.read().select("trade_id", "_ingested_at"), expected)
+
+
+@pytest.mark.parametrize("kind", ["store", "positions", "marks"])
+def test_a_micro_batch_of_tickets_reads_only_the_last_months_of_its_keys(spark, deployment, kind):
+    feed, price_feed = f"{deployment.folder}/tickets", f"{deployment.folder}/prices"
+    known = silver.known_symbols(raw_prices(spark, [bar()]))
+    start = {
+        "store": lambda: tickets.store_tickets(deployment, feed),
+        "positions": lambda: positions.keep_positions(deployment, feed, known),
+        "marks": lambda: marks.keep_trade_marks(deployment, feed, price_feed),
+    }[kind]
+    for days in ((5, 70, 100), (101,)):
+        batch = [ticket(name, loaded=on, trade_ts=str(day(on))) for on in days for name in (None, f"T{on // 100}")]
+        raw_trades(spark, batch).write.mode("append").parquet(feed)
+        raw_prices(spark, [bar(on=on) for on in days]).write.mode("append").parquet(price_feed)
+        with paths_read() as paths:
+            start().awaitTermination()
+    assert any("month=202606" in path for path in paths) and not any("month=202603" in path for path in paths)
+
+
+def test_a_new_price_file_reads_no_older_month_and_no_ticket(spark, deployment):
+    deployment.table(tables.BRONZE_TRADES).append(raw_trades(spark, [ticket(), ticket("T2", trade_ts=str(day(101)))]))
+    for end, closes in (("0608", {5: 1, 100: 2}), ("0609", {101: 3})):
+        Path(deployment.landing_folder, f"AAA.US_20260301_2026{end}.csv").write_text(window_csv(closes))
+        with paths_read() as paths:
+            arrivals.watch_price_files(deployment).awaitTermination()
+    assert not any("month=202603" in path or "/trades_" in path for path in paths)
+    assert_same_rows(deployment.read(tables.GOLD_PNL).select("trade_id", "close_price"), [("T1", 1.0), ("T2", 3.0)])
+
+
 def test_validating_tickets(site, feed, odd_dir):
     written = [tickets.REJECTED_TICKETS]
     replay_with_stops(feed, lambda: tickets.validate_tickets(site, feed.folder, site.snapshot.known_symbols), written)
@@ -88,6 +132,16 @@ def test_counting_tickets_by_hour(site, feed, odd_dir):
     assert_same_rows(site.read(tickets.HOURLY_FLOW), stated(odd_dir, "stream_hourly_trade_flow"))
 
 
+def test_the_hourly_flow_never_shuffles_on_the_symbol_alone(site, feed, odd_dir, as_if_huge, capsys):
+    feed.deliver(feed.rows)
+    query = tickets.count_hourly_flow(site, feed.folder, site.snapshot.known_symbols)
+    query.awaitTermination()
+    query.explain()
+    on_symbol = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line and "symbol" in line]
+    assert on_symbol and all("_salt" in line for line in on_symbol)
+    assert_same_rows(site.read(tickets.HOURLY_FLOW), stated(odd_dir, "stream_hourly_trade_flow"))
+
+
 def test_tickets_sent_again_after_a_restart_are_not_counted_again(site, feed, odd_dir):
     for _ in range(2):
         feed.deliver(feed.rows)
@@ -166,7 +220,7 @@ def test_archives_of_the_sample_data(spark, data_dir):
 def test_without_a_delivery_log_an_archive_landed_when_its_file_was_written(deployment, tmp_path):
     folder = tmp_path / "archives"
     folder.mkdir()
-    for name, close, landed in [("a.zip", 1, 60), ("b.zip", 2, 10)]:
+    for name, close, landed in [("_retry.zip", 1, 60), (".late.zip", 2, 10)]:
         (folder / name).write_bytes(zipped({"s.txt": bulk_csv("S", {5: close, landed: close})}))
         os.utime(folder / name, (0, load_time(landed).timestamp()))
         arrivals.watch_archives(deployment, str(folder)).awaitTermination()
@@ -177,7 +231,7 @@ def test_without_a_delivery_log_an_archive_landed_when_its_file_was_written(depl
 
 
 def test_a_first_file_without_a_ticker_does_not_block_the_next(deployment):
-    for name in ("misnamed.csv", "AAA.US_20260301_20260309.csv"):
+    for name in ("misnamed.csv.gz", "AAA.US_20260301_20260309.csv"):
         Path(deployment.landing_folder, name).write_text(window_csv({5: 1}))
         arrivals.watch_price_files(deployment).awaitTermination()
     assert_same_rows(deployment.read(tables.SILVER_PRICES).select("symbol"), [("",), ("AAA.US",)])

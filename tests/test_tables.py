@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from closemark.operators.lookup import Lookup
-from closemark.sources.tables import Field, TableSpec
+from closemark.sources.tables import Field, TableSpec, by_month
 from tests.builders import day, frame
 from tests.helpers import assert_same_rows, stop_before_publishing
 
@@ -15,7 +15,7 @@ NOTES = TableSpec(
     "notes",
     "The desk's notes.",
     (Field("name", "string", "Who's it from?"), Field("date", "date", "Day."), Field("text", "string", "Note.")),
-    by_month_of="date",
+    by_month("date"),
 )
 KEY = ["name", "date"]
 MARCH, APRIL, MAY = day(1), day(40), day(70)
@@ -57,6 +57,17 @@ def test_an_upsert_rewrites_only_the_months_in_which_it_replaces_rows(table, not
     assert_holds(table, ROWS[:3] + changes)
 
 
+def test_an_upsert_leaves_the_other_files_of_a_month_alone(deployment, notes, either_scale):
+    table, rows = deployment.table(NOTES), [(name, MARCH, "old") for name in "abc"]
+    table.replace(notes(rows), arranged=True)
+    files = set(table.read().inputFiles())
+    for untouched, name in ((2, "a"), (1, "b")):
+        table.upsert(notes([(name, MARCH, "new")]), KEY)
+        assert len(files & set(table.read().inputFiles())) == untouched
+    assert_holds(table, [("a", MARCH, "new"), ("b", MARCH, "new"), rows[2]])
+    assert_same_rows(table.spark.read.parquet(*table.superseded_paths()), rows[:2])
+
+
 def test_a_row_can_move_to_another_month_or_be_deleted(table, notes):
     table.upsert(notes([("a", MAY, "moved")]), ["name"])
     assert_holds(table, [("a", MAY, "moved"), *ROWS[1:3], ROWS[4]])
@@ -86,6 +97,7 @@ def test_adopted_data_is_read_in_place_and_never_changed(deployment, notes, tmp_
 
 @pytest.mark.parametrize("write", ["replace", "append", "upsert", "compact"])
 def test_a_stopped_write_changes_nothing(table, notes, write):
+    table.replace(notes(ROWS), arranged=True)
     arguments = {"upsert": [notes(ROWS[:2]), KEY], "compact": []}.get(write, [notes(ROWS[:2])])
     with stop_before_publishing(NOTES):
         getattr(table, write)(*arguments)
@@ -106,9 +118,30 @@ def test_comments_and_a_new_schema_come_through_an_overwrite(spark, deployment,
     assert described == list(wider.fields)
 
 
-def test_compaction_packs_a_small_table_into_one_file(table):
-    assert table.compact() == (5, 5, 0, 3, 1)
-    assert table.compact() == (5, 5, 0, 1, 1)
+def test_compaction_packs_a_small_table_into_one_file_per_month(table, notes):
+    table.append(notes(ROWS))
+    assert table.compact() == (10, 10, 0, 6, 3)
+    assert table.compact() == (10, 10, 0, 3, 3)
+    assert_holds(table, ROWS * 2)
+    assert_same_rows(table.read([202604]), [ROWS[3]] * 2)
+
+
+def test_compaction_merges_the_small_files_beside_full_ones(spark, deployment, notes):
+    table = deployment.table(NOTES)
+    full = spark.range(0, 20_000, 1, 20).selectExpr("sha1(string(id)) AS name", "DATE '2026-03-01' AS date", "'' text")
+    table.replace(full.union(notes([(name, MARCH, "") for name in "abcde"])), arranged=True)
+    sizes = {path: path.stat().st_size for path in Path(table.location.removeprefix("file:")).rglob("*.parquet")}
+    assert table.compact(target_bytes=max(sizes.values())) == (20_005, 20_005, 0, 25, 21)
+    assert len(table.superseded_paths()) == 5
+    assert all("month=202603" in path for path in table.read().inputFiles())
+
+
+def test_compaction_does_not_multiply_adopted_files_or_fail_without_any(deployment, notes, tmp_path):
+    table = deployment.table(NOTES)
+    assert table.compact() == (0, 0, 0, 0, 0)
+    notes(ROWS).coalesce(2).write.parquet(str(tmp_path / "history"))
+    table.adopt(str(tmp_path / "history"))
+    assert table.compact() == (5, 5, 0, 2, 1)
     assert_holds(table, ROWS)
 
 
@@ -122,8 +155,8 @@ def test_compaction_keeps_large_months_apart(spark, deployment):
 
 
 def test_superseded_folders_are_listed_but_left_in_place(table, notes):
-    assert table.superseded_folders() == []
+    assert table.superseded_paths() == []
     table.upsert(notes([("a", APRIL, "new")]), KEY)
-    (folder,) = table.superseded_folders()
+    (folder,) = table.superseded_paths()
     assert folder.endswith("month=202604") and Path(folder.removeprefix("file:")).is_dir()
     assert_same_rows(table.spark.read.parquet(folder), [("a", APRIL, "3")])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from closemark.llm import ragged
 from closemark.llm.bin_completion import pack_sizes
 from closemark.llm.corpus import identified, parts_of_size
+from closemark.llm.texts import text_chunks
 from closemark.llm.tokenizing import TOKENIZING_CHUNK_BYTES, Tokenizer, encode_texts
 
 SEQUENCE_TOKENS = 2_048
@@ -48,7 +49,8 @@ def pack_documents(
     def pack_pool(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_sequence = key[0].as_py() << 32
         for pool in _gathered(batches, 2 * pool_bytes):
-            ids, offsets = ragged.from_lists(encode_texts(pool["text"], tokenizer))
+            encoded = (encode_texts(pool["text"][rows], tokenizer) for rows in text_chunks(pool["text"]))
+            ids, offsets = ragged.from_lists(pa.concat_arrays(list(encoded)))
             ids = np.insert(ids, offsets[1:], end_id).astype("<i4", copy=False)
             doc, piece, start, length = _cut(np.diff(offsets) + 1, capacity)
             order, sequence, offset = _place(length, capacity, steps_per_piece)

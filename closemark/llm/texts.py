@@ -8,18 +8,30 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from closemark.llm import ragged
 
 # Work on a chunk takes some twenty times its size in memory, and no text is ever divided between chunks.
 CHUNK_BYTES = 6 * 1024 * 1024
+# Where nothing is shuffled, large chunks gain nothing.
+SMALL_CHUNK_BYTES = 2 * 1024 * 1024
 
 # Odd bases of two independent polynomial hashes modulo 2**64.
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own, send Python just under two chunks at a time.
+
+    Each task holds several copies of a batch outside the JVM's heap, and Spark's default batch is ten chunks.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, int(1.9 * CHUNK_BYTES))
+
+
 def chunks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a batch into even runs of rows, each within ``limit`` but for its last row."""
     ends = ragged.offsets_of(sizes + 1)
@@ -28,11 +40,14 @@ def chunks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
-    return chunks(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+    """Arrow keeps freed memory to itself, where NumPy cannot reuse it, so it is handed back after each chunk."""
+    for rows in chunks(pc.binary_length(texts).fill_null(0).to_numpy(), limit):
+        yield rows
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(
-    compute: Callable[..., pa.Array], result_type: str, text: Column, *others: Column, limit: int = CHUNK_BYTES
+    compute: Callable[..., pa.Array], result_type: str, text: Column, *others: Column, limit: int = SMALL_CHUNK_BYTES
 ) -> Column:
     """``compute(texts, *others)`` as a column. It is called with Arrow arrays, a chunk of whole texts at a time."""
 

@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 from pathlib import Path
 from typing import Protocol
 
@@ -103,8 +104,8 @@ class JsonTokenizer(RankTokenizer):
     """A byte-level BPE file of the ``tokenizers`` library. It gives that library's ids, and adds no special tokens."""
 
     def __init__(self, path: str | Path):
-        self.definition = Path(path).read_text(encoding="utf-8")
-        settings = json.loads(self.definition)
+        definition = Path(path).read_text(encoding="utf-8")
+        settings = json.loads(definition)
         if not _is_plain_byte_level(settings):
             raise ValueError(f"{path} is not a plain byte-level BPE whose ids follow the order of its merges.")
         added_tokens, to_bytes = [token["content"] for token in settings["added_tokens"]], _byte_alphabet()
@@ -113,12 +114,13 @@ class JsonTokenizer(RankTokenizer):
             for token, rank in settings["model"]["vocab"].items()
             if token not in added_tokens
         }
-        super().__init__(ranks, self._by_library, added_tokens)
+        super().__init__(ranks, partial(_by_library, definition), added_tokens)
 
-    def _by_library(self, fragments: pa.BinaryArray) -> pa.ListArray:
-        library = tokenizers.Tokenizer.from_str(self.definition)
-        texts = [fragment.decode(errors="replace") for fragment in fragments.to_pylist()]
-        return pa.array([library.encode(text, add_special_tokens=False).ids for text in texts], pa.list_(pa.int32()))
+
+def _by_library(definition: str, fragments: pa.BinaryArray) -> pa.ListArray:
+    library = tokenizers.Tokenizer.from_str(definition)
+    texts = [fragment.decode(errors="replace") for fragment in fragments.to_pylist()]
+    return pa.array([library.encode(text, add_special_tokens=False).ids for text in texts], pa.list_(pa.int32()))
 
 
 def _fragments(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:

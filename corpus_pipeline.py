@@ -2,7 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
 return documents with the columns that they came with, whatever those are called. Every stage reads whole texts and
-turns an empty table into an empty table.
+turns an empty table into an empty table. Each may be run alone, so each sees to the session's Arrow batch size.
 """
 
 import argparse
@@ -16,12 +16,14 @@ from closemark.llm.quality_classifier import MIN_SCORE, quality_score
 from closemark.llm.quality_rules import judge_documents, order_rules
 from closemark.llm.queries import pack_for_training, read_table, trained_classifier
 from closemark.llm.substrings import remove_repeated_passages
+from closemark.llm.texts import use_small_batches
 from closemark.scratch import new_folder
 from closemark.session import build_session
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects, null and empty texts among them. Repeated rows fare alike."""
+    use_small_batches(spark)
     return judge_documents(_wrapped(docs), order_rules(docs)).where("kept").select("row.*")
 
 
@@ -30,11 +32,13 @@ def keep_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     The model learns from the data folder's raw documents, because the rules leave hardly any bad examples.
     """
+    use_small_batches(spark)
     return docs.where(quality_score(F.col("text"), trained_classifier(spark, sf_dir)).score >= MIN_SCORE)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of exact and near copies keep the smallest id, and of its rows one. Rows without an id or without words stay."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -43,6 +47,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts stay as they are, rows without an id count as last, and repeated rows are cut alike.
     """
+    use_small_batches(spark)
     cut = remove_repeated_passages(_wrapped(docs)).where("n_removed = 0 OR n_removed < n_words")
     changes = {"text": F.col("text")}
     if "n_chars" in docs.columns:
@@ -53,6 +58,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack every row, a null text as an empty one. Returns the pieces with their places and token ids."""
+    use_small_batches(spark)
     return pack_for_training(docs)
 
 

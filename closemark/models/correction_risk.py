@@ -9,7 +9,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,18 +44,20 @@ def correction_risk(tickets: DataFrame, closes: DataFrame, score_from: date) ->
         return scored.select("trade_id", "corrected", F.lit(base_rate).alias("probability"))
 
     histories = in_parallel(tickets.sparkSession, *(partial(_history, training, name) for name in _CATEGORIES))
+    features = [F.col("log_qty"), *(_log_odds(name, base_rate) for name in _CATEGORIES)]
 
-    def with_features(rows: DataFrame) -> DataFrame:
+    def with_histories(rows: DataFrame) -> DataFrame:
         for history in histories:
             rows = history.attach(rows, "left")
-        features = [F.col("log_qty"), *(_log_odds(name, base_rate) for name in _CATEGORIES)]
-        return rows.withColumn("features", array_to_vector(F.array(*features)))
+        return rows
 
-    labelled = with_features(training).withColumn("label", F.col("corrected").cast("double"))
-    model = LogisticRegression(regParam=1e-4).fit(labelled)
+    inputs = {"features": array_to_vector(F.array(*features)), "label": F.col("corrected").cast("double")}
+    model = LogisticRegression(regParam=1e-4).fit(with_histories(training).withColumns(inputs))
+    # The fitted model refers to the session, which cannot be sent to tasks once it has observed metrics.
+    margin = sum((float(weight) * value for weight, value in zip(model.coefficients, features)), F.lit(model.intercept))
     # Partial sums arrive in any order, which moves the last digits from one fit to the next.
-    probability = F.round(vector_to_array(F.col("probability"))[1], 6)
-    return model.transform(with_features(scored)).select("trade_id", "corrected", probability.alias("probability"))
+    probability = F.round(1 / (1 + F.exp(-margin)), 6)
+    return with_histories(scored).select("trade_id", "corrected", probability.alias("probability"))
 
 
 def _described(tickets: DataFrame, closes: DataFrame) -> DataFrame:

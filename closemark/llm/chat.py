@@ -14,40 +14,48 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closemark.operators.lookup import Lookup
+from closemark.operators.running import total_before, with_running
+
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 LOSS_ROLES = ("assistant",)
 TURNS_PER_PART = 1_024
+PART_BYTES = 16 * 1024 * 1024
+
+_TURN_ORDER = ("unnumbered", "turn", "role", "text")
 
 
 def format_conversations(
-    turns: DataFrame, loss_roles: Sequence[str] = LOSS_ROLES, turns_per_part: int = TURNS_PER_PART
+    turns: DataFrame,
+    loss_roles: Sequence[str] = LOSS_ROLES,
+    turns_per_part: int = TURNS_PER_PART,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
-    """From rows of ``conv_id``, ``turn``, ``role`` and ``text``: ``conv_id``, ``part``, ``formatted``, ``loss_spans``.
+    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as conversations: ``formatted``, with its ``loss_spans``.
 
     The spans are the texts of ``loss_roles``, each a ``start`` (from 0) and a ``length`` in UTF-8 bytes, which is
-    what a byte-level tokenizer counts in. ``part`` is ``turn div turns_per_part``, so an ordinary conversation is one
-    row. An endless one is formatted by many tasks, and its parts, each a chat of its own, read back as the whole.
+    what a byte-level tokenizer counts in. An ordinary conversation ``is_whole``: one row with ``part`` 0, however its
+    turns are numbered. A larger one is formatted by many tasks, in parts of at most ``turns_per_part`` turns and, but
+    for the last of those, ``part_bytes`` of text. Each is a chat of its own, and in order they read back as the whole.
 
-    A null role or text is empty, and texts of any length are kept whole. Turns without a number come last, in a part
-    of their own. Equal numbers are ordered by role and text, and repeated rows are repeated turns. Rows without a
-    ``conv_id`` form one conversation. Other columns are ignored, and an empty table gives an empty table.
+    A null role or text is empty, and texts of any length are kept whole. Turns without a number come last. Equal
+    numbers are ordered by role and text, and repeated rows are repeated turns. Rows without a ``conv_id`` form one
+    conversation. Other columns are ignored, and an empty table gives an empty table.
     """
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    turn = F.struct(
-        "turn",
-        F.url_encode(role).alias("role"),
-        escape(text).alias("text"),
-        role.isin(*loss_roles).alias("has_loss"),
-    )
-    part = part_of_turn(turns_per_part).alias("part")
-    collected = turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    merged = collected.withColumn("messages", _messages(F.col("turns")))
-    formatted = F.array_join(F.transform("messages", _message_text), "").alias("formatted")
-    return merged.select("conv_id", "part", formatted, _loss_spans(F.col("turns")).alias("loss_spans"))
+    if not 0 < turns_per_part <= part_bytes:
+        raise ValueError("A part needs room for at least one turn, and at least one byte for each.")
 
+    def written(turn: Column) -> Column:
+        role, text = F.url_encode(turn.role).alias("role"), escape(turn.text).alias("text")
+        return F.struct(role, text, turn.role.isin(*loss_roles).alias("has_loss"))
 
-def part_of_turn(turns_per_part: int = TURNS_PER_PART) -> Column:
-    return F.expr(f"coalesce(turn div {turns_per_part}, {2**63 - 1})")
+    said = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
+    rows = turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", *said)
+    parts = _in_parts(rows, turns_per_part, part_bytes // turns_per_part).groupBy("conv_id", "part", "is_whole")
+    collected = parts.agg(F.transform(F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))), written).alias("turns"))
+    merged = collected.withColumn("messages", _messages(F.col("turns")))
+    formatted = F.array_join(F.transform("messages", _message_text), "").alias("formatted")
+    return merged.select("conv_id", "part", "is_whole", formatted, _loss_spans(F.col("turns")).alias("loss_spans"))
 
 
 def escape(text: Column) -> Column:
@@ -79,6 +87,21 @@ def read_loss_texts(formatted: Column, loss_spans: Column) -> Column:
     return _computed_once(formatted.cast("binary"), cut_from)
 
 
+def _in_parts(rows: DataFrame, turns_per_part: int, least_weight: int) -> DataFrame:
+    """Add ``part`` and ``is_whole``. A turn weighs its bytes or ``least_weight``, so one limit bounds bytes and turns."""
+    weight, limit = F.greatest(F.octet_length("text"), F.lit(least_weight)), turns_per_part * least_weight
+    weights = rows.groupBy("conv_id").agg(F.sum(weight).alias("weight"))
+    large = Lookup(weights.where(F.col("weight") > limit), ["conv_id"])
+    as_whole = {"part": F.lit(0).cast("long"), "is_whole": F.lit(True)}
+    if not large.count:
+        return rows.withColumns(as_whole)
+    # The origin only tells identical rows apart, so that a flood of them can be divided between tasks.
+    divided = large.matching(rows).withColumn("origin", F.spark_partition_id())
+    divided = with_running(divided, ["conv_id"], [*_TURN_ORDER, "origin"], earlier=total_before(weight))
+    divided = divided.selectExpr(*rows.columns, f"earlier div {limit} AS part", "false AS is_whole")
+    return large.missing(rows).withColumns(as_whole).unionByName(divided)
+
+
 def _messages(turns: Column) -> Column:
     """Fold the sorted turns into runs of one role, and return each run's turns."""
 

@@ -18,7 +18,6 @@ from closemark.llm.sharding import shard_rows
 from closemark.llm.substrings import remove_repeated_passages
 from closemark.llm.token_counts import TokenTotals, count_tokens, revised
 from closemark.llm.tokenizing import JsonTokenizer, RankTokenizer, tokenizer_file
-from closemark.operators.lookup import Lookup
 from closemark.scratch import new_folder
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -71,12 +70,11 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
     A digest cannot be computed in pieces, so for it alone the parts of an overlong conversation meet in one row.
     """
-    overlong = Lookup.of_keys(turns.where(chat.part_of_turn() != 0), ["conv_id"])
-    whole = _read_back(overlong.missing(turns)).drop("part")
-    if overlong.count:
-        in_order = F.sort_array(F.collect_list(F.struct("part", "said", "loss")))
-        joined = [F.sum("n_turns"), F.sum("size"), F.array_join(in_order.said, ""), F.array_join(in_order.loss, "")]
-        whole = whole.union(_read_back(overlong.matching(turns)).groupBy("conv_id").agg(*joined))
+    parts = _read_back(turns)
+    in_order = F.sort_array(F.collect_list(F.struct("part", "said", "loss")))
+    joined = [F.sum("n_turns"), F.sum("size"), F.array_join(in_order.said, ""), F.array_join(in_order.loss, "")]
+    rejoined = parts.where("NOT is_whole").groupBy("conv_id").agg(*joined)
+    whole = parts.where("is_whole").drop("part", "is_whole").union(rejoined)
     return whole.selectExpr(
         "conv_id",
         "bigint(n_turns) AS n_turns",
@@ -165,6 +163,7 @@ def _read_back(turns: DataFrame) -> DataFrame:
     return parts.select(
         "conv_id",
         "part",
+        "is_whole",
         F.size("turns").alias("n_turns"),
         F.length(formatted).alias("size"),
         F.expr(r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '') AS said"),

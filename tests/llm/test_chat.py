@@ -59,6 +59,28 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
     assert turns == {1: [("", ""), ("user", "z"), ("user", "z"), ("a", "last")], None: [("b", "c")]}
 
 
+def test_a_short_conversation_is_one_row_however_its_turns_are_numbered(spark):
+    rows = [(1, -5_000, "user", "a"), (1, 10**12, "user", "b"), (1, None, "user", "c")]
+    formatted = chat.format_conversations(frame(spark, rows, TURNS)).drop("loss_spans")
+    assert_same_rows(formatted, [(1, 0, True, "<|im_start|>user\na<|im_sep|>b<|im_sep|>c<|im_end|>\n")])
+
+
+def test_a_flood_of_turns_under_one_number_is_divided(spark, either_scale):
+    rows = [(None, 0, "user", "same")] * 95 + [(None, None, "assistant", f"{at:02d}") for at in range(30)]
+    docs = frame(spark, [*rows, (1, 0, "user", "alone")], TURNS).repartition(3)
+    formatted = chat.format_conversations(docs, turns_per_part=10)
+    sizes = formatted.select("conv_id", "part", "is_whole", F.size(chat.read_turns(F.col("formatted"))))
+    assert_same_rows(sizes, [*((None, part, False, 10) for part in range(12)), (None, 12, False, 5), (1, 0, True, 1)])
+    assert read_back(formatted)[0] == {None: [row[2:] for row in rows], 1: [("user", "alone")]}
+
+
+def test_a_few_very_long_turns_are_divided_by_their_bytes(spark):
+    rows = [(1, at, "assistant", str(at) * 600) for at in range(6)]
+    formatted = chat.format_conversations(frame(spark, rows, TURNS), turns_per_part=100, part_bytes=1_200)
+    assert_same_rows(formatted.select("part", F.size("loss_spans")), [(0, 2), (1, 2), (2, 2)])
+    assert read_back(formatted)[1] == {1: [row[3] for row in rows]}
+
+
 def test_digests_cover_all_parts_of_a_conversation_in_order(spark):
     def digest(texts):
         return hashlib.sha256("".join(texts).encode()).hexdigest()

@@ -5,7 +5,6 @@ A batch costs a pass over its own changes and over the totals, however large the
 """
 
 import re
-import uuid
 from collections.abc import Mapping
 
 import numpy as np
@@ -22,7 +21,7 @@ from closemark.sources.folders import Folder
 KEYS = ("source", "lang", "tokenizer_version")
 
 _TOTALS = "source string, lang string, tokenizer_version string, n_docs long, n_tokens long, n_bytes long"
-_ATTEMPT = re.compile(r"batch-(\d+)-\w+")
+_ATTEMPT = re.compile(r"totals-(?P<number>\d+)-batch-(?P<batch>\d+)")
 
 
 def count_tokens(docs: DataFrame, tokenizers: Mapping[str, Tokenizer]) -> DataFrame:
@@ -64,9 +63,10 @@ def revised(before: DataFrame, after: DataFrame) -> DataFrame:
 class TokenTotals:
     """The running totals in a folder. There is one writer at a time.
 
-    Batches have rising numbers, like the micro-batches of a stream, so :meth:`commit` can be given to
-    ``foreachBatch``. Each writes the new totals to a folder of its own, which counts once Spark has marked it
-    complete. A batch that failed midway has changed nothing and is simply sent again.
+    Batches are numbered, like the micro-batches of a stream, so :meth:`commit` can be given to ``foreachBatch``.
+    Sums do not depend on their order, so a batch may come after later ones, and still counts exactly once. Each
+    attempt writes the new totals to a folder of its own, which counts once Spark has marked it complete. Those
+    marks are the record of the batches that are in. One that failed midway has changed nothing and is sent again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -74,35 +74,39 @@ class TokenTotals:
         self.folder = folder.rstrip("/")
 
     def commit(self, changes: DataFrame, batch_id: int) -> bool:
-        """Add a batch of signed changes. Does nothing, and returns false, if this or a later batch is already in.
+        """Add a batch of signed changes. Does nothing, and returns false, if a batch of this number is in.
 
         Null keys are groups like any other, and a null count is 0. A group whose sums return to zero disappears.
         Changes are not checked against earlier ones: deleting what was never inserted leaves a negative total.
         """
         if batch_id < 0:
             raise ValueError("Batches are numbered from 0.")
-        last_batch, last_folder = self._latest()
-        if batch_id <= last_batch:
+        attempts = self._attempts()
+        if any(int(attempt["batch"]) == batch_id and self._is_complete(attempt) for attempt in attempts):
             return False
         sign = F.col("sign").cast("long")
         amounts = {"n_docs": sign, "n_tokens": sign * F.col("n_tokens"), "n_bytes": sign * F.col("n_bytes")}
         deltas = changes.select(*KEYS, *(F.coalesce(amount, F.lit(0)).alias(name) for name, amount in amounts.items()))
-        totals = self._read(last_folder).unionByName(deltas).groupBy(*KEYS).agg(*(F.sum(n).alias(n) for n in amounts))
+        totals = self._after(attempts).unionByName(deltas).groupBy(*KEYS).agg(*(F.sum(n).alias(n) for n in amounts))
+        number = int(attempts[0]["number"]) + 1 if attempts else 0
         writer = totals.where("n_docs != 0 OR n_tokens != 0 OR n_bytes != 0").write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-            f"{self.folder}/batch-{batch_id:019d}-{uuid.uuid4().hex}"
+            f"{self.folder}/totals-{number:019d}-batch-{batch_id}"
         )
         return True
 
     def totals(self) -> DataFrame:
         """``n_docs``, ``n_tokens`` and ``n_bytes`` per source, language and tokenizer version; empty at first."""
-        return self._read(self._latest()[1])
+        return self._after(self._attempts())
 
-    def _latest(self) -> tuple[int, str | None]:
-        for name in reversed(Folder(self.spark, self.folder).entries()):
-            if (attempt := _ATTEMPT.fullmatch(name)) and Folder(self.spark, f"{self.folder}/{name}").holds("_SUCCESS"):
-                return int(attempt[1]), f"{self.folder}/{name}"
-        return -1, None
+    def _attempts(self) -> list[re.Match]:
+        """The names of all folders that were begun, newest first."""
+        return list(filter(None, map(_ATTEMPT.fullmatch, reversed(Folder(self.spark, self.folder).entries()))))
 
-    def _read(self, folder: str | None) -> DataFrame:
-        return self.spark.read.schema(_TOTALS).parquet(folder) if folder else local_frame(self.spark, [], _TOTALS)
+    def _is_complete(self, attempt: re.Match) -> bool:
+        return Folder(self.spark, f"{self.folder}/{attempt[0]}").holds("_SUCCESS")
+
+    def _after(self, attempts: list[re.Match]) -> DataFrame:
+        if latest := next(filter(self._is_complete, attempts), None):
+            return self.spark.read.schema(_TOTALS).parquet(f"{self.folder}/{latest[0]}")
+        return local_frame(self.spark, [], _TOTALS)

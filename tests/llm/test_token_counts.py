@@ -52,6 +52,15 @@ def test_a_replayed_batch_changes_nothing_even_after_a_restart(spark, store):
     assert_same_rows(store.totals(), [("web", "en", "v1", 2, 20, 0)])
 
 
+def test_a_batch_that_comes_after_later_ones_counts_exactly_once(spark, store):
+    def batch(number):
+        return inserted(frame(spark, [("web", "en", "v1", 10**number, 1)], COUNTS))
+
+    sent = [store.commit(batch(number), number) for number in (2, 0, 2, 1, 0)]
+    assert sent == [True, True, False, True, False]
+    assert_same_rows(store.totals(), [("web", "en", "v1", 3, 111, 3)])
+
+
 def test_a_batch_that_fails_midway_counts_once_when_it_is_sent_again(spark, store):
     changes = inserted(frame(spark, [("web", "en", "v1", 10, 40)], COUNTS)).repartition(2)
     store.commit(changes, 0)
@@ -63,7 +72,7 @@ def test_a_batch_that_fails_midway_counts_once_when_it_is_sent_again(spark, stor
 
 
 def test_an_unfinished_folder_is_not_taken_for_a_batch(spark, store, tmp_path):
-    (tmp_path / "totals" / f"batch-{7:019d}-unfinished").mkdir(parents=True)
+    (tmp_path / "totals" / f"totals-{7:019d}-batch-0").mkdir(parents=True)
     assert store.commit(inserted(frame(spark, [], COUNTS)), 0)
     assert store.totals().collect() == []
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from closemark.llm import ragged
 from closemark.llm.texts import map_texts
-from closemark.llm.tokenizing import SPLIT_PATTERN, TOKENIZING_CHUNK_BYTES, encode_texts
+from closemark.llm.tokenizing import SPLIT_PATTERN, TOKENIZING_CHUNK_BYTES, encode_texts, fragment_cuts
 
 
 class ByteBPE:
@@ -161,6 +161,44 @@ def encode(text: Column, bpe: ByteBPE) -> Column:
     return map_texts(lambda texts: encode_texts(texts, bpe), "array<int>", text, limit=TOKENIZING_CHUNK_BYTES)
 
 
+def reencode(text: Column, earlier_ids: Column, bpe: ByteBPE) -> Column:
+    """The same as :func:`encode`, for a text that has been edited or appended to since it got ``earlier_ids``.
+
+    Only the stretch from the first change to the last is encoded, widened to whole pieces. The ids on either side
+    are kept. Earlier ids that are null or cannot be decoded count as none, so then the whole text is encoded.
+    """
+
+    def update(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        return reencode_texts(texts, lists, bpe)
+
+    return map_texts(update, "array<int>", text, earlier_ids.cast("array<long>"), limit=TOKENIZING_CHUNK_BYTES)
+
+
+def reencode_texts(texts: pa.Array, earlier_ids: pa.ListArray, bpe: ByteBPE) -> pa.ListArray:
+    """:func:`reencode` for one chunk. The changed stretches of all its texts are encoded together."""
+    earlier = bpe.decode_lists(earlier_ids)
+    ids, offsets = ragged.from_lists(pc.if_else(earlier.is_valid(), earlier_ids, None))
+    token_bytes = np.array([len(token) for token in bpe.tokens])
+    versions = (column.cast(pa.binary()).fill_null(b"").to_pylist() for column in (earlier, texts))
+    heads, changes, tails = [], [], []
+    for own, old, new in zip(np.split(ids, offsets[1:-1]), *versions):
+        start, end = _changed_stretch(old, new)
+        head, tail = np.searchsorted(ragged.offsets_of(token_bytes[own]), [start, end + len(old) - len(new)])
+        heads.append(own[:head])
+        changes.append(new[start:end])
+        tails.append(own[tail:])
+    middles = encode_texts(pa.array(changes, pa.binary()), bpe).to_numpy(zero_copy_only=False)
+    return pa.array([np.concatenate(row, dtype=np.int32) for row in zip(heads, middles, tails)], pa.list_(pa.int32()))
+
+
+def _changed_stretch(old: bytes, new: bytes) -> tuple[int, int]:
+    """A cut depends on the byte before it and the two after, so both versions have those outside the changes."""
+    prefix = _common_prefix(old, new)
+    suffix = _common_prefix(old[prefix:][::-1], new[prefix:][::-1])
+    cuts = fragment_cuts(np.frombuffer(new, np.uint8), np.array([0, len(new)]))
+    return cuts[cuts + 2 <= prefix].max(initial=0), cuts[cuts > len(new) - suffix].min(initial=len(new))
+
+
 def decode(ids: Column, bpe: ByteBPE) -> Column:
     """The bytes of a list of ids, whole characters or not. Null if the list is null, or any id null or unknown."""
 

@@ -63,6 +63,32 @@ def test_an_edit_in_a_long_piece_is_worked_out_only_nearby(vocabulary, tiktoken_
     assert fill.call_count <= 3
 
 
+@settings(deadline=None, max_examples=40)
+@given(heads=TEXTS, going=TEXTS, coming=TEXTS, tails=TEXTS)
+def test_reencoding_after_any_edit_equals_encoding_afresh(heads, going, coming, tails, vocabulary, tiktoken_ids):
+    before, after = ([*map("".join, zip(heads, middles, tails))] for middles in (going, coming))
+    before, after = [*before, *heads, *after, *tails], [*after, *after, *heads, *after]
+    earlier = pa.array(map(tiktoken_ids, before), pa.list_(pa.int64()))
+    assert bpe.reencode_texts(pa.array(after), earlier, vocabulary).to_pylist() == list(map(tiktoken_ids, after))
+
+
+def test_only_the_words_around_an_edit_or_an_append_are_encoded_again(vocabulary, tiktoken_ids):
+    text = prose(0, 20_000)
+    changed = [text[:50_000] + "xyz" + text[50_001:], text + "ing on"]
+    with mock.patch.object(bpe, "encode_texts", wraps=encode_texts) as encode:
+        ids = bpe.reencode_texts(pa.array(changed), pa.array([tiktoken_ids(text)] * 2), vocabulary)
+    assert ids.to_pylist() == list(map(tiktoken_ids, changed))
+    assert all(len(stretch) < 40 for stretch in encode.call_args.args[0].to_pylist())
+
+
+def test_reencoding_odd_texts_from_odd_ids(spark, vocabulary, tiktoken_ids):
+    rows = [(text, ids) for text in ODD_TEXTS for ids in (None, [], [None], [-1], tiktoken_ids(text))]
+    result = frame(spark, rows, "text string, ids array<int>").select(
+        "text", bpe.reencode(F.col("text"), F.col("ids"), vocabulary)
+    )
+    assert_same_rows(result, [(text, tiktoken_ids(text)) for text, _ in rows])
+
+
 def test_odd_long_and_repeated_texts_beside_clashing_columns(spark, vocabulary, tiktoken_ids):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "a" * 100_000, " " * 50_000 + "x"]
     docs = with_clashing_columns(frame(spark, [(None, text) for text in texts]))

@@ -36,6 +36,8 @@ def shingle_sets(docs: DataFrame, n: int, percent: int, chunk_bytes: int) -> Dat
     its documents hold a shingle, the answer goes to a stand-in holder, whose members travel on their own.
     """
     buckets = parts_of_size(docs, chunk_bytes)
+    if buckets > 1 << _FIELD_BITS:
+        raise ValueError(f"Tokens cannot tell {buckets} buckets apart. Raise chunk_bytes for a corpus of this size.")
     shingles = Route.to_buckets("shingle", 4, buckets, docs)
     answers = Route.to_buckets("answer", 2, buckets, docs)
     members, documents = Route("member", 2), Route("document", 4)

@@ -2,6 +2,7 @@ import random
 from itertools import combinations
 
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
@@ -84,5 +85,11 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert_same_rows(kept.select("doc_id", "text"), stay)
 
 
+def test_more_buckets_than_tokens_can_name_are_refused(spark):
+    docs = spark.range(20).selectExpr("id AS doc_id", "repeat('a ', 500000) AS text")
+    with pytest.raises(ValueError, match="chunk_bytes"):
+        jaccard_groups(docs, chunk_bytes=1)
+
+
 def test_an_empty_table(spark):
     assert jaccard_groups(frame(spark, [])).collect() == []

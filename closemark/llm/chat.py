@@ -88,7 +88,7 @@ def read_loss_texts(formatted: Column, loss_spans: Column) -> Column:
 
 
 def _in_parts(rows: DataFrame, turns_per_part: int, least_weight: int) -> DataFrame:
-    """Add ``part`` and ``is_whole``. A turn weighs its bytes or ``least_weight``, so one limit bounds bytes and turns."""
+    """Add ``part`` and ``is_whole``. A turn weighs its bytes or ``least_weight``, so one limit bounds both."""
     weight, limit = F.greatest(F.octet_length("text"), F.lit(least_weight)), turns_per_part * least_weight
     weights = rows.groupBy("conv_id").agg(F.sum(weight).alias("weight"))
     large = Lookup(weights.where(F.col("weight") > limit), ["conv_id"])

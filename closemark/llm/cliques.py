@@ -3,6 +3,9 @@
 Take any set of shingles as a core. Two sets that hold ``a`` and ``b`` of its ``c`` shingles share at least
 ``a + b - c``. The overlap that a link needs is a fixed share of the sum of their sizes, so the test falls into one
 half for each set: all sets that pass their half link with each other. The choice of core decides only how many do.
+
+Where links need not be counted, a star serves as well as a clique: the sets that link with one centre are connected
+through it, whether or not they link with each other. That takes in much looser copies.
 """
 
 from typing import NamedTuple
@@ -20,8 +23,11 @@ class Cliques(NamedTuple):
     cores: Lookup
 
 
-def find_cliques(classes: DataFrame, sets: DataFrame, percent: int, min_weight: int) -> Cliques | None:
-    """A crowd is over ``min_weight`` of distinct sets with a min-hash in common. Its most usual set is its core."""
+def find_cliques(classes: DataFrame, sets: DataFrame, percent: int, min_weight: int, stars: bool) -> Cliques | None:
+    """A crowd is over ``min_weight`` of distinct sets with a min-hash in common. Its most usual set is its core.
+
+    With ``stars``, the members of a clique are only known to be connected.
+    """
     keyed = classes.select("node", "weight", "usual", F.explode("sketch").alias("min_hash"))
     crowds = keyed.groupBy("min_hash").agg(
         F.sum("weight").alias("crowd"), F.max(F.struct("usual", "node")).node.alias("clique")
@@ -32,11 +38,13 @@ def find_cliques(classes: DataFrame, sets: DataFrame, percent: int, min_weight:
 
     largest = F.max(F.struct("crowd", "clique")).clique
     centres = Lookup(crowds.rows.groupBy("clique").agg(F.max("crowd").alias("crowd")), ["clique"])
-    cores = Lookup(centres.attach(sets.selectExpr("node AS clique", "tokens AS core")), ["clique"])
+    cores = Lookup(centres.attach(sets.selectExpr("node AS clique", "size AS full_size", "tokens AS core")), ["clique"])
     applicants = Lookup(crowds.attach(keyed).groupBy("node").agg(largest.alias("clique")), ["node"])
-    members = cores.attach(applicants.attach(sets.select("node", "size", "tokens"))).where(
-        f"{100 + percent}L * (2 * size(array_intersect(tokens, core)) - size(core)) >= {2 * percent} * size"
-    )
+    overlap = "size(array_intersect(tokens, core))"
+    links_with_centre = f"node = clique OR {100 + percent}L * {overlap} >= {percent} * (size + full_size)"
+    passes_its_half = f"{100 + percent}L * (2 * {overlap} - size(core)) >= {2 * percent} * size"
+    members = cores.attach(applicants.attach(sets.select("node", "size", "tokens")))
+    members = members.where(links_with_centre if stars else passes_its_half)
     core_tokens = cores.rows.select("crowd", "clique", F.explode("core").alias("token"))
     return Cliques(
         Lookup(members.select("node", "clique"), ["node"]),

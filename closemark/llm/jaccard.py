@@ -35,6 +35,7 @@ def jaccard_groups(
     docs: DataFrame,
     n: int = SHINGLE_WORDS,
     percent: int = MIN_PERCENT,
+    count_links: bool = True,
     block_shingles: int = BLOCK_SHINGLES,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
@@ -50,14 +51,16 @@ def jaccard_groups(
     like any copies. Other columns are ignored, and an empty table gives an empty table.
 
     Equal sets are compared once, however many rows have them, and a crowd of close copies is proved to be a clique
-    at one comparison each. Looser copies are compared with all their group, in tiles of bounded size.
+    at one comparison each. Looser copies are compared with all their group, in tiles of bounded size. Without
+    ``count_links`` there is no ``n_links`` column, the components are the same, and one comparison is enough for
+    every copy that links with the centre of its crowd.
     """
     if n < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and percent must be from 1 to 100.")
     with releasing_shuffles(docs.sparkSession):
         sets = materialize(shingle_sets(docs, n, percent, chunk_bytes))
         classes = _classes_of_equal_sets(sets, block_shingles)
-        cliques = find_cliques(classes.rows, sets, percent, block_shingles)
+        cliques = find_cliques(classes.rows, sets, percent, block_shingles, stars=not count_links)
         placed = Lookup(_with_blocks(classes, cliques, block_shingles), ["node"])
         blocked = placed.attach(sets.select("node", "size", "tokens")).drop("fingerprint", "peers", "first_peer")
         tiles = _meetings(blocked, cliques, percent).attach(blocked)
@@ -77,13 +80,10 @@ def jaccard_groups(
     rows = materialize(rows.select("doc_id", "size", "first_peer", "n_links"))
     links = found.select("low_id", "high_id").union(rows.select("first_peer", "doc_id"))
     roots = connected_components(links.where("low_id < high_id")).withColumnRenamed("id", "doc_id")
-    return (
-        Lookup(roots, ["doc_id"])
-        .attach(rows, "left")
-        .selectExpr(
-            "doc_id", "size AS n_shingles", "coalesce(root, doc_id) AS component_id", "coalesce(n_links, 0) AS n_links"
-        )
+    groups = Lookup(roots, ["doc_id"]).attach(rows, "left").selectExpr(
+        "doc_id", "size AS n_shingles", "coalesce(root, doc_id) AS component_id", "coalesce(n_links, 0) AS n_links"
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
@@ -92,7 +92,7 @@ def drop_near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int =
     Of rows that share that id one stays, chosen by its values. Rows without an id, or without words, belong to no
     group and stay.
     """
-    groups = jaccard_groups(docs, n, percent)
+    groups = jaccard_groups(docs, n, percent, count_links=False)
     dropped = Lookup.of_keys(groups.where("doc_id != component_id").selectExpr("doc_id AS id"), ["id"])
     kept = dropped.missing(docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id")))
     shared = shared_ids(docs.where("doc_id IS NOT NULL"))

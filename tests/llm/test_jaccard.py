@@ -70,6 +70,27 @@ def test_rival_cliques_and_their_looser_copies_lose_no_link(spark):
     assert_same_rows(jaccard_groups(frame(spark, rows), block_shingles=2_000), groups_by_all_pairs(rows))
 
 
+def test_loose_copies_of_one_text_are_grouped_without_comparing_their_pairs(spark, monkeypatch):
+    find_meetings, meetings = jaccard._meetings, []
+    monkeypatch.setattr(jaccard, "_meetings", lambda *given: meetings.append(find_meetings(*given)) or meetings[0])
+    words, chance = words_of(prose(1, 200)), random.Random(0)
+    edits = [set(), *(set(chance.sample(range(200), 5)) for _ in range(2_999))]
+    texts = [" ".join(f"new{n}" if at in own else word for at, word in enumerate(words)) for n, own in enumerate(edits)]
+    result = jaccard_groups(frame(spark, enumerate(texts)), count_links=False, block_shingles=10_000)
+    assert_same_rows(result, [(n, 196, 0) for n in range(3_000)])
+    assert meetings[0].count == 0
+
+
+def test_stars_with_stragglers_and_chains_have_the_components_of_all_pairs(spark, either_scale):
+    one, other = prose(1, 120), prose(2, 120)
+    texts = [edited(base, seed, seed % 9) for base in (one, other, f"{one} {prose(3, 60)}") for seed in range(60)]
+    for seed in range(20):
+        texts.append(edited(texts[-1], seed, 2))
+    rows = list(zip(random.Random(0).sample(range(1_000), len(texts)), texts))
+    result = jaccard_groups(frame(spark, rows), count_links=False, block_shingles=2_000)
+    assert_same_rows(result, [group[:3] for group in groups_by_all_pairs(rows)])
+
+
 def test_the_threshold_is_inclusive_and_links_chain(spark):
     rows = [(5, "a b c"), (4, "a b c d"), (3, "b c d"), (2, "c d e"), (None, "a b c"), (9, "x y"), (9, "x y")]
     expected = [(5, 3, 3, 1), (4, 4, 3, 2), (3, 3, 3, 1), (2, 3, 2, 0), (None, 3, None, 0), (9, 2, 9, 1), (9, 2, 9, 1)]

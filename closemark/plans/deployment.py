@@ -51,9 +51,7 @@ class Deployment:
             location = sql_text(Folder(self.spark, f"{self.folder}/{layer}").address)
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema_prefix}_{layer} LOCATION {location}")
         Folder(self.spark, self.landing_folder).create()
-        for table in map(self.table, PUBLISHED_TABLES):
-            if table.exists():
-                table.register()
+        in_parallel(self.spark, *(table.register for table in map(self.table, PUBLISHED_TABLES) if table.exists()))
         return self
 
     def name_of(self, spec: TableSpec) -> str:

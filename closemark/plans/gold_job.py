@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -43,7 +44,8 @@ def run_gold(deployment: Deployment, processed_at: datetime) -> GoldCounts:
 
 def rebuild_gold(deployment: Deployment, processed_at: datetime) -> None:
     """The clean trades already lie by month, so their P&L rows are written without a shuffle."""
-    trades, prices = deployment.read(SILVER_TRADES), deployment.read(SILVER_PRICES)
+    reads = (partial(deployment.read, spec) for spec in (SILVER_TRADES, SILVER_PRICES))
+    trades, prices = in_parallel(deployment.spark, *reads)
     in_parallel(
         deployment.spark,
         lambda: deployment.overwrite(GOLD_PNL, gold.trade_pnl(trades, prices), processed_at, arranged=True),

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Collection
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +11,7 @@ from closemark.layers.bronze import TICKET_COLUMNS
 from closemark.plans.daily_job import run_daily
 from closemark.plans.deployment import DEFAULT_CATALOG, Deployment
 from closemark.scratch import new_folder
+from closemark.session import in_parallel
 from closemark.snapshot import LiveSnapshot, Snapshot
 from closemark.sources.landing import lay_out
 from closemark.sources.schemas import INPUT_TABLES
@@ -34,8 +36,7 @@ class Rehearsal(Deployment):
         self.snapshot = snapshot
         self.run_time = snapshot.run_time
         self.set_up()
-        for spec in stored:
-            self.table(spec).adopt(*snapshot.stored_at(spec))
+        in_parallel(spark, *(partial(self.table(spec).adopt, *snapshot.stored_at(spec)) for spec in stored))
 
     @property
     def tickets(self) -> DataFrame:

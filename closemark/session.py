@@ -59,7 +59,7 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Every action runs to its end before the first failure is raised; nothing keeps writing afterwards.
     """
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 

@@ -1,15 +1,17 @@
 """Rehearsing the jobs on a snapshot, in a throw-away deployment that leaves the original untouched."""
 
+import math
 import uuid
 from collections.abc import Collection
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closemark.layers.bronze import TICKET_COLUMNS
 from closemark.plans.daily_job import run_daily
-from closemark.plans.deployment import DEFAULT_CATALOG, Deployment
+from closemark.plans.deployment import DEFAULT_CATALOG, Deployment, stamped
 from closemark.scratch import new_folder
 from closemark.session import in_parallel
 from closemark.snapshot import LiveSnapshot, Snapshot
@@ -52,8 +54,14 @@ class Rehearsal(Deployment):
         return self
 
     def store_scattered(self, spec: TableSpec, rows: DataFrame, files: int = 6) -> None:
-        """Store each partition of a table in several small files, the way a series of small writes leaves it."""
-        self.overwrite(spec, rows.repartition(files), self.run_time, arranged=True)
+        """Store a table in small files, the way a series of small writes leaves it.
+
+        Each task cuts its own rows into files, so many that the largest partition has about ``files`` or more.
+        """
+        partitions = rows.groupBy(spec.partitioning.value) if spec.partitioning else rows.groupBy()
+        largest = partitions.count().agg(F.max("count")).first()[0] or 1
+        rows = stamped(rows, spec, self.run_time)
+        self.table(spec).replace(rows, arranged=True, rows_per_file=math.ceil(largest / files))
 
 
 def recovery_drill(site: Rehearsal, unreachable: Collection[TableSpec]) -> None:

@@ -28,6 +28,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MAX_PARALLEL_ACTIONS = 32
+
 
 class Setting(NamedTuple):
     """A whole-number setting that is read from the session's configuration."""
@@ -59,7 +61,7 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Every action runs to its end before the first failure is raised; nothing keeps writing afterwards.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_MAX_PARALLEL_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 

@@ -13,6 +13,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -20,10 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closemark.functions.dates import month_number, utc_month_number
-from closemark.functions.text import decode_path
 from closemark.operators.lookup import Lookup
 from closemark.operators.merge import compare_rows
-from closemark.session import local_frame, measure
+from closemark.session import in_parallel, measure
 from closemark.sources.folders import Folder
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -147,9 +147,9 @@ class StoredTable:
         """Start from Parquet files, or flat folders of them, without copying. They are only ever read."""
         self._publish(self._current().after(None), [Folder(self.spark, path).address for path in paths])
 
-    def replace(self, rows: DataFrame, arranged: bool = False) -> None:
+    def replace(self, rows: DataFrame, arranged: bool = False, rows_per_file: int | None = None) -> None:
         """Overwrite data and schema. Rows that are already ``arranged`` by partition are not shuffled."""
-        self._publish(self._current().after(None), self._write(self._laid_out(rows, arranged)))
+        self._publish(self._current().after(None), self._write(self._laid_out(rows, arranged), rows_per_file))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         current = self._current()
@@ -184,7 +184,8 @@ class StoredTable:
         sizes = self._file_sizes(current.paths)
         merges = self._merges(sizes, target_bytes)
         merged = [file for files in merges for file in files]
-        untouched, rewritten = self._without_files(current.paths, merged), self._write_merges(merges)
+        untouched = self._without_files(current.paths, merged)
+        rewritten = in_parallel(self.spark, *(partial(self._write_merged, files) for files in merges))
 
         before, after, changed = compare_rows(self._read(merged), self._read(rewritten))
         if changed:
@@ -256,9 +257,10 @@ class StoredTable:
         # Adaptive execution splits a large partition over many tasks and packs small ones together.
         return placed if arranged else placed.hint("rebalance", partitioning.name)
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, rows_per_file: int | None = None) -> list[str]:
         path, partitioned_by = f"{self.location}/{uuid.uuid4().hex}", _without(rows.columns, self.spec.columns)
-        rows.write.parquet(path, partitionBy=partitioned_by or None)
+        writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
+        writer.parquet(path, partitionBy=partitioned_by or None)
         return self._partitions_in(path) if partitioned_by else [path]
 
     def _partitions_in(self, path: str) -> list[str]:
@@ -313,18 +315,13 @@ class StoredTable:
             room[partition] -= sizes[file]
         return [files for in_partition in groups.values() for files in in_partition if len(files) > 1]
 
-    def _write_merges(self, merges: Sequence[Sequence[str]]) -> list[str]:
-        """Write each group as one file. Files outside the layout stay outside, where they would not multiply."""
-        written = []
-        for laid_out in (True, False):
-            groups = [files for files in merges if (self._partition_of(files[0]) is not None) == laid_out]
-            if numbered := [{"_file": file, "_merge": number} for number, files in enumerate(groups) for file in files]:
-                rows = self._read([entry["_file"] for entry in numbered])
-                rows = rows.withColumn("_file", decode_path("_metadata.file_path"))
-                rows = Lookup(local_frame(self.spark, numbered, "_file string, _merge int"), ["_file"]).attach(rows)
-                rows = rows.repartitionById(len(groups), "_merge").select(*self.spec.columns)
-                written += self._write(self._laid_out(rows, arranged=True) if laid_out else rows)
-        return written
+    def _write_merged(self, files: Sequence[str]) -> str:
+        """One task copies the files into one, without a shuffle or a sort. Files outside the layout stay outside."""
+        path = f"{self.location}/{uuid.uuid4().hex}"
+        if (partition := self._partition_of(files[0])) is not None:
+            path += f"/{self.spec.partitioning.name}={partition}"
+        self._read(files).coalesce(1).write.parquet(path)
+        return path
 
 
 def sql_text(text: str) -> str:

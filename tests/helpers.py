@@ -9,7 +9,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from closemark import cross_check
 from closemark.layers import tables as published
@@ -145,6 +145,35 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """The rows that computing a result writes to all its shuffles."""
+
+    def below(node) -> int:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(below(children.apply(at)) for at in range(children.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def frames_written():
+    """Gather the DataFrames that a job writes as Parquet."""
+    write, frames = DataFrameWriter.parquet, []
+
+    def note_and_write(writer, *arguments, **options):
+        frames.append(writer._df)
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield frames
+
+
 def _sort_key(row):
     exact = [repr(value) if isinstance(value, str) else str(value) for value in row if not isinstance(value, float)]
     inexact = [(math.isnan(value), 0 if math.isnan(value) else value) for value in row if isinstance(value, float)]

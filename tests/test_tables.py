@@ -6,9 +6,11 @@ from pathlib import Path
 import pytest
 
 from closemark.operators.lookup import Lookup
+from closemark.plans.rehearsal import Rehearsal
+from closemark.snapshot import Snapshot
 from closemark.sources.tables import Field, TableSpec, by_month
 from tests.builders import day, frame
-from tests.helpers import assert_same_rows, stop_before_publishing
+from tests.helpers import assert_same_rows, frames_written, shuffled_rows, stop_before_publishing
 
 NOTES = TableSpec(
     "bronze",
@@ -160,3 +162,13 @@ def test_superseded_folders_are_listed_but_left_in_place(table, notes):
     (folder,) = table.superseded_paths()
     assert folder.endswith("month=202604") and Path(folder.removeprefix("file:")).is_dir()
     assert_same_rows(table.spark.read.parquet(folder), [("a", APRIL, "3")])
+
+
+def test_scattering_and_compacting_a_table_shuffle_none_of_its_rows(spark, notes, tmp_path):
+    site = Rehearsal(Snapshot(spark, str(tmp_path)))
+    rows = [(name, date, "") for name in "abcdef" for date in (MARCH, APRIL)]
+    with frames_written() as written:
+        site.store_scattered(NOTES, notes(rows).coalesce(1))
+        assert site.table(NOTES).compact() == (12, 12, 0, 12, 2)
+    assert written and not any(map(shuffled_rows, written))
+    assert_holds(site.table(NOTES), rows)

@@ -55,15 +55,22 @@ def symbols_after(known: DataFrame, loaded_prices: DataFrame) -> Lookup:
 def revalidate(
     symbols: Lookup, raw_trades: DataFrame, loaded_trades: DataFrame | None = None, upserted: bool = True
 ) -> Revalidation | None:
-    """Check the trades that got a ticket, or have one for a new symbol. ``raw_trades`` holds the loaded ones too."""
+    """Check the trades that got a ticket, or have one for a new symbol.
+
+    ``raw_trades`` must hold the loaded tickets if they were ``upserted``. Appended ones are taken as they are given,
+    without a search, and come twice if it holds them too.
+    """
     named = (raw_trades.limit(0) if loaded_trades is None else loaded_trades).select("trade_id")
     if symbols.measured.new:
         named = named.union(symbols.part("is_new").matching(raw_trades).select("trade_id"))
     ids = Lookup.of_keys(named, ["trade_id"])
     if not ids.count:
         return None
+    tickets = ids.matching(raw_trades)
+    if loaded_trades is not None and not upserted:
+        tickets = tickets.unionByName(loaded_trades)
     checked, months = materialize_measured(
-        silver.check_trades(ids.matching(raw_trades), symbols),
+        silver.check_trades(tickets, symbols),
         traded=F.collect_set(utc_month_number("ts_cast")),
         loaded=F.collect_set(utc_month_number("_ingested_at")),
     )

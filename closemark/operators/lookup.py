@@ -2,17 +2,22 @@
 
 from collections.abc import Iterator, Sequence
 from copy import copy
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closemark.operators.bitmaps import bloom_bits
 from closemark.operators.skew import find_hot_keys
-from closemark.scratch import materialize_measured
+from closemark.scratch import materialize, materialize_measured
 from closemark.session import BROADCAST_LIMIT_BYTES, SHUFFLE_PARTITIONS
 
 _BYTES_PER_FIELD = 16
 _BYTES_PER_ELEMENT = 8
 _STREAM_SALTS = 32
+# A Bloom filter passes under 1% of the absent keys with 4 keys a word, and over half of them beyond 32.
+_KEYS_PER_WORD = 4
+_MAX_KEYS_PER_WORD = 32
 _SKEW_SWITCHES = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 
@@ -31,6 +36,9 @@ class Lookup:
     Where that is switched off, hot keys are counted first and salted. A stream cannot be counted beforehand, so
     all its keys are salted. Null keys match each other.
 
+    Where only the presence of a key is asked for, a Bloom filter is broadcast in place of too many keys, and only
+    the rows that pass it are shuffled for the exact join.
+
     ``measures`` are further aggregates of the rows. They are taken in the same pass, and kept in ``measured``.
     """
 
@@ -62,11 +70,39 @@ class Lookup:
 
     def matching(self, facts: DataFrame) -> DataFrame:
         """The rows of ``facts`` whose key is present."""
-        return _join(facts, self.rows.select(*self.keys), self._key_bytes, self.keys, "left_semi")
+        return self._join_keys(self._screened(facts, True) if self._screens(facts) else facts, "left_semi")
 
     def missing(self, facts: DataFrame) -> DataFrame:
-        """The rows of ``facts`` whose key is absent."""
-        return _join(facts, self.rows.select(*self.keys), self._key_bytes, self.keys, "left_anti")
+        """The rows of ``facts`` whose key is absent. Unless the keys are broadcast, ``facts`` may be read twice."""
+        if not self._screens(facts):
+            return self._join_keys(facts, "left_anti")
+        return self._screened(facts, False).union(self._join_keys(self._screened(facts, True), "left_anti"))
+
+    def _join_keys(self, facts: DataFrame, how: str) -> DataFrame:
+        return _join(facts, self.rows.select(*self.keys), self._key_bytes, self.keys, how)
+
+    def _screens(self, facts: DataFrame) -> bool:
+        if self.keys_are_broadcast or facts.isStreaming or self.count > self._filter_words * _MAX_KEYS_PER_WORD:
+            return False
+        # Keys of different types, or of a collation, can be equal and yet have different hashes.
+        own, other = ([kind for _, kind in side.select(*self.keys).dtypes] for side in (self.rows, facts))
+        return own == other and not any("collate" in kind for kind in own)
+
+    def _screened(self, facts: DataFrame, passing: bool) -> DataFrame:
+        bits = bloom_bits("_key_hash", self._filter_words)
+        hashed = facts.withColumn("_key_hash", F.xxhash64(*self.keys)).select("*", bits.block)
+        tested = hashed.join(F.broadcast(self._filter), "_block", "left")
+        return tested.where(bits.are_set if passing else ~bits.are_set).drop("_key_hash", "_block", "_words")
+
+    @cached_property
+    def _filter_words(self) -> int:
+        affordable = BROADCAST_LIMIT_BYTES.of(self.rows.sparkSession) // _BYTES_PER_ELEMENT
+        return min(self.count // _KEYS_PER_WORD + 1, affordable)
+
+    @cached_property
+    def _filter(self) -> DataFrame:
+        hashes = self.rows.select(F.xxhash64(*self.keys).alias("_key_hash"))
+        return materialize(bloom_bits("_key_hash", self._filter_words).bitmap(hashes))
 
 
 def _total_bytes(rows: DataFrame, columns: Sequence[str]) -> Column:

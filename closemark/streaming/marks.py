@@ -46,13 +46,19 @@ def keep_trade_marks(
         batch, seen = materialize_measured(batch, load_months=F.collect_set("load_month"))
         tickets = batch.where("is_trade").select(*BRONZE_TRADES.columns)
         bars = batch.where("NOT is_trade").select(*BRONZE_PRICES.columns)
-        in_parallel(spark, lambda: trades.append(tickets, batch_id), lambda: prices.append(bars, batch_id))
+        prices.append(bars, batch_id)
 
         if not prices.belongs_to_stream(batch_id):
             bars = bars.union(_unrecorded(prices.read(), known.read()))
         symbols = symbols_after(known.read(), bars)
         within = seen.load_months if trades.belongs_to_stream(batch_id) and not symbols.measured.new else None
-        again = revalidate(symbols, trades.read(within).where(is_filled("trade_id")), tickets, upserted=False)
+        # A replayed batch finds its own tickets among the earlier ones. Repeats do not change which version is live.
+        earlier, arrived = (rows.where(is_filled("trade_id")) for rows in (trades.read(within), tickets))
+        again, _ = in_parallel(
+            spark,
+            lambda: revalidate(symbols, earlier, arrived, upserted=False),
+            lambda: trades.append(tickets, batch_id),
+        )
         update_pnl(pnl, pnl_changes(pnl.read, prices.read, symbols, again), clock())
         record_symbols(known, symbols)
 

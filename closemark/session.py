@@ -29,6 +29,8 @@ SESSION_DEFAULTS = {
 }
 
 _MAX_PARALLEL_ACTIONS = 32
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_MIN_LISTING_TASKS = 16
 
 
 class Setting(NamedTuple):
@@ -52,6 +54,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def list_files_in_few_tasks(spark: SparkSession) -> None:
+    """From now on, let the session list files with one task per core, unless it has a setting of its own.
+
+    By default Spark starts a task for every file, up to 10,000, and that takes far longer than the listing.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS))
+
+
 def utc_now() -> datetime:
     return datetime.now(timezone.utc)
 

@@ -13,6 +13,7 @@ from closemark.operators.lookup import Lookup
 from closemark.operators.merge import contest
 from closemark.operators.ranking import keep_greatest
 from closemark.plans.deployment import Deployment
+from closemark.session import list_files_in_few_tasks
 from closemark.sources.tables import StoredTable, TableSpec
 
 
@@ -55,6 +56,8 @@ def start(
             for spec in written:
                 deployment.table(spec).compact()
 
+    # A file source lists each micro-batch's files in the session that defined it, for as long as the stream runs.
+    list_files_in_few_tasks(rows.sparkSession)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     return writer.option("checkpointLocation", deployment.progress_folder(name)).start()

@@ -235,3 +235,16 @@ def test_a_first_file_without_a_ticker_does_not_block_the_next(deployment):
         Path(deployment.landing_folder, name).write_text(window_csv({5: 1}))
         arrivals.watch_price_files(deployment).awaitTermination()
     assert_same_rows(deployment.read(tables.SILVER_PRICES).select("symbol"), [("",), ("AAA.US",)])
+
+
+def test_a_delivery_of_many_files_does_not_start_a_task_for_each(spark, deployment):
+    files = 10 * spark.sparkContext.defaultParallelism + 40
+    for number in range(files):
+        Path(deployment.landing_folder, f"S{number}.US_20260301_20260309.csv").write_text(window_csv({5: 1}))
+    query = arrivals.watch_price_files(deployment)
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < files / 2
+    assert deployment.read(tables.SILVER_PRICES).count() == files

@@ -14,6 +14,7 @@ from closemark.session import BROADCAST_LIMIT_BYTES, SHUFFLE_PARTITIONS
 
 _BYTES_PER_FIELD = 16
 _BYTES_PER_ELEMENT = 8
+_BYTES_PER_HASH_ENTRY = 64
 _STREAM_SALTS = 32
 # A Bloom filter passes under 1% of the absent keys with 4 keys a word, and over half of them beyond 32.
 _KEYS_PER_WORD = 4
@@ -46,7 +47,9 @@ class Lookup:
         self.keys = list(keys)
         sizes = {"_rows": F.count("*"), "_bytes": _total_bytes(rows, rows.columns), "_keys": _total_bytes(rows, keys)}
         self.rows, self.measured = materialize_measured(rows, **sizes, **measures)
-        self.count, self._row_bytes, self._key_bytes = self.measured[: len(sizes)]
+        self.count, self._row_bytes, key_bytes = self.measured[: len(sizes)]
+        # Broadcast keys become a hash table that holds each twice, as the key and as its row.
+        self._key_bytes = 2 * key_bytes + _BYTES_PER_HASH_ENTRY * self.count
 
     @classmethod
     def of_keys(cls, rows: DataFrame, keys: Sequence[str]) -> "Lookup":

@@ -175,7 +175,8 @@ class StoredTable:
         written = self._laid_out(rows)
         stale, touched = self._locate(stale, self._pruned(current.paths, within))
         if touched:
-            written = written.union(self._laid_out(stale.missing(self._read(touched)), stale.keys_are_broadcast))
+            # A union runs in the session of its left side. That of a stateful stream would not split a large partition.
+            written = self._laid_out(stale.missing(self._read(touched)), stale.keys_are_broadcast).union(written)
         self._publish(current.after(batch_id), [*self._without_files(current.paths, touched), *self._write(written)])
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:

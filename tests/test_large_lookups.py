@@ -30,3 +30,9 @@ def test_keys_of_a_narrower_type_still_match(spark):
     with broadcasting_at_most(spark, 2_000):
         keys = Lookup.of_keys(names(spark, 20).selectExpr("int(number) AS number"), ["number"])
         assert_same_rows(keys.matching(names(spark, 1)), names(spark, 20))
+
+
+@pytest.mark.parametrize("limit, is_broadcast", [(20_000, False), (100_000, True)])
+def test_keys_are_broadcast_only_if_their_hash_table_fits_the_limit(spark, limit, is_broadcast):
+    with broadcasting_at_most(spark, limit):
+        assert Lookup.of_keys(names(spark, 20), ["name"]).keys_are_broadcast == is_broadcast

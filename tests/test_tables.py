@@ -10,7 +10,7 @@ from closemark.plans.rehearsal import Rehearsal
 from closemark.snapshot import Snapshot
 from closemark.sources.tables import Field, TableSpec, by_month
 from tests.builders import day, frame
-from tests.helpers import assert_same_rows, frames_written, shuffled_rows, stop_before_publishing
+from tests.helpers import assert_same_rows, frames_written, settings, shuffled_rows, stop_before_publishing
 
 NOTES = TableSpec(
     "bronze",
@@ -20,6 +20,7 @@ NOTES = TableSpec(
     by_month("date"),
 )
 KEY = ["name", "date"]
+MIN_PARTITION_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 MARCH, APRIL, MAY = day(1), day(40), day(70)
 ROWS = [("a", MARCH, "1"), ("b", MARCH, "2"), ("b", MARCH, "2"), ("a", APRIL, "3"), (None, None, "4")]
 
@@ -172,3 +173,19 @@ def test_scattering_and_compacting_a_table_shuffle_none_of_its_rows(spark, notes
         assert site.table(NOTES).compact() == (12, 12, 0, 12, 2)
     assert written and not any(map(shuffled_rows, written))
     assert_holds(site.table(NOTES), rows)
+
+
+def march_notes(spark, step, text):
+    numbers = spark.range(0, 10_000, step, 2)
+    return numbers.selectExpr("sha1(string(nullif(id, 0))) AS name", "DATE '2026-03-01' AS date", f"'{text}' AS text")
+
+
+def test_a_month_is_rewritten_by_several_tasks_when_the_rows_come_from_a_stateful_stream(spark, deployment, as_if_huge):
+    table, stream_session = deployment.table(NOTES), spark.newSession()
+    stream_session.conf.set("spark.sql.adaptive.enabled", "false")
+    table.replace(march_notes(spark, 1, "old"), arranged=True)
+    arrived = Lookup(march_notes(stream_session, 10_000, "new"), KEY)
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k", MIN_PARTITION_SIZE: "1k"}):
+        table.replace_keys(arrived, arrived.rows)
+    sizes = [size for _, size in table.read().groupBy("_metadata.file_path").count().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) < 6_000

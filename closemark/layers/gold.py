@@ -18,13 +18,13 @@ def signed_qty() -> Column:
     return F.expr("if(side = 'BUY', qty, -qty)")
 
 
-def trade_pnl(trades: DataFrame, prices: DataFrame) -> DataFrame:
+def trade_pnl(trades: DataFrame, prices: DataFrame, stored: bool = False) -> DataFrame:
     """Mark each clean trade to its symbol's latest close on or before the trade date, however old.
 
     Of repeated prices, the latest loaded and then the greatest counts. A trade without a mark stays, with
-    null P&L.
+    null P&L. Trades that are ``stored`` may be read several times, so that fewer of them are shuffled.
     """
-    return with_pnl(executions(trades), prices)
+    return with_pnl(executions(trades), prices, stored)
 
 
 def executions(trades: DataFrame) -> DataFrame:
@@ -32,12 +32,12 @@ def executions(trades: DataFrame) -> DataFrame:
     return trades.selectExpr("trade_id", "book", "symbol", "side", "qty", "price AS trade_price", "trade_date")
 
 
-def with_pnl(rows: DataFrame, prices: DataFrame) -> DataFrame:
+def with_pnl(rows: DataFrame, prices: DataFrame, stored: bool = False) -> DataFrame:
     """Add the mark, the signed quantity and the P&L to rows that have the columns of :func:`executions`."""
     closes = prices.selectExpr("symbol", "date AS close_date", "close AS close_price", "_bronze_ingested_at")
     precedence = ["_bronze_ingested_at", "close_price"]
     return (
-        asof_join(rows, closes, ["symbol"], "trade_date", "close_date", precedence, values=["close_price"])
+        asof_join(rows, closes, ["symbol"], "trade_date", "close_date", precedence, ["close_price"], stored)
         .withColumn("signed_qty", signed_qty())
         .withColumn("pnl", F.expr("(close_price - trade_price) * signed_qty"))
     )

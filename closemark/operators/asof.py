@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from closemark.functions.structs import computed_once
 from closemark.operators.lookup import Lookup
 from closemark.operators.ranking import keep_greatest
+from closemark.session import BROADCAST_LIMIT_BYTES
+
+_BYTES_PER_VALUE = 8
+_BYTES_PER_HISTORY = 512
 
 
 def asof_join(
@@ -18,6 +22,7 @@ def asof_join(
     right_on: str,
     precedence: Sequence[str] = (),
     values: Sequence[str] | None = None,
+    left_is_stored: bool = False,
 ) -> DataFrame:
     """Give each left row the right row of its key with the latest date on or before its own.
 
@@ -28,6 +33,9 @@ def asof_join(
     The right side is packed into one sorted history per key, which has at most one entry per day however
     busy the key is. A left row meets only that one row, and searches it. So the left side is read once, and
     is not shuffled at all while the histories are small enough to broadcast.
+
+    If they are not, and the ``left_is_stored`` and so cheap to read again, the histories of its busiest keys are
+    still broadcast. Only the rows of the other keys are shuffled.
     """
     fields = [right_on, *(right.drop(*by, right_on).columns if values is None else values)]
     daily = keep_greatest(right.dropna(subset=[*by, right_on]), [*by, right_on], precedence)
@@ -35,9 +43,20 @@ def asof_join(
     # An array per field takes less than half the space of an array of structs.
     arrays = packed.select(*by, *(F.col("_days")[name].alias(name) for name in fields))
     histories = Lookup(arrays, by, longest=F.max(F.size(right_on)))
+    longest = histories.measured.longest or 0
+
+    def search(keyed: Lookup, rows: DataFrame) -> DataFrame:
+        found = _bisect(keyed.attach(rows, "left"), right_on, left_on, longest)
+        picked = F.struct(*(F.get(name, "_at").alias(name) for name in fields))
+        return found.select(*left.columns, computed_once(picked))
 
-    found = _bisect(histories.attach(left, "left"), right_on, left_on, histories.measured.longest or 0)
-    return found.select(*left.columns, computed_once(F.struct(*(F.get(name, "_at").alias(name) for name in fields))))
+    history_bytes = _BYTES_PER_HISTORY + _BYTES_PER_VALUE * len(fields) * longest
+    affordable = BROADCAST_LIMIT_BYTES.of(left.sparkSession) // history_bytes
+    if histories.rows_are_broadcast or not left_is_stored or affordable < 1:
+        return search(histories, left)
+    busiest = Lookup(left.groupBy(*by).agg(F.count("*").alias("_uses")).orderBy(F.desc("_uses")).limit(affordable), by)
+    in_place = search(Lookup(busiest.matching(histories.rows), by), busiest.matching(left))
+    return in_place.union(search(histories, busiest.missing(left)))
 
 
 def _bisect(rows: DataFrame, ascending: str, bound: str, longest: int) -> DataFrame:

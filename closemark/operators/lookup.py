@@ -67,6 +67,11 @@ class Lookup:
         """Whether :meth:`matching` and :meth:`missing` leave the other table's rows where they are."""
         return self._key_bytes <= BROADCAST_LIMIT_BYTES.of(self.rows.sparkSession)
 
+    @property
+    def rows_are_broadcast(self) -> bool:
+        """Whether :meth:`attach` leaves the other table's rows where they are."""
+        return self._row_bytes <= BROADCAST_LIMIT_BYTES.of(self.rows.sparkSession)
+
     def attach(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join with ``facts`` on the left."""
         return _join(facts, self.rows, self._row_bytes, self.keys, how)

@@ -46,9 +46,13 @@ def rebuild_gold(deployment: Deployment, processed_at: datetime) -> None:
     """The clean trades already lie by month, so their P&L rows are written without a shuffle."""
     reads = (partial(deployment.read, spec) for spec in (SILVER_TRADES, SILVER_PRICES))
     trades, prices = in_parallel(deployment.spark, *reads)
+
+    def publish_pnl() -> None:
+        deployment.overwrite(GOLD_PNL, gold.trade_pnl(trades, prices, stored=True), processed_at, arranged=True)
+
     in_parallel(
         deployment.spark,
-        lambda: deployment.overwrite(GOLD_PNL, gold.trade_pnl(trades, prices), processed_at, arranged=True),
+        publish_pnl,
         lambda: deployment.overwrite(GOLD_POSITIONS, gold.positions(trades), processed_at),
     )
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from closemark.operators.asof import asof_join
 from closemark.operators.lookup import Lookup
 from closemark.session import BROADCAST_LIMIT_BYTES
 from tests.helpers import assert_same_rows, settings, shuffled_rows
@@ -36,3 +37,15 @@ def test_keys_of_a_narrower_type_still_match(spark):
 def test_keys_are_broadcast_only_if_their_hash_table_fits_the_limit(spark, limit, is_broadcast):
     with broadcasting_at_most(spark, limit):
         assert Lookup.of_keys(names(spark, 20), ["name"]).keys_are_broadcast == is_broadcast
+
+
+def test_stored_rows_of_the_busiest_keys_get_their_history_without_a_shuffle(spark):
+    trades = spark.range(5_000).selectExpr(
+        "nullif(if(id < 4750, id % 2, id % 70), 69) AS symbol", "date_from_unix_date(int(id % 23)) AS traded"
+    )
+    closes = spark.range(600).selectExpr("id % 60 AS symbol", "date_from_unix_date(int(id / 60) * 2 + 1) AS day", "id")
+    expected = asof_join(trades, closes, ["symbol"], "traded", "day")
+    with broadcasting_at_most(spark, 4_000):
+        marked = asof_join(trades, closes, ["symbol"], "traded", "day", left_is_stored=True)
+        assert 0 < shuffled_rows(marked) < 400
+        assert_same_rows(marked, expected)

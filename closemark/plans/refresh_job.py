@@ -172,8 +172,8 @@ def _update_positions(
     keys = keys if doubtful is None else keys.union(doubtful)
     affected = Lookup(keys.distinct(), keys.columns, within=GOLD_POSITIONS.partitions_of(keys.columns))
     if affected.count:
-        unchanged = changes.missing(deployment.table(GOLD_PNL).read())
-        refreshed = unchanged.unionByName(side_of(changes.rows, "new"), allowMissingColumns=True)
-        positions = gold.positions(affected.matching(refreshed).withColumnRenamed("trade_price", "price"))
+        unchanged = changes.missing(affected.matching(deployment.table(GOLD_PNL).read()))
+        refreshed = unchanged.unionByName(affected.matching(side_of(changes.rows, "new")), allowMissingColumns=True)
+        positions = gold.positions(refreshed.withColumnRenamed("trade_price", "price"))
         rows = stamped(positions, GOLD_POSITIONS, processed_at)
         deployment.table(GOLD_POSITIONS).replace_keys(affected, rows, affected.measured.within)

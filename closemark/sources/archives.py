@@ -55,7 +55,8 @@ def expand_archives(archives: DataFrame, run_bytes: int = RUN_BYTES) -> Expanded
     An archive that is damaged anywhere gives no bars at all, and one row with its ``error`` instead.
     """
     tasks = SHUFFLE_PARTITIONS.of(archives.sparkSession)
-    runs = archives.select("path").mapInArrow(lambda paths: _plan_runs(paths, run_bytes), from_arrow_schema(_RUNS))
+    spread = archives.select("path").repartition(archives.sparkSession.sparkContext.defaultParallelism, "path")
+    runs = spread.mapInArrow(lambda paths: _plan_runs(paths, run_bytes), from_arrow_schema(_RUNS))
     inflated = runs.repartition(tasks, "path", "first_member").mapInArrow(_inflate_runs, from_arrow_schema(_PIECES))
     # Rebalancing lets many tasks parse the pieces of one very large member.
     pieces = materialize(_with_archive_name(inflated).drop("path").hint("rebalance"))

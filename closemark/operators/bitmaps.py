@@ -41,6 +41,11 @@ class Bits(NamedTuple):
         return (self.word % WORDS_PER_BLOCK).cast("int")
 
 
+def own_bit(number: str) -> Bits:
+    """The one bit that stands for a number from 0 up, and for no other."""
+    return Bits(F.shiftright(number, 6), _bit(F.col(number)))
+
+
 def bloom_bits(key_hash: str, words: int) -> Bits:
     """Four bits of one word, chosen by a 64-bit hash, in a Bloom filter of so many ``words``."""
     bits = (_bit(F.shiftright(key_hash, shift)) for shift in (0, 6, 12, 18))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closemark.functions.dates import month_number, utc_month_number
+from closemark.operators.bitmaps import own_bit
 from closemark.operators.lookup import Lookup
 from closemark.operators.merge import compare_rows
 from closemark.session import in_parallel, measure
@@ -29,6 +30,8 @@ from closemark.sources.folders import Folder
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 HASH_PARTITIONS = 8
 
+_ROW_ADDRESS = ("_metadata.file_path AS _file", "_metadata.row_index AS _row")
+
 # The partitions in which some rows are known to lie, or None if they may be anywhere.
 Within = Container[int] | None
 
@@ -173,10 +176,10 @@ class StoredTable:
         if current.includes(batch_id):
             return
         written = self._laid_out(rows)
-        stale, touched = self._locate(stale, self._pruned(current.paths, within))
+        touched, kept = self._locate(stale, self._pruned(current.paths, within))
         if touched:
             # A union runs in the session of its left side. That of a stateful stream would not split a large partition.
-            written = self._laid_out(stale.missing(self._read(touched)), stale.keys_are_broadcast).union(written)
+            written = kept.union(written)
         self._publish(current.after(batch_id), [*self._without_files(current.paths, touched), *self._write(written)])
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
@@ -277,17 +280,25 @@ class StoredTable:
             return paths
         return [path for path in paths if (partition := self._partition_of(path)) is None or partition in within]
 
-    def _locate(self, keys: Lookup, paths: Sequence[str]) -> tuple[Lookup, list[str]]:
-        """The keys to delete and their files. Keys too many to broadcast are narrowed down to the stored ones."""
-        if not paths or not keys.count:
-            return keys, []
-        stored = keys.matching(self._read(paths).select(*keys.keys, "_metadata.file_path"))
-        if keys.keys_are_broadcast:
-            found = measure(stored, files=F.collect_set("file_path"))
-        else:
-            keys = Lookup(stored.distinct(), keys.keys, files=F.collect_set("file_path"))
-            found = keys.measured
-        return keys, sorted(map(_address, found.files))
+    def _locate(self, stale: Lookup, paths: Sequence[str]) -> tuple[list[str], DataFrame | None]:
+        """The files that hold a ``stale`` key, and their other rows, laid out for writing.
+
+        Keys too many to broadcast meet only the stored keys. A bitmap of the matching row numbers in each file is
+        far smaller than they are, and is broadcast in their place, so the rows that stay are not shuffled.
+        """
+        if not paths or not stale.count:
+            return [], None
+        found = stale.matching(self._read(paths).select(*stale.keys, *map(F.expr, _ROW_ADDRESS)))
+        if stale.keys_are_broadcast:
+            files = sorted(map(_address, measure(found, files=F.collect_set("_file")).files))
+            return files, self._laid_out(stale.missing(self._read(files)), arranged=True)
+        bits = own_bit("_row")
+        deleted = Lookup(bits.bitmap(found, per=["_file"]), ["_file", "_block"], files=F.collect_set("_file"))
+        files = sorted(map(_address, deleted.measured.files))
+        if not files:
+            return [], None
+        stored = self._read(files).selectExpr("*", *_ROW_ADDRESS).select("*", bits.block)
+        return files, self._laid_out(deleted.attach(stored, "left").where(~bits.are_set), deleted.rows_are_broadcast)
 
     def _files(self, paths: Sequence[str]) -> list[str]:
         return sorted(map(_address, self._read(paths).inputFiles())) if paths else []

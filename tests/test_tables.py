@@ -7,6 +7,7 @@ import pytest
 
 from closemark.operators.lookup import Lookup
 from closemark.plans.rehearsal import Rehearsal
+from closemark.session import BROADCAST_LIMIT_BYTES
 from closemark.snapshot import Snapshot
 from closemark.sources.tables import Field, TableSpec, by_month
 from tests.builders import day, frame
@@ -189,3 +190,13 @@ def test_a_month_is_rewritten_by_several_tasks_when_the_rows_come_from_a_statefu
         table.replace_keys(arrived, arrived.rows)
     sizes = [size for _, size in table.read().groupBy("_metadata.file_path").count().collect()]
     assert sum(sizes) == 10_000 and max(sizes) < 6_000
+
+
+def test_an_upsert_of_too_many_keys_to_broadcast_does_not_shuffle_the_rows_that_stay(spark, deployment):
+    table, old, new = deployment.table(NOTES), march_notes(spark, 1, "old"), march_notes(spark, 7, "new")
+    table.replace(old.union(old), arranged=True)
+    with settings(spark, {BROADCAST_LIMIT_BYTES.key: "20000"}), frames_written() as written:
+        table.upsert(new, KEY)
+    assert sum(map(shuffled_rows, written)) == new.count()
+    kept = old.exceptAll(march_notes(spark, 7, "old"))
+    assert_holds(table, kept.union(kept).union(new))

@@ -28,7 +28,9 @@ _DIRECTIONS = 12
 _MAX_CUTS = 10
 
 _SMALL_TILE_BYTES = 4 * 1024 * 1024
-_MEETINGS_PER_TASK = 4
+_MEETINGS_PER_CORE = 4
+# A cell that is only a little over its share stays one tile.
+_CELL_SLACK = 1.25
 _PAIRS = "low_id string, high_id string, similarity double"
 _LINKS = "low_id string, high_id string"
 _MIN_TILE_VECTORS = 2
@@ -72,10 +74,11 @@ def _for_each_meeting(vectors: DataFrame, threshold: float, tile_bytes: int, wor
         return local_frame(spark, [], schema)
 
     sample = as_matrix(sample["vector"])
-    tile_count = _tile_count(count, sample[0].nbytes, tile_bytes, SHUFFLE_PARTITIONS.of(spark))
+    tile_count = _tile_count(count, sample[0].nbytes, tile_bytes, spark.sparkContext.defaultParallelism)
+    tile_vectors = min(math.ceil(_CELL_SLACK * count / tile_count), _vectors_in(tile_bytes, sample[0].nbytes))
     cuts = min((tile_count - 1).bit_length(), _MAX_CUTS)
     placed = materialize(vectors.withColumn("place", _place(sample, cuts)).select("id", "vector", "place.*"))
-    reach = _tiles_within(placed, math.sqrt(2 - 2 * threshold) + _DISTANCE_SLACK, math.ceil(count / tile_count))
+    reach = _tiles_within(placed, math.sqrt(2 - 2 * threshold) + _DISTANCE_SLACK, tile_vectors)
     guests = reach.attach(placed).selectExpr(
         "id", "vector", "own_tiles[int(pmod(xxhash64(id), size(own_tiles)))] AS tile", "explode(near_tiles) AS other"
     )
@@ -107,13 +110,18 @@ def _place(sample: np.ndarray, cuts: int) -> Column:
     return place("vector")
 
 
-def _tile_count(vectors: int, vector_bytes: int, tile_bytes: int, tasks: int) -> int:
-    """A vector is sent to every tile in reach, so tiles are as large as they can be with all tasks kept busy."""
+def _vectors_in(tile_bytes: int, vector_bytes: int) -> int:
+    return max(tile_bytes // vector_bytes, _MIN_TILE_VECTORS)
+
+
+def _tile_count(vectors: int, vector_bytes: int, tile_bytes: int, cores: int) -> int:
+    """A vector is sent to every tile in reach, so tiles are as large as they can be with all cores kept busy."""
 
     def tiles_of(size: int) -> int:
-        return math.ceil(vectors / max(size // vector_bytes, _MIN_TILE_VECTORS))
+        return math.ceil(vectors / _vectors_in(size, vector_bytes))
 
-    enough = math.ceil(math.sqrt(2 * _MEETINGS_PER_TASK * tasks))
+    # Cells come in powers of two, and each has a tile of its own.
+    enough = 2 ** int(math.log2(2 * _MEETINGS_PER_CORE * cores) / 2)
     return max(tiles_of(tile_bytes), min(enough, tiles_of(_SMALL_TILE_BYTES)))
 
 

@@ -9,7 +9,7 @@ from closemark.market import queries
 from closemark.operators.components import connected_components
 from closemark.operators.similarity import _for_each_meeting, similar_pairs, similarity_links
 from tests.builders import frame
-from tests.helpers import assert_same_rows, rows_of, stated
+from tests.helpers import assert_same_rows, rows_of, settings, shuffled_rows, stated
 
 VECTORS = "id string, vector array<double>"
 LINKS = "low_id string, high_id string"
@@ -81,3 +81,14 @@ def test_factor_loadings_equal_a_singular_value_decomposition(spark, any_dir):
     loadings *= np.sign(loadings.sum())
     expected = [(symbol, loading, (loadings**2).mean()) for symbol, loading in loadings.items()]
     assert_same_rows(rows_of(queries.market_factor_loadings(spark, any_dir)), expected)
+
+
+def test_more_shuffle_partitions_do_not_make_more_copies_of_a_vector(spark, monkeypatch):
+    monkeypatch.setattr("closemark.operators.similarity._SMALL_TILE_BYTES", 1)
+    matrix = np.random.default_rng(7).normal(size=(400, 64))
+    matrix = np.vstack([matrix, matrix[:5]])
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        pairs = similar_pairs(as_frame(spark, matrix), 0.9)
+        assert shuffled_rows(pairs) <= 4 * spark.sparkContext.defaultParallelism**0.5 * len(matrix)
+        assert_same_rows(pairs, all_pairs(matrix))
